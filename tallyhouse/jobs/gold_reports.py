@@ -1,0 +1,146 @@
+"""Store the five gold reports and keep them in step with silver."""
+
+import hashlib
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+import tallyhouse
+from tallyhouse.functions.money import exact_sum
+from tallyhouse.functions.times import utc_now
+from tallyhouse.jobs.run_log import require_success, run_tasks
+from tallyhouse.operators.history import CURRENT
+from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.rows import stack
+from tallyhouse.plans import gold
+from tallyhouse.schemas import SILVER
+from tallyhouse.sources.warehouse import Warehouse
+
+
+@dataclass(frozen=True)
+class Report:
+    """A gold table and how it is built.
+
+    Attributes:
+        inputs: The tables that ``plan`` takes, in order.
+        key: The columns that identify a row.
+        amount: The report's main money column, whose sum serves as a control total.
+        largest_first: Whether readers get rows by falling ``amount`` rather than by key.
+        dated: Whether ``plan`` also takes the reporting date.
+    """
+
+    name: str
+    plan: Callable[..., DataFrame]
+    inputs: tuple[str, ...]
+    key: tuple[str, ...]
+    amount: str
+    largest_first: bool = True
+    dated: bool = False
+
+    def build(self, table: Callable[[str], DataFrame], as_of: date | None) -> DataFrame:
+        """The report over the inputs that ``table`` returns by name."""
+        return self.plan(*map(table, self.inputs), *([as_of] if self.dated else []))
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The stored report in presentation order."""
+        order = [F.desc_nulls_last(self.amount)] if self.largest_first else []
+        return warehouse.read(self.name).orderBy(*order, *map(F.asc_nulls_last, self.key))
+
+
+DAILY_REVENUE = Report(
+    "rpt_daily_revenue",
+    gold.daily_revenue,
+    inputs=("fact_orders", "fact_order_items"),
+    key=("order_date",),
+    amount="gross_revenue",
+    largest_first=False,
+)
+PRODUCT_PERFORMANCE = Report(
+    "rpt_product_performance",
+    gold.product_performance,
+    inputs=("dim_products", "fact_order_items", "fact_orders", "fact_reviews"),
+    key=("product_id", "category_name_en"),
+    amount="total_revenue",
+)
+CUSTOMER_SEGMENTS = Report(
+    "rpt_customer_segments",
+    gold.customer_segments,
+    inputs=("fact_orders", "fact_order_items", "dim_customers"),
+    key=("customer_id",),
+    amount="monetary",
+    dated=True,
+)
+PAYMENT_ANALYSIS = Report(
+    "rpt_payment_analysis",
+    gold.payment_analysis,
+    inputs=("fact_payments",),
+    key=("payment_type",),
+    amount="total_value",
+)
+SELLER_PERFORMANCE = Report(
+    "rpt_seller_performance",
+    gold.seller_performance,
+    inputs=("fact_order_items", "fact_orders", "raw_sellers", "fact_reviews"),
+    key=("seller_id", "seller_city", "seller_state"),
+    amount="total_revenue",
+)
+REPORTS = (DAILY_REVENUE, PRODUCT_PERFORMANCE, CUSTOMER_SEGMENTS, PAYMENT_ANALYSIS, SELLER_PERFORMANCE)
+
+
+def refresh_gold(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
+    """Rebuild from stored silver each report whose inputs have changed, and log it.
+
+    A report covers all of silver, so no row is too late to correct an old day. Readers see the
+    previous report until the new one is complete. ``as_of`` is the reporting date, today by default.
+
+    Returns a lazy comparison of each report before and after, which costs nothing unless read.
+    """
+    started = utc_now()
+    as_of = as_of or started.date()
+    before = {report.name: warehouse.read(report.name) for report in REPORTS}
+    tasks = {f"t_{report.name}": partial(_refresh, warehouse, report, as_of) for report in REPORTS}
+    require_success(run_tasks(warehouse, tasks, started))
+    return stack(
+        compare_states(report, before[report.name], warehouse.read(report.name)) for report in REPORTS
+    )
+
+
+def compare_states(report: Report, before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row that says how a report changed, matching its rows by key."""
+    old = before.select(*report.key, F.struct("*").alias("old"))
+    new = after.select(*report.key, F.struct("*").alias("new"))
+    return join_null_safe(new, old, report.key, "full").agg(
+        F.lit(report.name).alias("table_name"),
+        F.count("old").alias("rows_before"),
+        F.count("new").alias("rows_after"),
+        F.count_if(F.isnull("old")).alias("rows_inserted"),
+        F.count_if(F.col("old") != F.col("new")).alias("rows_updated"),
+        exact_sum(f"new.{report.amount}").cast("double").alias("control_total"),
+    )
+
+
+def _refresh(warehouse: Warehouse, report: Report, as_of: date) -> int:
+    def stored(name: str) -> DataFrame:
+        rows = warehouse.read(name)
+        return rows.where(CURRENT) if name == "dim_customers" else rows
+
+    target, fingerprint = warehouse.gold(report.name), _fingerprint(warehouse, report, as_of)
+    if [version.label for version in target.live_versions()] == [fingerprint]:
+        return 0
+    target.replace(report.build(stored, as_of), label=fingerprint)
+    return target.read().count()
+
+
+def _fingerprint(warehouse: Warehouse, report: Report, as_of: date) -> str:
+    """Names the state of everything that a report depends on, without reading any rows."""
+    parts = [tallyhouse.__version__, as_of.isoformat() if report.dated else ""]
+    for name in report.inputs:
+        if name in SILVER:
+            parts += [version.path for version in warehouse.silver(name).live_versions()]
+        else:
+            parts += sorted(warehouse.read(name).inputFiles())
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
