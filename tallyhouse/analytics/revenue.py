@@ -5,12 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import month_start
 from tallyhouse.operators.calendar import daily_series, days_so_far
-from tallyhouse.operators.history import CURRENT
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import gold
 from tallyhouse.plans.marketplace import Marketplace
-from tallyhouse.plans.silver import CUSTOMER_HISTORY
-from tallyhouse.sources.scratch import materialize
 
 _ACTIVE_DAYS = 28
 
@@ -116,13 +113,12 @@ def revenue_by_location_at_purchase(spark: SparkSession, bronze_dir: str) -> Dat
     marketplace = Marketplace(spark, bronze_dir)
     values = marketplace.items.groupBy("order_id").agg(F.sum("total_value").alias("value"))
     sales = marketplace.delivered_orders.join(values, "order_id").select("customer_id", "purchase_ts", "value")
-    homes = materialize(marketplace.customer_history.drop("customer_unique_id", "zip_code_prefix"))
     return (
-        CUSTOMER_HISTORY.version_at(sales, homes, "purchase_ts")
-        .groupBy("version.state", "version.city")
+        marketplace.with_home_at_purchase(sales)
+        .groupBy("state", "city")
         .agg(
             F.count("*").alias("total_orders"),
-            F.count_if(~F.col(f"version.{CURRENT}")).alias("moved_orders"),
+            F.count_if(~F.col("is_current_home")).alias("moved_orders"),
             F.sum("value").alias("revenue"),
         )
     )

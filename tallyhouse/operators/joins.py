@@ -10,7 +10,7 @@ _FILTER_WORDS = 1 << 21
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which one text ``key`` may be very common, to a table with few rows per key.
+    """Join ``rows``, in which one ``key`` may be very common, to a table with few rows per key.
 
     Adaptive execution splits an oversized join partition over many tasks, but only if both sides
     come straight from a shuffle and nothing downstream relies on the join's partitioning. A side
@@ -22,8 +22,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     the same key, join those to each other first.
     """
     table = table.withColumnRenamed(key, "_lookup_key")
-    same_key = F.col(key).cast("binary") == F.col("_lookup_key").cast("binary")
-    return rows.join(table, same_key, how).drop("_lookup_key")
+    ours, theirs = (F.col(name).cast("string").cast("binary") for name in (key, "_lookup_key"))
+    return rows.join(table, ours == theirs, how).drop("_lookup_key")
 
 
 def join_null_safe(

@@ -11,6 +11,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import gold, silver
 from tallyhouse.schemas import BRONZE, LOAD_TS
 from tallyhouse.sources.bronze import read_table
+from tallyhouse.sources.scratch import materialize
 
 _REPORT_VIEWS = {
     "fact_orders": "order_rows",
@@ -105,3 +106,10 @@ class Marketplace:
         """Each customer id with the person that its current version names, if it names one."""
         current = self.customer_history.where(F.col(CURRENT) & F.isnotnull("customer_unique_id"))
         return current.select("customer_id", "customer_unique_id")
+
+    def with_home_at_purchase(self, orders: DataFrame) -> DataFrame:
+        """Add the ``state`` and ``city`` where each order's customer lived at its ``purchase_ts``."""
+        homes = materialize(self.customer_history.drop("customer_unique_id", "zip_code_prefix"))
+        located = silver.CUSTOMER_HISTORY.version_at(orders, homes, "purchase_ts")
+        still_there = F.col(f"version.{CURRENT}").alias("is_current_home")
+        return located.select(*orders.columns, "version.state", "version.city", still_there)
