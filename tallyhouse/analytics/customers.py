@@ -19,10 +19,7 @@ from tallyhouse.sources.scratch import materialize
 
 def customer_rfm(spark: SparkSession, bronze_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The recency, frequency and spend behind the gold segment report."""
-    marketplace = Marketplace(spark, bronze_dir)
-    return gold.customer_rfm(
-        marketplace.order_rows, marketplace.items, marketplace.customer_locations, as_of
-    )
+    return Marketplace(spark, bronze_dir).customer_segments(as_of).drop("segment")
 
 
 def person_segments(spark: SparkSession, bronze_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:

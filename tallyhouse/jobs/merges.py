@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.times import time_literal, utc_now
+from tallyhouse.functions.times import utc_now
 from tallyhouse.operators.joins import join_null_safe, rows_with_keys
 from tallyhouse.periods import PREVIOUS_REPORTING_DATE
 from tallyhouse.plans import silver
 from tallyhouse.schemas import LOAD_TS, SILVER, TIME
+from tallyhouse.sources.bronze import split_by_load
 from tallyhouse.sources.tables import KeyedTable
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -46,7 +47,7 @@ def orders_upsert(
     """
     warehouse = Warehouse.open(spark, warehouse_dir, bronze_dir=bronze_dir)
     table = current_orders_table(warehouse)
-    earlier, incoming = _split(warehouse.read("raw_orders"), since)
+    earlier, incoming = split_by_load(warehouse.read("raw_orders"), since)
     if not table.versions():
         merge_orders(table, earlier)
     merge_orders(table, incoming)
@@ -83,12 +84,7 @@ def customer_merge_actions(
     """
     warehouse = Warehouse.open(spark, warehouse_dir, bronze_dir=bronze_dir)
     table = warehouse.silver("dim_customers")
-    earlier, incoming = _split(warehouse.read("raw_customers"), since)
+    earlier, incoming = split_by_load(warehouse.read("raw_customers"), since)
     if not table.versions():
         table.upsert(silver.CUSTOMER_HISTORY.build(silver.customer_sightings(earlier)))
     return merge_customers(table, incoming, run_time or utc_now())
-
-
-def _split(raw: DataFrame, since: date) -> tuple[DataFrame, DataFrame]:
-    earlier = F.col(LOAD_TS) < time_literal(since)
-    return raw.where(earlier), raw.where(~earlier)

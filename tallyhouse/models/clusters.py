@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.periods import REPORTING_DATE
-from tallyhouse.plans import gold
 from tallyhouse.plans.marketplace import Marketplace
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize
@@ -35,10 +34,7 @@ def customer_rfm_clusters(
     Frequency and spend are taken as logarithms, and all three measures are standardized. Clusters
     are numbered by rising spend, so that the numbers mean the same from one run to the next.
     """
-    marketplace = Marketplace(spark, bronze_dir)
-    segments = gold.customer_segments(
-        marketplace.order_rows, marketplace.items, marketplace.customer_locations, as_of
-    )
+    segments = Marketplace(spark, bronze_dir).customer_segments(as_of)
     measured = segments.where(F.isnotnull("recency_days") & (F.col("monetary") > 0))
     point = F.array("recency_days", F.log("frequency"), F.log("monetary")).alias("point")
     customers = materialize(measured.select("customer_id", "segment", point))

@@ -10,7 +10,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import time_literal
 from tallyhouse.models.scoring import with_probability
 from tallyhouse.operators.dedup import one_per_key
 from tallyhouse.operators.joins import lookup
@@ -19,7 +18,7 @@ from tallyhouse.periods import TRAINING_CUTOFF
 from tallyhouse.plans import silver
 from tallyhouse.plans.marketplace import Marketplace
 from tallyhouse.schemas import LOAD_TS, NUMBER, TEXT, WHOLE, table_schema
-from tallyhouse.sources.bronze import read_table
+from tallyhouse.sources.bronze import read_table, split_by_load
 from tallyhouse.sources.scratch import materialize
 
 _UNHAPPY_UP_TO = 2
@@ -70,9 +69,9 @@ def fit_sentiment(training: DataFrame) -> PipelineModel:
 def review_text_model(spark: SparkSession, bronze_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The chance, from its message alone, that each review loaded from ``cutoff`` on scores 1 or 2."""
     reviews = materialize(commented_reviews(read_table(spark, bronze_dir, "raw_reviews")))
-    before = F.col(LOAD_TS) < time_literal(cutoff)
-    training = reviews.where(before).withColumn("label", F.col("is_negative").cast("double"))
-    scored = with_probability(fit_sentiment, training, reviews.where(~before), "negative_probability")
+    earlier, later = split_by_load(reviews, cutoff)
+    training = earlier.withColumn("label", F.col("is_negative").cast("double"))
+    scored = with_probability(fit_sentiment, training, later, "negative_probability")
     return scored.select("review_id", "is_negative", "negative_probability")
 
 

@@ -1,6 +1,7 @@
 """The whole marketplace as cleaned, lazy views over one bronze folder."""
 
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,6 +108,10 @@ class Marketplace:
         current = self.customer_history.where(F.col(CURRENT) & F.isnotnull("customer_unique_id"))
         return current.select("customer_id", "customer_unique_id")
 
+    def customer_segments(self, as_of: date | None = None) -> DataFrame:
+        """The gold segment report on a reporting date, today by default."""
+        return gold.customer_segments(self.order_rows, self.items, self.customer_locations, as_of)
+
     def with_home_at_purchase(self, orders: DataFrame) -> DataFrame:
         """Add the ``state`` and ``city`` where each order's customer lived at its ``purchase_ts``."""
         homes = materialize(self.customer_history.drop("customer_unique_id", "zip_code_prefix"))

@@ -43,6 +43,11 @@ def typed(column: str, name: str | None = None) -> Column:
     return PARSERS[column](column).alias(name or column)
 
 
+def order_status() -> Column:
+    """A bronze order's status in the one spelling that reports compare: lower case, no outer spaces."""
+    return F.lower(F.trim("order_status"))
+
+
 def place_name(column: str) -> Column:
     """A city or state in the one spelling that silver compares: upper case, no outer spaces."""
     return F.upper(F.trim(column))
@@ -73,7 +78,7 @@ def clean_orders(raw_orders: DataFrame) -> DataFrame:
     return raw_orders.where(F.isnotnull("order_id")).select(
         "order_id",
         "customer_id",
-        F.lower(F.trim("order_status")).alias("order_status"),
+        order_status().alias("order_status"),
         typed("order_purchase_timestamp", "purchase_ts"),
         typed("order_approved_at", "approved_ts"),
         typed("order_delivered_customer_date", "delivered_ts"),

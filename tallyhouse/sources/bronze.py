@@ -4,9 +4,13 @@ A bronze folder holds each table as ``<table>.parquet``: one file, a folder of f
 of the ingest job. Tables are only ever appended to.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.functions.times import time_literal
 from tallyhouse.sources import files
 
 # Spark's file source skips files a week older than the newest it has seen. Backfills and copies
@@ -42,3 +46,9 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
+
+
+def split_by_load(rows: DataFrame, since: date) -> tuple[DataFrame, DataFrame]:
+    """The rows loaded before ``since``, and the rest."""
+    earlier = F.col(schemas.LOAD_TS) < time_literal(since)
+    return rows.where(earlier), rows.where(~earlier)

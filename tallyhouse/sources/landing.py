@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tallyhouse.operators.rows import stack
 from tallyhouse.schemas import FEED_COLUMNS, SOURCE_FILE, TEXT, table_schema
 from tallyhouse.sources import files
 from tallyhouse.sources.bronze import ANY_FILE_AGE
@@ -62,6 +63,24 @@ def list_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
+def check_files(
+    spark: SparkSession, landing_dir: str, dialect: CsvDialect = DEFAULT_DIALECT
+) -> DataFrame:
+    """A dry run of the loads: per file with records, how many would load and how many be skipped."""
+    feeds = [feed for feed in FEED_COLUMNS if files.exists(spark, files.child(landing_dir, feed))]
+    if not feeds:
+        raise FileNotFoundError(f"There is no feed folder in {landing_dir}.")
+    scans = (scan_records(spark, landing_dir, feed, dialect) for feed in feeds)
+    return (
+        stack(records.select(F.col(SOURCE_FILE).alias("file_path"), MALFORMED) for records in scans)
+        .groupBy("file_path")
+        .agg(
+            F.count_if(F.isnull(MALFORMED)).alias("well_formed_records"),
+            F.count(MALFORMED).alias("malformed_records"),
+        )
+    )
+
+
 def _records(
     spark: SparkSession,
     reader: DataFrameReader | DataStreamReader,
@@ -86,10 +105,12 @@ def _records(
         .csv(files.child(landing_dir, feed))
     )
     missing = ["", *dialect.null_tokens]
+    # Spark refuses a scan that needs no field, as a count would be. So this names one, to no effect.
+    malformed = F.when(F.isnotnull(MALFORMED), F.coalesce(MALFORMED, columns[0]))
     return records.select(
         *(F.when(~F.col(name).isin(missing), F.col(name)).alias(name) for name in columns),
         _relative_path(spark, landing_dir).alias(SOURCE_FILE),
-        MALFORMED,
+        malformed.alias(MALFORMED),
     )
 
 
