@@ -1,5 +1,6 @@
 """Who buys, how often they come back, and where they move."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,27 +12,33 @@ from tallyhouse.operators.history import END, START
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rows import stack
 from tallyhouse.periods import PREVIOUS_REPORTING_DATE, REPORTING_DATE
-from tallyhouse.plans import gold
+from tallyhouse.plans import gold, silver
 from tallyhouse.plans.marketplace import Marketplace
+from tallyhouse.plans.reports import CUSTOMER_SEGMENTS
 from tallyhouse.sources.bronze import read_table
 from tallyhouse.sources.scratch import materialize
 
+_PERSON_TOTALS = replace(
+    gold.CUSTOMER_TOTALS,
+    keys=("customer_unique_id",),
+    distinct={"account_count": "customer_id", **gold.CUSTOMER_TOTALS.distinct},
+)
+_DATED_TOTALS = replace(gold.CUSTOMER_TOTALS, keys=("customer_id", "as_of"))
+
 
 def customer_rfm(spark: SparkSession, bronze_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The recency, frequency and spend behind the gold segment report."""
-    return Marketplace(spark, bronze_dir).customer_segments(as_of).drop("segment")
+    return CUSTOMER_SEGMENTS.build(Marketplace(spark, bronze_dir).table, as_of).drop("segment")
 
 
-def person_segments(spark: SparkSession, bronze_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def person_segments(
+    spark: SparkSession, bronze_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
     """The gold segments for people, so that someone with several accounts is one repeat buyer."""
     marketplace = Marketplace(spark, bronze_dir)
     purchases = gold.purchases(marketplace.order_rows, marketplace.items)
-    return (
-        lookup(purchases, marketplace.people, "customer_id")
-        .groupBy("customer_unique_id")
-        .agg(F.count_distinct("customer_id").alias("account_count"), *gold.rfm_measures(F.lit(as_of)))
-        .withColumn("segment", gold.segment())
-    )
+    totals = _PERSON_TOTALS.of(lookup(purchases, marketplace.people, "customer_id"))
+    return gold.with_segment(totals, F.lit(as_of))
 
 
 def segment_migration(
@@ -42,20 +49,19 @@ def segment_migration(
 ) -> DataFrame:
     """How many customers went from each gold segment to each other between two reporting dates.
 
-    Each date sees only the purchases before it. Customers without any at the earlier one are ``New``.
+    Each date sees only the purchases before it. Those without any at the earlier one are ``New``.
     """
     marketplace = Marketplace(spark, bronze_dir)
     as_of = F.col("as_of")
-    segments = (
+    purchases = (
         gold.purchases(marketplace.order_rows, marketplace.items)
         .withColumn("as_of", F.explode(F.array(F.lit(earlier), F.lit(later))))
         .where(F.to_date("purchase_ts") < as_of)
-        .groupBy("customer_id", "as_of")
-        .agg(*gold.rfm_measures(as_of))
     )
+    segments = gold.with_segment(_DATED_TOTALS.of(purchases), as_of)
+    first, second = (F.max(F.when(as_of == day, segments.segment)) for day in (earlier, later))
     journeys = segments.groupBy("customer_id").agg(
-        F.coalesce(F.max(F.when(as_of == earlier, gold.segment())), F.lit("New")).alias("from_segment"),
-        F.max(F.when(as_of == later, gold.segment())).alias("to_segment"),
+        F.coalesce(first, F.lit("New")).alias("from_segment"), second.alias("to_segment")
     )
     flows = (
         journeys.join(marketplace.customer_locations, "customer_id", "semi")
@@ -73,7 +79,7 @@ def cohort_retention(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """
     marketplace = Marketplace(spark, bronze_dir)
     by_account = (
-        marketplace.orders.dropna(subset="purchase_ts")
+        marketplace.placed_orders.dropna(subset="purchase_ts")
         .groupBy("customer_id", month_start("purchase_ts").alias("month"))
         .count()
     )
@@ -94,31 +100,23 @@ def cohort_retention(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def customer_state_moves(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Moves from state to state, how many led back to an earlier home, and the stay before them."""
-    history = Marketplace(spark, bronze_dir).customer_history
-    versions = materialize(history.dropna(subset="customer_id").select("customer_id", "city", "state", START, END))
-    moment = ["customer_id", "moved_at"]
-    departures = versions.select(
-        "customer_id",
-        F.col(END).alias("moved_at"),
-        F.col("state").alias("from_state"),
-        days_between(START, END).alias("stay_days"),
-    )
-    arrivals = versions.select("customer_id", F.col(START).alias("moved_at"), F.col("state").alias("to_state"))
+    """Moves from state to state, those that led back to an earlier home, and the stay before."""
+    history = Marketplace(spark, bronze_dir).customer_history.dropna(subset="customer_id")
+    versions = materialize(history.select("customer_id", "city", "state", START, END))
     first_arrivals = (
         versions.groupBy("customer_id", "city", "state")
-        .agg(F.min(START).alias("moved_at"))
-        .select(*moment, F.lit(True).alias("first_time"))
+        .agg(F.min(START).alias("changed_at"))
+        .select("customer_id", "changed_at", F.lit(True).alias("first_time"))
     )
     return (
-        departures.join(arrivals, moment)
-        .join(first_arrivals, moment, "left")
-        .groupBy("from_state", "to_state")
+        silver.CUSTOMER_HISTORY.changes(versions)
+        .join(first_arrivals, ["customer_id", "changed_at"], "left")
+        .groupBy(F.col("from.state").alias("from_state"), F.col("to.state").alias("to_state"))
         .agg(
             F.count("*").alias("move_count"),
             F.count_distinct("customer_id").alias("customer_count"),
             F.count_if(F.isnull("first_time")).alias("return_count"),
-            F.avg("stay_days").alias("avg_stay_days"),
+            F.avg(days_between(f"from.{START}", "changed_at")).alias("avg_stay_days"),
         )
     )
 
@@ -131,7 +129,8 @@ def customer_identity_groups(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """
     sent = read_table(spark, bronze_dir, "raw_customers").where(F.isnotnull("customer_id"))
     links = sent.where(F.isnotnull("customer_unique_id"))
-    anchors = materialize(links.groupBy("customer_unique_id").agg(F.min("customer_id").alias("anchor")))
+    anchor = F.min("customer_id").alias("anchor")
+    anchors = materialize(links.groupBy("customer_unique_id").agg(anchor))
     edges = lookup(links, anchors, "customer_unique_id").select("customer_id", "anchor")
     roots = component_roots(edges).withColumnRenamed("node", "customer_id")
 

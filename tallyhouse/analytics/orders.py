@@ -1,17 +1,21 @@
 """Orders, their payments and their delivery."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exact_sum
-from tallyhouse.functions.times import SECONDS_PER_DAY, month_start, seconds_between
+from tallyhouse.functions.times import SECONDS_PER_DAY, days_between, month_start, seconds_between
 from tallyhouse.operators.calendar import daily_series, days_so_far
+from tallyhouse.operators.history import START, History
 from tallyhouse.operators.joins import join_null_safe, lookup
 from tallyhouse.operators.quantiles import nearest_rank, order_statistics
+from tallyhouse.plans import silver
 from tallyhouse.plans.marketplace import Marketplace
+from tallyhouse.schemas import LOAD_TS
 from tallyhouse.sources.scratch import materialize
 
 _NEVER_SHIPS = ("canceled", "unavailable")
+_STATUS_HISTORY = History(key="order_id", tracked=("order_status",))
 
 
 def order_summary(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -28,8 +32,9 @@ def order_summary(spark: SparkSession, bronze_dir: str) -> DataFrame:
     reviews = marketplace.reviews.groupBy("order_id").agg(
         F.count("*").alias("review_count"), F.avg("review_score").alias("avg_review_score")
     )
+    details = ["order_id", "customer_id", "order_status", "purchase_ts", "is_late"]
     return (
-        marketplace.orders.select("order_id", "customer_id", "order_status", "purchase_ts", "is_late")
+        marketplace.orders.select(*details)
         .join(items, "order_id", "left")
         .join(payments, "order_id", "left")
         .join(reviews, "order_id", "left")
@@ -76,12 +81,12 @@ def open_orders_daily(spark: SparkSession, bronze_dir: str) -> DataFrame:
     orders = Marketplace(spark, bronze_dir).orders
     expected = F.isnull("order_status") | ~F.col("order_status").isin(*_NEVER_SHIPS)
     placed, delivered = F.to_date("purchase_ts"), F.to_date("delivered_ts")
-    due = F.when(F.isnotnull("estimated_delivery_ts"), F.greatest(placed, F.to_date("estimated_delivery_ts")))
+    due = _later_of(placed, F.to_date("estimated_delivery_ts"))
     days = orders.where(F.isnotnull("purchase_ts") & expected).select(
         placed.alias("placed"),
-        F.when(delivered.isNotNull(), F.greatest(placed, delivered)).alias("closed"),
+        _later_of(placed, delivered).alias("closed"),
         due.alias("due"),
-        F.when(delivered.isNotNull() & due.isNotNull(), F.greatest(due, delivered)).alias("cleared"),
+        _later_of(due, delivered).alias("cleared"),
     )
     events = days.unpivot([], days.columns, "event", "report_date").dropna(subset="report_date")
     changes = events.select(
@@ -105,7 +110,8 @@ def payment_mix_monthly(spark: SparkSession, bronze_dir: str) -> DataFrame:
         F.count("payment_installments").alias("plans"),
     )
     methods = by_method.groupBy("order_id").agg(F.count("*").alias("methods"))
-    months = marketplace.orders.select("order_id", month_start("purchase_ts").alias("order_month"))
+    month = month_start("purchase_ts").alias("order_month")
+    months = marketplace.placed_orders.select("order_id", month)
     mix = (
         lookup(by_method, methods.join(months, "order_id", "left"), "order_id")
         .groupBy("order_month", "payment_type")
@@ -124,14 +130,8 @@ def payment_mix_monthly(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def review_score_by_delay(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Review scores and comments by the days, rounded up, that the order arrived early or late."""
     marketplace = Marketplace(spark, bronze_dir)
-    per_order = marketplace.reviews.groupBy("order_id").agg(
-        F.count("*").alias("reviews"),
-        F.count_if("has_comment").alias("comments"),
-        F.sum(F.col("review_score").cast("double")).alias("score"),
-        F.count("review_score").alias("scores"),
-    )
     return (
-        per_order.join(marketplace.orders, "order_id")
+        marketplace.order_reviews.join(marketplace.orders, "order_id")
         .groupBy(F.ceil("delivery_delay_days").alias("delay_days"))
         .agg(
             F.sum("reviews").alias("review_count"),
@@ -150,7 +150,7 @@ def delivery_lane_performance(spark: SparkSession, bronze_dir: str) -> DataFrame
     marketplace = Marketplace(spark, bronze_dir)
     days = seconds_between("purchase_ts", "delivered_ts") / SECONDS_PER_DAY
     timed = marketplace.delivered_orders.withColumn("days", days).dropna(subset="days")
-    homes = marketplace.customer_locations.select("customer_id", F.col("state").alias("customer_state"))
+    homes = marketplace.customer_locations.withColumnRenamed("state", "customer_state")
     deliveries = lookup(timed, homes, "customer_id", "left")
     origins = lookup(marketplace.items, marketplace.sellers, "seller_id", "left")
 
@@ -167,3 +167,23 @@ def delivery_lane_performance(spark: SparkSession, bronze_dir: str) -> DataFrame
     )
     positions = {"median_days": nearest_rank(50), "p90_days": nearest_rank(90)}
     return join_null_safe(lanes, order_statistics(counts, lane, "days", "orders", positions), lane)
+
+
+def order_status_transitions(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """How often a re-sent order went from one status to another, and how many days that took.
+
+    Any step away from ``delivered`` marks revenue that the gold reports go on counting.
+    """
+    sent = silver.clean_orders(Marketplace(spark, bronze_dir).raw("raw_orders"))
+    seen = _STATUS_HISTORY.sightings(sent.select("order_id", "order_status", LOAD_TS), LOAD_TS)
+    steps = _STATUS_HISTORY.changes(materialize(_STATUS_HISTORY.build(seen)))
+    statuses = [F.col(f"{end}.order_status").alias(f"{end}_status") for end in ("from", "to")]
+    return steps.groupBy(*statuses).agg(
+        F.count("*").alias("transition_count"),
+        F.avg(days_between(f"from.{START}", "changed_at")).alias("avg_days"),
+    )
+
+
+def _later_of(one: Column, other: Column) -> Column:
+    """The day on which both have happened, or null if one of them never has."""
+    return F.when(one.isNotNull() & other.isNotNull(), F.greatest(one, other))

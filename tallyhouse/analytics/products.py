@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.baskets import Baskets
+from tallyhouse.operators.centrality import page_rank
 from tallyhouse.operators.joins import join_null_safe
-from tallyhouse.plans import gold
 from tallyhouse.plans.marketplace import Marketplace
+from tallyhouse.plans.reports import PRODUCT_PERFORMANCE
 from tallyhouse.sources.scratch import materialize
 
 
@@ -18,17 +19,13 @@ def top_products_per_category(spark: SparkSession, bronze_dir: str, top: int = 1
 
     Spark applies the rank limit before the shuffle, so a large category never meets in one task.
     """
-    marketplace = Marketplace(spark, bronze_dir)
-    report = materialize(
-        gold.product_performance(
-            marketplace.products, marketplace.items, marketplace.order_rows, marketplace.reviews
-        )
-    )
-    by_revenue = Window.partitionBy("category_name_en").orderBy(F.desc("total_revenue"), "product_id")
+    report = materialize(PRODUCT_PERFORMANCE.build(Marketplace(spark, bronze_dir).table))
+    category = "category_name_en"
+    by_revenue = Window.partitionBy(category).orderBy(F.desc("total_revenue"), "product_id")
     leaders = report.withColumn("rank", F.row_number().over(by_revenue)).where(F.col("rank") <= top)
-    categories = report.groupBy("category_name_en").agg(F.sum("total_revenue").alias("category_revenue"))
-    return join_null_safe(leaders, categories, ["category_name_en"]).select(
-        "category_name_en",
+    categories = report.groupBy(category).agg(F.sum("total_revenue").alias("category_revenue"))
+    return join_null_safe(leaders, categories, [category]).select(
+        category,
         F.col("rank").cast("bigint").alias("product_rank"),
         "product_id",
         "total_revenue",
@@ -50,14 +47,14 @@ def products_bought_together(spark: SparkSession, bronze_dir: str) -> DataFrame:
         with_b.alias("orders_b"),
         (both / with_a).alias("confidence_ab"),
         (both / with_b).alias("confidence_ba"),
-        (both.cast("double") * baskets.count() / (with_a.cast("double") * with_b)).alias("lift"),
+        (both * baskets.count() / (with_a.cast("double") * with_b)).alias("lift"),
     )
 
 
 def product_copurchase_rank(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """How central each product is among those bought together: its PageRank, to within 1 percent."""
+    """How central each product is among those bought together: its PageRank, within 1 percent."""
     baskets = Baskets(Marketplace(spark, bronze_dir).items, "order_id", "product_id")
-    ranked = baskets.centrality().join(baskets.neighbour_counts(), "item")
+    ranked = page_rank(baskets).join(baskets.neighbour_counts(), "item")
     return ranked.select(
         F.col("item").alias("product_id"),
         F.col("neighbours").alias("neighbour_count"),
@@ -69,9 +66,13 @@ def product_copurchase_rank(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def frequent_category_sets(
     spark: SparkSession, bronze_dir: str, min_orders: int = 3, one_order_in: int = 1000
 ) -> DataFrame:
-    """Every set of categories found together in ``min_orders`` orders and one in ``one_order_in``."""
+    """Every set of categories found together in ``min_orders`` orders and one in ``one_order_in``.
+
+    A basket lists each category once, so even a bulk order's is no longer than the category list.
+    """
     lines = Marketplace(spark, bronze_dir).categorized_items.dropna(subset=["order_id", "category"])
-    baskets = materialize(lines.groupBy("order_id").agg(F.collect_set("category").alias("items")).select("items"))
+    categories = lines.groupBy("order_id").agg(F.collect_set("category").alias("items"))
+    baskets = materialize(categories.select("items"))
     basket_count = baskets.count()
     needed = max(min_orders, math.ceil(basket_count / one_order_in))
     # FP-growth rounds its threshold up, so half an order less is safe from rounding errors.

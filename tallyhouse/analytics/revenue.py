@@ -13,10 +13,11 @@ _ACTIVE_DAYS = 28
 
 
 def revenue_rolling_trend(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """The daily gold report's revenue as a gap-free series, with rolling sums and active customers.
+    """The daily report's revenue as a gap-free series, with rolling sums and active customers.
 
     A purchase keeps its customer active for 28 days or until their next one. These stretches never
-    overlap, so a running sum of their starts and ends is the exact distinct count.
+    overlap, so a running sum of their starts and ends is the exact distinct count. Purchases are
+    first reduced to one row per customer and day, which bounds the window over a customer.
     """
     marketplace = Marketplace(spark, bronze_dir)
     dated = gold.delivered(marketplace.order_rows).dropna(subset="purchase_ts")
@@ -25,13 +26,14 @@ def revenue_rolling_trend(spark: SparkSession, bronze_dir: str) -> DataFrame:
         .groupBy("customer_id", F.to_date("purchase_ts").alias("order_date"))
         .agg(F.sum("value").alias("value"))
     )
-    next_visit = F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
-    stretches = visits.withColumn("lapses", F.least(next_visit, F.date_add("order_date", _ACTIVE_DAYS)))
+    own_visits = Window.partitionBy("customer_id").orderBy("order_date")
+    lapses = F.least(F.lead("order_date").over(own_visits), F.date_add("order_date", _ACTIVE_DAYS))
     known = F.isnotnull("customer_id").cast("int")
     begins = F.struct("order_date", known.alias("active"), "value", F.lit(1).alias("visits"))
     nothing = [F.lit(None).alias(name) for name in ("value", "visits")]
     ends = F.struct(F.col("lapses").alias("order_date"), (-known).alias("active"), *nothing)
-    series = daily_series(stretches.select(F.inline(F.array(begins, ends))), "order_date", span="visits")
+    changes = visits.withColumn("lapses", lapses).select(F.inline(F.array(begins, ends)))
+    series = daily_series(changes, "order_date", span="visits")
 
     revenue = F.round("value", 2)
     periods = {"revenue_7d": 7, "revenue_28d": 28, "revenue_to_date": None}
@@ -47,9 +49,9 @@ def revenue_rolling_trend(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def category_sales(marketplace: Marketplace) -> DataFrame:
-    """Per delivered order and ``category``: its ``purchase_ts``, and ``revenue`` without freight."""
+    """Per delivered order and ``category``: ``purchase_ts``, and ``revenue`` without freight."""
     lines = marketplace.categorized_items.groupBy("order_id", "category")
-    dated = marketplace.delivered_orders.select("order_id", "purchase_ts").dropna()
+    dated = gold.delivered(marketplace.placed_orders).select("order_id", "purchase_ts").dropna()
     return lookup(lines.agg(F.sum("price").alias("revenue")), dated, "order_id")
 
 
@@ -62,12 +64,9 @@ def category_monthly_revenue(spark: SparkSession, bronze_dir: str) -> DataFrame:
     )
     over_time = Window.partitionBy("category").orderBy("order_month")
     consecutive = F.lag("order_month").over(over_time) == F.add_months("order_month", -1)
-    return monthly.withColumns(
-        {
-            "month_share": monthly.revenue / F.sum("revenue").over(Window.partitionBy("order_month")),
-            "growth": F.when(consecutive, monthly.revenue / F.lag("revenue").over(over_time)),
-        }
-    )
+    share = monthly.revenue / F.sum("revenue").over(Window.partitionBy("order_month"))
+    growth = F.when(consecutive, monthly.revenue / F.lag("revenue").over(over_time))
+    return monthly.withColumns({"month_share": share, "growth": growth})
 
 
 def revenue_cube(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -80,7 +79,8 @@ def revenue_cube(spark: SparkSession, bronze_dir: str) -> DataFrame:
     expands a few aggregated rows instead of making eight copies of every line.
     """
     marketplace = Marketplace(spark, bronze_dir)
-    orders = lookup(marketplace.delivered_orders, marketplace.customer_locations, "customer_id", "left")
+    delivered = gold.delivered(marketplace.placed_orders)
+    orders = lookup(delivered, marketplace.customer_locations, "customer_id", "left")
     order_parts = marketplace.categorized_items.groupingSets(
         [["order_id", "category"], ["order_id"]], "order_id", "category"
     ).agg(
@@ -89,19 +89,21 @@ def revenue_cube(spark: SparkSession, bronze_dir: str) -> DataFrame:
         F.lit(1).alias("total_orders"),
         F.sum("total_value").alias("revenue"),
     )
-    sums = [F.sum(name).alias(name) for name in ("item_count", "total_orders", "revenue")]
+    measures = ["item_count", "total_orders", "revenue"]
+    sums = [F.sum(name).alias(name) for name in measures]
     category = ["category", "all_categories"]
     cells = (
         lookup(order_parts, orders, "order_id")
         .groupBy(month_start("purchase_ts").alias("order_month"), "state", *category)
         .agg(*sums)
     )
-    subsets = [[*kept, *category] for kept in (["order_month", "state"], ["order_month"], ["state"], [])]
+    kept_dimensions = (["order_month", "state"], ["order_month"], ["state"], [])
+    subsets = [[*kept, *category] for kept in kept_dimensions]
     level = 4 * F.grouping("order_month") + 2 * F.grouping("state") + F.col("all_categories")
     return (
         cells.groupingSets(subsets, *subsets[0])
         .agg(level.cast("bigint").alias("rollup_level"), *sums)
-        .select("rollup_level", "order_month", "state", "category", "item_count", "total_orders", "revenue")
+        .select("rollup_level", "order_month", "state", "category", *measures)
     )
 
 
@@ -112,7 +114,7 @@ def revenue_by_location_at_purchase(spark: SparkSession, bronze_dir: str) -> Dat
     """
     marketplace = Marketplace(spark, bronze_dir)
     values = marketplace.items.groupBy("order_id").agg(F.sum("total_value").alias("value"))
-    sales = marketplace.delivered_orders.join(values, "order_id").select("customer_id", "purchase_ts", "value")
+    sales = gold.delivered(marketplace.placed_orders).join(values, "order_id")
     return (
         marketplace.with_home_at_purchase(sales)
         .groupBy("state", "city")

@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import exact_sum
 from tallyhouse.functions.parsing import parse_time
 from tallyhouse.functions.times import SECONDS_PER_HOUR, seconds_between
+from tallyhouse.operators.history import History
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import rank_with_running_total
+from tallyhouse.plans import gold, silver
 from tallyhouse.plans.marketplace import Marketplace
+from tallyhouse.schemas import LOAD_TS
 from tallyhouse.sources.bronze import read_table
 
+_SELLER_HISTORY = History(key="seller_id", tracked=("seller_city", "seller_state"))
+
 
 def seller_scorecard(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Each seller's delivered orders, lateness, revenue and reviews, with nothing counted twice.
@@ -20,14 +25,9 @@ def seller_scorecard(spark: SparkSession, bronze_dir: str) -> DataFrame:
     marketplace = Marketplace(spark, bronze_dir)
     sales = marketplace.items.where(F.isnotnull("seller_id"))
     parcels = sales.groupBy("order_id", "seller_id").agg(F.sum("total_value").alias("value"))
-    reviews = marketplace.reviews.groupBy("order_id").agg(
-        F.count("*").alias("reviews"),
-        F.sum(F.col("review_score").cast("double")).alias("score"),
-        F.count("review_score").alias("scores"),
-    )
-    orders = marketplace.delivered_orders.join(reviews, "order_id", "left").fillna(0, "reviews")
+    orders = marketplace.delivered_orders.join(marketplace.order_reviews, "order_id", "left")
     return (
-        lookup(parcels, orders, "order_id")
+        lookup(parcels, orders.fillna(0, "reviews"), "order_id")
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("delivered_orders"),
@@ -44,7 +44,7 @@ def seller_revenue_concentration(spark: SparkSession, bronze_dir: str) -> DataFr
     """All sellers ranked by delivered revenue without freight, with their cumulative share."""
     marketplace = Marketplace(spark, bronze_dir)
     lines = marketplace.items.where(F.isnotnull("seller_id"))
-    sales = lookup(lines, marketplace.delivered_orders.select("order_id"), "order_id")
+    sales = lookup(lines, gold.delivered(marketplace.placed_orders), "order_id")
     sellers = sales.groupBy("seller_id").agg(exact_sum("price").alias("revenue"))
     ranked = rank_with_running_total(sellers, [F.desc("revenue"), F.asc("seller_id")], "revenue")
     revenue, running, total = (
@@ -86,3 +86,12 @@ def seller_dispatch_compliance(spark: SparkSession, bronze_dir: str) -> DataFram
             F.avg(F.when(hours_over > 0, hours_over)).alias("avg_hours_late"),
         )
     )
+
+
+def seller_location_history(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Every city and state that each seller has shipped from, by the customer history's rules.
+
+    The gold seller report has a row for every spelling of a location; this shows the real moves.
+    """
+    sent = silver.clean_sellers(read_table(spark, bronze_dir, "raw_sellers"))
+    return _SELLER_HISTORY.build(_SELLER_HISTORY.sightings(sent, LOAD_TS))

@@ -9,13 +9,13 @@ from tallyhouse.plans import gold
 from tallyhouse.plans.marketplace import Marketplace
 from tallyhouse.sources.warehouse import Warehouse
 
-# A theta sketch keeps the 2**14 smallest hashes: exact up to there, and 0.8% standard error beyond.
+# A theta sketch keeps the 2**14 smallest hashes: exact up to there, 0.8% standard error beyond.
 _SKETCH_BITS = 14
 _RANK_ACCURACY = 2000
 
 
 def daily_sketches(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Per purchase ``day``, sketches of the delivered ``orders`` with lines and their ``customers``."""
+    """Per purchase ``day``, sketches of delivered ``orders`` with lines and their ``customers``."""
     dated = gold.delivered(orders).dropna(subset="purchase_ts")
     return (
         lookup(dated, items.select("order_id").distinct(), "order_id")
@@ -28,7 +28,7 @@ def daily_sketches(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def distinct_per_period(sketches: DataFrame) -> DataFrame:
-    """Distinct orders and customers per day, per month and overall, from ``daily_sketches`` alone."""
+    """Distinct orders and customers per day, month and overall, from ``daily_sketches`` alone."""
     starts = {"day": F.col("day"), "month": F.trunc("day", "month"), "all": F.lit(None)}
     periods = [
         F.struct(F.lit(kind).alias("period_type"), start.alias("period_start"))
@@ -57,9 +57,11 @@ def approx_unique_customers(
 
 def approx_delay_percentiles(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The median and tail of delivery delay per purchase month, to within 0.05% in rank."""
-    timed = gold.delivered(Marketplace(spark, bronze_dir).order_rows).dropna(subset="delivery_delay_days")
+    delivered = gold.delivered(Marketplace(spark, bronze_dir).order_rows)
+    timed = delivered.dropna(subset="delivery_delay_days")
     percents = (50, 90, 99)
-    delays = F.percentile_approx("delivery_delay_days", [p / 100 for p in percents], _RANK_ACCURACY)
+    fractions = [percent / 100 for percent in percents]
+    delays = F.percentile_approx("delivery_delay_days", fractions, _RANK_ACCURACY)
     return timed.groupBy(month_start("purchase_ts").alias("order_month")).agg(
         F.count("*").alias("row_count"),
         *(delays[index].alias(f"p{percent}_days") for index, percent in enumerate(percents)),

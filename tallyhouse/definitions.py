@@ -15,7 +15,9 @@ _SHORTHANDS = {
         r"CASE WHEN regexp_full_match({0}, '\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d') AND {0} >= '0001' "
         r"THEN try_strptime({0}, '%Y-%m-%d %H:%M:%S') END"
     ),
-    "read_whole": r"CASE WHEN regexp_full_match({0}, ' *[+-]?\d+ *') THEN try_cast({0} AS BIGINT) END",
+    "read_whole": (
+        r"CASE WHEN regexp_full_match({0}, ' *[+-]?\d+ *') THEN try_cast({0} AS BIGINT) END"
+    ),
     "read_number": (
         r"CASE WHEN regexp_full_match({0}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') "
         r"AND isfinite(try_cast({0} AS DOUBLE)) THEN try_cast({0} AS DOUBLE) END"
@@ -47,7 +49,7 @@ def definition(name: str) -> str:
 
 
 def self_contained(sql: str, given: Collection[str] = ()) -> str:
-    """Put before ``sql`` the definitions that it reads, except the tables ``given`` by other means."""
+    """Put before ``sql`` the definitions that it reads, except those of the ``given`` tables."""
     needed: dict[str, str] = {}
 
     def visit(text: str) -> None:

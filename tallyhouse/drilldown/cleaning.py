@@ -80,13 +80,12 @@ def current_sellers(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def product_categories(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The category that each product's sales are reported under."""
-    products = Marketplace(spark, bronze_dir).products
-    return products.select("product_id", "category_name_pt", "category_name_en")
+    return Marketplace(spark, bronze_dir).product_categories
 
 
 def untranslated_categories(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The categories that fall back to their Portuguese name, with their number of products."""
-    products = Marketplace(spark, bronze_dir).products
+    products = Marketplace(spark, bronze_dir).product_categories
     fallen_back = products.where(products.category_name_en == products.category_name_pt)
     return _tally(fallen_back, category=products.category_name_en)
 

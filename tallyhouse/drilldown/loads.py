@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import batch_time, days_between, time_literal
-from tallyhouse.operators.history import ADDED
-from tallyhouse.operators.rows import stack
+from tallyhouse.operators.history import CURRENT
 from tallyhouse.periods import LAST_DAILY_RUN, PREVIOUS_REPORTING_DATE
 from tallyhouse.plans import silver
-from tallyhouse.schemas import BRONZE, LOAD_TS, SILVER
-from tallyhouse.sources.bronze import read_table, split_by_load
+from tallyhouse.schemas import SILVER
+from tallyhouse.sources.bronze import load_times, read_table, split_by_load
 
 
 def rows_per_load(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The size of every load of every bronze table."""
-    loads = _load_times(spark, bronze_dir).groupBy("table_name", "load_ts")
+    loads = load_times(spark, bronze_dir).groupBy("table_name", "load_ts")
     return loads.agg(F.count("*").alias("row_count"))
 
 
@@ -24,8 +23,10 @@ def last_day_arrivals(
     spark: SparkSession, bronze_dir: str, now: datetime = LAST_DAILY_RUN
 ) -> DataFrame:
     """The rows that each bronze table received in the 24 hours up to ``now``."""
-    recent = F.col("load_ts").between(time_literal(now) - F.lit(timedelta(hours=24)), time_literal(now))
-    return _load_times(spark, bronze_dir).groupBy("table_name").agg(F.count_if(recent).alias("row_count"))
+    end = time_literal(now)
+    recent = F.col("load_ts").between(end - F.lit(timedelta(hours=24)), end)
+    tables = load_times(spark, bronze_dir).groupBy("table_name")
+    return tables.agg(F.count_if(recent).alias("row_count"))
 
 
 def bronze_freshness(
@@ -33,7 +34,8 @@ def bronze_freshness(
 ) -> DataFrame:
     """Each bronze table's last load and its age in days. ``now=None`` goes by the clock."""
     clock = time_literal(now) if now else batch_time()
-    latest = _load_times(spark, bronze_dir).groupBy("table_name").agg(F.max("load_ts").alias("last_load_ts"))
+    tables = load_times(spark, bronze_dir).groupBy("table_name")
+    latest = tables.agg(F.max("load_ts").alias("last_load_ts"))
     age = days_between("last_load_ts", "checked_at")
     return latest.withColumn("checked_at", clock).withColumn("age_days", age)
 
@@ -41,7 +43,7 @@ def bronze_freshness(
 def pending_moves(
     spark: SparkSession, bronze_dir: str, since: date = PREVIOUS_REPORTING_DATE
 ) -> DataFrame:
-    """The versions current at ``since`` whose customer has been sent with another location since."""
+    """The versions current at ``since`` whose customer was later sent with another location."""
     compared = silver.CUSTOMER_HISTORY.compare(*_history_and_batch(spark, bronze_dir, since))
     return compared.where(F.col("action") == "changed").select("old.*")
 
@@ -54,7 +56,7 @@ def versions_to_end(
 ) -> DataFrame:
     """The versions that merging the customers loaded from ``since`` on would end, once ended."""
     changes = silver.CUSTOMER_HISTORY.merge(*_history_and_batch(spark, bronze_dir, since), run_time)
-    return changes.where(~F.col(ADDED)).select(*SILVER["dim_customers"].names)
+    return changes.where(~F.col(CURRENT)).select(*SILVER["dim_customers"].names)
 
 
 def versions_to_add(
@@ -65,19 +67,12 @@ def versions_to_add(
 ) -> DataFrame:
     """The versions that the same merge would add: current, open-ended, and from ``run_time`` on."""
     changes = silver.CUSTOMER_HISTORY.merge(*_history_and_batch(spark, bronze_dir, since), run_time)
-    return changes.where(ADDED).select(*SILVER["dim_customers"].names)
+    return changes.where(CURRENT).select(*SILVER["dim_customers"].names)
 
 
-def _load_times(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    return stack(
-        read_table(spark, bronze_dir, name).select(
-            F.lit(name).alias("table_name"), F.col(LOAD_TS).alias("load_ts")
-        )
-        for name in BRONZE
-    )
-
-
-def _history_and_batch(spark: SparkSession, bronze_dir: str, since: date) -> tuple[DataFrame, DataFrame]:
+def _history_and_batch(
+    spark: SparkSession, bronze_dir: str, since: date
+) -> tuple[DataFrame, DataFrame]:
     earlier, incoming = split_by_load(read_table(spark, bronze_dir, "raw_customers"), since)
     history = silver.CUSTOMER_HISTORY.build(silver.customer_sightings(earlier))
     return history, silver.latest_customers(incoming)

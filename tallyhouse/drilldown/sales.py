@@ -12,6 +12,7 @@ from tallyhouse.operators.rows import stack
 from tallyhouse.periods import REPORTING_DATE
 from tallyhouse.plans import gold
 from tallyhouse.plans.marketplace import Marketplace
+from tallyhouse.plans.reports import CUSTOMER_SEGMENTS
 
 
 def delivered_order_rows(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -54,19 +55,21 @@ def undelivered_order_ages(
 
 def purchase_log(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """All orders from the earliest purchase to the latest, with the undated ones last."""
-    orders = Marketplace(spark, bronze_dir).orders.select("purchase_ts", "order_id", "customer_id")
-    return orders.orderBy(F.asc_nulls_last("purchase_ts"), "order_id")
+    orders = Marketplace(spark, bronze_dir).placed_orders
+    log = orders.select("purchase_ts", "order_id", "customer_id")
+    return log.orderBy(F.asc_nulls_last("purchase_ts"), "order_id")
 
 
 def orders_per_day(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Orders of any status on each day of the daily report, which counts only the delivered."""
-    days = Marketplace(spark, bronze_dir).orders.groupBy(midnight("purchase_ts").alias("order_date"))
+    orders = Marketplace(spark, bronze_dir).placed_orders
+    days = orders.groupBy(midnight("purchase_ts").alias("order_date"))
     return days.agg(F.count("*").alias("order_count"))
 
 
 def monthly_order_statuses(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Orders by purchase month and latest status."""
-    orders = Marketplace(spark, bronze_dir).orders
+    orders = Marketplace(spark, bronze_dir).placed_orders
     groups = orders.groupBy(month_start("purchase_ts").alias("order_month"), "order_status")
     return groups.agg(F.count("*").alias("order_count"))
 
@@ -96,8 +99,10 @@ def last_purchases(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def segment_sizes(spark: SparkSession, bronze_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The customers and the spend in each segment."""
-    segments = Marketplace(spark, bronze_dir).customer_segments(as_of).groupBy("segment")
-    return segments.agg(F.count("*").alias("customer_count"), rounded(exact_sum("monetary")).alias("spend"))
+    customers = CUSTOMER_SEGMENTS.build(Marketplace(spark, bronze_dir).table, as_of)
+    return customers.groupBy("segment").agg(
+        F.count("*").alias("customer_count"), rounded(exact_sum("monetary")).alias("spend")
+    )
 
 
 def line_costs(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -108,25 +113,28 @@ def line_costs(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def lines_with_buyers(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Every line whose order and customer are known, with that order's status and that customer."""
+    """Every line whose order and customer are known, with that order's status and customer."""
     marketplace = Marketplace(spark, bronze_dir)
-    orders = lookup(marketplace.orders, marketplace.customer_locations, "customer_id")
-    lines = lookup(marketplace.items, orders, "order_id")
-    return lines.select("order_id", "order_item_id", "total_value", "order_status", "customer_id", "state")
+    orders = lookup(marketplace.placed_orders, marketplace.customer_locations, "customer_id")
+    return lookup(marketplace.items, orders, "order_id").select(
+        "order_id", "order_item_id", "total_value", "order_status", "customer_id", "state"
+    )
 
 
 def sales_by_seller_state(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The lines of listed sellers, and their value, by the state that they ship from."""
     marketplace = Marketplace(spark, bronze_dir)
     states = lookup(marketplace.items, marketplace.sellers, "seller_id").groupBy("seller_state")
-    return states.agg(F.count("*").alias("line_count"), rounded(exact_sum("total_value")).alias("value"))
+    value = rounded(exact_sum("total_value")).alias("value")
+    return states.agg(F.count("*").alias("line_count"), value)
 
 
 def seller_takings(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Each seller's takings, split into goods and freight."""
     sellers = Marketplace(spark, bronze_dir).items.groupBy("seller_id")
     return sellers.agg(
-        rounded(exact_sum("price")).alias("goods"), rounded(exact_sum("freight_value")).alias("freight")
+        rounded(exact_sum("price")).alias("goods"),
+        rounded(exact_sum("freight_value")).alias("freight"),
     )
 
 
@@ -142,7 +150,10 @@ def seller_reach(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def order_ledger(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Every charge and every payment as one list of entries per order."""
     marketplace = Marketplace(spark, bronze_dir)
-    sides = {"charge": (marketplace.items, "total_value"), "payment": (marketplace.payments, "payment_value")}
+    sides = {
+        "charge": (marketplace.items, "total_value"),
+        "payment": (marketplace.payments, "payment_value"),
+    }
     return stack(
         rows.select("order_id", F.lit(entry).alias("entry"), F.col(amount).alias("amount"))
         for entry, (rows, amount) in sides.items()
@@ -165,12 +176,14 @@ def installment_amounts(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def order_scores(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Every order with each score that it was given, or with nulls if nobody reviewed it."""
     marketplace = Marketplace(spark, bronze_dir)
-    scores = marketplace.reviews.groupBy("order_id", "review_score").agg(F.count("*").alias("review_count"))
-    return marketplace.orders.select("order_id").join(scores, "order_id", "left")
+    scores = marketplace.reviews.groupBy("order_id", "review_score")
+    counts = scores.agg(F.count("*").alias("review_count"))
+    return marketplace.orders.select("order_id").join(counts, "order_id", "left")
 
 
 def monthly_review_scores(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The mean score by the month in which the review was asked for."""
     reviews = Marketplace(spark, bronze_dir).reviews
-    mean = rounded_ratio(exact_sum("review_score"), F.count("review_score")).alias("avg_review_score")
-    return reviews.groupBy(month_start("review_creation_ts").alias("review_month")).agg(mean)
+    months = reviews.groupBy(month_start("review_creation_ts").alias("review_month"))
+    mean = rounded_ratio(exact_sum("review_score"), F.count("review_score"))
+    return months.agg(mean.alias("avg_review_score"))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.money import exact_sum
-from tallyhouse.jobs.gold_reports import REPORTS, refresh_gold
+from tallyhouse.jobs.gold_refresh import refresh_gold
 from tallyhouse.jobs.ingest import ingest
 from tallyhouse.jobs.run_log import require_success
 from tallyhouse.jobs.silver_loads import refresh_silver
 from tallyhouse.operators.rows import stack
+from tallyhouse.plans.reports import REPORTS
 from tallyhouse.sources.landing import DEFAULT_DIALECT, CsvDialect
 from tallyhouse.sources.warehouse import Warehouse
 

@@ -9,11 +9,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs import gold_reports
-from tallyhouse.jobs.gold_reports import REPORTS, Report
 from tallyhouse.operators.rows import row_counts
 from tallyhouse.periods import REPORTING_DATE
+from tallyhouse.plans import reports
 from tallyhouse.plans.marketplace import Marketplace
+from tallyhouse.plans.reports import REPORTS, Report
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -21,35 +21,35 @@ from tallyhouse.sources.warehouse import Warehouse
 def publish_from_bronze(warehouse: Warehouse, report: Report, as_of: date | None = None) -> None:
     """Replace a stored report with one over all of bronze. ``as_of`` defaults to today."""
     marketplace = Marketplace(warehouse.spark, warehouse.bronze_dir)
-    warehouse.gold(report.name).replace(report.build(marketplace.report_input, as_of))
+    warehouse.gold(report.name).replace(report.build(marketplace.table, as_of))
 
 
 def rpt_daily_revenue(
     spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Orders, customers, revenue and lateness of delivered orders, by purchase day."""
-    return _publish(gold_reports.DAILY_REVENUE, spark, bronze_dir, warehouse_dir)
+    return _publish(reports.DAILY_REVENUE, spark, bronze_dir, warehouse_dir)
 
 
 def rpt_product_performance(
     spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Orders, revenue, mean price and reviews per product, highest revenue first."""
-    return _publish(gold_reports.PRODUCT_PERFORMANCE, spark, bronze_dir, warehouse_dir)
+    return _publish(reports.PRODUCT_PERFORMANCE, spark, bronze_dir, warehouse_dir)
 
 
 def rpt_payment_analysis(
     spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Orders, value and averages per payment method, highest value first."""
-    return _publish(gold_reports.PAYMENT_ANALYSIS, spark, bronze_dir, warehouse_dir)
+    return _publish(reports.PAYMENT_ANALYSIS, spark, bronze_dir, warehouse_dir)
 
 
 def rpt_seller_performance(
     spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Orders, revenue, mean score and late lines per seller, highest revenue first."""
-    return _publish(gold_reports.SELLER_PERFORMANCE, spark, bronze_dir, warehouse_dir)
+    return _publish(reports.SELLER_PERFORMANCE, spark, bronze_dir, warehouse_dir)
 
 
 def rpt_customer_segments(
@@ -60,14 +60,14 @@ def rpt_customer_segments(
 ) -> DataFrame:
     """Each customer's recency, frequency, spend and segment. ``as_of=None`` means today."""
     warehouse = Warehouse.open(spark, warehouse_dir, bronze_dir=bronze_dir)
-    publish_from_bronze(warehouse, gold_reports.CUSTOMER_SEGMENTS, as_of)
-    return warehouse.read(gold_reports.CUSTOMER_SEGMENTS.name)
+    publish_from_bronze(warehouse, reports.CUSTOMER_SEGMENTS, as_of)
+    return warehouse.read(reports.CUSTOMER_SEGMENTS.name)
 
 
 def gold_row_counts(
     spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """The number of rows in each stored report. Reports that were never stored are published first."""
+    """The number of rows in each stored report. Any that was never stored is published first."""
     warehouse = Warehouse.open(spark, warehouse_dir, bronze_dir=bronze_dir)
     missing = [report for report in REPORTS if not warehouse.gold(report.name).versions()]
     side_by_side(spark, partial(publish_from_bronze, warehouse), missing)
@@ -79,4 +79,4 @@ def _publish(
 ) -> DataFrame:
     warehouse = Warehouse.open(spark, warehouse_dir, bronze_dir=bronze_dir)
     publish_from_bronze(warehouse, report)
-    return report.read(warehouse)
+    return report.in_order(warehouse.read(report.name))

@@ -79,8 +79,8 @@ def loaded_files(warehouse: Warehouse) -> DataFrame:
     def rows_of(feed: str) -> DataFrame:
         table, columns = bronze_name(feed), FEED_COLUMNS[feed]
         schema = table_schema(**dict.fromkeys([*columns, SOURCE_FILE], TEXT))
-        stored = warehouse.spark.read.schema(schema).parquet(table_path(warehouse.bronze_dir, table))
-        return stored.select(
+        reader = warehouse.spark.read.schema(schema)
+        return reader.parquet(table_path(warehouse.bronze_dir, table)).select(
             F.col(SOURCE_FILE).alias("file_path"),
             F.lit(table).alias("table_name"),
             sum(F.isnull(name).cast("int") for name in columns).alias("null_fields"),

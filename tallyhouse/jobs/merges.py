@@ -4,23 +4,21 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.functions.times import utc_now
-from tallyhouse.operators.joins import join_null_safe, rows_with_keys
+from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.periods import PREVIOUS_REPORTING_DATE
 from tallyhouse.plans import silver
-from tallyhouse.schemas import LOAD_TS, SILVER, TIME
+from tallyhouse.schemas import CURRENT_ORDERS, LOAD_TS
 from tallyhouse.sources.bronze import split_by_load
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import KeyedTable
 from tallyhouse.sources.warehouse import Warehouse
 
-_CURRENT_ORDERS = StructType(SILVER["fact_orders"].fields[:-1]).add("load_ts", TIME)
-
 
 def current_orders_table(warehouse: Warehouse) -> KeyedTable:
     """The stored table with one row per order."""
-    return warehouse.keyed_table("silver", "current_orders", _CURRENT_ORDERS, ["order_id"])
+    return warehouse.keyed_table("silver", "current_orders", CURRENT_ORDERS, ["order_id"])
 
 
 def merge_orders(table: KeyedTable, raw_orders: DataFrame) -> None:
@@ -29,10 +27,10 @@ def merge_orders(table: KeyedTable, raw_orders: DataFrame) -> None:
     The stored row competes with the incoming ones by load time, so batches may be merged in any
     order, and more than once.
     """
-    candidates = silver.clean_orders(raw_orders)
-    stored = table.read().withColumnRenamed("load_ts", LOAD_TS).select(*candidates.columns)
-    known = rows_with_keys(stored, candidates, ["order_id"])
-    table.upsert(silver.latest_orders(candidates.union(known)).withColumnRenamed(LOAD_TS, "load_ts"))
+    incoming = silver.clean_orders(raw_orders)
+    known = table.read_matching(incoming, table.key).withColumnRenamed("load_ts", LOAD_TS)
+    winners = silver.latest_orders(incoming.union(known.select(*incoming.columns)))
+    table.upsert(winners.withColumnRenamed(LOAD_TS, "load_ts"))
 
 
 def orders_upsert(
@@ -56,19 +54,22 @@ def orders_upsert(
 
 def merge_customers(table: KeyedTable, raw_customers: DataFrame, run_time: datetime) -> DataFrame:
     """Merge one batch into the customer dimension and say who is new, moved or unchanged."""
-    history, before = silver.CUSTOMER_HISTORY, table.read()
-    batch = silver.latest_customers(raw_customers)
-    table.upsert(history.merge(before, batch, run_time))
-    actions = history.compare(before, batch).select(
+    history = silver.CUSTOMER_HISTORY
+    batch = materialize(silver.latest_customers(raw_customers))
+    known = materialize(table.read_matching(batch, ["customer_id"]))
+    table.upsert(history.merge(known, batch, run_time))
+
+    action = F.col("action")
+    stored = known.groupBy("customer_id").agg(F.count("*").alias("stored"))
+    return join_null_safe(history.compare(known, batch), stored, ["customer_id"], "left").select(
         "customer_id",
-        F.when(F.col("action") == "changed", "moved").otherwise(F.col("action")).alias("action"),
+        F.when(action == "changed", "moved").otherwise(action).alias("action"),
         F.col("old.city").alias("old_city"),
         F.col("old.state").alias("old_state"),
         F.col("city").alias("new_city"),
         F.col("state").alias("new_state"),
+        (F.zeroifnull("stored") + (action != "unchanged").cast("int")).alias("versions"),
     )
-    versions = table.read().groupBy("customer_id").agg(F.count("*").alias("versions"))
-    return join_null_safe(actions, versions, ["customer_id"])
 
 
 def customer_merge_actions(

@@ -9,7 +9,12 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources.warehouse import Warehouse
 
 _OUTCOMES = table_schema(
-    run_no=WHOLE, table_name=TEXT, state=TEXT, rows_loaded=WHOLE, rows_pending=WHOLE, error_message=TEXT
+    run_no=WHOLE,
+    table_name=TEXT,
+    state=TEXT,
+    rows_loaded=WHOLE,
+    rows_pending=WHOLE,
+    error_message=TEXT,
 )
 
 

@@ -5,37 +5,62 @@ that it has not taken before. It stores a batch under the batch's id, so a repla
 """
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyhouse.functions.times import time_literal, utc_now
 from tallyhouse.jobs.run_log import TaskRun, run_tasks
-from tallyhouse.operators.history import ADDED
+from tallyhouse.operators.history import CURRENT
+from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.plans import silver
-from tallyhouse.schemas import BRONZE
-from tallyhouse.sources import files
 from tallyhouse.sources.bronze import stream_table
+from tallyhouse.sources.tables import KeyedTable, Table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.batches import drain
+from tallyhouse.streaming.batches import drain, files_taken
 
 
 class UnreadableValue(ValueError):
     """A strict load met a value that it cannot read as its type."""
 
 
+def _append(target: Table, rows: DataFrame, batch_id: int, run_time: datetime) -> int:
+    target.append(rows.withColumn("dw_load_ts", time_literal(run_time)), batch_id)
+    return target.read_added([batch_id]).count()
+
+
+def _merge_customers(target: KeyedTable, rows: DataFrame, batch_id: int, run_time: datetime) -> int:
+    known = target.read_matching(rows, ["customer_id"])
+    target.upsert(silver.CUSTOMER_HISTORY.merge(known, rows, run_time), batch_id)
+    return target.read_added([batch_id]).where(CURRENT).count()
+
+
+def _replay_customers(target: KeyedTable, rows: DataFrame, batch_id: int, _: datetime) -> int:
+    known = target.read_matching(rows, ["customer_id"])
+    target.upsert(silver.CUSTOMER_HISTORY.extend(known, rows), batch_id)
+    return join_null_safe(target.read_added([batch_id]), known, target.key, "anti").count()
+
+
 @dataclass(frozen=True)
 class Load:
-    """A load that appends ``transform(batch, *lookups)``. Lookup tables are read whole."""
+    """One silver table and how it is fed.
+
+    Attributes:
+        source: The bronze table that it follows.
+        task: Its name in the run log.
+        transform: Cleans a batch of the source. It also gets each table of ``lookups``, whole.
+        store: Writes a cleaned batch under the batch's id, and returns how many rows that added.
+    """
 
     table: str
     source: str
     task: str
     transform: Callable[..., DataFrame]
     lookups: tuple[str, ...] = ()
+    store: Callable[..., int] = _append
 
     def run(
         self, warehouse: Warehouse, *, strict: bool = False, run_time: datetime | None = None
@@ -49,12 +74,12 @@ class Load:
         added: list[int] = []
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            if target.has_version(batch_id):
+            if batch_id < target.next_version():
                 return
-            if strict:
+            if strict and self.source in silver.TYPED_TABLES:
                 self._require_readable(batch)
             rows = self.transform(batch, *map(warehouse.read, self.lookups))
-            added.append(self._store(warehouse, rows, batch_id, run_time or utc_now()))
+            added.append(self.store(target, rows, batch_id, run_time or utc_now()))
 
         pending = stream_table(warehouse.spark, warehouse.bronze_dir, self.source)
         drain(pending, target.checkpoint, apply)
@@ -62,13 +87,16 @@ class Load:
 
     def pending_rows(self, warehouse: Warehouse) -> DataFrame:
         """The bronze rows that the next run will take. Looking at them consumes nothing."""
-        spark, raw = warehouse.spark, warehouse.read(self.source)
-        target = warehouse.silver(self.table)
-        stored = target.versions()
-        if not stored:
+        raw, target = warehouse.read(self.source), warehouse.silver(self.table)
+        next_batch = target.next_version()
+        if not next_batch:
             return raw
-        waiting = set(raw.inputFiles()) - _files_taken(spark, target.checkpoint, stored[-1].number)
-        return spark.read.schema(BRONZE[self.source]).parquet(*waiting) if waiting else raw.limit(0)
+        spark = warehouse.spark
+        taken = files_taken(spark, target.checkpoint, before_batch=next_batch)
+        waiting = sorted(set(raw.inputFiles()) - taken)
+        if not waiting:
+            return raw.limit(0)
+        return spark.read.schema(raw.schema).parquet(*map(unquote, waiting))
 
     def _require_readable(self, batch: DataFrame) -> None:
         bad = silver.unreadable_values(batch).first()
@@ -77,36 +105,6 @@ class Load:
                 f"{self.source}.{bad.column_name} holds {bad.raw_value!r} in row {bad.row_id}"
             )
 
-    def _store(self, warehouse: Warehouse, rows: DataFrame, batch_id: int, now: datetime) -> int:
-        written = Observation()
-        stamped = rows.withColumn("dw_load_ts", time_literal(now))
-        counted = stamped.observe(written, F.count("*").alias("rows"))
-        warehouse.silver(self.table).append(counted, batch_id)
-        return written.get["rows"]
-
-
-@dataclass(frozen=True)
-class CustomerLoad(Load):
-    """A load that merges into the customer history.
-
-    Versions start at the run's time, or, if ``dated_by_load``, at the time of the bronze load that
-    brought them. Bronze loads are expected in time order; ``streaming.CustomerHistory`` takes any.
-    """
-
-    dated_by_load: bool = False
-
-    def _store(self, warehouse: Warehouse, rows: DataFrame, batch_id: int, now: datetime) -> int:
-        target, history = warehouse.silver(self.table), silver.CUSTOMER_HISTORY
-        if not self.dated_by_load:
-            changes = history.merge(target.read(), rows, now)
-        elif target.versions():
-            changes = history.extend(target.read(), rows)
-        else:
-            changes = history.build(rows).withColumn(ADDED, F.lit(True))
-        written = Observation()
-        target.upsert(changes.observe(written, F.count_if(ADDED).alias("rows")), batch_id)
-        return written.get["rows"]
-
 
 ORDERS = Load("fact_orders", "raw_orders", "t_fact_orders", silver.order_facts)
 ITEMS = Load("fact_order_items", "raw_order_items", "t_fact_items", silver.item_facts)
@@ -119,12 +117,17 @@ PRODUCTS = Load(
     silver.product_dimension,
     lookups=("raw_category_translation",),
 )
-# A daily run sees only where each customer is now. A backfill replays every bronze load instead,
-# so that moves between two runs are not lost.
-CUSTOMERS = CustomerLoad("dim_customers", "raw_customers", "t_dim_customers", silver.latest_customers)
-CUSTOMER_BACKFILL = CustomerLoad(
-    "dim_customers", "raw_customers", "t_dim_customers", silver.customer_sightings, dated_by_load=True
+# A daily run sees only where each customer is now, and dates a move by its own time.
+CUSTOMERS = Load(
+    "dim_customers",
+    "raw_customers",
+    "t_dim_customers",
+    silver.latest_customers,
+    store=_merge_customers,
 )
+# A backfill replays every pending bronze load at that load's time, so moves between two runs are
+# kept. It expects later runs to bring later loads; ``streaming.upserts`` takes them in any order.
+CUSTOMER_BACKFILL = replace(CUSTOMERS, transform=silver.customer_sightings, store=_replay_customers)
 
 DAILY_LOADS = (ORDERS, ITEMS, PAYMENTS, REVIEWS, CUSTOMERS, PRODUCTS)
 
@@ -138,12 +141,8 @@ def refresh_silver(
 ) -> dict[str, TaskRun]:
     """Run the loads side by side, log them, and return how each table's load ended."""
     loads, run_time = list(loads), run_time or utc_now()
-    tasks = {load.task: partial(load.run, warehouse, strict=strict, run_time=run_time) for load in loads}
+    tasks = {
+        load.task: partial(load.run, warehouse, strict=strict, run_time=run_time) for load in loads
+    }
     runs = run_tasks(warehouse, tasks, run_time)
     return {load.table: run for load, run in zip(loads, runs, strict=True)}
-
-
-def _files_taken(spark: SparkSession, checkpoint: str, last_batch: int) -> set[str]:
-    """The files of the batches up to ``last_batch``, from the stream's own record of them."""
-    log = spark.read.schema("path string, batchId bigint").json(files.child(checkpoint, "sources/0"))
-    return {entry.path for entry in log.where(F.col("batchId") <= last_batch).collect()}

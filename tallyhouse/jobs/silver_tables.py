@@ -50,7 +50,9 @@ def dim_products(
     return _load(silver_loads.PRODUCTS, spark, bronze_dir, warehouse_dir, strict)
 
 
-def dim_customers(spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dim_customers(
+    spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Every city and state that each customer has had, valid from the load that first showed it."""
     return _load(silver_loads.CUSTOMER_BACKFILL, spark, bronze_dir, warehouse_dir, strict=False)
 

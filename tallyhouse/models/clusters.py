@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.periods import REPORTING_DATE
 from tallyhouse.plans.marketplace import Marketplace
+from tallyhouse.plans.reports import CUSTOMER_SEGMENTS
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize
 
@@ -34,12 +35,12 @@ def customer_rfm_clusters(
     Frequency and spend are taken as logarithms, and all three measures are standardized. Clusters
     are numbered by rising spend, so that the numbers mean the same from one run to the next.
     """
-    segments = Marketplace(spark, bronze_dir).customer_segments(as_of)
+    segments = CUSTOMER_SEGMENTS.build(Marketplace(spark, bronze_dir).table, as_of)
     measured = segments.where(F.isnotnull("recency_days") & (F.col("monetary") > 0))
     point = F.array("recency_days", F.log("frequency"), F.log("monetary")).alias("point")
     customers = materialize(measured.select("customer_id", "segment", point))
     if customers.isEmpty():
-        return customers.select("customer_id", "segment", F.lit(0).cast("bigint").alias("cluster_id"))
+        return customers.drop("point").withColumn("cluster_id", F.lit(0).cast("bigint"))
 
     vectors = customers.withColumn("point", array_to_vector("point"))
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(vectors)

@@ -51,12 +51,14 @@ def fit_late_delivery(training: DataFrame) -> PipelineModel:
 
 
 def late_delivery_model(
-    spark: SparkSession, bronze_dir: str, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession,
+    bronze_dir: str,
+    cutoff: date = TRAINING_CUTOFF,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """The chance of lateness for orders from ``cutoff`` on, learned from those delivered before it."""
+    """The chance of lateness for orders from ``cutoff`` on, learned from those delivered before."""
     examples = materialize(delivery_examples(Marketplace(spark, bronze_dir)))
     known = examples.where(F.greatest("purchase_ts", "delivered_ts") < time_literal(cutoff))
-    training = known.withColumn("label", F.col("is_late").cast("double"))
     later = examples.where(F.col("purchase_ts") >= time_literal(cutoff))
-    scored = with_probability(fit_late_delivery, training, later, "late_probability")
-    return scored.select("order_id", "is_late", "late_probability")
+    scored = with_probability(fit_late_delivery, known, "is_late", later, model_dir)
+    return scored.select("order_id", "is_late", scored.probability.alias("late_probability"))

@@ -24,7 +24,7 @@ _SHARE_HALF_LIFE_DAYS = 120
 
 
 def forecast_revenue(daily: DataFrame, start: date, days: int) -> DataFrame:
-    """``forecast_revenue`` per ``category`` and ``forecast_date``, from its ``revenue`` per ``day``.
+    """``forecast_revenue`` per ``category`` and ``forecast_date``, from ``revenue`` per ``day``.
 
     Only days before ``start`` are looked at.
     """

@@ -26,13 +26,13 @@ def shipments(marketplace: Marketplace) -> DataFrame:
     """One row per order, product and seller, with its mean ``actual_freight`` and ``FEATURES``."""
     key = ["order_id", "product_id", "seller_id"]
     lines = marketplace.items.dropna(subset=key).groupBy(*key)
-    dated = marketplace.orders.select("order_id", "customer_id", "purchase_ts").dropna(subset="purchase_ts")
+    dated = marketplace.placed_orders.dropna(subset="purchase_ts")
     rows = lines.agg(F.avg("freight_value").alias("actual_freight"))
     rows = lookup(rows, marketplace.with_home_at_purchase(dated), "order_id")
     rows = lookup(rows, marketplace.products, "product_id", "left")
     rows = lookup(rows, marketplace.sellers, "seller_id", "left")
 
-    billable = F.greatest(_plausible(rows.weight_g / 1000), _plausible(rows.volume_cm3 / _CM3_PER_KG))
+    billable = F.greatest(*map(_plausible, (rows.weight_g / 1000, rows.volume_cm3 / _CM3_PER_KG)))
     ends = ("seller_state", "state")
     return rows.select(
         *key,
@@ -57,7 +57,7 @@ def fit_freight(training: DataFrame) -> PipelineModel:
 def freight_cost_model(
     spark: SparkSession, bronze_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """A freight quote for every shipment bought from ``cutoff`` on, also where freight is missing."""
+    """A freight quote for every shipment bought from ``cutoff`` on, even if it lacks freight."""
     rows = materialize(shipments(Marketplace(spark, bronze_dir)))
     before = F.col("purchase_ts") < time_literal(cutoff)
     training, later = rows.where(before).dropna(subset="actual_freight"), rows.where(~before)

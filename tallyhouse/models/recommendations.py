@@ -36,36 +36,14 @@ def recommend(purchases: DataFrame, top: int = 10, prior_products: float = 12.0)
     owned = materialize(
         purchases.distinct().select("customer_id", "product_id", F.explode(charts).alias("chart"))
     )
-    listed = owned.groupBy("chart", "product_id").agg(F.count("*").alias("buyers"))
-    order = [F.asc("chart"), F.desc("buyers"), F.asc("product_id")]
-    ranked = materialize(rank_with_running_total(listed, order, "buyers").select(*listed.columns, "rank"))
-    spans = ranked.groupBy("chart").agg(
-        F.min("rank").alias("first"), F.max("rank").alias("last"), F.sum("buyers").alias("chart_buyers")
-    )
-
-    evidence = F.when(F.col("chart") == _OVERALL, 0.0).otherwise(F.col("count") / F.col("chart_buyers"))
-    everything = ranked.where(F.col("chart") == _OVERALL).agg(F.sum("buyers")).scalar()
-    tastes = lookup(owned.groupBy("customer_id", "chart").count(), spans, "chart").select(
-        "customer_id",
-        "chart",
-        (F.col("first") - 1).alias("rank"),
-        F.least("last", F.col("first") + F.col("count") + top - 1).alias("deepest"),
-        (evidence + prior_products / everything).alias("affinity"),
-    )
+    ranked = _bestsellers(owned)
+    tastes = _tastes(owned, ranked, top, prior_products)
+    listings = lookup(owned, ranked.withColumnRenamed("chart", "listed_on"), "product_id")
+    bought = listings.where(F.col("chart") == F.col("listed_on"))
 
-    # The first unbought products lie within ``top`` places of the chart's head or of a bought one.
-    bought = lookup(owned, ranked.withColumnRenamed("chart", "listed_on"), "product_id")
-    bought = bought.where(F.col("chart") == F.col("listed_on")).select("customer_id", "chart", "rank")
-    footholds = tastes.unionByName(bought.join(tastes.drop("rank"), ["customer_id", "chart"]))
-    following = F.sequence(F.col("rank") + 1, F.least("deepest", F.col("rank") + top))
-    places = (
-        footholds.where(F.col("rank") < F.col("deepest"))
-        .select("customer_id", "affinity", F.explode(following).alias("rank"))
-        .join(bought, ["customer_id", "rank"], "anti")
-    )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        lookup(places, ranked, "rank")
+        lookup(_open_places(tastes, bought, top), ranked, "rank")
         .groupBy("customer_id", "product_id")
         .agg(F.max(F.col("affinity") * F.col("buyers")).alias("score"))
         .withColumn("place", F.row_number().over(best_first))
@@ -77,9 +55,47 @@ def recommend(purchases: DataFrame, top: int = 10, prior_products: float = 12.0)
 def product_recommendations(
     spark: SparkSession, bronze_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Ten new products for every customer who bought before ``cutoff``, learned from those purchases."""
+    """Ten new products for everyone who bought before ``cutoff``, learned from those purchases."""
     marketplace = Marketplace(spark, bronze_dir)
-    earlier = marketplace.orders.where(F.col("purchase_ts") < time_literal(cutoff))
+    earlier = marketplace.placed_orders.where(F.col("purchase_ts") < time_literal(cutoff))
     lines = lookup(marketplace.categorized_items, earlier, "order_id")
     purchases = lines.select("customer_id", "product_id", "category")
     return recommend(purchases.dropna(subset=["customer_id", "product_id"]))
+
+
+def _bestsellers(owned: DataFrame) -> DataFrame:
+    """Each chart's products with their ``buyers``. One ``rank`` runs through all charts in turn."""
+    listed = owned.groupBy("chart", "product_id").agg(F.count("*").alias("buyers"))
+    order = [F.asc("chart"), F.desc("buyers"), F.asc("product_id")]
+    ranked = rank_with_running_total(listed, order, "buyers")
+    return materialize(ranked.select(*listed.columns, "rank"))
+
+
+def _tastes(owned: DataFrame, ranked: DataFrame, top: int, prior_products: float) -> DataFrame:
+    """Per customer and chart: a product's score per buyer, and the ranks that can matter."""
+    spans = ranked.groupBy("chart").agg(
+        F.min("rank").alias("first"), F.max("rank").alias("last"), F.sum("buyers").alias("buyers")
+    )
+    overall = F.col("chart") == _OVERALL
+    evidence = F.when(overall, 0.0).otherwise(F.col("count") / F.col("buyers"))
+    prior = prior_products / ranked.where(overall).agg(F.sum("buyers")).scalar()
+    return lookup(owned.groupBy("customer_id", "chart").count(), spans, "chart").select(
+        "customer_id",
+        "chart",
+        (evidence + prior).alias("affinity"),
+        "first",
+        F.least("last", F.col("first") + F.col("count") + top - 1).alias("deepest"),
+    )
+
+
+def _open_places(tastes: DataFrame, bought: DataFrame, top: int) -> DataFrame:
+    """The unbought ranks within ``top`` places of a chart's head or of a ``bought`` product."""
+    bought = bought.select("customer_id", "chart", "rank")
+    heads = tastes.withColumn("rank", F.col("first") - 1)
+    following = F.sequence(F.col("rank") + 1, F.least("deepest", F.col("rank") + top))
+    return (
+        heads.unionByName(bought.join(tastes, ["customer_id", "chart"]))
+        .where(F.col("rank") < F.col("deepest"))
+        .select("customer_id", "affinity", F.explode(following).alias("rank"))
+        .join(bought, ["customer_id", "rank"], "anti")
+    )

@@ -20,10 +20,13 @@ FEATURES += [f"momentum_{days}" for days in _MEMORY_DAYS]
 
 
 def customer_snapshots(orders: DataFrame, dates: Sequence[date], horizon_days: int) -> DataFrame:
-    """Per customer and date ``as_of``: ``FEATURES`` from earlier orders, and ``bought_again`` after."""
+    """Per customer and date ``as_of``: ``FEATURES`` from earlier orders, and ``bought_again``."""
     dated = orders.select("customer_id", "purchase_ts").dropna()
     age = F.datediff("as_of", "purchase_ts")
     past_age = F.when(age > 0, age)
+    momenta = [
+        log_scale(F.sum(F.exp(-past_age / days))).alias(f"momentum_{days}") for days in _MEMORY_DAYS
+    ]
     history = (
         dated.withColumn("as_of", F.explode(F.lit(list(dates))))
         .groupBy("customer_id", "as_of")
@@ -32,7 +35,7 @@ def customer_snapshots(orders: DataFrame, dates: Sequence[date], horizon_days: i
             F.bool_or(age.between(1 - horizon_days, 0)).alias("bought_again"),
             F.min(past_age).alias("idle"),
             F.max(past_age).alias("first_age"),
-            *(log_scale(F.sum(F.exp(-past_age / days))).alias(f"momentum_{days}") for days in _MEMORY_DAYS),
+            *momenta,
         )
         .where(F.col("past_orders") > 0)
     )
@@ -56,7 +59,11 @@ def fit_repeat_purchase(training: DataFrame) -> PipelineModel:
 
 
 def repeat_purchase_model(
-    spark: SparkSession, bronze_dir: str, cutoff: date = REPEAT_PURCHASE_CUTOFF, horizon_days: int = 90
+    spark: SparkSession,
+    bronze_dir: str,
+    cutoff: date = REPEAT_PURCHASE_CUTOFF,
+    horizon_days: int = 90,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Each customer's chance, as of ``cutoff``, of buying within ``horizon_days``.
 
@@ -64,9 +71,10 @@ def repeat_purchase_model(
     already known at the cutoff.
     """
     dates = [cutoff - timedelta(days=back * horizon_days) for back in range(3)]
-    orders = Marketplace(spark, bronze_dir).orders
+    orders = Marketplace(spark, bronze_dir).placed_orders
     snapshots = materialize(customer_snapshots(orders, dates, horizon_days))
-    training = snapshots.where(snapshots.as_of < cutoff).withColumn("label", F.col("bought_again").cast("double"))
+    earlier = snapshots.where(snapshots.as_of < cutoff)
     current = snapshots.where(snapshots.as_of == cutoff)
-    scored = with_probability(fit_repeat_purchase, training, current, "repeat_probability")
-    return scored.select("customer_id", "past_orders", "bought_again", "repeat_probability")
+    scored = with_probability(fit_repeat_purchase, earlier, "bought_again", current, model_dir)
+    chance = scored.probability.alias("repeat_probability")
+    return scored.select("customer_id", "past_orders", "bought_again", chance)

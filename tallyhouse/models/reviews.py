@@ -1,41 +1,26 @@
-"""What review messages say: whether the customer is unhappy, and about what."""
+"""Does a review's message show that the customer is unhappy?"""
 
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, NGram, StopWordsRemover, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.models.scoring import with_probability
 from tallyhouse.operators.dedup import one_per_key
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.rows import empty_table
 from tallyhouse.periods import TRAINING_CUTOFF
 from tallyhouse.plans import silver
-from tallyhouse.plans.marketplace import Marketplace
-from tallyhouse.schemas import LOAD_TS, NUMBER, TEXT, WHOLE, table_schema
+from tallyhouse.schemas import LOAD_TS
 from tallyhouse.sources.bronze import read_table, split_by_load
 from tallyhouse.sources.scratch import materialize
 
 _UNHAPPY_UP_TO = 2
-_VOCABULARY_SIZE = 5000
-_SELLER_TOPICS = table_schema(
-    topic_id=WHOLE,
-    topic_terms=TEXT,
-    seller_id=TEXT,
-    complaint_count=WHOLE,
-    topic_complaints=WHOLE,
-    share_of_seller=NUMBER,
-    lift=NUMBER,
-)
 
 
 def commented_reviews(raw_reviews: DataFrame) -> DataFrame:
-    """One row per review with a message and a score from 1 to 5: its ``words`` and ``is_negative``."""
+    """Each review with a message and a score from 1 to 5: its ``words`` and ``is_negative``."""
     messages = raw_reviews.where(F.isnotnull("review_id") & silver.has_comment()).select(
         "review_id", silver.typed("review_score"), "review_comment_message", "order_id", LOAD_TS
     )
@@ -54,89 +39,28 @@ def words(column: str) -> Column:
     return F.regexp_extract_all(F.lower(column), F.lit(r"[\p{L}\p{M}\p{N}]+|\p{So}"), 0)
 
 
-def fit_sentiment(training: DataFrame) -> PipelineModel:
-    """A logistic regression of ``label`` on ``words`` and on pairs of them, which catch negation."""
-    stages = [
-        NGram(n=2, inputCol="words", outputCol="pairs"),
-        HashingTF(inputCol="words", outputCol="word_hits", numFeatures=1 << 15, binary=True),
-        HashingTF(inputCol="pairs", outputCol="pair_hits", numFeatures=1 << 15, binary=True),
-        VectorAssembler(inputCols=["word_hits", "pair_hits"], outputCol="features"),
-        LogisticRegression(regParam=0.1, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(training)
+def with_terms(reviews: DataFrame) -> DataFrame:
+    """Add as ``terms`` the ``words`` and each pair of adjacent ones, which catch negation."""
+    following = F.slice("words", 2, F.size("words"))
+    pairs = F.zip_with("words", following, lambda word, after: F.concat_ws(" ", word, after))
+    return reviews.withColumn("terms", F.concat("words", pairs))
 
 
-def review_text_model(spark: SparkSession, bronze_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """The chance, from its message alone, that each review loaded from ``cutoff`` on scores 1 or 2."""
+def fit_sentiment(training: DataFrame) -> PipelineModel:
+    """A logistic regression of ``label`` on which ``terms`` occur."""
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 15, binary=True)
+    return Pipeline(stages=[hasher, LogisticRegression(regParam=0.1, tol=1e-4)]).fit(training)
+
+
+def review_text_model(
+    spark: SparkSession,
+    bronze_dir: str,
+    cutoff: date = TRAINING_CUTOFF,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """The chance, by its message alone, that a review loaded from ``cutoff`` on scores 1 or 2."""
     reviews = materialize(commented_reviews(read_table(spark, bronze_dir, "raw_reviews")))
-    earlier, later = split_by_load(reviews, cutoff)
-    training = earlier.withColumn("label", F.col("is_negative").cast("double"))
-    scored = with_probability(fit_sentiment, training, later, "negative_probability")
-    return scored.select("review_id", "is_negative", "negative_probability")
-
-
-def complaint_vocabulary(reviews: DataFrame) -> list[str]:
-    """The commonest words among those that unhappy reviews use at least twice as often as others.
-
-    Leaving out what every review says makes the themes about what went wrong.
-    """
-    tallies = [F.count_if("is_negative").alias("unhappy"), F.count_if(~F.col("is_negative")).alias("other")]
-    unhappy, other = reviews.agg(*tallies).first()
-    uses = reviews.select("is_negative", F.explode(F.array_distinct("words")).alias("word"))
-    filler = StopWordsRemover.loadDefaultStopWords("portuguese")
-    telling = (
-        uses.groupBy("word")
-        .agg(*tallies)
-        .where((F.col("unhappy") > 1) & (F.col("unhappy") * float(other) >= F.col("other") * 2.0 * unhappy))
-        .where(F.col("word").rlike(r"^\p{L}") & ~F.col("word").rlike(f"^({'|'.join(filler)})$"))
-    )
-    return [row.word for row in telling.orderBy(F.desc("unhappy"), "word").take(_VOCABULARY_SIZE)]
-
-
-def complaint_topics(reviews: DataFrame, vocabulary: list[str], topics: int) -> DataFrame:
-    """Each unhappy review that uses the ``vocabulary``, with its main LDA topic and that topic's terms."""
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    terms = F.split(F.lit(" ".join(vocabulary)), " ")
-    complaints = counter.transform(reviews.where(F.col("is_negative") & F.arrays_overlap("words", terms)))
-    model = LDA(k=topics, maxIter=10, subsamplingRate=1.0, learningOffset=1.0, seed=1).fit(complaints)
-    names = [
-        ", ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(maxTermsPerTopic=5).collect())
-    ]
-    mix = vector_to_array("topicDistribution")
-    main_topic = (F.array_position(mix, F.array_max(mix)) - 1).alias("topic_id")
-    assigned = model.transform(complaints).select("review_id", "order_id", main_topic)
-    return assigned.withColumn("topic_terms", F.lit(names)[F.col("topic_id")])
-
-
-def review_complaint_topics(spark: SparkSession, bronze_dir: str, topics: int = 6) -> DataFrame:
-    """The recurring themes of unhappy reviews, with one row per theme and seller that it affects.
-
-    A complaint counts for every seller in its order, or for a null seller if there is none.
-    ``share_of_seller`` is the theme's part of the seller's complaints. ``lift`` sets that against
-    its part of all complaints, so a value above 1 marks a problem that is typical of the seller.
-    """
-    marketplace = Marketplace(spark, bronze_dir)
-    reviews = materialize(commented_reviews(marketplace.raw("raw_reviews")))
-    vocabulary = complaint_vocabulary(reviews)
-    if not vocabulary:
-        return empty_table(spark, _SELLER_TOPICS)
-
-    topic = ["topic_id", "topic_terms"]
-    per_order = materialize(complaint_topics(reviews, vocabulary, topics).groupBy("order_id", *topic).count())
-    per_topic = per_order.groupBy("topic_id").agg(F.sum("count").alias("topic_complaints"))
-    sellers = marketplace.items.select("order_id", "seller_id").dropna().distinct()
-    unsold = per_order.join(sellers.select("order_id").distinct(), "order_id", "anti")
-    per_seller = (
-        lookup(sellers, per_order, "order_id")
-        .unionByName(unsold, allowMissingColumns=True)
-        .groupBy(*topic, "seller_id")
-        .agg(F.sum("count").alias("complaint_count"))
-    )
-    share = F.col("complaint_count") / F.sum("complaint_count").over(Window.partitionBy("seller_id"))
-    usual_share = F.col("topic_complaints") / per_order.agg(F.sum("count")).scalar()
-    return (
-        lookup(per_seller.withColumn("share_of_seller", share), per_topic, "topic_id")
-        .withColumn("lift", F.col("share_of_seller") / usual_share)
-        .select(*_SELLER_TOPICS.names)
-    )
+    earlier, later = split_by_load(with_terms(reviews), cutoff)
+    scored = with_probability(fit_sentiment, earlier, "is_negative", later, model_dir)
+    chance = scored.probability.alias("negative_probability")
+    return scored.select("review_id", "is_negative", chance)

@@ -7,6 +7,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.scratch import scratch_folder
+
 
 def log_scale(amount: Column | str) -> Column:
     """``log(1 + amount)`` as a feature. Missing and negative amounts count as 0."""
@@ -14,14 +16,23 @@ def log_scale(amount: Column | str) -> Column:
 
 
 def with_probability(
-    fit: Callable[[DataFrame], PipelineModel], training: DataFrame, rows: DataFrame, name: str
+    fit: Callable[[DataFrame], PipelineModel],
+    training: DataFrame,
+    outcome: str,
+    rows: DataFrame,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Learn the 0-or-1 ``label`` of ``training``, and add to ``rows`` the chance that it is 1.
+    """Learn the flag ``outcome`` from ``training``, and add its ``probability`` to ``rows``.
 
+    The model is saved in the new folder ``model_dir``, or else in the shared checkpoint folder.
     Training data that lacks one of the outcomes teaches nothing but its smoothed base rate.
     """
-    size, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    size, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
     if positives in (0, size):
-        return rows.withColumn(name, F.lit((positives + 1) / (size + 2)))
-    scored = fit(training).transform(rows)
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+        return rows.withColumn("probability", F.lit((positives + 1) / (size + 2)))
+    model_dir = model_dir or scratch_folder(rows.sparkSession, "model")
+    fit(training.withColumn("label", F.col(outcome).cast("double"))).save(model_dir)
+    # Score with the saved copy. A freshly fitted classifier drags its training session into every
+    # task, and a session that has observed metrics cannot be serialized.
+    scored = PipelineModel.load(model_dir).transform(rows)
+    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))

@@ -5,55 +5,61 @@ No basket is capped or skipped here. Instead, an item is never paired up within
 basket; what that basket adds is found from its size or by a membership lookup.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rows import stack
-from tallyhouse.sources.scratch import iterate, materialize
+from tallyhouse.sources.scratch import materialize
 
 
 class Baskets:
     """The distinct items of each basket, from two columns of text ids.
 
-    ``tile`` only divides up work: baskets larger than this are handled in pieces of that size.
+    Attributes:
+        members: One row per ``basket`` and ``item``, with the basket's ``size``.
+        shared: The members of baskets that hold more than one item.
+        tile: Only divides up work: larger baskets are handled in pieces of this size.
     """
 
     def __init__(self, rows: DataFrame, basket: str, item: str, tile: int = 128):
         pairs = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
         distinct = pairs.where(F.isnotnull("basket") & F.isnotnull("item")).distinct()
         sizes = distinct.groupBy("basket").agg(F.count("*").alias("size"))
-        self.tile = tile
         self.members = materialize(lookup(distinct, sizes, "basket"))
+        self.shared = self.members.where(F.col("size") > 1)
+        self.tile = tile
 
     def count(self) -> Column:
         """The number of baskets, as a scalar subquery."""
-        return self.members.agg(F.count_distinct("basket")).scalar()
+        per_size = self.members.groupBy("size").agg((F.count("*") / F.col("size")).alias("baskets"))
+        return per_size.agg(F.sum("baskets")).scalar()
 
     def repeated_pairs(self) -> DataFrame:
-        """The pairs ``item_a < item_b`` in two or more baskets, with ``shared``, ``baskets_a``, ``baskets_b``.
+        """The pairs ``item_a < item_b`` that share two baskets or more.
+
+        ``shared``, ``baskets_a`` and ``baskets_b`` count the baskets with both and with each.
 
         This is prefix filtering, as in set-similarity joins. Two items that share two baskets meet
         in the smaller one, which is the largest of neither. So pairing only there finds every such
         pair, and misses at most one of its baskets: the smaller of the two items' largest.
         """
         items = self.members.groupBy("item").agg(F.count("*").alias("baskets"), _largest())
-        prefix = lookup(self._shared(), items, "item").where(F.col("basket") != F.col("largest.basket"))
-        entries = prefix.select("basket", F.struct("largest", "item", "baskets").alias("entry"))
+        entry = F.struct("largest", "item", "baskets").alias("entry")
+        entries = materialize(self._outside_own_largest(items).select("basket", entry))
         met = self._pair_up(entries, entries).where(F.col("a.item") < F.col("b.item"))
         candidates = met.groupBy(
             F.col("a.item").alias("item_a"),
             F.col("b.item").alias("item_b"),
             F.col("a.baskets").alias("baskets_a"),
             F.col("b.baskets").alias("baskets_b"),
+            # The one basket that may have been missed, and the item that may or may not be in it.
             F.least("a", "b")["largest"]["basket"].alias("basket"),
             F.greatest("a", "b")["item"].alias("item"),
         ).count()
         shared = F.col("count") + F.isnotnull("size").cast("int")
         return (
-            candidates.join(self._shared(), ["basket", "item"], "left")
+            candidates.join(self.shared, ["basket", "item"], "left")
             .select("item_a", "item_b", shared.alias("shared"), "baskets_a", "baskets_b")
             .where(F.col("shared") >= 2)
         )
@@ -62,110 +68,67 @@ class Baskets:
         """Each ``item`` that shares a basket, with its number of distinct ``neighbours``.
 
         They are the rest of its largest basket, plus whatever its other baskets add. Items that are
-        in the same large baskets get the same from those, so one of them works it out for all.
+        in the same large baskets have the same ``profile``, a 128-bit digest of those baskets' ids.
+        They all get the same from them, so that part is worked out once per profile.
         """
-        members = self._shared()
         large = F.col("size") > self.tile
-        digests = [F.bit_xor(F.when(large, F.xxhash64("basket", F.lit(seed)))) for seed in (1, 2)]
-        items = members.groupBy("item").agg(_largest(), F.concat_ws(":", *digests).alias("profile"))
-        others = lookup(members, items, "item").where(F.col("basket") != F.col("largest.basket"))
-
-        profiles = others.where(large).select("basket", F.struct("profile", "largest").alias("entry"))
-        contents = members.where(large).select("basket", F.col("item").alias("entry"))
-        met_in_large = self._pair_up(profiles.distinct(), contents).select("a.*", F.col("b").alias("other"))
-        from_large = self._outside_largest(met_in_large)
-
-        companions = members.where(~large).select("basket", F.col("item").alias("other"))
+        digests = [F.bit_xor(F.when(large, F.xxhash64(F.lit(seed), "basket"))) for seed in (1, 2)]
+        profile = F.concat_ws(":", *digests).alias("profile")
+        items = materialize(self.shared.groupBy("item").agg(_largest(), profile))
+        others = self._outside_own_largest(items)
+
+        entry = F.struct("profile", "largest").alias("entry")
+        profiles = others.where(large).select("basket", entry).distinct()
+        contents = self.shared.where(large).select("basket", F.col("item").alias("entry"))
+        met_in_large = self._pair_up(profiles, contents).select("a.*", F.col("b").alias("other"))
+        from_large = self._new_to_largest(met_in_large)
+
+        companions = self.shared.where(~large).select("basket", F.col("item").alias("other"))
         met_in_small = others.where(~large).join(companions, "basket").drop("basket", "size")
-        from_small = self._outside_largest(met_in_small).join(from_large, ["profile", "other"], "anti")
+        from_small = self._new_to_largest(met_in_small.where(F.col("other") != F.col("item")))
 
         parts = [
-            items.select("item", (F.col("largest.size") - 1).alias("count")),
-            lookup(items, from_large.groupBy("profile").count(), "profile").select("item", "count"),
-            from_small.select("item", F.lit(1).alias("count")),
+            items.withColumn("count", F.col("largest.size") - 1),
+            lookup(items, from_large.groupBy("profile").count(), "profile"),
+            from_small.join(from_large, ["profile", "other"], "anti").withColumn("count", F.lit(1)),
         ]
-        return stack(parts).groupBy("item").agg(F.sum("count").alias("neighbours"))
+        counts = stack(part.select("item", "count") for part in parts)
+        return counts.groupBy("item").agg(F.sum("count").alias("neighbours"))
 
-    def centrality(self, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
-        """Each ``item`` that shares a basket, with its total link ``weight`` and PageRank ``score``.
+    def _outside_own_largest(self, items: DataFrame) -> DataFrame:
+        """The shared members, with their row of ``items``, but for each item's largest basket."""
+        return lookup(self.shared, items, "item").where(F.col("basket") != F.col("largest.basket"))
 
-        Two items are linked with the number of baskets they share. The links are never listed:
-        each item puts its outflow into its baskets, and takes from each what the others put in.
-        Chebyshev acceleration needs about a third of the steps of power iteration. It stops once
-        the residual proves every score to be within the relative ``tolerance`` of the exact one.
-        """
-        members = self._shared()
-        links = F.sum(F.col("size") - 1).alias("weight")
-        nodes = materialize(members.groupBy("item").agg(links, F.count("*").alias("baskets")))
-        node_count, total_weight = nodes.agg(F.count("*"), F.sum("weight")).first()
-        if not node_count:
-            return nodes.select("item", "weight", F.lit(0.0).alias("score"))
-
-        teleport = (1 - damping) / node_count
-        weight, score, previous = F.col("weight"), F.col("score"), F.col("previous")
-        momentum = _chebyshev_weights(damping)
-
-        def step(state: DataFrame) -> DataFrame:
-            state = state.select(*nodes.columns, score.alias("previous"), state.next.alias("score"))
-            outflow = state.select("item", (score / weight).alias("flow"))
-            pools = lookup(members, outflow, "item").groupBy("basket").agg(F.sum("flow").alias("flow"))
-            drawn = lookup(members, pools, "basket").groupBy("item").agg(F.sum("flow").alias("flow"))
-            inflow = F.col("flow") - F.col("baskets") * score / weight
-            residual = teleport + damping * inflow - score
-            improved = previous + next(momentum) * (score + residual - previous)
-            return state.join(drawn, "item").select(
-                *nodes.columns, score, residual.alias("residual"), improved.alias("next")
-            )
-
-        # A residual of a * teleport + c * weight moves a score by at most
-        # a * score + c * weight / (1 - damping). Each term may use half of the tolerance.
-        budget = tolerance / (2 + 2 * tolerance)
-        excess = (F.abs("residual") - budget * teleport) / weight
-        guess = teleport + damping * weight / total_weight
-        solved = iterate(
-            nodes.withColumns({"score": guess, "next": guess}),
-            step,
-            measures=[F.max(excess).alias("excess"), F.min(score / weight).alias("least_flow")],
-            settled=lambda excess, least_flow: excess <= budget * (1 - damping) * least_flow,
-        )
-        return solved.select("item", "weight", "score")
-
-    def _shared(self) -> DataFrame:
-        return self.members.where(F.col("size") > 1)
-
-    def _outside_largest(self, met: DataFrame) -> DataFrame:
+    def _new_to_largest(self, met: DataFrame) -> DataFrame:
         """The distinct rows whose ``other`` item is not in their ``largest`` basket."""
-        inside = self._shared().select(F.struct("size", "basket").alias("largest"), F.col("item").alias("other"))
-        return met.distinct().join(inside, ["largest", "other"], "anti")
+        inside = self.shared.select(
+            F.struct("size", "basket").alias("largest"), F.col("item").alias("other")
+        )
+        return met.join(inside, ["largest", "other"], "anti").distinct()
 
     def _pair_up(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Match the ``entry`` values of each basket as ``a`` and ``b``, one tile at a time."""
-        sides = stack([left.select("basket", F.lit(1).alias("a")), right.select("basket", F.lit(1).alias("b"))])
-        grids = sides.groupBy("basket").agg(
-            *(F.ceil(F.count(side) / self.tile).alias(f"tiles_{side}") for side in "ab")
+        sides = {"a": left, "b": right}
+        grids = (
+            stack(rows.select("basket", F.lit(1).alias(side)) for side, rows in sides.items())
+            .groupBy("basket")
+            .agg(*(F.ceil(F.count(side) / self.tile).alias(f"tiles_{side}") for side in sides))
+            .where((F.col("tiles_a") > 0) & (F.col("tiles_b") > 0))
         )
-        grids = grids.where((F.col("tiles_a") > 0) & (F.col("tiles_b") > 0))
 
-        def tiled(entries: DataFrame, own: str, opposite: str) -> DataFrame:
-            return lookup(entries, grids, "basket").select(
+        def tiled(own: str, opposite: str) -> DataFrame:
+            opposite_tiles = F.sequence(F.lit(0), F.col(f"tiles_{opposite}") - 1)
+            return lookup(sides[own], grids, "basket").select(
                 "basket",
                 F.pmod(F.xxhash64("entry"), F.col(f"tiles_{own}")).alias(f"tile_{own}"),
-                F.explode(F.sequence(F.lit(0), F.col(f"tiles_{opposite}") - 1)).alias(f"tile_{opposite}"),
+                F.explode(opposite_tiles).alias(f"tile_{opposite}"),
                 F.col("entry").alias(own),
             )
 
-        return tiled(left, "a", "b").join(tiled(right, "b", "a"), ["basket", "tile_a", "tile_b"])
+        # Spark's size estimates ignore the copies per tile, so it must not choose to broadcast.
+        return tiled("a", "b").hint("merge").join(tiled("b", "a"), ["basket", "tile_a", "tile_b"])
 
 
 def _largest() -> Column:
     """Aggregate: an item's largest basket, with ties settled by the basket's id."""
     return F.max(F.struct("size", "basket")).alias("largest")
-
-
-def _chebyshev_weights(radius: float) -> Iterator[float]:
-    """The momentum of each step, for an iteration whose eigenvalues are real and within ``radius``."""
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - radius**2 * weight / 4)
-        yield weight

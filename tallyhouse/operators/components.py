@@ -21,8 +21,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     stars = iterate(
         downward.where(F.col("node") != F.col("root")),
         _contract,
-        measures=[F.count_if("moved").alias("moved")],
-        settled=lambda moved: moved == 0,
+        settled=lambda edges: edges.where("moved").count() == 0,
     )
     return stars.select("node", "root")
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import month_number, time_literal
-from tallyhouse.operators.joins import join_null_safe, lookup, rows_with_keys
+from tallyhouse.operators.dedup import one_per_key
+from tallyhouse.operators.joins import join_null_safe, lookup
 
 START = "dw_start_ts"
 END = "dw_end_ts"
 CURRENT = "is_current"
-ADDED = "is_added"
 
 
 @dataclass(frozen=True)
@@ -27,8 +27,12 @@ class History:
     key: str
     tracked: tuple[str, ...]
 
+    def sightings(self, rows: DataFrame, time: str) -> DataFrame:
+        """One row per key and ``time``, which becomes ``START``: the smallest, with nulls last."""
+        return one_per_key(rows.withColumnRenamed(time, START), [self.key, START])
+
     def build(self, sightings: DataFrame) -> DataFrame:
-        """The versions that follow from ``sightings``, which has one row per key and ``START``.
+        """The versions that follow from ``sightings``.
 
         No window holds all rows of a key. The first works within one day. Only a day's first and
         last change can be affected by other days, so the second sees two rows per key and day.
@@ -59,15 +63,15 @@ class History:
     def extend(self, stored: DataFrame, sightings: DataFrame) -> DataFrame:
         """The rows to upsert when ``sightings`` continue the ``stored`` versions in time order.
 
-        These are the new versions, marked ``ADDED``, and the current versions that they end.
-        Sightings no later than a key's current version are ignored.
+        These are the new versions and the current versions that they end. Sightings no later than
+        a key's current version are ignored.
         """
-        current = self._current(stored, sightings).select(*sightings.columns)
+        current = stored.where(CURRENT).select(*sightings.columns, F.lit(True).alias("_stored"))
         starts = current.select(self.key, F.col(START).alias("_current_start"))
         too_old = F.col(START) <= F.col("_current_start")
         later = join_null_safe(sightings, starts, [self.key], "anti", too_old)
-        timeline = current.withColumn(ADDED, F.lit(False)).union(later.withColumn(ADDED, F.lit(True)))
-        return self.build(timeline).where(F.col(ADDED) | ~F.col(CURRENT))
+        versions = self.build(current.union(later.withColumn("_stored", F.lit(False))))
+        return versions.where(~(F.col("_stored") & F.col(CURRENT))).drop("_stored")
 
     def compare(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         """Add to ``batch``, which has one row per key, what a merge would do with each row.
@@ -76,16 +80,16 @@ class History:
         ``unchanged``.
         """
         old = F.struct(*batch.columns, START).alias("old")
-        current = self._current(stored, batch).select(self.key, old)
+        current = stored.where(CURRENT).select(self.key, old)
         same = F.struct(*self.tracked) == F.struct(*(f"old.{name}" for name in self.tracked))
         action = F.when(F.isnull("old"), "new").when(same, "unchanged").otherwise("changed")
         return join_null_safe(batch, current, [self.key], "left").withColumn("action", action)
 
     def merge(self, stored: DataFrame, batch: DataFrame, at: datetime) -> DataFrame:
-        """The rows to upsert when ``batch``, which has one row per key, takes effect ``at`` a time.
+        """The rows to upsert when ``batch``, with one row per key, takes effect ``at`` a time.
 
-        These are the new versions, marked ``ADDED``, and the current versions that they end. If
-        the clock has not moved past a current version's start, the change follows it at once.
+        These are the new, current versions and the versions that they end. If the clock has not
+        moved past a current version's start, the change follows it at once.
         """
         tick = F.lit(timedelta(microseconds=1))
         switch = F.greatest(time_literal(at), F.col(f"old.{START}") + tick)
@@ -95,8 +99,16 @@ class History:
             self.compare(stored, batch)
             .where(F.col("action") != "unchanged")
             .select(F.inline(F.array_compact(F.array(opened, ended))))
-            .withColumns({CURRENT: F.isnull(END), ADDED: F.isnull(END)})
+            .withColumn(CURRENT, F.isnull(END))
+        )
+
+    def changes(self, versions: DataFrame) -> DataFrame:
+        """Per key and time ``changed_at``, the versions it went ``from`` and ``to``, as structs."""
+        ended, begun = (
+            versions.select(self.key, F.col(time).alias("changed_at"), F.struct("*").alias(side))
+            for side, time in (("from", END), ("to", START))
         )
+        return ended.join(begun, [self.key, "changed_at"])
 
     def version_at(self, events: DataFrame, versions: DataFrame, time: str) -> DataFrame:
         """Add to each event the ``version`` of its key that was valid at ``time``, as a struct.
@@ -128,6 +140,3 @@ class History:
         )
         matched = lookup(events, outermost, self.key, "left").join(ended, covers, "left")
         return matched.select(*events.columns, version.alias("version"))
-
-    def _current(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return rows_with_keys(stored.where(CURRENT), batch, [self.key])

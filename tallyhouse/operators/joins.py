@@ -59,4 +59,5 @@ def rows_with_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
 
 def _bit(position: Column) -> Column:
     """A 64-bit word with one bit set, chosen by the low six bits of ``position``."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.bitwiseAND(63).cast("int"))
+    shift = position.bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), shift)

@@ -1,6 +1,8 @@
 """Exact medians and percentiles of groups that are too large for one task."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,8 +40,8 @@ def order_statistics(
             "_before": F.sum("_rows").over(group.orderBy("_bin")) - F.col("_rows"),
         }
     )
-    targets = {name: position(F.col("_size")) - F.col("_before") for name, position in positions.items()}
-    wanted = bins.where(F.exists(F.array(*targets.values()), lambda at: at.between(1, F.col("_rows"))))
+    targets = {name: at(F.col("_size")) - F.col("_before") for name, at in positions.items()}
+    wanted = bins.where(reduce(or_, (at.between(1, F.col("_rows")) for at in targets.values())))
 
     reached = F.sum(weight).over(Window.partitionBy(*keys, "_bin").orderBy(value))
     ranked = join_null_safe(binned, wanted, [*keys, "_bin"]).withColumn("_last", reached)

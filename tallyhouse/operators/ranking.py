@@ -16,8 +16,11 @@ def rank_with_running_total(rows: DataFrame, order: Sequence[Column], amount: st
     each. The ranges are stored first: Spark samples their bounds, so they would not come out the
     same twice.
     """
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    sizes = ranges.groupBy("_range").agg(F.count("*").alias("_rows"), F.sum(amount).alias("_amount"))
+    cut = rows.repartitionByRange(*order)
+    ranges = materialize(cut.withColumn("_range", F.spark_partition_id()))
+    sizes = ranges.groupBy("_range").agg(
+        F.count("*").alias("_rows"), F.sum(amount).alias("_amount")
+    )
     so_far = Window.orderBy("_range")
     offsets = sizes.select(
         "_range",
@@ -25,7 +28,7 @@ def rank_with_running_total(rows: DataFrame, order: Sequence[Column], amount: st
         (F.sum("_amount").over(so_far) - F.col("_amount")).alias("_amount_before"),
         F.sum("_amount").over(Window.partitionBy()).alias("grand_total"),
     )
-    in_range = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_range = Window.partitionBy("_range").orderBy(*order)
     return ranges.join(offsets, "_range").select(
         *rows.columns,
         (F.col("_rows_before") + F.row_number().over(in_range)).alias("rank"),

@@ -1,4 +1,4 @@
-"""Grouped sums and exact distinct counts, computed at once or batch by batch."""
+"""Grouped totals that can be corrected when some of their rows change."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -6,50 +6,38 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import rows_with_keys
 from tallyhouse.operators.rows import stack
 
 
 @dataclass(frozen=True)
 class Totals:
-    """One definition of an aggregate, shared by a batch report and the stream that maintains it.
+    """One definition of an aggregate, shared by a full build and by the jobs that revise it.
 
     Attributes:
         keys: The grouping columns.
         sums: Columns that are added up under their own name.
         distinct: Output names, each with the column whose distinct non-null values it counts.
+        maxima: Columns whose highest value is kept under their own name.
     """
 
     keys: tuple[str, ...]
     sums: tuple[str, ...]
     distinct: Mapping[str, str] = field(default_factory=dict)
-
-    @property
-    def inputs(self) -> list[str]:
-        """The columns that the aggregate reads."""
-        return [*self.keys, *self.distinct.values(), *self.sums]
+    maxima: tuple[str, ...] = ()
 
     def of(self, rows: DataFrame) -> DataFrame:
         """The totals of ``rows``."""
         return rows.groupBy(*self.keys).agg(
             *(F.sum(name).alias(name) for name in self.sums),
             *(F.count_distinct(column).alias(name) for name, column in self.distinct.items()),
+            *(F.max(name).alias(name) for name in self.maxima),
         )
 
-    def combine(self, *parts: DataFrame) -> DataFrame:
-        """Add up totals, and corrections to them, whose distinct values do not overlap."""
-        measures = [*self.sums, *self.distinct]
-        return stack(parts).groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in measures))
-
-    def advance(self, totals: DataFrame, counted: DataFrame, fresh: DataFrame) -> DataFrame:
-        """The totals after ``fresh`` rows, given the ``totals`` of the rows ``counted`` so far.
+    def revise(self, totals: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+        """Correct ``totals``, given those of some of the rows ``before`` and ``after`` a change.
 
-        ``counted`` is only probed for the fresh rows' distinct values, which must not count again.
+        The change may bring only distinct values that the other rows lack, and lower no maximum.
         """
-        corrections = []
-        for name, column in self.distinct.items():
-            identity = [*self.keys, column]
-            candidates = fresh.where(F.isnotnull(column))
-            known = rows_with_keys(counted.select(*identity), candidates, identity)
-            corrections.append(known.distinct().select(*self.keys, F.lit(-1).alias(name)))
-        return self.combine(totals, self.of(fresh), *corrections)
+        additive = (*self.sums, *self.distinct)
+        undone = before.withColumns({name: -F.col(name) for name in additive})
+        return Totals(self.keys, additive, maxima=self.maxima).of(stack([totals, undone, after]))

@@ -1,11 +1,12 @@
-"""The five published reports.
+"""The arithmetic of the five published reports.
 
 They are defined over plain joins of silver tables in which no key is enforced. So an order that
 was sent twice counts its lines twice, and so does an order with two reviews. Running such joins as
 written would multiply rows without bound. Instead each side is first reduced to totals per key,
 and the repeats become factors. The figures are the same, and no join is many-to-many.
 
-``tallyhouse.analytics`` has counterparts that count every order once.
+Every report is made in three steps: what each order *contributes*, the *totals* of that, and the
+rounded *figures* that follow. ``plans.reports`` puts the steps together.
 """
 
 from datetime import date
@@ -32,12 +33,17 @@ DAILY_TOTALS = Totals(
 )
 PAYMENT_TOTALS = Totals(
     keys=("payment_type",),
-    sums=("value", "valued_payments", "installments", "payments_with_installments"),
-    distinct={"order_count": "order_id"},
+    sums=("orders", "value", "valued_payments", "installments", "payments_with_installments"),
 )
-SALES_SUMS = ("orders", "lines", "late_lines", "reviewed_lines", "scored_lines", "score", "value")
-PRODUCT_TOTALS = Totals(keys=("product_id",), sums=SALES_SUMS)
-SELLER_TOTALS = Totals(keys=("seller_id",), sums=SALES_SUMS)
+CUSTOMER_TOTALS = Totals(
+    keys=("customer_id",),
+    sums=("value",),
+    distinct={"frequency": "order_id"},
+    maxima=("purchase_ts",),
+)
+_SALES_SUMS = ("orders", "lines", "late_lines", "reviewed_lines", "scored_lines", "score", "value")
+PRODUCT_TOTALS = Totals(keys=("product_id",), sums=_SALES_SUMS)
+SELLER_TOTALS = Totals(keys=("seller_id",), sums=_SALES_SUMS)
 
 
 def delivered(orders: DataFrame) -> DataFrame:
@@ -45,28 +51,24 @@ def delivered(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("order_status") == "delivered")
 
 
-def line_totals(items: DataFrame, *keys: str, amount: str = "total_value") -> DataFrame:
-    """Per order and ``keys``: its ``lines``, those with an amount, and their exact ``value``."""
-    return items.groupBy("order_id", *keys).agg(
-        F.count("*").alias("lines"),
-        F.count(amount).alias("valued_lines"),
-        exact_sum(amount).alias("value"),
-    )
-
-
 def purchases(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Every order row that has lines, with their totals."""
-    return lookup(orders, line_totals(items), "order_id")
+    """Every order row that has lines, with their number and exact ``value``, freight included."""
+    return lookup(orders, _line_totals(items), "order_id")
 
 
-def daily_contributions(purchased: DataFrame) -> DataFrame:
-    """What each row of ``purchases`` adds to ``DAILY_TOTALS``."""
+def daily_contributions(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """What each delivered order row adds to ``DAILY_TOTALS``."""
     late_lines = F.when(F.col("is_late"), F.col("lines")).otherwise(0)
-    return purchased.withColumns({"order_date": midnight("purchase_ts"), "late_lines": late_lines})
+    return purchases(delivered(orders), items).withColumns(
+        {"order_date": midnight("purchase_ts"), "late_lines": late_lines}
+    )
 
 
 def daily_figures(totals: DataFrame) -> DataFrame:
-    """The daily report that follows from ``DAILY_TOTALS``."""
+    """Orders, customers and revenue per purchase day.
+
+    ``aov`` and ``late_delivery_pct`` are taken over order lines, not over orders.
+    """
     return totals.select(
         "order_date",
         "total_orders",
@@ -77,18 +79,10 @@ def daily_figures(totals: DataFrame) -> DataFrame:
     )
 
 
-def daily_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Orders, customers and revenue of delivered orders per purchase day, freight included.
-
-    ``aov`` and ``late_delivery_pct`` are taken over order lines, not over orders.
-    """
-    contributions = daily_contributions(purchases(delivered(orders), items))
-    return daily_figures(DAILY_TOTALS.of(contributions))
-
-
 def payment_contributions(payments: DataFrame) -> DataFrame:
     """What the payments of each order and method add to ``PAYMENT_TOTALS``."""
     return payments.groupBy("payment_type", "order_id").agg(
+        F.lit(1).alias("orders"),
         exact_sum("payment_value").alias("value"),
         F.count("payment_value").alias("valued_payments"),
         exact_sum("payment_installments").alias("installments"),
@@ -97,103 +91,55 @@ def payment_contributions(payments: DataFrame) -> DataFrame:
 
 
 def payment_figures(totals: DataFrame) -> DataFrame:
-    """The payment report that follows from ``PAYMENT_TOTALS``."""
+    """Orders, value and averages per payment method. An order paid two ways counts under both."""
     installments = rounded_ratio(totals.installments, totals.payments_with_installments, places=1)
     return totals.select(
         "payment_type",
-        "order_count",
+        totals.orders.alias("order_count"),
         rounded(totals.value).alias("total_value"),
         installments.alias("avg_installments"),
         rounded_ratio(totals.value, totals.valued_payments).alias("avg_payment"),
     )
 
 
-def payment_analysis(payments: DataFrame) -> DataFrame:
-    """Orders, value and averages per payment method. An order paid two ways counts under both."""
-    return payment_figures(PAYMENT_TOTALS.of(payment_contributions(payments)))
-
-
-def rfm_measures(as_of: Column) -> list[Column]:
-    """Aggregates over ``purchases``: distinct orders, spend, and days since the last purchase."""
-    return [
-        F.count_distinct("order_id").alias("frequency"),
-        rounded(F.sum("value")).alias("monetary"),
-        F.datediff(as_of, F.max("purchase_ts")).cast("bigint").alias("recency_days"),
-    ]
-
-
-def reporting_date(as_of: date | None) -> Column:
-    """The day that recency is measured from: ``as_of``, or else today."""
-    return F.lit(as_of or utc_now().date())
-
-
-def segment() -> Column:
-    """The segment for a row of ``rfm_measures``. The first rule that holds wins."""
+def with_segment(totals: DataFrame, as_of: Column) -> DataFrame:
+    """Turn ``CUSTOMER_TOTALS`` into spend, recency and the first segment whose rule holds."""
     idle_days = F.col("recency_days")
-    return (
+    segment = (
         F.when((idle_days <= RECENT_DAYS) & (F.col("monetary") >= CHAMPION_SPEND), "Champions")
         .when((idle_days <= LOYAL_DAYS) & (F.col("frequency") >= LOYAL_ORDERS), "Loyal")
         .when(idle_days <= RECENT_DAYS, "Recent")
         .when(idle_days > CHURN_DAYS, "Churned")
         .otherwise("At Risk")
     )
+    measures = {
+        "monetary": rounded(totals.value),
+        "recency_days": F.datediff(as_of, "purchase_ts").cast("bigint"),
+    }
+    return totals.withColumns(measures).withColumn("segment", segment).drop("value", "purchase_ts")
 
 
-def customer_rfm(
-    orders: DataFrame, items: DataFrame, customers: DataFrame, as_of: date | None = None
+def customer_figures(
+    totals: DataFrame, customers: DataFrame, as_of: date | None = None
 ) -> DataFrame:
-    """Recency, frequency and spend over orders of any status. ``customers`` has one row per id."""
-    buyers = purchases(orders, items).groupBy("customer_id")
-    measures = buyers.agg(*rfm_measures(reporting_date(as_of)))
-    return customers.select("customer_id", "city", "state").join(measures, "customer_id")
+    """Each customer's recency, frequency, spend and segment on ``as_of``, today by default.
 
+    ``customers`` has one row per id.
+    """
+    segments = with_segment(totals, F.lit(as_of or utc_now().date()))
+    return customers.select("customer_id", "city", "state").join(segments, "customer_id")
 
-def customer_segments(
-    orders: DataFrame, items: DataFrame, customers: DataFrame, as_of: date | None = None
-) -> DataFrame:
-    """``customer_rfm`` with each customer's segment."""
-    return customer_rfm(orders, items, customers, as_of).withColumn("segment", segment())
 
+def product_contributions(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """What each delivered order adds to ``PRODUCT_TOTALS``, without freight."""
+    return _sales(_line_totals(items, "product_id", amount="price"), delivered(orders), reviews)
 
-def sales_contributions(lines: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
-    """What each row of ``line_totals`` adds to the ``SALES_SUMS`` of its product or seller.
 
-    A line counts once for every row of its order and every review of that order.
-    """
-    sent = orders.groupBy("order_id").agg(
-        F.count("*").alias("copies"), F.count_if("is_late").alias("late_copies")
-    )
-    rated = reviews.groupBy("order_id").agg(
-        F.count("*").alias("reviews"),
-        F.count("review_score").alias("scores"),
-        exact_sum("review_score").alias("score"),
-    )
-    weighted = lookup(lines, sent.join(rated, "order_id", "left"), "order_id")
-    review_factor = F.coalesce("reviews", F.lit(1))
-    line_copies = weighted.lines * weighted.copies
-    return weighted.withColumns(
-        {
-            "orders": F.lit(1),
-            "lines": line_copies * review_factor,
-            "late_lines": weighted.lines * weighted.late_copies * review_factor,
-            "reviewed_lines": line_copies * F.coalesce("reviews", F.lit(0)),
-            "scored_lines": line_copies * F.coalesce("scores", F.lit(0)),
-            "score": line_copies * weighted.score,
-            "value": weighted.value * (weighted.copies * review_factor),
-        }
-    )
-
-
-def product_performance(
-    products: DataFrame, items: DataFrame, orders: DataFrame, reviews: DataFrame
-) -> DataFrame:
-    """Orders, revenue without freight, mean price and reviews per product, for delivered orders.
+def product_figures(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders, revenue, mean price and reviews per product.
 
     ``review_count`` counts reviewed lines, not distinct reviews.
     """
-    lines = line_totals(items, "product_id", amount="price")
-    sales = sales_contributions(lines, delivered(orders), reviews)
-    totals = PRODUCT_TOTALS.of(sales)
     listings = products.groupBy("product_id", "category_name_en").agg(F.count("*").alias("listed"))
     sold = lookup(listings, totals, "product_id")
     return sold.select(
@@ -207,8 +153,17 @@ def product_performance(
     )
 
 
+def seller_contributions(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """What each order, of any status, adds to ``SELLER_TOTALS``, with freight."""
+    return _sales(_line_totals(items, "seller_id"), orders, reviews)
+
+
 def seller_figures(totals: DataFrame, raw_sellers: DataFrame) -> DataFrame:
-    """The seller report that follows from each seller's ``SALES_SUMS``."""
+    """Orders, revenue, mean score and late lines per seller.
+
+    Sellers come straight from bronze: each spelling of a seller's location gets a row of its own,
+    and a seller loaded twice counts twice.
+    """
     spelling = ["seller_id", "seller_city", "seller_state"]
     listings = raw_sellers.groupBy(*spelling).agg(F.count("*").alias("listed"))
     sold = lookup(listings, totals, "seller_id")
@@ -221,13 +176,36 @@ def seller_figures(totals: DataFrame, raw_sellers: DataFrame) -> DataFrame:
     )
 
 
-def seller_performance(
-    items: DataFrame, orders: DataFrame, raw_sellers: DataFrame, reviews: DataFrame
-) -> DataFrame:
-    """Orders, revenue with freight, mean score and late lines per seller, for orders of any status.
+def _line_totals(items: DataFrame, *keys: str, amount: str = "total_value") -> DataFrame:
+    """Per order and ``keys``: its ``lines``, those with an amount, and their exact ``value``."""
+    return items.groupBy("order_id", *keys).agg(
+        F.count("*").alias("lines"),
+        F.count(amount).alias("valued_lines"),
+        exact_sum(amount).alias("value"),
+    )
 
-    Sellers come straight from bronze: each spelling of a seller's location gets a row of its own,
-    and a seller loaded twice counts twice.
-    """
-    sales = sales_contributions(line_totals(items, "seller_id"), orders, reviews)
-    return seller_figures(SELLER_TOTALS.of(sales), raw_sellers)
+
+def _sales(lines: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Count each of ``_line_totals`` once for every row of its order and every review of that."""
+    sent = orders.groupBy("order_id").agg(
+        F.count("*").alias("copies"), F.count_if("is_late").alias("late_copies")
+    )
+    rated = reviews.groupBy("order_id").agg(
+        F.count("*").alias("reviews"),
+        F.count("review_score").alias("scores"),
+        exact_sum("review_score").alias("score"),
+    )
+    weighted = lookup(lines, sent.join(rated, "order_id", "left"), "order_id")
+    review_factor = F.coalesce("reviews", F.lit(1))
+    line_copies = weighted.lines * weighted.copies
+    return weighted.withColumns(
+        {
+            "orders": F.lit(1),
+            "lines": line_copies * review_factor,
+            "late_lines": weighted.lines * weighted.late_copies * review_factor,
+            "reviewed_lines": line_copies * F.coalesce("reviews", F.lit(0)),
+            "scored_lines": line_copies * F.coalesce("scores", F.lit(0)),
+            "score": line_copies * weighted.score,
+            "value": weighted.value * (weighted.copies * review_factor),
+        }
+    )

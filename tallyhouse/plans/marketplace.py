@@ -1,12 +1,12 @@
 """The whole marketplace as cleaned, lazy views over one bronze folder."""
 
 from dataclasses import dataclass
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.dedup import one_per_key
 from tallyhouse.operators.history import CURRENT
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import gold, silver
@@ -14,13 +14,13 @@ from tallyhouse.schemas import BRONZE, LOAD_TS
 from tallyhouse.sources.bronze import read_table
 from tallyhouse.sources.scratch import materialize
 
-_REPORT_VIEWS = {
+_STAND_INS = {
     "fact_orders": "order_rows",
     "fact_order_items": "items",
     "fact_payments": "payments",
     "fact_reviews": "reviews",
     "dim_customers": "customer_locations",
-    "dim_products": "products",
+    "dim_products": "product_categories",
 }
 
 
@@ -29,8 +29,11 @@ class Marketplace:
     """What silver would hold if all of bronze were loaded at once.
 
     Analyses start here rather than from the stored silver tables, whose repeats depend on when the
-    loads happened to run. Nothing is computed until a result is, and only the columns that the
-    result needs are read.
+    loads happened to run. Nothing is computed until a result is.
+
+    Choosing among a key's rows compares every column, whichever are used afterwards. The narrow
+    views ``placed_orders`` and ``product_categories`` compare only the leading ones, which picks
+    the same values for a fraction of the parsing and shuffling.
     """
 
     spark: SparkSession
@@ -40,9 +43,9 @@ class Marketplace:
         """A table of the bronze folder as it is."""
         return read_table(self.spark, self.bronze_dir, table)
 
-    def report_input(self, table: str) -> DataFrame:
+    def table(self, name: str) -> DataFrame:
         """The view that stands in for a stored table that the gold reports read."""
-        return self.raw(table) if table in BRONZE else getattr(self, _REPORT_VIEWS[table])
+        return self.raw(name) if name in BRONZE else getattr(self, _STAND_INS[name])
 
     @cached_property
     def order_rows(self) -> DataFrame:
@@ -54,9 +57,16 @@ class Marketplace:
         """One row per order, as it was last sent."""
         return silver.latest_orders(silver.clean_orders(self.raw("raw_orders"))).drop(LOAD_TS)
 
+    @cached_property
+    def placed_orders(self) -> DataFrame:
+        """``orders`` with only their customer, status and purchase time."""
+        sent = silver.clean_orders(self.raw("raw_orders"))
+        narrow = sent.select("order_id", "customer_id", "order_status", "purchase_ts", LOAD_TS)
+        return one_per_key(narrow, ["order_id"], newest=LOAD_TS).drop(LOAD_TS)
+
     @cached_property
     def delivered_orders(self) -> DataFrame:
-        """The orders whose latest status is ``delivered``."""
+        """The ``orders`` whose latest status is ``delivered``."""
         return gold.delivered(self.orders)
 
     @cached_property
@@ -67,7 +77,8 @@ class Marketplace:
     @cached_property
     def categorized_items(self) -> DataFrame:
         """``items`` with the English ``category`` of their product, null if there is none."""
-        categories = self.products.select("product_id", F.col("category_name_en").alias("category"))
+        category = F.col("category_name_en").alias("category")
+        categories = self.product_categories.select("product_id", category)
         return lookup(self.items, categories, "product_id", "left")
 
     @cached_property
@@ -80,16 +91,34 @@ class Marketplace:
         """One row per review, as it was last sent."""
         return silver.review_facts(self.raw("raw_reviews"))
 
+    @cached_property
+    def order_reviews(self) -> DataFrame:
+        """Per order: its ``reviews`` and ``comments``, its ``scores`` and their sum ``score``."""
+        return self.reviews.groupBy("order_id").agg(
+            F.count("*").alias("reviews"),
+            F.count_if("has_comment").alias("comments"),
+            F.count("review_score").alias("scores"),
+            F.sum(F.col("review_score").cast("double")).alias("score"),
+        )
+
     @cached_property
     def products(self) -> DataFrame:
         """One row per product, as it was last sent."""
         translations = self.raw("raw_category_translation")
         return silver.product_dimension(self.raw("raw_products"), translations)
 
+    @cached_property
+    def product_categories(self) -> DataFrame:
+        """``products`` with only their category, in both languages."""
+        sent = silver.clean_products(self.raw("raw_products"))
+        narrow = sent.select("product_id", "category_name_pt", LOAD_TS)
+        return silver.latest_products(narrow, self.raw("raw_category_translation"))
+
     @cached_property
     def sellers(self) -> DataFrame:
         """One row per seller, as it was last sent."""
-        return silver.latest_sellers(self.raw("raw_sellers"))
+        sent = silver.clean_sellers(self.raw("raw_sellers"))
+        return one_per_key(sent, ["seller_id"], newest=LOAD_TS).drop(LOAD_TS)
 
     @cached_property
     def customer_history(self) -> DataFrame:
@@ -98,7 +127,7 @@ class Marketplace:
 
     @cached_property
     def customer_locations(self) -> DataFrame:
-        """Each customer's current city and state. The last row sent has them; no history needed."""
+        """Each customer's current city and state. The last row sent has them, without history."""
         customers = silver.latest_customers(self.raw("raw_customers"))
         return customers.select("customer_id", "city", "state")
 
@@ -108,12 +137,8 @@ class Marketplace:
         current = self.customer_history.where(F.col(CURRENT) & F.isnotnull("customer_unique_id"))
         return current.select("customer_id", "customer_unique_id")
 
-    def customer_segments(self, as_of: date | None = None) -> DataFrame:
-        """The gold segment report on a reporting date, today by default."""
-        return gold.customer_segments(self.order_rows, self.items, self.customer_locations, as_of)
-
     def with_home_at_purchase(self, orders: DataFrame) -> DataFrame:
-        """Add the ``state`` and ``city`` where each order's customer lived at its ``purchase_ts``."""
+        """Add the ``state`` and ``city`` where each order's customer lived at ``purchase_ts``."""
         homes = materialize(self.customer_history.drop("customer_unique_id", "zip_code_prefix"))
         located = silver.CUSTOMER_HISTORY.version_at(orders, homes, "purchase_ts")
         still_there = F.col(f"version.{CURRENT}").alias("is_current_home")

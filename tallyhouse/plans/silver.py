@@ -11,11 +11,12 @@ from tallyhouse.functions.money import rounded_volume
 from tallyhouse.functions.parsing import parse_number, parse_time, parse_whole_number
 from tallyhouse.functions.times import SECONDS_PER_DAY, seconds_between
 from tallyhouse.operators.dedup import one_per_key
-from tallyhouse.operators.history import START, History
+from tallyhouse.operators.history import History
 from tallyhouse.operators.joins import lookup
-from tallyhouse.schemas import LOAD_TS
+from tallyhouse.schemas import BRONZE, LOAD_TS
 
 CUSTOMER_HISTORY = History(key="customer_id", tracked=("city", "state"))
+PRODUCT_MEASURES = ("weight_g", "length_cm", "height_cm", "width_cm")
 
 # Every bronze column that silver stores as something other than text, with its parser.
 PARSERS = {
@@ -36,6 +37,7 @@ PARSERS = {
     "product_height_cm": parse_number,
     "product_width_cm": parse_number,
 }
+TYPED_TABLES = tuple(name for name, schema in BRONZE.items() if PARSERS.keys() & schema.names)
 
 
 def typed(column: str, name: str | None = None) -> Column:
@@ -44,7 +46,7 @@ def typed(column: str, name: str | None = None) -> Column:
 
 
 def order_status() -> Column:
-    """A bronze order's status in the one spelling that reports compare: lower case, no outer spaces."""
+    """A bronze order's status as reports compare it: lower case, without outer spaces."""
     return F.lower(F.trim("order_status"))
 
 
@@ -59,17 +61,17 @@ def has_comment() -> Column:
 
 
 def unreadable_values(raw: DataFrame) -> DataFrame:
-    """One row per value of a bronze table that is present but cannot be read as its type."""
+    """Each value of one of the ``TYPED_TABLES`` that is present but cannot be read as its type."""
     suspects = [
-        F.when(F.isnull(PARSERS[name](name)), F.col(name)).alias(name)
+        F.when(F.isnull(typed(name)), F.col(name)).alias(name)
         for name in raw.columns
         if name in PARSERS
-    ] or [F.lit(None).cast("string").alias("nothing_to_parse")]
+    ]
     return (
-        raw.select(F.col(raw.columns[0]).alias("row_id"), F.col(LOAD_TS).alias("load_ts"), *suspects)
-        .unpivot(["row_id", "load_ts"], None, "column_name", "raw_value")
+        raw.select(F.col(raw.columns[0]).alias("row_id"), LOAD_TS, *suspects)
+        .unpivot(["row_id", LOAD_TS], None, "column_name", "raw_value")
         .dropna(subset="raw_value")
-        .select("column_name", "row_id", "raw_value", "load_ts")
+        .select("column_name", "row_id", "raw_value", F.col(LOAD_TS).alias("load_ts"))
     )
 
 
@@ -106,16 +108,16 @@ def latest_orders(orders: DataFrame) -> DataFrame:
 
 def item_facts(raw_items: DataFrame) -> DataFrame:
     """Typed order lines with a positive price. Missing freight leaves the total missing too."""
-    lines = raw_items.select(
+    lines = raw_items.where(typed("price") > 0).select(
         "order_id",
         typed("order_item_id"),
         "product_id",
         "seller_id",
-        typed("price"),
+        # The filter has checked the text already.
+        F.col("price").try_cast("double").alias("price"),
         typed("freight_value"),
     )
-    priced = lines.where(lines.price > 0)
-    return priced.withColumn("total_value", lines.price + lines.freight_value)
+    return lines.withColumn("total_value", lines.price + lines.freight_value)
 
 
 def payment_facts(raw_payments: DataFrame) -> DataFrame:
@@ -166,42 +168,54 @@ def latest_customers(raw_customers: DataFrame) -> DataFrame:
 
 def customer_sightings(raw_customers: DataFrame) -> DataFrame:
     """One row per customer and load, taking effect at that load's time."""
-    customers = clean_customers(raw_customers).withColumnRenamed(LOAD_TS, START)
-    return one_per_key(customers, ["customer_id", START])
+    return CUSTOMER_HISTORY.sightings(clean_customers(raw_customers), LOAD_TS)
 
 
-def product_dimension(raw_products: DataFrame, raw_translations: DataFrame) -> DataFrame:
-    """One row per product in the batch, the one loaded last, with English category and volume.
+def clean_products(raw_products: DataFrame) -> DataFrame:
+    """Products with their Portuguese category, typed measures and load time."""
+    return raw_products.select(
+        "product_id",
+        F.col("product_category_name").alias("category_name_pt"),
+        *(typed(f"product_{name}", name) for name in PRODUCT_MEASURES),
+        LOAD_TS,
+    )
+
+
+def latest_products(products: DataFrame, raw_translations: DataFrame) -> DataFrame:
+    """One row per product of ``clean_products``, the one loaded last, with its English category.
 
     A category without a translation keeps its Portuguese name; one with several takes the first
     in code point order. The English name thus follows from the Portuguese one, which lets both
     sides shrink to one row per key before they are joined.
     """
-    measures = ["weight_g", "length_cm", "height_cm", "width_cm"]
-    portuguese = F.col("product_category_name").alias("category_name_pt")
-    products = raw_products.select(
-        "product_id", portuguese, *(typed(f"product_{name}", name) for name in measures), LOAD_TS
-    )
-    names = raw_translations.groupBy(portuguese).agg(
-        F.min(F.coalesce("product_category_name_english", "product_category_name")).alias("english")
-    )
+    portuguese = F.col("product_category_name")
+    english = F.min(F.coalesce("product_category_name_english", portuguese)).alias("english")
+    names = raw_translations.groupBy(portuguese.alias("category_name_pt")).agg(english)
     latest = one_per_key(products, ["product_id"], newest=LOAD_TS)
-    return lookup(latest, names, "category_name_pt", "left").select(
+    return (
+        lookup(latest, names, "category_name_pt", "left")
+        .withColumn("category_name_en", F.coalesce("english", "category_name_pt"))
+        .drop("english", LOAD_TS)
+    )
+
+
+def product_dimension(raw_products: DataFrame, raw_translations: DataFrame) -> DataFrame:
+    """One row per product in the batch, the one loaded last, with English category and volume."""
+    return latest_products(clean_products(raw_products), raw_translations).select(
         "product_id",
         "category_name_pt",
-        F.coalesce("english", "category_name_pt").alias("category_name_en"),
-        *measures,
+        "category_name_en",
+        *PRODUCT_MEASURES,
         rounded_volume("length_cm", "height_cm", "width_cm").alias("volume_cm3"),
     )
 
 
-def latest_sellers(raw_sellers: DataFrame) -> DataFrame:
-    """One row per seller, the one loaded last, with its location in comparable spelling."""
-    sellers = raw_sellers.select(
+def clean_sellers(raw_sellers: DataFrame) -> DataFrame:
+    """Sellers with their location in comparable spelling, and their load time."""
+    return raw_sellers.select(
         "seller_id",
         place_name("seller_state").alias("seller_state"),
         place_name("seller_city").alias("seller_city"),
         "seller_zip_code_prefix",
         LOAD_TS,
     )
-    return one_per_key(sellers, ["seller_id"], newest=LOAD_TS).drop(LOAD_TS)

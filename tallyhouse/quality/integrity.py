@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import parse_time
 from tallyhouse.functions.times import seconds_between
+from tallyhouse.operators.joins import rows_with_keys
 from tallyhouse.operators.rows import stack
 from tallyhouse.schemas import LOAD_TS
 from tallyhouse.sources.bronze import read_table
+from tallyhouse.sources.scratch import materialize
 
 KEYS = {
     "raw_orders": ("order_id",),
@@ -42,7 +44,8 @@ LIFECYCLE = {
 def primary_key_violations(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The keys that more than one bronze row holds, compared as raw text.
 
-    A ``version_count`` of 1 means plain repeats; more means rows that disagree.
+    A ``version_count`` of 1 means plain repeats; more means rows that disagree. Repeated keys are
+    found first, so that only their rows are shuffled with their content.
     """
 
     def keyed(name: str) -> DataFrame:
@@ -55,15 +58,16 @@ def primary_key_violations(spark: SparkSession, bronze_dir: str) -> DataFrame:
             LOAD_TS,
         )
 
+    rows, identity = stack(map(keyed, KEYS)), ["table_name", "key_id", "key_no"]
+    repeated = rows.groupBy(*identity).count().where(F.col("count") > 1)
     return (
-        stack(map(keyed, KEYS))
-        .groupBy("table_name", "key_id", "key_no")
+        rows_with_keys(rows, materialize(repeated), identity)
+        .groupBy(*identity)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("content").alias("version_count"),
             F.count_distinct(LOAD_TS).alias("load_count"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 
@@ -87,8 +91,8 @@ def orphan_references(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def order_timeline_violations(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Per order, every two steps that are recorded in the wrong order, and by how much at most."""
-    times = read_table(spark, bronze_dir, "raw_orders").where(F.isnotnull("order_id"))
-    times = times.select("order_id", *(parse_time(LIFECYCLE[step]).alias(step) for step in LIFECYCLE))
+    orders = read_table(spark, bronze_dir, "raw_orders").where(F.isnotnull("order_id"))
+    steps = [parse_time(column).alias(step) for step, column in LIFECYCLE.items()]
     gaps = [
         F.struct(
             F.lit(earlier).alias("earlier_step"),
@@ -98,7 +102,8 @@ def order_timeline_violations(spark: SparkSession, bronze_dir: str) -> DataFrame
         for earlier, later in combinations(LIFECYCLE, 2)
     ]
     return (
-        times.select("order_id", F.inline(F.array(*gaps)))
+        orders.select("order_id", *steps)
+        .select("order_id", F.inline(F.array(*gaps)))
         .where(F.col("seconds_backwards") > 0)
         .groupBy("order_id", "earlier_step", "later_step")
         .agg(F.max("seconds_backwards").alias("seconds_backwards"))

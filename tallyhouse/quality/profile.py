@@ -61,7 +61,8 @@ def late_arrival_profile(spark: SparkSession, bronze_dir: str) -> DataFrame:
     or purchase date is unknown have a null lag.
     """
     marketplace = Marketplace(spark, bronze_dir)
-    purchased = marketplace.order_rows.groupBy("order_id").agg(F.min("purchase_ts").alias("purchase_ts"))
+    earliest = F.min("purchase_ts").alias("purchase_ts")
+    purchased = marketplace.order_rows.groupBy("order_id").agg(earliest)
     arrivals = stack(
         marketplace.raw(name).select(
             F.lit(name).alias("table_name"), "order_id", F.to_date(LOAD_TS).alias("loaded_on")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.rows import stack
 from tallyhouse.plans import silver
-from tallyhouse.schemas import BRONZE, FEED_COLUMNS
 from tallyhouse.sources.bronze import read_table
+from tallyhouse.sources.landing import expected_columns
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -20,10 +20,6 @@ def csv_rejected_records(
 
     ``landing_records`` holds each landed record as text. Headers and empty records are never wrong.
     """
-    widths = F.create_map(
-        *(F.lit(part) for feed, columns in FEED_COLUMNS.items() for part in (feed, len(columns)))
-    )
-    feed = F.regexp_extract("file_path", "^([^/]*)/", 1)
     unquoted = F.regexp_replace("record_text", '"[^"]*"', "")
     commas = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(",")))
     rejected = (
@@ -33,7 +29,7 @@ def csv_rejected_records(
             "file_path",
             "record_no",
             "record_text",
-            F.try_element_at(widths, feed).cast("bigint").alias("expected_fields"),
+            F.array_size(expected_columns("file_path")).cast("bigint").alias("expected_fields"),
             (commas + 1).cast("bigint").alias("found_fields"),
         )
         .where(F.col("found_fields") != F.col("expected_fields"))
@@ -45,12 +41,11 @@ def silver_cast_rejects(
     spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Every bronze value that would fail a strict load, with its table, column and row."""
-    typed_tables = [name for name, schema in BRONZE.items() if silver.PARSERS.keys() & schema.names]
     rejected = stack(
         silver.unreadable_values(read_table(spark, bronze_dir, name)).select(
             F.lit(name).alias("table_name"), "*"
         )
-        for name in typed_tables
+        for name in silver.TYPED_TABLES
     )
     return _quarantine(rejected, "silver_cast_rejects", warehouse_dir)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import exact_sum
+from tallyhouse.functions.money import exact_sum, rounded
 from tallyhouse.functions.times import time_literal
 from tallyhouse.jobs.run_log import FAILED, SUCCEEDED
 from tallyhouse.jobs.silver_loads import DAILY_LOADS, Load
@@ -120,3 +120,38 @@ def order_payment_reconciliation(spark: SparkSession, bronze_dir: str) -> DataFr
             status.alias("status"),
         )
     )
+
+
+def revenue_double_counting(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Split each seller's revenue in the gold seller report into real sales and repeats.
+
+    The report multiplies a line by the rows of its order, then by that order's reviews, then by
+    the rows of its seller. Each ``from_`` column is what one of these steps adds.
+    """
+    marketplace = Marketplace(spark, bronze_dir)
+
+    def rows_per(key: str, rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.count("*").alias(name))
+
+    lines = marketplace.items.groupBy("order_id", "seller_id")
+    copies = rows_per("order_id", marketplace.order_rows, "copies")
+    factors = copies.join(rows_per("order_id", marketplace.reviews, "reviews"), "order_id", "left")
+    value, resent = F.col("value"), F.col("value") * F.col("copies")
+    sales = (
+        lookup(lines.agg(exact_sum("total_value").alias("value")), factors, "order_id")
+        .groupBy("seller_id")
+        .agg(
+            F.sum(value).alias("once"),
+            F.sum(resent).alias("resent"),
+            F.sum(resent * F.coalesce("reviews", F.lit(1))).alias("reviewed"),
+        )
+        .join(rows_per("seller_id", marketplace.raw("raw_sellers"), "listed"), "seller_id")
+    )
+    return sales.select(
+        "seller_id",
+        rounded(sales.reviewed * sales.listed).alias("reported_revenue"),
+        rounded(sales.once).alias("counted_once"),
+        rounded(sales.resent - sales.once).alias("from_resent_orders"),
+        rounded(sales.reviewed - sales.resent).alias("from_extra_reviews"),
+        rounded(sales.reviewed * (sales.listed - 1)).alias("from_repeated_sellers"),
+    )

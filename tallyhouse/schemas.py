@@ -203,6 +203,16 @@ GOLD = {
     ),
 }
 
+
+def _unstamped(table: str) -> dict[str, DataType]:
+    return {field.name: field.dataType for field in SILVER[table] if field.name != "dw_load_ts"}
+
+
+# Tables that keep one row per key. ``load_ts`` is when the winning row reached bronze.
+CURRENT_ORDERS = table_schema(**_unstamped("fact_orders"), load_ts=TIME)
+CURRENT_REVIEWS = table_schema(**_unstamped("fact_reviews"), load_ts=TIME, times_sent=WHOLE)
+UNPAID_ORDERS = table_schema(order_id=TEXT, purchase_ts=TIME, first_payment_ts=TIME)
+
 TASK_RUNS = table_schema(
     name=TEXT, state=TEXT, scheduled_time=TIME, completed_time=TIME, error_message=TEXT
 )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.times import time_literal
+from tallyhouse.operators.rows import stack
 from tallyhouse.sources import files
 
 # Spark's file source skips files a week older than the newest it has seen. Backfills and copies
@@ -52,3 +53,12 @@ def split_by_load(rows: DataFrame, since: date) -> tuple[DataFrame, DataFrame]:
     """The rows loaded before ``since``, and the rest."""
     earlier = F.col(schemas.LOAD_TS) < time_literal(since)
     return rows.where(earlier), rows.where(~earlier)
+
+
+def load_times(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The ``table_name`` and ``load_ts`` of every bronze row."""
+    load_ts = F.col(schemas.LOAD_TS).alias("load_ts")
+    return stack(
+        read_table(spark, bronze_dir, name).select(F.lit(name).alias("table_name"), load_ts)
+        for name in schemas.BRONZE
+    )

@@ -66,7 +66,7 @@ def list_files(spark: SparkSession, landing_dir: str) -> DataFrame:
 def check_files(
     spark: SparkSession, landing_dir: str, dialect: CsvDialect = DEFAULT_DIALECT
 ) -> DataFrame:
-    """A dry run of the loads: per file with records, how many would load and how many be skipped."""
+    """A dry run of the loads: per file with records, how many would load and how many not."""
     feeds = [feed for feed in FEED_COLUMNS if files.exists(spark, files.child(landing_dir, feed))]
     if not feeds:
         raise FileNotFoundError(f"There is no feed folder in {landing_dir}.")
@@ -81,6 +81,13 @@ def check_files(
     )
 
 
+def expected_columns(file_path: str) -> Column:
+    """The columns that a landed file must have, by its folder. Null outside the feeds' folders."""
+    columns = F.array(*(F.lit(list(names)) for names in FEED_COLUMNS.values()))
+    by_feed = F.map_from_arrays(F.lit(list(FEED_COLUMNS)), columns)
+    return F.try_element_at(by_feed, F.regexp_extract(file_path, "^([^/]*)/", 1))
+
+
 def _records(
     spark: SparkSession,
     reader: DataFrameReader | DataStreamReader,
@@ -105,7 +112,7 @@ def _records(
         .csv(files.child(landing_dir, feed))
     )
     missing = ["", *dialect.null_tokens]
-    # Spark refuses a scan that needs no field, as a count would be. So this names one, to no effect.
+    # Spark refuses a scan that needs no field, as a count would. So this names one, to no effect.
     malformed = F.when(F.isnotnull(MALFORMED), F.coalesce(MALFORMED, columns[0]))
     return records.select(
         *(F.when(~F.col(name).isin(missing), F.col(name)).alias(name) for name in columns),

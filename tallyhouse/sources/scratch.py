@@ -6,9 +6,10 @@ it again, gives the planner its true size, and survives the loss of any executor
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources import files
 
@@ -16,48 +17,61 @@ from tallyhouse.sources import files
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under ``spark.checkpoint.dir``.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a session on a single machine may leave that setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
         root = context.getCheckpointDir()
     return files.child(root, "tallyhouse", context.applicationId, f"{purpose}-{uuid.uuid4().hex}")
 
 
+class _Stored:
+    """Rows written to a scratch folder that nothing else uses."""
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        self._folder = scratch_folder(spark, "result")
+        rows.write.parquet(self._folder)
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder)
+
+    def discard(self) -> None:
+        system, path = files.resolve(self.rows.sparkSession, self._folder)
+        system.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return a scan of the stored result."""
-    return _store(rows, scratch_folder(rows.sparkSession, "result"))
+    return _Stored(rows).rows
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for the length of a block, so that streams leave no litter."""
+    stored = _Stored(rows)
+    try:
+        yield stored.rows
+    finally:
+        stored.discard()
 
 
 def iterate(
     state: DataFrame,
     step: Callable[[DataFrame], DataFrame],
-    measures: Sequence[Column],
-    settled: Callable[..., bool],
+    settled: Callable[[DataFrame], bool],
     max_steps: int = 200,
 ) -> DataFrame:
     """Apply ``step`` until the state has ``settled``, storing each state and dropping the last.
 
-    ``measures`` are named aggregates over a new state. They are gathered while it is written, and
-    passed to ``settled`` by name. An iteration that does not settle raises; it is never cut short.
+    An iteration that does not settle raises; it is never cut short.
     """
-    spark, spent = state.sparkSession, None
+    latest = _Stored(step(state))
     for _ in range(max_steps):
-        folder, measured = scratch_folder(spark, "step"), Observation()
-        state = _store(step(state).observe(measured, *measures), folder)
-        if spent:
-            system, path = files.resolve(spark, spent)
-            system.delete(path, True)
-        spent = folder
-        if settled(**measured.get):
-            return state
+        if settled(latest.rows):
+            return latest.rows
+        spent, latest = latest, _Stored(step(latest.rows))
+        spent.discard()
     raise RuntimeError(f"The iteration has not settled after {max_steps} steps.")
-
-
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,22 +1,22 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat.
 
 Each write goes to a new numbered folder, and counts once Spark has put its ``_SUCCESS`` marker
-there. Nothing is renamed, overwritten or deleted, so a stopped job leaves the table as it was,
-a reader is never disturbed, and object stores work like any other file system. A stream passes its
-batch id as the version number, which turns a replayed batch into a no-op.
+there. Nothing is overwritten or deleted, so a stopped job leaves the table as it was and a reader
+is never disturbed. A stream passes its batch id as the version number, which turns a replayed
+batch into a no-op.
 
 A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_null_safe, rows_with_keys
 from tallyhouse.operators.rows import empty_table, stack
 from tallyhouse.sources import files
 
@@ -28,7 +28,7 @@ class Version(NamedTuple):
     """One finished write."""
 
     number: int
-    kind: str
+    replaces_all: bool
     label: str
     path: str
 
@@ -49,14 +49,18 @@ class Table:
         """Where the stream that feeds this table keeps its position: the two belong together."""
         return files.child(self.path, "_checkpoint")
 
+    def companion(self, name: str, schema: StructType | None = None) -> "Table":
+        """A working table that is kept inside this table's folder."""
+        return Table(self.spark, files.child(self.path, f"_{name}"), schema)
+
     def versions(self) -> list[Version]:
         """Every finished write, oldest first."""
         found = []
         for marker in files.matching(self.spark, files.child(self.path, "v*", "_SUCCESS")):
             folder = marker.rpartition("/")[0]
             number, kind, label, _attempt = folder.rpartition("/v")[2].split("-")
-            found.append(Version(int(number), kind, label, folder))
-        return sorted(found, key=lambda version: (version.number, version.kind == _WHOLE_TABLE))
+            found.append(Version(int(number), kind == _WHOLE_TABLE, label, folder))
+        return sorted(found)
 
     def live_versions(self, before: int | None = None) -> list[Version]:
         """The writes that make up the table now, or just before the version numbered ``before``."""
@@ -64,7 +68,7 @@ class Table:
         for version in self.versions():
             if before is not None and version.number >= before:
                 break
-            if version.kind == _WHOLE_TABLE:
+            if version.replaces_all:
                 live.clear()
             live.append(version)
         return live
@@ -74,38 +78,45 @@ class Table:
         versions = self.versions()
         return [version.path for version in versions[: len(versions) - len(self.live_versions())]]
 
-    def has_version(self, number: int) -> bool:
-        """Whether the write with this number has finished."""
-        return any(version.number == number for version in self.versions())
+    def next_version(self) -> int:
+        """The number after that of the last finished write."""
+        return max((version.number + 1 for version in self.versions()), default=0)
+
+    def label(self) -> str:
+        """The note that was kept with the last finished write."""
+        return "".join(version.label for version in self.versions()[-1:])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows now, or just before the version numbered ``before``."""
         return self._scan(self.live_versions(before))
 
-    def read_addition(self, number: int) -> DataFrame:
-        """The rows that one append or upsert wrote."""
-        return self._scan([v for v in self.versions() if (v.number, v.kind) == (number, _ADDITION)])
+    def read_added(self, numbers: Container[int]) -> DataFrame:
+        """The rows that the appends or upserts with these version numbers wrote."""
+        additions = [version for version in self.versions() if not version.replaces_all]
+        return self._scan([version for version in additions if version.number in numbers])
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows, unless ``version`` has been written already."""
-        self._write(rows, _ADDITION, version)
+        self._write(rows, version, replaces_all=False)
 
     def replace(self, rows: DataFrame, version: int | None = None, label: str = "") -> None:
         """Swap in new content, unless ``version`` has been written already.
 
         ``label`` is a short alphanumeric note that is kept with the version.
         """
-        self._write(rows, _WHOLE_TABLE, version, label)
-
-    def _write(self, rows: DataFrame, kind: str, number: int | None, label: str = "") -> None:
         if label and not label.isalnum():
             raise ValueError(f"A version label holds only letters and digits, not {label!r}.")
+        self._write(rows, version, replaces_all=True, label=label)
+
+    def _write(
+        self, rows: DataFrame, number: int | None, *, replaces_all: bool, label: str = ""
+    ) -> None:
         self.schema = self.schema or rows.schema
-        versions = self.versions()
         if number is None:
-            number = versions[-1].number + 1 if versions else 0
-        elif any((version.number, version.kind) == (number, kind) for version in versions):
+            number = self.next_version()
+        elif any(version[:2] == (number, replaces_all) for version in self.versions()):
             return
+        kind = _WHOLE_TABLE if replaces_all else _ADDITION
         folder = files.child(self.path, f"v{number:08d}-{kind}-{label}-{uuid.uuid4().hex[:8]}")
         writer = rows.to(self.schema.toNullable()).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
@@ -121,9 +132,9 @@ class Table:
 class KeyedTable(Table):
     """A table in which newly written rows replace all older rows with the same key.
 
-    An upsert writes only the changed rows, so its cost does not grow with the table. Readers skip
-    the replaced rows with an anti join against the changed keys. Once ``max_upserts`` have piled
-    up they are folded into a fresh copy, which keeps that join small. Null is a key like any other.
+    An upsert writes only the changed rows. Readers skip the replaced rows with an anti join against
+    the changed keys. Once ``max_upserts`` have piled up they are folded into a fresh copy, which
+    keeps that join small. Null is a key like any other.
     """
 
     def __init__(
@@ -139,13 +150,13 @@ class KeyedTable(Table):
         self.max_upserts = max_upserts
 
     def read(self, before: int | None = None) -> DataFrame:
-        live = self.live_versions(before)
-        if len(live) <= 1:
-            return self._scan(live)
-        layers = [self._scan([v]).withColumn("_written_in", F.lit(v.number)) for v in live]
-        changed = stack(layers[1:]).groupBy(*self.key).agg(F.max("_written_in").alias("_newest"))
-        outdated = F.col("_written_in") < F.col("_newest")
-        return join_null_safe(stack(layers), changed, self.key, "anti", outdated).drop("_written_in")
+        layers = self._layers(before)
+        return self._unreplaced(stack(layers), layers[1:])
+
+    def read_matching(self, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The rows whose ``columns`` occur in ``batch``. The others are dropped during the scan."""
+        layers = self._layers()
+        return self._unreplaced(rows_with_keys(stack(layers), batch, columns), layers[1:])
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert new keys and replace known ones, unless ``version`` has been written already."""
@@ -153,3 +164,15 @@ class KeyedTable(Table):
         live = self.live_versions()
         if len(live) > self.max_upserts:
             self.replace(self.read(), live[-1].number)
+
+    def _layers(self, before: int | None = None) -> list[DataFrame]:
+        scans = [self._scan([version]) for version in self.live_versions(before)]
+        numbered = enumerate(scans or [self._scan([])])
+        return [rows.withColumn("_layer", F.lit(number)) for number, rows in numbered]
+
+    def _unreplaced(self, rows: DataFrame, upserts: Sequence[DataFrame]) -> DataFrame:
+        if upserts:
+            changed = stack(upserts).groupBy(*self.key).agg(F.max("_layer").alias("_newest"))
+            outdated = F.col("_layer") < F.col("_newest")
+            rows = join_null_safe(rows, changed, self.key, "anti", outdated)
+        return rows.drop("_layer")

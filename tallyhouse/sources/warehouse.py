@@ -1,5 +1,6 @@
 """The layout of a warehouse: where each layer and table is kept."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +61,9 @@ class Warehouse:
         """Any stored table, by layer and name."""
         return Table(self.spark, files.child(self.folder, layer, name), schema)
 
-    def keyed_table(self, layer: str, name: str, schema: StructType, key: list[str]) -> KeyedTable:
+    def keyed_table(
+        self, layer: str, name: str, schema: StructType, key: Sequence[str]
+    ) -> KeyedTable:
         """Any stored table that takes upserts, by layer and name."""
         return KeyedTable(self.spark, files.child(self.folder, layer, name), schema, key)
 

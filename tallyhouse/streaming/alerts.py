@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import time_literal
 from tallyhouse.operators.rows import stack
 from tallyhouse.plans import silver
-from tallyhouse.schemas import LOAD_TS, TEXT, TIME, table_schema
-from tallyhouse.streaming.live_table import LiveTable, cached
+from tallyhouse.schemas import LOAD_TS, UNPAID_ORDERS
+from tallyhouse.sources.scratch import materialized
+from tallyhouse.streaming.live_table import LiveTable
 
 
 class UnpaidOrders(LiveTable):
@@ -21,13 +22,14 @@ class UnpaidOrders(LiveTable):
     """
 
     name = "unpaid_orders"
-    schema = table_schema(order_id=TEXT, purchase_ts=TIME, first_payment_ts=TIME)
+    schema = UNPAID_ORDERS
     grace = timedelta(days=7)
 
     def source(self) -> DataFrame:
         purchased = silver.typed("order_purchase_timestamp", "purchase_ts")
         orders = self.bronze("raw_orders").select("order_id", LOAD_TS, purchased)
-        payments = self.bronze("raw_payments").select("order_id", LOAD_TS, F.col(LOAD_TS).alias("paid"))
+        paid = F.col(LOAD_TS).alias("paid")
+        payments = self.bronze("raw_payments").select("order_id", LOAD_TS, paid)
         # The rollup's grand total is updated by every batch, and carries the clock.
         return (
             stack([orders, payments])
@@ -40,14 +42,14 @@ class UnpaidOrders(LiveTable):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        watchlist = self.state("watchlist", self.schema)
+        watchlist = self.table.companion("watchlist", self.schema)
         deadline = F.col("purchase_ts") + F.lit(self.grace)
         not_in_time = F.isnull("first_payment_ts") | (F.col("first_payment_ts") > deadline)
-        with cached(batch):
-            clock = batch.agg(F.max("clock")).first()[0]
+        with materialized(batch) as updates:
+            clock = updates.agg(F.max("clock")).first()[0]
             if clock is None:
                 return
-            changed = batch.dropna(subset=["order_id", "purchase_ts"]).drop("clock")
+            changed = updates.dropna(subset=["order_id", "purchase_ts"]).drop("clock")
             unchanged = watchlist.read(before=batch_id).join(changed, "order_id", "anti")
             watchlist.replace(unchanged.union(changed.where(not_in_time)), batch_id)
         self.table.replace(watchlist.read().where(deadline <= time_literal(clock)), batch_id)

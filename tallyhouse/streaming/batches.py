@@ -3,9 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.sources import files
+
 
 def with_trigger(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     """Poll at an interval such as ``"1 hour"``; without one, take what has arrived and stop."""
@@ -42,3 +44,10 @@ def drain(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int],
         if failures:
             raise failures[0] from None
         raise
+
+
+def files_taken(spark: SparkSession, checkpoint: str, before_batch: int) -> set[str]:
+    """The URIs of the files that a file stream put into its batches before ``before_batch``."""
+    listing = files.child(checkpoint, "sources", "0")
+    entries = spark.read.schema("path string, batchId bigint").json(listing)
+    return {entry.path for entry in entries.where(entries.batchId < before_batch).collect()}

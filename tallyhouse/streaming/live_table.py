@@ -9,18 +9,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.rows import stack
 from tallyhouse.sources.bronze import stream_table
-from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import finish, with_trigger
 
-FEED = "feed"
-
 # State that is never evicted has to live on disk rather than on the executors' heaps.
 _DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,7 +30,7 @@ class LiveTable(ABC):
     """A stored table that a stream over bronze keeps up to date.
 
     Subclasses write every table under the batch's id and read earlier state as it was before that
-    id. A batch that is replayed after a stop therefore completes its missing writes and repeats none.
+    id. A batch that is replayed after a stop thus completes its missing writes and repeats none.
 
     Attributes:
         name: The table's name in the warehouse's ``live`` layer.
@@ -47,11 +42,11 @@ class LiveTable(ABC):
     schema: StructType
     key: tuple[str, ...] = ()
 
-    def __init__(self, warehouse: Warehouse, files_per_batch: int | None = None):
+    def __init__(self, warehouse: Warehouse, *, files_per_batch: int | None = None):
         self.warehouse = warehouse
         self.files_per_batch = files_per_batch
         if self.key:
-            self.table = warehouse.keyed_table("live", self.name, self.schema, list(self.key))
+            self.table = warehouse.keyed_table("live", self.name, self.schema, self.key)
         else:
             self.table = warehouse.table("live", self.name, self.schema)
 
@@ -82,37 +77,14 @@ class LiveTable(ABC):
         spark, bronze_dir = self.warehouse.spark, self.warehouse.bronze_dir
         return stream_table(spark, bronze_dir, table, self.files_per_batch)
 
-    def state(self, name: str, schema: StructType | None = None) -> Table:
-        """A working table that is kept inside this table's folder."""
-        return self.warehouse.table("live", f"{self.name}/_{name}", schema)
-
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.has_version(batch_id):
+        if batch_id < self.table.next_version():
             # Spark commits its own state only as the batch's rows are consumed.
             batch.write.format("noop").mode("append").save()
         else:
             self.apply(batch, batch_id)
 
 
-def interleave(**streams: DataFrame) -> DataFrame:
-    """Several streams as one, so that they share one position. ``FEED`` names each row's origin."""
-    return stack(rows.withColumn(FEED, F.lit(name)) for name, rows in streams.items())
-
-
-def from_feed(rows: DataFrame, name: str) -> DataFrame:
-    """The rows that one of the interleaved streams gave."""
-    return rows.where(F.col(FEED) == name)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows at hand while several steps read them."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts; the caller's own choices are kept."""

@@ -1,148 +1,117 @@
-"""Gold reports maintained from each batch's changes instead of being rebuilt.
+"""Gold reports that follow the bronze tables batch by batch.
 
-They share their arithmetic with ``plans.gold``, so a stream that has caught up holds exactly the
-batch report. Rows that later rows may pair with are kept in narrow, append-only ledgers. A batch
-probes a ledger for its own keys, works out its effect on the totals, and adds that to them.
+Rows that later rows may pair with are kept in a narrow, append-only ledger. For the orders that a
+batch names, what they have counted so far is taken out of the totals and counted again with the
+batch's rows. A stream that has caught up thus holds exactly the report over all of bronze.
 """
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import one_per_key
 from tallyhouse.operators.joins import rows_with_keys
 from tallyhouse.operators.rows import stack
-from tallyhouse.operators.totals import Totals
-from tallyhouse.plans import gold, silver
+from tallyhouse.plans import silver
+from tallyhouse.plans.marketplace import Marketplace
+from tallyhouse.plans.reports import FACT, Report, entries_of
 from tallyhouse.schemas import GOLD, LOAD_TS
-from tallyhouse.streaming.live_table import FEED, LiveTable, cached, from_feed, interleave
-
-
-class _TotalsReport(LiveTable):
-    """A report that follows from ``totals`` to which batches only ever add."""
-
-    totals: Totals
-
-    def add(self, contributions: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return the totals with one batch's contributions included."""
-        counted, running = self.state("counted"), self.state("totals")
-        counted.append(contributions.select(*self.totals.inputs), batch_id)
-        fresh = counted.read_addition(batch_id)
-        if batch_id == 0:
-            totals = self.totals.of(fresh)
-        else:
-            totals = self.totals.advance(running.read(batch_id), counted.read(batch_id), fresh)
-        running.replace(totals, batch_id)
-        return running.read()
-
-
-class PaymentAnalysis(_TotalsReport):
-    """The payment method report, kept current as payments arrive."""
-
-    name = "rpt_payment_analysis"
-    schema = GOLD[name]
-    totals = gold.PAYMENT_TOTALS
-
-    def source(self) -> DataFrame:
-        return silver.payment_facts(self.bronze("raw_payments")).drop("payment_sequential")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        totals = self.add(gold.payment_contributions(batch), batch_id)
-        self.table.replace(gold.payment_figures(totals), batch_id)
-
-
-class DailyRevenue(_TotalsReport):
-    """The daily revenue report, kept current while orders and their lines arrive weeks apart."""
-
-    name = "rpt_daily_revenue"
-    schema = GOLD[name]
-    totals = gold.DAILY_TOTALS
-
-    def source(self) -> DataFrame:
-        orders = gold.delivered(silver.order_facts(self.bronze("raw_orders")))
-        items = silver.item_facts(self.bronze("raw_order_items"))
-        return interleave(
-            orders=orders.select("order_id", "customer_id", "purchase_ts", "is_late"),
-            items=items.where(F.isnotnull("order_id")).select("order_id", "total_value"),
-        )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        ledger = self.state("ledger")
-        ledger.append(batch, batch_id)
-        fresh, earlier = ledger.read_addition(batch_id), ledger.read(before=batch_id)
-        new_orders, new_items = from_feed(fresh, "orders"), from_feed(fresh, "items")
-        waiting_orders = rows_with_keys(from_feed(earlier, "orders"), fresh, ["order_id"])
-        waiting_items = rows_with_keys(from_feed(earlier, "items"), fresh, ["order_id"])
-
-        # An order row and a line are counted in the batch that brings the later of the two.
-        completed = gold.purchases(new_orders, new_items.union(waiting_items)).union(
-            gold.purchases(waiting_orders, new_items)
-        )
-        totals = self.add(gold.daily_contributions(completed), batch_id)
-        self.table.replace(gold.daily_figures(totals), batch_id)
-
-
-class SellerPerformance(LiveTable):
-    """The seller report, revised whenever a line, an order or a review arrives or is replaced.
-
-    A review can change or take back what its order has counted so far. So for every order that a
-    batch touches, its old contribution is subtracted and its new one added.
+from tallyhouse.sources.scratch import materialized
+from tallyhouse.sources.tables import Table
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.live_table import LiveTable
+
+_REVIEWS = "fact_reviews"
+_REVIEW_COLUMNS = (
+    "review_id",
+    "order_id",
+    "review_score",
+    "has_comment",
+    "review_creation_ts",
+    LOAD_TS,
+)
+_SOURCES = {
+    "fact_orders": ("raw_orders", silver.order_facts),
+    "fact_order_items": ("raw_order_items", silver.item_facts),
+    "fact_payments": ("raw_payments", silver.payment_facts),
+    _REVIEWS: ("raw_reviews", silver.clean_reviews),
+}
+
+
+class LiveReport(LiveTable):
+    """Any of the gold reports, kept current while an order's rows arrive weeks apart.
+
+    Its dimensions are read whole with each batch. ``as_of`` pins the reporting date, which
+    otherwise is the day of the batch.
     """
 
-    name = "rpt_seller_performance"
-    schema = GOLD[name]
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        report: Report,
+        *,
+        as_of: date | None = None,
+        files_per_batch: int | None = None,
+    ):
+        self.name, self.schema = report.name, GOLD[report.name]
+        self.report, self.as_of = report, as_of
+        super().__init__(warehouse, files_per_batch=files_per_batch)
 
     def source(self) -> DataFrame:
-        items = silver.item_facts(self.bronze("raw_order_items"))
-        return interleave(
-            items=items.select("order_id", "seller_id", "total_value"),
-            orders=silver.order_facts(self.bronze("raw_orders")).select("order_id", "is_late"),
-            reviews=silver.clean_reviews(self.bronze("raw_reviews")),
-        )
+        def entries(fact: str) -> DataFrame:
+            table, clean = _SOURCES[fact]
+            columns = _REVIEW_COLUMNS if fact == _REVIEWS else self.report.facts[fact]
+            return clean(self.bronze(table)).select(F.lit(fact).alias(FACT), *columns)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        entries = batch.withColumn("sign", F.lit(1))
-        ledger, running = self.state("ledger", entries.schema), self.state("totals")
-        earlier = ledger.read(before=batch_id)
-        with cached(entries):
-            reviews = _review_changes(from_feed(earlier, "reviews"), from_feed(entries, "reviews"))
-            ledger.append(stack([entries.where(F.col(FEED) != "reviews"), reviews]), batch_id)
+        return stack(map(entries, self.report.facts))
 
-        fresh = ledger.read_addition(batch_id).where(F.isnotnull("order_id"))
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        report, totals = self.report, self.table.companion("totals")
+        ledger = self._record(batch, batch_id)
+        fresh = ledger.read_added([batch_id])
         if batch_id == 0:
-            running.replace(gold.SELLER_TOTALS.of(_sales(fresh)), batch_id)
+            totals.replace(report.add_up(partial(_standing, fresh)), batch_id)
         else:
-            with cached(rows_with_keys(earlier, fresh, ["order_id"])) as touched:
-                undone = _sales(touched).withColumns({name: -F.col(name) for name in gold.SALES_SUMS})
-                redone = _sales(touched.union(fresh))
-                totals = gold.SELLER_TOTALS.combine(running.read(before=batch_id), undone, redone)
-                running.replace(totals, batch_id)
-
-        report = gold.seller_figures(running.read(), self.warehouse.read("raw_sellers"))
-        self.table.replace(report, batch_id)
+            with materialized(report.affected(ledger.read(before=batch_id), fresh)) as affected:
+                before = report.add_up(partial(_standing, affected))
+                after = report.add_up(partial(_standing, affected.union(fresh)))
+                revised = report.totals.revise(totals.read(before=batch_id), before, after)
+                totals.replace(revised, batch_id)
+        dimension = Marketplace(self.warehouse.spark, self.warehouse.bronze_dir).table
+        self.table.replace(report.from_totals(totals.read(), dimension, self.as_of), batch_id)
+
+    def _record(self, batch: DataFrame, batch_id: int) -> Table:
+        """Add a batch to the ledger, and return the ledger."""
+        entries = batch.withColumn("sign", F.lit(1))
+        ledger = self.table.companion("ledger", entries.schema)
+        if _REVIEWS not in self.report.facts:
+            ledger.append(entries, batch_id)
+            return ledger
+        recorded = entries_of(ledger.read(before=batch_id), _REVIEWS)
+        with materialized(entries) as arrived:
+            reviews = _review_changes(recorded, entries_of(arrived, _REVIEWS))
+            ledger.append(stack([arrived.where(F.col(FACT) != _REVIEWS), reviews]), batch_id)
+        return ledger
 
 
 def _review_changes(recorded: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Ledger entries that withdraw each replaced review, with sign -1, and enter its successor."""
-    columns = ["review_id", "order_id", "review_score", "has_comment", "review_creation_ts", LOAD_TS]
-    known = rows_with_keys(recorded.select(*columns), arrived, ["review_id"])
-    standing = one_per_key(known, ["review_id"], newest=LOAD_TS)
-    winners = one_per_key(standing.union(arrived.select(*columns)), ["review_id"], newest=LOAD_TS)
-    return (
-        stack([winners.withColumn("sign", F.lit(1)), standing.withColumn("sign", F.lit(-1))])
-        .groupBy(*columns)
-        .agg(F.sum("sign").cast("int").alias("sign"), F.lit("reviews").alias(FEED))
-        .where(F.col("sign") != 0)
-    )
-
-
-def _sales(entries: DataFrame) -> DataFrame:
-    """What the orders whose ledger entries are all in ``entries`` add to their sellers' totals."""
-    reviews = (
-        from_feed(entries, "reviews")
-        .groupBy("order_id", "review_id", "review_score")
-        .agg(F.sum("sign").alias("standing"))
-        .where(F.col("standing") > 0)
-    )
-    lines = gold.line_totals(from_feed(entries, "items"), "seller_id")
-    sales = gold.sales_contributions(lines, from_feed(entries, "orders"), reviews)
-    return sales.select(*gold.SELLER_TOTALS.inputs)
+    """Entries that withdraw each review sent again, with sign -1, and enter its winning row.
+
+    The winner may name another order, which is why a withdrawal needs an entry of its own.
+    """
+    recorded, arrived = (rows.select(FACT, *_REVIEW_COLUMNS) for rows in (recorded, arrived))
+    known = rows_with_keys(recorded, arrived, ["review_id"])
+    holders = one_per_key(known, ["review_id"], newest=LOAD_TS)
+    winners = one_per_key(holders.union(arrived), ["review_id"], newest=LOAD_TS)
+    return winners.withColumn("sign", F.lit(1)).union(holders.withColumn("sign", F.lit(-1)))
+
+
+def _standing(entries: DataFrame, fact: str) -> DataFrame:
+    """The rows of one fact that have not been withdrawn."""
+    rows = entries_of(entries, fact)
+    if fact != _REVIEWS:
+        return rows
+    reviews = rows.groupBy("order_id", "review_id", "review_score")
+    return reviews.agg(F.sum("sign").alias("balance")).where(F.col("balance") > 0)

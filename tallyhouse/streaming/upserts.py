@@ -1,12 +1,11 @@
 """Silver tables whose keys hold across batches, whatever order the rows arrive in."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from tallyhouse.operators.dedup import one_per_key
 from tallyhouse.operators.joins import rows_with_keys
 from tallyhouse.plans import silver
-from tallyhouse.schemas import BRONZE, LOAD_TS, SILVER, TIME, WHOLE
+from tallyhouse.schemas import BRONZE, CURRENT_REVIEWS, LOAD_TS, SILVER
 from tallyhouse.streaming.live_table import LiveTable
 
 
@@ -17,7 +16,7 @@ class CurrentReviews(LiveTable):
     """
 
     name = "current_reviews"
-    schema = StructType(SILVER["fact_reviews"].fields[:-1]).add("load_ts", TIME).add("times_sent", WHOLE)
+    schema = CURRENT_REVIEWS
     key = ("review_id",)
 
     def source(self) -> DataFrame:
@@ -45,9 +44,9 @@ class CustomerHistory(LiveTable):
         return self.bronze("raw_customers")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        ledger = self.state("ledger", BRONZE["raw_customers"])
+        ledger = self.table.companion("ledger", BRONZE["raw_customers"])
         ledger.append(batch, batch_id)
-        fresh = ledger.read_addition(batch_id)
+        fresh = ledger.read_added([batch_id])
         affected = fresh.union(rows_with_keys(ledger.read(before=batch_id), fresh, self.key))
         versions = silver.CUSTOMER_HISTORY.build(silver.customer_sightings(affected))
         self.table.upsert(versions, batch_id)
