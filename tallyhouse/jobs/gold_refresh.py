@@ -82,16 +82,11 @@ def _update_totals(warehouse: Warehouse, report: Report, rebuild: bool) -> DataF
     facts = {name: warehouse.silver(name) for name in report.facts}
     end = {name: table.next_version() for name, table in facts.items()}
     label, last_label = _POSITION_SEPARATOR.join(map(str, end.values())), stored.label()
-    start = dict(zip(facts, map(int, last_label.split(_POSITION_SEPARATOR)))) if last_label else {}
-    only_appended = start and not any(
-        version.replaces_all and version.number >= start[name]
-        for name, table in facts.items()
-        for version in table.versions()
-    )
 
-    if rebuild or not only_appended:
+    if rebuild or not last_label:
         stored.replace(report.add_up(lambda name: facts[name].read(before=end[name])), label=label)
-    elif start != end:
+    elif label != last_label:
+        start = dict(zip(facts, map(int, last_label.split(_POSITION_SEPARATOR)), strict=True))
         earlier = report.entries(lambda name: facts[name].read(before=start[name]))
         fresh = report.entries(lambda name: facts[name].read_added(range(start[name], end[name])))
         with materialized(report.affected(earlier, fresh)) as affected:

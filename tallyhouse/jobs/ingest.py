@@ -14,7 +14,7 @@ from tallyhouse.operators.rows import stack
 from tallyhouse.schemas import FEED_COLUMNS, LOAD_TS, SOURCE_FILE, TEXT, bronze_name, table_schema
 from tallyhouse.sources import files
 from tallyhouse.sources.bronze import table_path
-from tallyhouse.sources.landing import DEFAULT_DIALECT, CsvDialect, stream_feed
+from tallyhouse.sources.landing import DEFAULT_DIALECT, CsvDialect, landed_feeds, stream_feed
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import finish, with_trigger
 
@@ -55,13 +55,11 @@ def ingest(
     load_time: datetime | None = None,
 ) -> list[TaskRun]:
     """Load every file that has landed since the last run, all feeds side by side, and log it."""
-    spark = warehouse.spark
-    if not files.exists(spark, landing_dir):
-        raise FileNotFoundError(f"There is no landing folder at {landing_dir}.")
+    landed = landed_feeds(warehouse.spark, landing_dir)
     load_time = load_time or utc_now()
 
     def load(feed: str) -> int:
-        if not files.exists(spark, files.child(landing_dir, feed)):
+        if feed not in landed:
             return 0
         query = start_feed(warehouse, landing_dir, feed, dialect=dialect, load_time=load_time)
         finish(query)

@@ -74,7 +74,7 @@ class Load:
         added: list[int] = []
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            if batch_id < target.next_version():
+            if target.holds_batch(batch_id):
                 return
             if strict and self.source in silver.TYPED_TABLES:
                 self._require_readable(batch)

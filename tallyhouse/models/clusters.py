@@ -39,7 +39,8 @@ def customer_rfm_clusters(
     measured = segments.where(F.isnotnull("recency_days") & (F.col("monetary") > 0))
     point = F.array("recency_days", F.log("frequency"), F.log("monetary")).alias("point")
     customers = materialize(measured.select("customer_id", "segment", point))
-    if customers.isEmpty():
+    if not customers.agg(F.min("point") < F.max("point")).first()[0]:
+        # Spark's k-means needs two distinct points.
         return customers.drop("point").withColumn("cluster_id", F.lit(0).cast("bigint"))
 
     vectors = customers.withColumn("point", array_to_vector("point"))

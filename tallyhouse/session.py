@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -15,15 +15,26 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+_STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
-def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
-    conf = SparkConf().setAll([*RECOMMENDED_SETTINGS.items(), *(settings or {}).items()])
-    return SparkSession.builder.appName("tallyhouse").config(conf=conf).getOrCreate()
+def build_session() -> SparkSession:
+    """The running session, or a new one with the recommended settings.
+
+    They give way to whatever ``spark-submit`` or ``spark-defaults.conf`` sets.
+    """
+    if active := SparkSession.getActiveSession():
+        return active
+    builder = SparkSession.builder.appName("tallyhouse").config(map=_STARTUP_SETTINGS)
+    spark = builder.getOrCreate()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def side_by_side(

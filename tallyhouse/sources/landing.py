@@ -31,18 +31,18 @@ class CsvDialect:
 DEFAULT_DIALECT = CsvDialect()
 
 
-def scan_records(
-    spark: SparkSession, landing_dir: str, feed: str, dialect: CsvDialect = DEFAULT_DIALECT
-) -> DataFrame:
-    """Every record of a feed with its file. ``MALFORMED`` has the text of those that can't load."""
-    return _records(spark, spark.read, landing_dir, feed, dialect)
+def landed_feeds(spark: SparkSession, landing_dir: str) -> list[str]:
+    """The feeds that have a folder in the landing folder."""
+    if not files.exists(spark, landing_dir):
+        raise FileNotFoundError(f"There is no landing folder at {landing_dir}.")
+    return [feed for feed in FEED_COLUMNS if files.exists(spark, files.child(landing_dir, feed))]
 
 
 def read_feed(
     spark: SparkSession, landing_dir: str, feed: str, dialect: CsvDialect = DEFAULT_DIALECT
 ) -> DataFrame:
     """The well-formed records of a feed as text columns, each with the file it came from."""
-    return _well_formed(scan_records(spark, landing_dir, feed, dialect))
+    return _well_formed(_records(spark, spark.read, landing_dir, feed, dialect))
 
 
 def stream_feed(
@@ -67,20 +67,21 @@ def check_files(
     spark: SparkSession, landing_dir: str, dialect: CsvDialect = DEFAULT_DIALECT
 ) -> DataFrame:
     """A dry run of the loads: per file with records, how many would load and how many not."""
-    feeds = [feed for feed in FEED_COLUMNS if files.exists(spark, files.child(landing_dir, feed))]
-    if not feeds:
-        raise FileNotFoundError(f"There is no feed folder in {landing_dir}.")
-    scans = (scan_records(spark, landing_dir, feed, dialect) for feed in feeds)
-    return (
-        stack(records.select(F.col(SOURCE_FILE).alias("file_path"), MALFORMED) for records in scans)
-        .groupBy("file_path")
-        .agg(
-            F.count_if(F.isnull(MALFORMED)).alias("well_formed_records"),
-            F.count(MALFORMED).alias("malformed_records"),
-        )
+    per_file = _all_records(spark, landing_dir, dialect).groupBy("file_path")
+    return per_file.agg(
+        F.count_if(F.isnull(MALFORMED)).alias("well_formed_records"),
+        F.count(MALFORMED).alias("malformed_records"),
     )
 
 
+def malformed_records(
+    spark: SparkSession, landing_dir: str, dialect: CsvDialect = DEFAULT_DIALECT
+) -> DataFrame:
+    """The ``file_path`` and ``record_text`` of every record that the loads skip."""
+    records = _all_records(spark, landing_dir, dialect)
+    return records.dropna(subset=MALFORMED).withColumnRenamed(MALFORMED, "record_text")
+
+
 def expected_columns(file_path: str) -> Column:
     """The columns that a landed file must have, by its folder. Null outside the feeds' folders."""
     columns = F.array(*(F.lit(list(names)) for names in FEED_COLUMNS.values()))
@@ -95,6 +96,7 @@ def _records(
     feed: str,
     dialect: CsvDialect,
 ) -> DataFrame:
+    """Every record of a feed with its file. ``MALFORMED`` has the text of those that can't load."""
     columns = FEED_COLUMNS[feed]
     records = (
         reader.schema(table_schema(**dict.fromkeys([*columns, MALFORMED], TEXT)))
@@ -121,6 +123,14 @@ def _records(
     )
 
 
+def _all_records(spark: SparkSession, landing_dir: str, dialect: CsvDialect) -> DataFrame:
+    feeds = landed_feeds(spark, landing_dir)
+    if not feeds:
+        raise FileNotFoundError(f"There is no feed folder in {landing_dir}.")
+    scans = (_records(spark, spark.read, landing_dir, feed, dialect) for feed in feeds)
+    return stack(scan.select(F.col(SOURCE_FILE).alias("file_path"), MALFORMED) for scan in scans)
+
+
 def _well_formed(records: DataFrame) -> DataFrame:
     return records.where(F.col(MALFORMED).isNull()).drop(MALFORMED)
 

@@ -82,6 +82,13 @@ class Table:
         """The number after that of the last finished write."""
         return max((version.number + 1 for version in self.versions()), default=0)
 
+    def holds_batch(self, batch_id: int) -> bool:
+        """Whether a batch of the table's stream is being replayed. Only the last one ever is."""
+        last = self.next_version() - 1
+        if batch_id < last:
+            raise RuntimeError(f"{self.path} is ahead of its checkpoint. Reset the two together.")
+        return batch_id == last
+
     def label(self) -> str:
         """The note that was kept with the last finished write."""
         return "".join(version.label for version in self.versions()[-1:])

@@ -41,13 +41,24 @@ class Warehouse:
                 and the previous generation stays on disk.
         """
         root = root or scratch_folder(spark, "warehouse")
-        existing = files.matching(spark, files.child(root, f"{_GENERATION}[0-9]*"))
-        newest = max((int(path.rpartition(_GENERATION)[2]) for path in existing), default=0)
-        number = newest + 1 if reset or not existing else newest
+        newest = _newest_generation(spark, root)
+        number = newest + 1 if reset or not newest else newest
         folder = files.child(root, f"{_GENERATION}{number}")
         files.make_folder(spark, folder)
         return cls(spark, folder, bronze_dir or files.child(folder, "bronze"))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """Like ``open``, but a mistyped ``root`` is an error rather than a new warehouse."""
+        if not _newest_generation(spark, root):
+            raise FileNotFoundError(f"There is no warehouse at {root}.")
+        return cls.open(spark, root)
+
+    @classmethod
+    def bronze_folder(cls, spark: SparkSession, folder: str) -> str:
+        """The bronze folder of the warehouse at ``folder``; without one, ``folder`` itself."""
+        return cls.open(spark, folder).bronze_dir if _newest_generation(spark, folder) else folder
+
     def create_tables(self) -> None:
         """Create the layers with their empty bronze and silver tables. Existing ones are kept."""
         paths = [bronze.table_path(self.bronze_dir, name) for name in schemas.BRONZE]
@@ -94,3 +105,9 @@ class Warehouse:
         for name in [*schemas.BRONZE, *schemas.SILVER, *schemas.GOLD]:
             self.read(name).createOrReplaceTempView(name)
         self.run_log.read().createOrReplaceTempView("task_runs")
+
+
+def _newest_generation(spark: SparkSession, root: str) -> int:
+    """The highest generation number at ``root``, or 0 if no warehouse is there."""
+    folders = files.matching(spark, files.child(root, f"{_GENERATION}[0-9]*"))
+    return max((int(folder.rpartition(_GENERATION)[2]) for folder in folders), default=0)

@@ -14,12 +14,15 @@ def with_trigger(writer: DataStreamWriter, every: str | None) -> DataStreamWrite
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-def finish(query: StreamingQuery) -> None:
-    """Wait for a query to end, and stop it if the wait is interrupted."""
+def finish(*queries: StreamingQuery) -> None:
+    """Wait for queries to end. If one fails, or the wait is interrupted, all are stopped."""
     try:
-        query.awaitTermination()
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
 
 
 def drain(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None]) -> None:

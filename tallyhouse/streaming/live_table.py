@@ -78,7 +78,7 @@ class LiveTable(ABC):
         return stream_table(spark, bronze_dir, table, self.files_per_batch)
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id < self.table.next_version():
+        if self.table.holds_batch(batch_id):
             # Spark commits its own state only as the batch's rows are consumed.
             batch.write.format("noop").mode("append").save()
         else:

@@ -22,6 +22,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order((frame.select(*columns) if columns else frame).collect())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """A result's physical plan; once it has been collected, the plan as it was finally run."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def in_order(rows) -> list[tuple]:
     """Sort rows with nulls last, ignoring noise in the last digits of floats."""
 
