@@ -4,30 +4,32 @@ Each parser gives null for text it cannot read. Spark's own casts accept too muc
 a date without a clock), so the text must match a pattern before it is cast.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _WHOLE_NUMBER = r"\A *+[+-]?\d++ *\z"
 _NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
+# Nearly every amount has this form, which is quicker to check and cannot overflow.
+_PLAIN_NUMBER = r"\A\d{1,15}+\.?+\d?+\d?+\z"
 
 
 def parse_time(column: str) -> Column:
     """A real wall-clock time written exactly as ``yyyy-MM-dd HH:mm:ss``, in no time zone."""
-    text = F.col(column)
-    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
+    return _cast_if(column, "timestamp_ntz", f"{column} RLIKE r'{_TIME}'")
 
 
 def parse_whole_number(column: str) -> Column:
     """An optional sign and digits that fit 64 bits. Outer spaces are ignored."""
-    text = F.col(column)
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
+    return _cast_if(column, "bigint", f"{column} RLIKE r'{_WHOLE_NUMBER}'")
 
 
 def parse_number(column: str) -> Column:
     """A finite decimal numeral with optional sign, point and exponent. Outer spaces are ignored."""
-    text = F.col(column)
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
+    finite = f"abs(try_cast({column} AS double)) < double('infinity')"
+    readable = f"{column} RLIKE r'{_PLAIN_NUMBER}' OR ({column} RLIKE r'{_NUMBER}' AND {finite})"
+    return _cast_if(column, "double", readable)
+
+
+def _cast_if(column: str, kind: str, condition: str) -> Column:
+    return F.expr(f"CASE WHEN {condition} THEN try_cast({column} AS {kind}) END")

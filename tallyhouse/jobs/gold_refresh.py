@@ -17,7 +17,7 @@ from tallyhouse.jobs.run_log import require_success, run_tasks
 from tallyhouse.operators.history import CURRENT
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.operators.rows import stack
-from tallyhouse.plans.reports import REPORTS, Report, entries_of
+from tallyhouse.plans.reports import REPORTS, Report
 from tallyhouse.schemas import SILVER
 from tallyhouse.sources.scratch import materialized
 from tallyhouse.sources.warehouse import Warehouse
@@ -90,9 +90,7 @@ def _update_totals(warehouse: Warehouse, report: Report, rebuild: bool) -> DataF
         earlier = report.entries(lambda name: facts[name].read(before=start[name]))
         fresh = report.entries(lambda name: facts[name].read_added(range(start[name], end[name])))
         with materialized(report.affected(earlier, fresh)) as affected:
-            before = report.add_up(partial(entries_of, affected))
-            after = report.add_up(partial(entries_of, affected.union(fresh)))
-            stored.replace(report.totals.revise(stored.read(), before, after), label=label)
+            stored.replace(report.revise(stored.read(), affected, fresh), label=label)
     return stored.read()
 
 

@@ -1,6 +1,5 @@
 """Models of deliveries, freight, customers, reviews and demand.
 
 Each predictive model learns from what was known before a cutoff and returns its predictions for
-what came after, beside what really happened. Categories and words are hashed into a fixed number
-of features, so a model's size never grows with the data and unseen values need no special care.
+what came after, beside what really happened.
 """

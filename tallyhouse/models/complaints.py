@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.models.reviews import commented_reviews
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, rows_with_keys
 from tallyhouse.operators.rows import empty_table, stack
 from tallyhouse.plans.marketplace import Marketplace
 from tallyhouse.schemas import NUMBER, TEXT, WHOLE, table_schema
@@ -78,7 +78,8 @@ def review_complaint_topics(spark: SparkSession, bronze_dir: str, topics: int =
     complaints = complaint_topics(reviews, vocabulary, topics)
     per_order = materialize(complaints.groupBy("order_id", *topic).count())
     per_topic = per_order.groupBy("topic_id").agg(F.sum("count").alias("topic_complaints"))
-    sellers = marketplace.items.select("order_id", "seller_id").dropna().distinct()
+    lines = marketplace.items.select("order_id", "seller_id").dropna()
+    sellers = materialize(rows_with_keys(lines, per_order, ["order_id"]).distinct())
     unsold = per_order.join(sellers.select("order_id").distinct(), "order_id", "anti")
     per_seller = (
         stack([lookup(sellers, per_order, "order_id"), unsold])

@@ -1,10 +1,8 @@
 """What should a shipment's freight be?"""
 
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,16 +12,60 @@ from tallyhouse.periods import TRAINING_CUTOFF
 from tallyhouse.plans.marketplace import Marketplace
 from tallyhouse.sources.scratch import materialize
 
-FEATURES = ["billable_kg", "unmeasured", "origin", "destination", "lane", "same_state"]
-
 # Carriers bill a bulky parcel by its volume, at this customary rate.
 _CM3_PER_KG = 6000
 # No parcel weighs more than this; a larger measure is a typing error and counts as missing.
 _HEAVIEST_KG = 1000
 
 
-def shipments(marketplace: Marketplace) -> DataFrame:
-    """One row per order, product and seller, with its mean ``actual_freight`` and ``FEATURES``."""
+@dataclass(frozen=True)
+class Tariff:
+    """Freight as a price per lane for a parcel of usual weight, plus a rate per kilogram over that.
+
+    Attributes:
+        lanes: Each known ``lane`` with its ``lane_price``.
+        usual_price: The price on any other lane.
+    """
+
+    lanes: DataFrame
+    usual_price: float
+    usual_kg: float
+    rate_per_kg: float
+
+    @classmethod
+    def fit(cls, shipments: DataFrame) -> "Tariff":
+        """Least squares with one intercept per lane, solved from a single pass of per-lane sums.
+
+        Each lane also counts one shipment at the usual price, which steadies the rarely used ones.
+        """
+        charged = shipments.dropna(subset="actual_freight")
+        sums = materialize(
+            charged.groupBy("lane").agg(
+                F.count("*").alias("shipments"),
+                F.sum("actual_freight").alias("freight"),
+                F.count("billable_kg").alias("weighed"),
+                F.zeroifnull(F.sum("billable_kg")).alias("kg"),
+                F.regr_sxy("actual_freight", "billable_kg").alias("covariation"),
+                F.regr_sxx("actual_freight", "billable_kg").alias("variation"),
+            )
+        )
+        ratios = [("freight", "shipments"), ("kg", "weighed"), ("covariation", "variation")]
+        overall = (F.zeroifnull(F.try_divide(*map(F.sum, ratio))) for ratio in ratios)
+        price, kg, rate = sums.agg(*overall).first()
+        at_usual_weight = sums.freight - rate * (sums.kg - sums.weighed * kg)
+        lane_price = (at_usual_weight + price) / (sums.shipments + 1)
+        return cls(sums.select("lane", lane_price.alias("lane_price")), price, kg, rate)
+
+    def quote(self, shipments: DataFrame) -> DataFrame:
+        """Add ``predicted_freight``. A parcel without measures is taken to be of usual weight."""
+        price = F.coalesce("lane_price", F.lit(self.usual_price))
+        surcharge = self.rate_per_kg * F.zeroifnull(F.col("billable_kg") - self.usual_kg)
+        freight = F.greatest(price + surcharge, F.lit(0.0)).alias("predicted_freight")
+        return lookup(shipments, self.lanes, "lane", "left").select(*shipments.columns, freight)
+
+
+def shipments_of(marketplace: Marketplace) -> DataFrame:
+    """Per order, product and seller: the mean ``actual_freight``, ``billable_kg`` and ``lane``."""
     key = ["order_id", "product_id", "seller_id"]
     lines = marketplace.items.dropna(subset=key).groupBy(*key)
     dated = marketplace.placed_orders.dropna(subset="purchase_ts")
@@ -33,41 +75,24 @@ def shipments(marketplace: Marketplace) -> DataFrame:
     rows = lookup(rows, marketplace.sellers, "seller_id", "left")
 
     billable = F.greatest(*map(_plausible, (rows.weight_g / 1000, rows.volume_cm3 / _CM3_PER_KG)))
-    ends = ("seller_state", "state")
+    either_way = F.sort_array(F.array("seller_state", "state"))
     return rows.select(
         *key,
-        "actual_freight",
         "purchase_ts",
-        F.coalesce(billable, F.lit(0.0)).alias("billable_kg"),
-        billable.isNull().alias("unmeasured"),
-        rows.seller_state.alias("origin"),
-        rows.state.alias("destination"),
-        F.concat_ws("-", F.least(*ends), F.greatest(*ends)).alias("lane"),
-        (rows.seller_state == rows.state).alias("same_state"),
+        "actual_freight",
+        billable.alias("billable_kg"),
+        F.array_join(either_way, "-", null_replacement="?").alias("lane"),
     )
 
 
-def fit_freight(training: DataFrame) -> PipelineModel:
-    """A tariff learned by linear regression: a rate per billable kilogram plus a fee per route."""
-    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=1 << 13)
-    tariff = LinearRegression(labelCol="actual_freight", solver="l-bfgs", regParam=0.05, tol=1e-4)
-    return Pipeline(stages=[hasher, tariff]).fit(training)
-
-
 def freight_cost_model(
     spark: SparkSession, bronze_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """A freight quote for every shipment bought from ``cutoff`` on, even if it lacks freight."""
-    rows = materialize(shipments(Marketplace(spark, bronze_dir)))
-    before = F.col("purchase_ts") < time_literal(cutoff)
-    training, later = rows.where(before).dropna(subset="actual_freight"), rows.where(~before)
-    lowest, highest = training.agg(F.min("actual_freight"), F.max("actual_freight")).first()
-    if lowest == highest:
-        quoted = later.withColumn("prediction", F.lit(lowest or 0.0))
-    else:
-        quoted = fit_freight(training).transform(later)
-    quote = F.greatest("prediction", F.lit(0.0)).alias("predicted_freight")
-    return quoted.select("order_id", "product_id", "seller_id", "actual_freight", quote)
+    shipments = materialize(shipments_of(Marketplace(spark, bronze_dir)))
+    earlier = F.col("purchase_ts") < time_literal(cutoff)
+    quoted = Tariff.fit(shipments.where(earlier)).quote(shipments.where(~earlier))
+    return quoted.drop("purchase_ts", "billable_kg", "lane")
 
 
 def _plausible(kilograms: Column) -> Column:

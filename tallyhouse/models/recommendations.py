@@ -8,17 +8,19 @@ customer's own history with the marketplace's mix.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import time_literal
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import rank_with_running_total
+from tallyhouse.operators.rows import stack
 from tallyhouse.periods import TRAINING_CUTOFF
 from tallyhouse.plans.marketplace import Marketplace
 from tallyhouse.sources.scratch import materialize
 
-_OVERALL = "overall"
+# Bestseller charts are cut into pages of this many products, so that no row grows with a chart.
+_PAGE_SIZE = 16
 
 
 def recommend(purchases: DataFrame, top: int = 10, prior_products: float = 12.0) -> DataFrame:
@@ -32,24 +34,18 @@ def recommend(purchases: DataFrame, top: int = 10, prior_products: float = 12.0)
     unbought products on the overall bestseller chart or on the chart of a category the customer has
     bought from. Only those are scored, and the result is that of scoring the whole catalogue.
     """
-    charts = F.array(F.lit(_OVERALL), F.concat_ws(" ", F.lit("category"), "category"))
-    owned = materialize(
-        purchases.distinct().select("customer_id", "product_id", F.explode(charts).alias("chart"))
-    )
-    ranked = _bestsellers(owned)
-    tastes = _tastes(owned, ranked, top, prior_products)
-    listings = lookup(owned, ranked.withColumnRenamed("chart", "listed_on"), "product_id")
-    bought = listings.where(F.col("chart") == F.col("listed_on"))
+    owned = materialize(purchases.distinct())
+    charts = F.array(F.lit("overall"), F.concat_ws(" ", F.lit("category"), "category"))
+    charted = owned.select("customer_id", "product_id", F.explode(charts).alias("chart"))
+    listings = _listings(charted)
+    entries = F.sort_array(F.collect_list(F.struct("slot", "buyers", "product_id")))
+    pages = listings.groupBy("page", "chart", "chart_buyers").agg(entries.alias("entries"))
+    wanted = _pages_to_read(charted, lookup(owned, listings, "product_id"), top)
 
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        lookup(_open_places(tastes, bought, top), ranked, "rank")
-        .groupBy("customer_id", "product_id")
-        .agg(F.max(F.col("affinity") * F.col("buyers")).alias("score"))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= top)
-        .select("customer_id", F.col("place").cast("bigint").alias("product_rank"), "product_id")
-    )
+    taste = F.when(F.col("chart") == "overall", 0).otherwise(F.col("owned") / F.col("chart_buyers"))
+    affinity = taste + prior_products / max(owned.count(), 1)
+    read = lookup(wanted, pages, "page").withColumn("affinity", affinity)
+    return _best(read.select("customer_id", _offers(top)), top)
 
 
 def product_recommendations(
@@ -63,39 +59,69 @@ def product_recommendations(
     return recommend(purchases.dropna(subset=["customer_id", "product_id"]))
 
 
-def _bestsellers(owned: DataFrame) -> DataFrame:
-    """Each chart's products with their ``buyers``. One ``rank`` runs through all charts in turn."""
-    listed = owned.groupBy("chart", "product_id").agg(F.count("*").alias("buyers"))
+def _listings(charted: DataFrame) -> DataFrame:
+    """Each chart's products with their ``buyers``, and the ``page`` and ``slot`` that they earn."""
+    counts = charted.groupBy("chart", "product_id").agg(F.count("*").alias("buyers"))
     order = [F.asc("chart"), F.desc("buyers"), F.asc("product_id")]
-    ranked = rank_with_running_total(listed, order, "buyers")
-    return materialize(ranked.select(*listed.columns, "rank"))
+    ranked = rank_with_running_total(counts, order, "buyers")
+    charts = ranked.groupBy("chart").agg(
+        F.min("rank").alias("first_rank"), F.sum("buyers").alias("chart_buyers")
+    )
+    place = F.col("rank") - F.col("first_rank")
+    position = [_page(F.floor(place / _PAGE_SIZE)), (place % _PAGE_SIZE).cast("int").alias("slot")]
+    listed = lookup(ranked, charts, "chart")
+    return materialize(listed.select(*counts.columns, "chart_buyers", *position))
 
 
-def _tastes(owned: DataFrame, ranked: DataFrame, top: int, prior_products: float) -> DataFrame:
-    """Per customer and chart: a product's score per buyer, and the ranks that can matter."""
-    spans = ranked.groupBy("chart").agg(
-        F.min("rank").alias("first"), F.max("rank").alias("last"), F.sum("buyers").alias("buyers")
+def _page(number: Column | str) -> Column:
+    return F.concat_ws(" of ", number, "chart").alias("page")
+
+
+def _pages_to_read(charted: DataFrame, bought: DataFrame, top: int) -> DataFrame:
+    """Per customer, the pages that are sure to hold ``top`` unbought products of each chart.
+
+    ``owned`` counts the customer's products on the chart, and the bits of ``bought_slots`` mark
+    those on the page.
+    """
+    last_page = F.floor((F.col("owned") + top - 1) / _PAGE_SIZE)
+    needed = (
+        charted.groupBy("customer_id", "chart")
+        .agg(F.count("*").alias("owned"))
+        .withColumn("number", F.explode(F.sequence(F.lit(0), last_page)))
+        .select("customer_id", _page("number"), "owned", F.lit(0).alias("bit"))
     )
-    overall = F.col("chart") == _OVERALL
-    evidence = F.when(overall, 0.0).otherwise(F.col("count") / F.col("buyers"))
-    prior = prior_products / ranked.where(overall).agg(F.sum("buyers")).scalar()
-    return lookup(owned.groupBy("customer_id", "chart").count(), spans, "chart").select(
-        "customer_id",
-        "chart",
-        (evidence + prior).alias("affinity"),
-        "first",
-        F.least("last", F.col("first") + F.col("count") + top - 1).alias("deepest"),
+    marks = bought.select("customer_id", "page", F.expr("shiftleft(1, slot)").alias("bit"))
+    return (
+        stack([needed, marks])
+        .groupBy("customer_id", "page")
+        .agg(F.max("owned").alias("owned"), F.bit_or("bit").alias("bought_slots"))
+        .dropna(subset="owned")
     )
 
 
-def _open_places(tastes: DataFrame, bought: DataFrame, top: int) -> DataFrame:
-    """The unbought ranks within ``top`` places of a chart's head or of a ``bought`` product."""
-    bought = bought.select("customer_id", "chart", "rank")
-    heads = tastes.withColumn("rank", F.col("first") - 1)
-    following = F.sequence(F.col("rank") + 1, F.least("deepest", F.col("rank") + top))
+def _offers(top: int) -> Column:
+    """The first ``top`` unbought products of a page. Scores are negated to sort the best first."""
+
+    def offer(entry: Column) -> Column:
+        score = F.col("affinity") * entry.buyers
+        return F.struct((-score).alias("score"), entry.product_id.alias("product_id"))
+
+    unbought = F.filter("entries", lambda entry: F.getbit("bought_slots", entry.slot) == 0)
+    return F.transform(F.slice(unbought, 1, top), offer).alias("offers")
+
+
+def _best(offered: DataFrame, top: int) -> DataFrame:
+    """Merge each customer's sorted lists of ``offers`` into their ``top`` distinct products.
+
+    A product is on two lists at most, so the ``2 * top`` lists that start best hold every winner.
+    """
+    best_start = Window.partitionBy("customer_id").orderBy(F.get("offers", 0).asc_nulls_last())
+    merged = F.sort_array(F.flatten(F.collect_list("offers")))
     return (
-        heads.unionByName(bought.join(tastes, ["customer_id", "chart"]))
-        .where(F.col("rank") < F.col("deepest"))
-        .select("customer_id", "affinity", F.explode(following).alias("rank"))
-        .join(bought, ["customer_id", "rank"], "anti")
+        offered.withColumn("place", F.row_number().over(best_start))
+        .where(F.col("place") <= 2 * top)
+        .groupBy("customer_id")
+        .agg(F.slice(F.array_distinct(merged.product_id), 1, top).alias("products"))
+        .select("customer_id", F.posexplode("products").alias("product_rank", "product_id"))
+        .withColumn("product_rank", (F.col("product_rank") + 1).cast("bigint"))
     )

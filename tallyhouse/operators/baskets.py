@@ -46,7 +46,7 @@ class Baskets:
         """
         items = self.members.groupBy("item").agg(F.count("*").alias("baskets"), _largest())
         entry = F.struct("largest", "item", "baskets").alias("entry")
-        entries = materialize(self._outside_own_largest(items).select("basket", entry))
+        entries = materialize(self._outside_own_largest(items).select("basket", "size", entry))
         met = self._pair_up(entries, entries).where(F.col("a.item") < F.col("b.item"))
         candidates = met.groupBy(
             F.col("a.item").alias("item_a"),
@@ -78,8 +78,8 @@ class Baskets:
         others = self._outside_own_largest(items)
 
         entry = F.struct("profile", "largest").alias("entry")
-        profiles = others.where(large).select("basket", entry).distinct()
-        contents = self.shared.where(large).select("basket", F.col("item").alias("entry"))
+        profiles = others.where(large).select("basket", "size", entry).distinct()
+        contents = self.shared.where(large).withColumnRenamed("item", "entry")
         met_in_large = self._pair_up(profiles, contents).select("a.*", F.col("b").alias("other"))
         from_large = self._new_to_largest(met_in_large)
 
@@ -108,25 +108,13 @@ class Baskets:
 
     def _pair_up(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Match the ``entry`` values of each basket as ``a`` and ``b``, one tile at a time."""
-        sides = {"a": left, "b": right}
-        grids = (
-            stack(rows.select("basket", F.lit(1).alias(side)) for side, rows in sides.items())
-            .groupBy("basket")
-            .agg(*(F.ceil(F.count(side) / self.tile).alias(f"tiles_{side}") for side in sides))
-            .where((F.col("tiles_a") > 0) & (F.col("tiles_b") > 0))
-        )
-
-        def tiled(own: str, opposite: str) -> DataFrame:
-            opposite_tiles = F.sequence(F.lit(0), F.col(f"tiles_{opposite}") - 1)
-            return lookup(sides[own], grids, "basket").select(
-                "basket",
-                F.pmod(F.xxhash64("entry"), F.col(f"tiles_{own}")).alias(f"tile_{own}"),
-                F.explode(opposite_tiles).alias(f"tile_{opposite}"),
-                F.col("entry").alias(own),
-            )
-
-        # Spark's size estimates ignore the copies per tile, so it must not choose to broadcast.
-        return tiled("a", "b").hint("merge").join(tiled("b", "a"), ["basket", "tile_a", "tile_b"])
+        tiles = F.ceil(F.col("size") / self.tile)
+        every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
+        own_tile = F.pmod(F.xxhash64("entry"), tiles).alias("tile")
+        copied = left.select("basket", every_tile, F.col("entry").alias("a"))
+        spread = right.select("basket", own_tile, F.col("entry").alias("b"))
+        # Only a shuffle deals the tiles out over tasks, so a broadcast will not do.
+        return copied.hint("merge").join(spread, ["basket", "tile"])
 
 
 def _largest() -> Column:

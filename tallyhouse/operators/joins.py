@@ -44,17 +44,31 @@ def join_null_safe(
 def rows_with_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large ``stored`` table whose ``keys`` occur in ``batch``. Null equals null.
 
-    A batch is usually too large to broadcast, and a plain semi join would then shuffle the whole
-    table. So a Bloom filter of the batch's keys, whose size is capped, first drops most stored
-    rows during the scan. The exact join that follows shuffles only those that pass.
+    Spark broadcasts a small batch's keys. For a larger batch a plain semi join would shuffle the
+    whole table, so a Bloom filter of the keys, whose size is capped, first drops most stored rows
+    during the scan. The exact join that follows shuffles only those that pass.
     """
+    wanted = batch.select(*keys)
+    if not _will_be_broadcast(wanted):
+        wanted = wanted.distinct()
+        stored = _likely_matches(stored, wanted, keys)
+    return join_null_safe(stored, wanted, keys, "semi")
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _likely_matches(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows that pass a Bloom filter of the ``wanted`` keys."""
     digest = F.xxhash64(*keys)
     word = F.pmod(F.shiftright(digest, 12), F.lit(_FILTER_WORDS))
     bits = _bit(digest).bitwiseOR(_bit(F.shiftright(digest, 6)))
-    wanted = batch.select(*keys).distinct()
     bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return join_null_safe(stored.join(F.broadcast(bloom), passes, "semi"), wanted, keys, "semi")
+    return stored.join(F.broadcast(bloom), passes, "semi")
 
 
 def _bit(position: Column) -> Column:

@@ -1,12 +1,13 @@
 """Putting tables together from other tables or from a few constants."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -24,17 +25,12 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few status rows as a one-partition table, without starting Python workers."""
-    records = [F.struct(*map(_constant, row, schema.fields)) for row in rows]
-    if not records:
-        return empty_table(spark, schema)
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*records)))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    text = F.lit(json.dumps(records, default=datetime.isoformat))
+    parsed = F.from_json(text, ArrayType(schema), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so joins against it cost nothing."""
-    return spark.range(0).select(*(_constant(None, field) for field in schema.fields)).limit(0)
-
-
-def _constant(value: object, field: StructField) -> Column:
-    plain = value.isoformat() if isinstance(value, datetime) else value
-    return F.lit(plain).cast(field.dataType.simpleString()).alias(field.name)
+    return literal_table(spark, [], schema).limit(0)

@@ -1,9 +1,9 @@
 """Grouped totals that can be corrected when some of their rows change."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.rows import stack
@@ -33,11 +33,12 @@ class Totals:
             *(F.max(name).alias(name) for name in self.maxima),
         )
 
-    def revise(self, totals: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-        """Correct ``totals``, given those of some of the rows ``before`` and ``after`` a change.
+    def revise(self, totals: DataFrame, rows: DataFrame, sign: Column) -> DataFrame:
+        """Take the ``rows`` whose ``sign`` is -1 out of ``totals``, and put those with +1 in.
 
-        The change may bring only distinct values that the other rows lack, and lower no maximum.
+        The exchange may bring only distinct values that all other rows lack, and lower no maximum.
         """
         additive = (*self.sums, *self.distinct)
-        undone = before.withColumns({name: -F.col(name) for name in additive})
-        return Totals(self.keys, additive, maxima=self.maxima).of(stack([totals, undone, after]))
+        sides = replace(self, keys=(*self.keys, "_sign")).of(rows.withColumn("_sign", sign))
+        changes = sides.withColumns({name: F.expr(f"{name} * _sign") for name in additive})
+        return Totals(self.keys, additive, maxima=self.maxima).of(stack([totals, changes]))

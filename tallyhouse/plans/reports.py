@@ -7,6 +7,7 @@ that they name have to be worked out again. The daily refresh and the streams bo
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,11 @@ FACT = "fact"
 TableReader = Callable[[str], DataFrame]
 
 
+def entries_of(entries: DataFrame, fact: str) -> DataFrame:
+    """The rows of ``Report.entries`` that came from one fact table."""
+    return entries.where(F.col(FACT) == fact)
+
+
 @dataclass(frozen=True)
 class Report:
     """A gold table.
@@ -54,8 +60,7 @@ class Report:
 
     def add_up(self, table: TableReader) -> DataFrame:
         """The report's totals over the facts that ``table`` returns by name."""
-        facts = (table(name).select(*columns) for name, columns in self.facts.items())
-        return self.totals.of(self.contributions(*facts))
+        return self.totals.of(self._contributed(table))
 
     def from_totals(self, totals: DataFrame, table: TableReader, as_of: date | None) -> DataFrame:
         """The report that follows from its totals and the dimensions that ``table`` returns."""
@@ -75,15 +80,34 @@ class Report:
             orders = orders.union(self.linked_orders(earlier, fresh))
         return rows_with_keys(earlier, orders, ["order_id"])
 
+    def revise(
+        self,
+        totals: DataFrame,
+        affected: DataFrame,
+        fresh: DataFrame,
+        rows_of: Callable[[DataFrame, str], DataFrame] = entries_of,
+    ) -> DataFrame:
+        """Replace what ``affected`` entries gave to ``totals`` by what they give with ``fresh``.
+
+        Both are worked out in one pass, in which an order's old state poses as another order.
+        ``rows_of`` picks from entries the rows of a fact table that count.
+        """
+        states = {"-": affected, "+": affected.union(fresh)}
+        entries = stack(
+            rows.withColumn("order_id", F.concat(F.lit(state), "order_id"))
+            for state, rows in states.items()
+        )
+        sign = F.when(F.col("order_id").startswith("-"), -1).otherwise(1)
+        return self.totals.revise(totals, self._contributed(partial(rows_of, entries)), sign)
+
     def in_order(self, rows: DataFrame) -> DataFrame:
         """The report's rows in presentation order."""
         order = [F.desc_nulls_last(self.amount)] if self.largest_first else []
         return rows.orderBy(*order, *map(F.asc_nulls_last, self.key))
 
-
-def entries_of(entries: DataFrame, fact: str) -> DataFrame:
-    """The entries that came from one fact table."""
-    return entries.where(F.col(FACT) == fact)
+    def _contributed(self, table: TableReader) -> DataFrame:
+        facts = (table(name).select(*columns) for name, columns in self.facts.items())
+        return self.contributions(*facts)
 
 
 def _same_day_orders(earlier: DataFrame, fresh: DataFrame) -> DataFrame:

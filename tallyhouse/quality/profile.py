@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rows import row_counts, stack
 from tallyhouse.plans.marketplace import Marketplace
 from tallyhouse.schemas import BRONZE, LOAD_TS
@@ -58,7 +57,8 @@ def late_arrival_profile(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """How many days after the purchase each feed's rows are loaded.
 
     ``cumulative_share`` tells how complete a day's figures are after so many days. Rows whose order
-    or purchase date is unknown have a null lag.
+    or purchase date is unknown have a null lag. An order's rows are counted per feed and day first,
+    so even a bulk order brings few rows to the join.
     """
     marketplace = Marketplace(spark, bronze_dir)
     earliest = F.min("purchase_ts").alias("purchase_ts")
@@ -71,9 +71,11 @@ def late_arrival_profile(spark: SparkSession, bronze_dir: str) -> DataFrame:
     )
     lag = F.datediff("loaded_on", "purchase_ts").cast("bigint").alias("lag_days")
     lags = (
-        lookup(arrivals, purchased, "order_id", "left")
+        arrivals.groupBy(*arrivals.columns)
+        .count()
+        .join(purchased, "order_id", "left")
         .groupBy("table_name", lag)
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum("count").alias("row_count"))
     )
     feed = Window.partitionBy("table_name")
     dated_rows = F.sum(F.when(F.isnotnull("lag_days"), F.col("row_count")))

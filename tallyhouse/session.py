@@ -15,9 +15,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where measured partitions are this small, joins hash them instead of sorting both sides.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
-_STARTUP_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -29,7 +32,7 @@ def build_session() -> SparkSession:
     """
     if active := SparkSession.getActiveSession():
         return active
-    builder = SparkSession.builder.appName("tallyhouse").config(map=_STARTUP_SETTINGS)
+    builder = SparkSession.builder.appName("tallyhouse").config(map=STARTUP_SETTINGS)
     spark = builder.getOrCreate()
     for name, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(name, None) is None:

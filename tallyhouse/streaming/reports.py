@@ -75,9 +75,7 @@ class LiveReport(LiveTable):
             totals.replace(report.add_up(partial(_standing, fresh)), batch_id)
         else:
             with materialized(report.affected(ledger.read(before=batch_id), fresh)) as affected:
-                before = report.add_up(partial(_standing, affected))
-                after = report.add_up(partial(_standing, affected.union(fresh)))
-                revised = report.totals.revise(totals.read(before=batch_id), before, after)
+                revised = report.revise(totals.read(before=batch_id), affected, fresh, _standing)
                 totals.replace(revised, batch_id)
         dimension = Marketplace(self.warehouse.spark, self.warehouse.bronze_dir).table
         self.table.replace(report.from_totals(totals.read(), dimension, self.as_of), batch_id)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyhouse.session import STARTUP_SETTINGS
 from tallyhouse.sources.warehouse import Warehouse
 from tests.shops import awkward_shop, write_bronze
 
@@ -17,15 +18,16 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which must never show in any result."""
     folder = tmp_path_factory.mktemp("spark")
     settings = {
+        **STARTUP_SETTINGS,
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.shuffle.partitions": 4,
+        "spark.sql.shuffle.partitions": 3,
+        "spark.default.parallelism": 3,
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs finish sooner without the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.python.sql.dataFrameDebugging.enabled": False,
-        "spark.ui.enabled": False,
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": False,
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()

@@ -18,7 +18,7 @@ from tallyhouse.models.clusters import customer_rfm_clusters
 from tallyhouse.models.complaints import review_complaint_topics
 from tallyhouse.models.delivery import late_delivery_model
 from tallyhouse.models.forecast import category_revenue_forecast
-from tallyhouse.models.freight import freight_cost_model
+from tallyhouse.models.freight import Tariff, freight_cost_model
 from tallyhouse.models.recommendations import product_recommendations, recommend
 from tallyhouse.models.repeat_purchase import repeat_purchase_model
 from tallyhouse.models.reviews import review_text_model
@@ -85,6 +85,16 @@ def test_freight_quotes_beat_the_mean(spark, samples):
     assert np.abs(actual - quoted).mean() <= 0.7 * np.abs(actual - mean).mean()
 
 
+def test_a_tariff_is_recovered_from_the_freight_it_charged(spark):
+    schema = "lane string, billable_kg double, actual_freight double"
+    fees = {"near": 5, "far": 20}
+    charged = [(lane, kg, fees[lane] + 2 * kg) for lane in fees for kg in (1.0, 3.0)] * 500
+    tariff = Tariff.fit(spark.createDataFrame([*charged, ("near", 9.0, None)], schema))
+    asked = [("far", 10.0, None), ("near", None, None), ("unseen", 1.0, None)]
+    quotes = rows_of(tariff.quote(spark.createDataFrame(asked, schema)))
+    assert [row[-1] for row in quotes] == pytest.approx([40, 9, 14.5], abs=0.01)
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, samples):
     sql = """SELECT category_name_en, purchase_ts::DATE, sum(price)
         FROM fact_order_items JOIN orders_upsert USING (order_id)

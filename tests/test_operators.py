@@ -48,7 +48,8 @@ def test_null_keys_match_only_in_the_null_safe_join(spark):
 
 
 @pytest.mark.parametrize("filter_words", [1, 1 << 21])
-def test_probing_is_exact_even_when_the_key_filter_is_full(spark, monkeypatch, filter_words):
+def test_probing_is_exact_even_with_a_full_key_filter(spark, configure, monkeypatch, filter_words):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     monkeypatch.setattr(joins, "_FILTER_WORDS", filter_words)
     stored = [(key, copy) for key in [None, *range(3000)] for copy in range(2)]
     wanted = [None, -1, *range(0, 3000, 7)]
@@ -111,11 +112,13 @@ def test_a_daily_series_fills_gaps_and_ends_with_its_span(spark):
 def test_revised_totals_equal_those_computed_afresh(spark):
     totals = Totals(("key",), sums=("amount",), distinct={"orders": "id"}, maxima=("day",))
 
-    def of(rows):
-        return totals.of(spark.createDataFrame(rows, "key string, id string, amount int, day int"))
+    def table(rows, sign=1):
+        schema = "key string, id string, amount int, day int"
+        return spark.createDataFrame(rows, schema).withColumn("sign", F.lit(sign))
 
     untouched = [("a", "o1", 1, 9), ("b", "o1", None, 1)]
     before = [("a", "o2", 5, 2)]
     after = [("a", "o2", 10, 2), ("a", "o2", 1, 3), (None, "o3", 2, 4)]
-    revised = totals.revise(of(untouched + before), of(before), of(after))
-    assert rows_of(revised) == rows_of(of(untouched + after))
+    exchange = table(before, sign=-1).union(table(after))
+    revised = totals.revise(totals.of(table(untouched + before)), exchange, F.col("sign"))
+    assert rows_of(revised) == rows_of(totals.of(table(untouched + after)))
