@@ -85,20 +85,20 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]
 
 def _silver(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     """Run the six silver loads over the pending bronze rows."""
-    warehouse = Warehouse.existing(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     require_success(refresh_silver(warehouse, strict=options.strict).values())
     return []
 
 
 def _gold(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     """Bring the five reports up to date with silver, and say what changed."""
-    warehouse = Warehouse.existing(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     return [refresh_gold(warehouse, options.as_of, rebuild=options.rebuild)]
 
 
 def _live(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     """Keep tables of the live layer up to date straight from bronze."""
-    warehouse = Warehouse.existing(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     tables = [_LIVE_TABLES[name](warehouse) for name in dict.fromkeys(options.tables)]
     finish(*(table.start(options.every) for table in tables))
     return [table.read() for table in tables]
@@ -106,7 +106,7 @@ def _live(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     """Show the size of every table, the last day's task runs, and what waits for silver."""
-    warehouse = Warehouse.existing(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     runs = warehouse.run_log.read()
     backlog = pending_rows_backlog(spark, warehouse.bronze_dir, runs)
     return [table_summary(warehouse), recent_runs(runs), backlog]
@@ -114,7 +114,7 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     """Run a Spark SQL statement over the stored tables."""
-    Warehouse.existing(spark, options.warehouse).register_views()
+    _warehouse(spark, options).register_views()
     return _deliver(spark.sql(options.statement), options.output)
 
 
@@ -128,6 +128,12 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     return _deliver(query(spark, bronze_dir, **settings), options.output)
 
 
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    if options.bronze:
+        return Warehouse.open(spark, options.warehouse, bronze_dir=options.bronze)
+    return Warehouse.existing(spark, options.warehouse)
+
+
 def _deliver(rows: DataFrame, output: str | None) -> list[DataFrame]:
     if not output:
         return [rows]
@@ -155,6 +161,7 @@ _ARGUMENTS = {
     "folder": {"help": "a warehouse, or a folder of bronze tables"},
     "statement": {"help": "tables go by their own names, such as fact_orders"},
     "tables": {"nargs": "+", "choices": _LIVE_TABLES, "metavar": "table", "help": "%(choices)s"},
+    "--bronze": {"metavar": "FOLDER", "help": "read bronze tables that something else loads"},
     "--as-of": {"type": date.fromisoformat, "help": "the reporting date; today by default"},
     "--strict": {"action": "store_true", "help": "fail a load that meets an unreadable value"},
     "--reset": {"action": "store_true", "help": "start from empty tables and load every file"},
@@ -191,15 +198,15 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(argument, **_ARGUMENTS[argument])
         return own
 
-    loading = ("landing", "warehouse", "--single-line")
+    loading, stored = ("landing", "warehouse", "--single-line"), ("warehouse", "--bronze")
     add("run", _run, *loading, "--strict", "--reset", "--as-of", "--rows")
     add("check", _check, "landing", "--single-line", "--output", "--rows")
     add("ingest", _ingest, *loading, "--every")
-    add("silver", _silver, "warehouse", "--strict")
-    add("gold", _gold, "warehouse", "--as-of", "--rebuild", "--rows")
-    add("live", _live, "warehouse", "tables", "--every", "--rows")
-    add("status", _status, "warehouse", "--rows")
-    add("sql", _sql, "warehouse", "statement", "--output", "--rows")
+    add("silver", _silver, *stored, "--strict")
+    add("gold", _gold, *stored, "--as-of", "--rebuild", "--rows")
+    add("live", _live, *stored, "tables", "--every", "--rows")
+    add("status", _status, *stored, "--rows")
+    add("sql", _sql, *stored, "statement", "--output", "--rows")
 
     queries = catalog.named_queries()
     query = add("query", _query, "folder", "--set", "--output", "--rows")

@@ -163,7 +163,8 @@ def order_ledger(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def payments_by_value(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """All payments, with those whose value is unknown first and then from the largest down."""
     payments = Marketplace(spark, bronze_dir).payments
-    return payments.orderBy(F.desc_nulls_first("payment_value"), "order_id")
+    # Sorting by the place in the file as well lets many copies of a payment span several tasks.
+    return payments.orderBy(F.desc_nulls_first("payment_value"), "order_id", "_metadata.row_index")
 
 
 def installment_amounts(spark: SparkSession, bronze_dir: str) -> DataFrame:

@@ -24,10 +24,15 @@ def time_literal(moment: date | datetime | None) -> Column:
     return F.lit(moment.isoformat() if moment else None).cast("timestamp_ntz")
 
 
+def in_utc(instant: Column | str) -> Column:
+    """The UTC wall-clock time of a zoned timestamp."""
+    seconds = F.unix_micros(instant).cast("decimal(20,0)") / 1_000_000
+    return time_literal(EPOCH) + F.make_dt_interval(secs=seconds)
+
+
 def batch_time() -> Column:
     """The UTC start of the query, or of the micro-batch in a stream."""
-    seconds = F.unix_micros(F.current_timestamp()).cast("decimal(20,0)") / 1_000_000
-    return time_literal(EPOCH) + F.make_dt_interval(secs=seconds)
+    return in_utc(F.current_timestamp())
 
 
 def seconds_between(start: str, end: str) -> Column:

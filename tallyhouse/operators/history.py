@@ -34,31 +34,11 @@ class History:
     def build(self, sightings: DataFrame) -> DataFrame:
         """The versions that follow from ``sightings``.
 
-        No window holds all rows of a key. The first works within one day. Only a day's first and
-        last change can be affected by other days, so the second sees two rows per key and day.
+        No window holds all rows of a key: changes are first found within each day, and then the
+        days are joined up, which takes two rows per key and day.
         """
-        tracked = F.struct(*self.tracked)
-        in_day = Window.partitionBy(self.key, "_day").orderBy(START)
-        changes = (
-            sightings.withColumn("_day", F.to_date(START))
-            .withColumn("_previous", F.lag(tracked).over(in_day))
-            .where(~F.col("_previous").eqNullSafe(tracked))
-            .withColumn(END, F.lead(START).over(in_day))
-        )
-
-        opens_day = F.col("_previous").isNull()
-        settled_day = F.when(~opens_day & F.col(END).isNotNull(), F.col("_day"))
-        day_edges = Window.partitionBy(self.key, "_settled_day")
-        later_edges = day_edges.orderBy(F.desc(START)).rowsBetween(Window.unboundedPreceding, -1)
-        repeats = opens_day & F.lag(tracked).over(day_edges.orderBy(START)).eqNullSafe(tracked)
-        next_change = F.when(F.col("_repeats"), F.col(END)).otherwise(F.col(START))
-        return (
-            changes.withColumn("_settled_day", settled_day)
-            .withColumn("_repeats", repeats)
-            .withColumn(END, F.coalesce(END, F.min(next_change).over(later_edges)))
-            .where(~F.col("_repeats"))
-            .select(*sightings.columns, END, F.isnull(END).alias(CURRENT))
-        )
+        versions = self._join_up_days(self._changes_within_days(sightings))
+        return versions.select(*sightings.columns, END, F.isnull(END).alias(CURRENT))
 
     def extend(self, stored: DataFrame, sightings: DataFrame) -> DataFrame:
         """The rows to upsert when ``sightings`` continue the ``stored`` versions in time order.
@@ -140,3 +120,30 @@ class History:
         )
         matched = lookup(events, outermost, self.key, "left").join(ended, covers, "left")
         return matched.select(*events.columns, version.alias("version"))
+
+    def _changes_within_days(self, sightings: DataFrame) -> DataFrame:
+        """Each day's first sighting and its changes. All but the day's last have their ``END``."""
+        tracked = F.struct(*self.tracked)
+        in_day = Window.partitionBy(self.key, "_day").orderBy(START)
+        return (
+            sightings.withColumn("_day", F.to_date(START))
+            .withColumn("_previous", F.lag(tracked).over(in_day))
+            .where(~F.col("_previous").eqNullSafe(tracked))
+            .withColumns({END: F.lead(START).over(in_day), "_opens_day": F.isnull("_previous")})
+        )
+
+    def _join_up_days(self, changes: DataFrame) -> DataFrame:
+        """Drop first sightings that repeat the day before, and end each day's last version."""
+        tracked, opens_day = F.struct(*self.tracked), F.col("_opens_day")
+        # Changes in the middle of a day are settled, so they are kept out of their key's window.
+        settled_day = F.when(~opens_day & F.col(END).isNotNull(), F.col("_day"))
+        edges = Window.partitionBy(self.key, "_settled_day")
+        later_edges = edges.orderBy(F.desc(START)).rowsBetween(Window.unboundedPreceding, -1)
+        repeats = opens_day & F.lag(tracked).over(edges.orderBy(START)).eqNullSafe(tracked)
+        next_change = F.when(F.col("_repeats"), F.col(END)).otherwise(F.col(START))
+        return (
+            changes.withColumn("_settled_day", settled_day)
+            .withColumn("_repeats", repeats)
+            .withColumn(END, F.coalesce(END, F.min(next_change).over(later_edges)))
+            .where(~F.col("_repeats"))
+        )

@@ -1,16 +1,18 @@
--- Counts and extremes of each bronze text column.
+-- Counts and extremes of each bronze text column, those of empty tables included.
+WITH cells AS (
+    SELECT *, count(value) OVER (PARTITION BY table_name, column_name, value) AS uses
+    FROM bronze_cells
+)
 SELECT
     table_name,
     column_name,
-    count(*) AS row_count,
-    count(*) - count(value) AS null_count,
+    count(uses) AS row_count,
+    count(uses) - count(value) AS null_count,
     count(*) FILTER (trim(value, ' ') = '') AS blank_count,
     count(DISTINCT value) AS distinct_count,
     first(value ORDER BY uses DESC, value) AS top_value,
-    max(uses) AS top_count,
+    coalesce(max(uses), 0) AS top_count,
     max(length(value)) AS max_length
-FROM (
-    SELECT *, count(value) OVER (PARTITION BY table_name, column_name, value) AS uses
-    FROM bronze_cells
-)
+FROM bronze_columns
+LEFT JOIN cells USING (table_name, column_name)
 GROUP BY ALL

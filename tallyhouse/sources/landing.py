@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tallyhouse.functions.times import in_utc
 from tallyhouse.operators.rows import stack
 from tallyhouse.schemas import FEED_COLUMNS, SOURCE_FILE, TEXT, table_schema
 from tallyhouse.sources import files
@@ -54,12 +55,12 @@ def stream_feed(
 
 
 def list_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Path, size and modification time of every landed file. No file is opened."""
+    """Path, size and UTC modification time of every landed file. No file is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_dir)
     return listing.select(
         _relative_path(spark, landing_dir).alias("file_path"),
         F.col("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"),
+        in_utc("modificationTime").alias("last_modified"),
     )
 
 

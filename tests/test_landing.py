@@ -72,9 +72,9 @@ def test_files_are_listed_by_their_path_below_the_landing_folder(spark, tmp_path
     paths = ["misc/100% a+b.csv", "sellers/2024/março.csv"]
     for path in paths:
         land(folder, path)
-    listing = landing.list_files(spark, str(folder)).dropna()
-    sizes = [(path, (folder / path).stat().st_size) for path in paths]
-    assert rows_of(listing, "file_path", "size_bytes") == sizes
+        os.utime(folder / path, (86400, 86400))
+    expected = [(path, (folder / path).stat().st_size, datetime(1970, 1, 2)) for path in paths]
+    assert rows_of(landing.list_files(spark, str(folder))) == expected
 
 
 def test_each_file_is_loaded_once(new_warehouse, tmp_path):
