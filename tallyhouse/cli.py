@@ -9,6 +9,7 @@ from contextlib import suppress
 from datetime import date, datetime
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import catalog
@@ -44,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         for result in options.command(build_session(), options):
             result.show(options.rows, truncate=False)
-    except (TasksFailed, FileNotFoundError, argparse.ArgumentError) as error:
+    except (TasksFailed, FileNotFoundError, AnalysisException, argparse.ArgumentError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

@@ -26,7 +26,7 @@ logger = logging.getLogger(__name__)
 
 
 class TaskRun(NamedTuple):
-    """How one task ended, and how many rows it added."""
+    """How one task ended, and how many rows it loaded."""
 
     name: str
     state: str
@@ -52,7 +52,7 @@ def run_tasks(
             logger.error("%s failed: %s", name, error)
             message = f"{type(error).__name__}: {error}"
             return TaskRun(name, FAILED, scheduled_time, utc_now(), message, 0)
-        logger.info("%s added %d rows", name, rows)
+        logger.info("%s loaded %d rows", name, rows)
         return TaskRun(name, SUCCEEDED, scheduled_time, utc_now(), None, rows)
 
     runs = side_by_side(warehouse.spark, attempt, tasks)

@@ -66,5 +66,5 @@ def _load(
 ) -> DataFrame:
     warehouse = Warehouse.open(spark, warehouse_dir, bronze_dir=bronze_dir)
     added = load.run(warehouse, strict=strict)
-    logger.info("%s added %d rows", load.task, added)
+    logger.info("%s loaded %d rows", load.task, added)
     return warehouse.read(load.table).drop("dw_load_ts")

@@ -1,96 +1,109 @@
-"""What do unhappy customers complain about, and with which sellers?"""
+"""What do unhappy customers complain about, and with which sellers?
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+Review messages are a sentence or two, too short for a topic model to tell their subjects apart.
+So themes are found as phrases: runs of words that are typical of unhappy reviews and that mostly
+occur together. A review can raise several of them.
+"""
+
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.models.reviews import commented_reviews
+from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.joins import lookup, rows_with_keys
-from tallyhouse.operators.rows import empty_table, stack
+from tallyhouse.operators.rows import stack
 from tallyhouse.plans.marketplace import Marketplace
-from tallyhouse.schemas import NUMBER, TEXT, WHOLE, table_schema
 from tallyhouse.sources.scratch import materialize
 
-_VOCABULARY_SIZE = 5000
-_SELLER_TOPICS = table_schema(
-    topic_id=WHOLE,
-    topic_terms=TEXT,
-    seller_id=TEXT,
-    complaint_count=WHOLE,
-    topic_complaints=WHOLE,
-    share_of_seller=NUMBER,
-    lift=NUMBER,
-)
+# Every complaint also counts under this blank theme, which gives the totals to compare with.
+_ANY_THEME = ""
 
 
-def complaint_vocabulary(reviews: DataFrame) -> list[str]:
-    """The commonest words among those that unhappy reviews use at least twice as often as others.
+def discover_themes(reviews: DataFrame, min_share: float) -> DataFrame:
+    """Each telling ``word`` of ``commented_reviews``, with the ``theme`` that it belongs to.
 
-    Leaving out what every review says makes the themes about what went wrong.
+    A word is telling if at least ``min_share`` of the unhappy reviews use it, and twice as often as
+    other reviews do. Two are joined if one follows the other in most of the uses of both.
     """
-    negative, word = F.col("is_negative"), F.col("word")
-    tallies = [F.count_if(negative).alias("unhappy"), F.count_if(~negative).alias("other")]
-    all_unhappy, all_other = map(float, reviews.agg(*tallies).first())
-    typical = F.col("unhappy") * all_other >= 2 * F.col("other") * all_unhappy
-    filler = "|".join(StopWordsRemover.loadDefaultStopWords("portuguese"))
-    telling = (
-        reviews.select(negative, F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .agg(*tallies)
-        .where((F.col("unhappy") > 1) & typical & word.rlike(rf"^(?!(?:{filler})$)\p{{L}}"))
+    negative = F.col("is_negative")
+    all_unhappy, all_other = reviews.agg(F.count_if(negative), F.count_if(~negative)).first()
+    filler = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese"))), " ")
+    uses = materialize(
+        reviews.select(negative, F.array_except("words", filler).alias("words"))
+        .select("*", F.posexplode("words").alias("place", "word"))
+        .groupBy("word", F.get("words", F.col("place") + 1).alias("next_word"))
+        .agg(
+            F.count_if(negative).alias("unhappy"),
+            F.count_if(~negative).alias("other"),
+            F.sum(F.when(negative, F.col("place"))).alias("places"),
+        )
+    )
+    unhappy = F.col("unhappy")
+    recurring = unhappy >= max(2, min_share * all_unhappy)
+    typical = unhappy * float(all_other) >= 2 * F.col("other") * float(all_unhappy)
+    telling = materialize(
+        uses.groupBy("word")
+        .agg(*(F.sum(name).alias(name) for name in ("unhappy", "other", "places")))
+        .where(recurring & typical & F.col("word").rlike(r"^\p{L}"))
+    )
+
+    roots = component_roots(_phrase_links(uses, telling)).withColumnRenamed("node", "word")
+    in_spoken_order = F.sort_array(F.collect_list(F.struct(F.col("places") / unhappy, "word")))
+    return (
+        telling.join(roots, "word", "left")
+        .groupBy(F.coalesce("root", "word"))
+        .agg(in_spoken_order.word.alias("words"))
+        .select(F.explode("words").alias("word"), F.array_join("words", " ").alias("theme"))
     )
-    return [row.word for row in telling.orderBy(F.desc("unhappy"), word).take(_VOCABULARY_SIZE)]
-
-
-def complaint_topics(reviews: DataFrame, vocabulary: list[str], topics: int) -> DataFrame:
-    """Each unhappy review that uses the ``vocabulary``, with its main LDA topic and its terms."""
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    uses_vocabulary = F.arrays_overlap("words", F.split(F.lit(" ".join(vocabulary)), " "))
-    complaints = counter.transform(reviews.where(F.col("is_negative") & uses_vocabulary))
-    learner = LDA(k=topics, maxIter=10, subsamplingRate=1.0, learningOffset=1.0, seed=1)
-    model = learner.fit(complaints)
-    names = [
-        ", ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(maxTermsPerTopic=5).collect())
-    ]
-    mix = vector_to_array("topicDistribution")
-    main_topic = (F.array_position(mix, F.array_max(mix)) - 1).alias("topic_id")
-    assigned = model.transform(complaints).select("review_id", "order_id", main_topic)
-    return assigned.withColumn("topic_terms", F.lit(names)[F.col("topic_id")])
-
-
-def review_complaint_topics(spark: SparkSession, bronze_dir: str, topics: int = 6) -> DataFrame:
+
+
+def review_complaint_topics(
+    spark: SparkSession, bronze_dir: str, min_share: float = 0.01
+) -> DataFrame:
     """The recurring themes of unhappy reviews, with one row per theme and seller that it affects.
 
     A complaint counts for every seller in its order, or for a null seller if there is none.
-    ``share_of_seller`` is the theme's part of the seller's complaints. ``lift`` sets that against
-    its part of all complaints, so a value above 1 marks a problem that is typical of the seller.
+    ``share_of_seller`` is the part of the seller's complaints that raise the theme. ``lift`` sets
+    that against its part of all complaints, so above 1 the problem is typical of the seller.
     """
     marketplace = Marketplace(spark, bronze_dir)
     reviews = materialize(commented_reviews(marketplace.raw("raw_reviews")))
-    vocabulary = complaint_vocabulary(reviews)
-    if not vocabulary:
-        return empty_table(spark, _SELLER_TOPICS)
-
-    topic = ["topic_id", "topic_terms"]
-    complaints = complaint_topics(reviews, vocabulary, topics)
-    per_order = materialize(complaints.groupBy("order_id", *topic).count())
-    per_topic = per_order.groupBy("topic_id").agg(F.sum("count").alias("topic_complaints"))
-    lines = marketplace.items.select("order_id", "seller_id").dropna()
+    complaints = reviews.where("is_negative")
+    words = complaints.withColumn("word", F.explode("words"))
+    mentions = lookup(words, discover_themes(reviews, min_share), "word")
+    per_order = materialize(
+        stack([mentions, complaints.withColumn("theme", F.lit(_ANY_THEME))])
+        .groupBy("order_id", "theme")
+        .agg(F.count_distinct("review_id").alias("complaints"))
+    )
+    per_theme = per_order.groupBy("theme").agg(F.sum("complaints").alias("theme_complaints"))
+    counts = lookup(_per_seller(per_order, marketplace.items), per_theme, "theme")
+
+    seller = Window.partitionBy("seller_id")
+    share = counts.complaint_count / F.max("complaint_count").over(seller)
+    usual_share = counts.theme_complaints / F.max("theme_complaints").over(seller)
+    return (
+        counts.withColumns({"share_of_seller": share, "lift": share / usual_share})
+        .where(F.col("theme") != _ANY_THEME)
+        .orderBy(F.desc("theme_complaints"), "theme", F.desc("complaint_count"), "seller_id")
+    )
+
+
+def _phrase_links(uses: DataFrame, telling: DataFrame) -> DataFrame:
+    """Each ``word`` and ``next_word`` that stand together in most unhappy uses of either."""
+    for end in ("word", "next_word"):
+        totals = telling.select(F.col("word").alias(end), F.col("unhappy").alias("total"))
+        uses = lookup(uses, totals, end).where(2 * F.col("unhappy") > F.col("total")).drop("total")
+    return uses.select("word", "next_word")
+
+
+def _per_seller(per_order: DataFrame, items: DataFrame) -> DataFrame:
+    lines = items.select("order_id", "seller_id").dropna()
     sellers = materialize(rows_with_keys(lines, per_order, ["order_id"]).distinct())
     unsold = per_order.join(sellers.select("order_id").distinct(), "order_id", "anti")
-    per_seller = (
-        stack([lookup(sellers, per_order, "order_id"), unsold])
-        .groupBy(*topic, "seller_id")
-        .agg(F.sum("count").alias("complaint_count"))
-    )
-    seller_complaints = F.sum("complaint_count").over(Window.partitionBy("seller_id"))
-    shares = per_seller.withColumn("share_of_seller", F.col("complaint_count") / seller_complaints)
-    usual_share = F.col("topic_complaints") / per_order.agg(F.sum("count")).scalar()
     return (
-        lookup(shares, per_topic, "topic_id")
-        .withColumn("lift", F.col("share_of_seller") / usual_share)
-        .select(*_SELLER_TOPICS.names)
+        stack([lookup(sellers, per_order, "order_id"), unsold])
+        .groupBy("theme", "seller_id")
+        .agg(F.sum("complaints").alias("complaint_count"))
     )

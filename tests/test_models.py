@@ -182,24 +182,19 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark):
 
 def test_complaint_themes_lead_to_the_sellers_behind_them(spark, tmp_path):
     # Made-up review messages.
-    messages = {
-        "slow": (1, "entrega atrasada, demorou semanas"),
-        "careless": (2, "veio quebrado e amassado, com defeito"),
-        "fine": (5, "entrega perfeita, veio lindo"),
-    }
-    orders = [(f"{seller}{number}", seller) for seller in messages for number in range(30)]
-    bronze_dir = write_bronze(
-        tmp_path,
-        raw_order_items=[line(name, seller_id=seller) for name, seller in orders * 2],
-        raw_reviews=[review(name, name, *messages[seller]) for name, seller in orders],
-    )
-    themes = review_complaint_topics(spark, bronze_dir, topics=2).orderBy("seller_id").collect()
-    assert [(row.seller_id, row.complaint_count, row.lift) for row in themes] == [
-        ("careless", 30, 2.0),
-        ("slow", 30, 2.0),
+    sent = [("slow", 1, "A entrega demorou semanas")] * 20
+    sent += [("careless", 2, "veio com mau cheiro \U0001f621")] * 10
+    sent += [("careless", 1, "a entrega demorou; que mau cheiro")] * 9
+    sent += [(None, 1, "demorou demais")] + [("fine", 5, "a entrega veio perfeita")] * 30
+    lines = [line(f"o{number}", seller_id=seller) for number, (seller, *_) in enumerate(sent)]
+    reviews = [review(f"r{number}", f"o{number}", *said) for number, (_, *said) in enumerate(sent)]
+    bronze_dir = write_bronze(tmp_path, raw_order_items=lines * 2, raw_reviews=reviews * 2)
+    assert review_complaint_topics(spark, bronze_dir).collect() == [
+        ("demorou semanas", "slow", 20, 30, 1.0, pytest.approx(4 / 3)),
+        ("demorou semanas", "careless", 9, 30, 9 / 19, pytest.approx(12 / 19)),
+        ("demorou semanas", None, 1, 30, 1.0, pytest.approx(4 / 3)),
+        ("mau cheiro", "careless", 19, 19, 1.0, pytest.approx(40 / 19)),
     ]
-    assert themes[0].topic_terms.split(", ")[0] in messages["careless"][1]
-    assert themes[1].topic_terms.split(", ")[0] in messages["slow"][1]
 
 
 def test_the_text_model_reads_whole_messages_and_can_be_loaded_again(spark, tmp_path):

@@ -8,7 +8,9 @@ from tallyhouse.analytics.products import top_products_per_category
 from tallyhouse.jobs.run_log import run_history
 from tallyhouse.operators.joins import lookup, rows_with_keys
 from tallyhouse.plans.marketplace import Marketplace
-from tallyhouse.plans.reports import DAILY_REVENUE, REPORTS
+from tallyhouse.plans.reports import DAILY_REVENUE, REPORTS, SELLER_PERFORMANCE
+from tallyhouse.sources.bronze import stream_table
+from tallyhouse.streaming.batches import drain
 from tests.compare import plan_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -42,6 +44,28 @@ def test_a_probe_splits_a_hot_key(spark, configure):
     assert "skew=true" in plan_of(result)
 
 
+def test_repeats_multiply_the_figures_but_not_the_rows(spark):
+    def copies(**values):
+        return spark.range(20_000).withColumns({name: F.lit(values[name]) for name in values})
+
+    tables = {
+        "fact_orders": copies(order_id="o1", is_late=True),
+        "fact_order_items": copies(order_id="o1", seller_id="s1", total_value=0.01),
+        "fact_reviews": copies(order_id="o1", review_score=4),
+        "raw_sellers": copies(seller_id="s1", seller_city="santos", seller_state="sp"),
+    }
+    joined_rows = 20_000**4
+    report = SELLER_PERFORMANCE.build(tables.get)
+    assert report.collect() == [("s1", "santos", "sp", 1, joined_rows / 100, 4.0, joined_rows)]
+
+
+def test_batches_of_a_silver_load_are_planned_adaptively(spark, samples, tmp_path):
+    plans = []
+    orders = stream_table(spark, samples["small"], "raw_orders")
+    drain(orders, str(tmp_path), lambda batch, _: plans.append(plan_of(batch.distinct())))
+    assert [plan.split()[0] for plan in plans] == ["AdaptiveSparkPlan"]
+
+
 def test_reports_force_no_broadcast_and_no_single_task(spark, configure, samples):
     configure(NO_BROADCAST)
     for report in REPORTS:
