@@ -17,7 +17,7 @@ from tallyhouse.jobs.full_run import run_warehouse, table_summary
 from tallyhouse.jobs.gold_refresh import refresh_gold
 from tallyhouse.jobs.ingest import ingest, start_feed
 from tallyhouse.jobs.run_log import TasksFailed, recent_runs, require_success
-from tallyhouse.jobs.silver_loads import refresh_silver
+from tallyhouse.jobs.silver_loads import load_summary, refresh_silver
 from tallyhouse.plans.reports import REPORTS
 from tallyhouse.quality.reconciliation import pending_rows_backlog
 from tallyhouse.schemas import FEED_COLUMNS
@@ -85,10 +85,11 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]
 
 
 def _silver(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    """Run the six silver loads over the pending bronze rows."""
+    """Run the six silver loads over the pending bronze rows, and say what each loaded."""
     warehouse = _warehouse(spark, options)
-    require_success(refresh_silver(warehouse, strict=options.strict).values())
-    return []
+    runs = refresh_silver(warehouse, strict=options.strict)
+    require_success(runs.values())
+    return [load_summary(warehouse, runs)]
 
 
 def _gold(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
@@ -203,7 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     add("run", _run, *loading, "--strict", "--reset", "--as-of", "--rows")
     add("check", _check, "landing", "--single-line", "--output", "--rows")
     add("ingest", _ingest, *loading, "--every")
-    add("silver", _silver, *stored, "--strict")
+    add("silver", _silver, *stored, "--strict", "--rows")
     add("gold", _gold, *stored, "--as-of", "--rebuild", "--rows")
     add("live", _live, *stored, "tables", "--every", "--rows")
     add("status", _status, *stored, "--rows")

@@ -4,18 +4,20 @@ Each load reads its bronze table as a stream with a checkpoint of its own, so it
 that it has not taken before. It stores a batch under the batch's id, so a replay adds nothing.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import time_literal, utc_now
 from tallyhouse.jobs.run_log import TaskRun, run_tasks
 from tallyhouse.operators.history import CURRENT
 from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.rows import stack
 from tallyhouse.plans import silver
 from tallyhouse.sources.bronze import stream_table
 from tallyhouse.sources.tables import KeyedTable, Table
@@ -146,3 +148,15 @@ def refresh_silver(
     }
     runs = run_tasks(warehouse, tasks, run_time)
     return {load.table: run for load, run in zip(loads, runs, strict=True)}
+
+
+def load_summary(warehouse: Warehouse, runs: Mapping[str, TaskRun]) -> DataFrame:
+    """For the ``runs`` of a refresh, the rows that each table gained and the rows that it has."""
+    return stack(
+        warehouse.read(table).agg(
+            F.lit(table).alias("table_name"),
+            F.lit(run.rows_loaded).cast("bigint").alias("rows_loaded"),
+            F.count("*").alias("table_rows"),
+        )
+        for table, run in runs.items()
+    )

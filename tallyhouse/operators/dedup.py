@@ -9,24 +9,22 @@ from tallyhouse.functions.times import EPOCH, time_literal
 
 
 def one_per_key(
-    rows: DataFrame, keys: Sequence[str], newest: str | None = None, count_as: str | None = None
+    rows: DataFrame, keys: Sequence[str], newest: str | None = None, summed: Sequence[str] = ()
 ) -> DataFrame:
     """The winning row of each key. Null is a key like any other.
 
     The row with the latest time in the column ``newest`` wins. Ties go to the smallest row,
-    comparing the other columns from left to right with nulls last. ``count_as`` names an extra
-    column that counts the key's rows.
+    comparing the other columns from left to right with nulls last. The ``summed`` columns take no
+    part in that; they are added up over all of the key's rows.
 
     This is an aggregate, not a window: each input partition sends on one candidate per key, so a
-    key with a billion copies costs no more than any other. It works on streams too.
+    key with a billion copies costs no more than any other.
     """
-    ranking = []
-    if newest:
-        ranking += [(time_literal(EPOCH) - F.col(newest)).alias("_age"), newest]
+    kept = [*keys, *summed]
+    ranking = [time_literal(EPOCH) - F.col(newest), newest] if newest else []
     for name in rows.columns:
-        if name not in keys and name != newest:
-            ranking += [F.isnull(name).alias(f"_no_{name}"), name]
-    counts = {count_as: F.count("*").alias(count_as)} if count_as else {}
-    winners = rows.groupBy(*keys).agg(F.min(F.struct(*ranking)).alias("_winner"), *counts.values())
-    columns = [name if name in keys else f"_winner.{name}" for name in rows.columns]
-    return winners.select(*columns, *counts)
+        if name not in kept and name != newest:
+            ranking += [F.isnull(name), name]
+    sums = [F.sum(name).alias(name) for name in summed]
+    winners = rows.groupBy(*keys).agg(F.min(F.struct(*ranking)).alias("_winner"), *sums)
+    return winners.select(*(name if name in kept else f"_winner.{name}" for name in rows.columns))

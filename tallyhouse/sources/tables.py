@@ -10,6 +10,7 @@ A table has one writer at a time.
 
 import uuid
 from collections.abc import Container, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from tallyhouse.operators.joins import join_null_safe, rows_with_keys
 from tallyhouse.operators.rows import empty_table, stack
 from tallyhouse.sources import files
 
+MANY_PARTS = 256
+
 _WHOLE_TABLE = "full"
 _ADDITION = "added"
 
@@ -33,16 +36,19 @@ class Version(NamedTuple):
     path: str
 
 
+@dataclass
 class Table:
     """A table that is appended to or replaced as a whole.
 
-    Without a ``schema`` it takes that of its files, and can only be read once it has a version.
+    Attributes:
+        schema: Without one the table takes that of its files, and cannot be read while it has none.
+        max_parts: Once more writes than this have piled up, they are folded into a fresh copy.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
+    spark: SparkSession
+    path: str
+    schema: StructType | None = None
+    max_parts: int | None = None
 
     @property
     def checkpoint(self) -> str:
@@ -51,7 +57,7 @@ class Table:
 
     def companion(self, name: str, schema: StructType | None = None) -> "Table":
         """A working table that is kept inside this table's folder."""
-        return Table(self.spark, files.child(self.path, f"_{name}"), schema)
+        return Table(self.spark, files.child(self.path, f"_{name}"), schema, MANY_PARTS)
 
     def versions(self) -> list[Version]:
         """Every finished write, oldest first."""
@@ -105,6 +111,8 @@ class Table:
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows, unless ``version`` has been written already."""
         self._write(rows, version, replaces_all=False)
+        if self.max_parts and len(live := self.live_versions()) > self.max_parts:
+            self.replace(self.read(), live[-1].number)
 
     def replace(self, rows: DataFrame, version: int | None = None, label: str = "") -> None:
         """Swap in new content, unless ``version`` has been written already.
@@ -136,25 +144,16 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
 
 
+@dataclass(kw_only=True)
 class KeyedTable(Table):
-    """A table in which newly written rows replace all older rows with the same key.
+    """A table in which newly written rows replace all older rows with the same ``key``.
 
     An upsert writes only the changed rows. Readers skip the replaced rows with an anti join against
-    the changed keys. Once ``max_upserts`` have piled up they are folded into a fresh copy, which
-    keeps that join small. Null is a key like any other.
+    the changed keys, which ``max_parts`` keeps small. Null is a key like any other.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: Sequence[str],
-        max_upserts: int = 16,
-    ):
-        super().__init__(spark, path, schema)
-        self.key = list(key)
-        self.max_upserts = max_upserts
+    key: Sequence[str]
+    max_parts: int = 16
 
     def read(self, before: int | None = None) -> DataFrame:
         layers = self._layers(before)
@@ -168,9 +167,6 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert new keys and replace known ones, unless ``version`` has been written already."""
         self.append(rows, version)
-        live = self.live_versions()
-        if len(live) > self.max_upserts:
-            self.replace(self.read(), live[-1].number)
 
     def _layers(self, before: int | None = None) -> list[DataFrame]:
         scans = [self._scan([version]) for version in self.live_versions(before)]

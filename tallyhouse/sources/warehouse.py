@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tallyhouse import schemas
 from tallyhouse.sources import bronze, files
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.tables import KeyedTable, Table
+from tallyhouse.sources.tables import MANY_PARTS, KeyedTable, Table
 
 _GENERATION = "generation-"
 
@@ -76,7 +76,7 @@ class Warehouse:
         self, layer: str, name: str, schema: StructType, key: Sequence[str]
     ) -> KeyedTable:
         """Any stored table that takes upserts, by layer and name."""
-        return KeyedTable(self.spark, files.child(self.folder, layer, name), schema, key)
+        return KeyedTable(self.spark, files.child(self.folder, layer, name), schema, key=key)
 
     def silver(self, name: str) -> Table:
         """A silver table. The customer dimension is merged into; the others are appended to."""
@@ -92,7 +92,8 @@ class Warehouse:
     @property
     def run_log(self) -> Table:
         """One row per finished task."""
-        return self.table("orchestration", "task_runs", schemas.TASK_RUNS)
+        path = files.child(self.folder, "orchestration", "task_runs")
+        return Table(self.spark, path, schemas.TASK_RUNS, MANY_PARTS)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a bronze, silver or gold table."""

@@ -2,23 +2,21 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import time_literal
+from tallyhouse.operators.joins import rows_with_keys
 from tallyhouse.operators.rows import stack
 from tallyhouse.plans import silver
 from tallyhouse.schemas import LOAD_TS, UNPAID_ORDERS
-from tallyhouse.sources.scratch import materialized
 from tallyhouse.streaming.live_table import LiveTable
 
 
 class UnpaidOrders(LiveTable):
     """Orders whose first payment had not arrived within ``grace`` of the purchase.
 
-    Time is the latest load seen in either stream. Spark's state store holds each order's earliest
-    purchase and earliest payment. The orders not paid in time form a watchlist, and only that is
-    checked as time moves on. A timely payment that is read late clears its order's flag.
+    Time is the latest load seen in either stream. The orders not paid in time form a watchlist,
+    and only that is checked as time moves on. A timely payment that is read late clears its flag.
     """
 
     name = "unpaid_orders"
@@ -27,29 +25,33 @@ class UnpaidOrders(LiveTable):
 
     def source(self) -> DataFrame:
         purchased = silver.typed("order_purchase_timestamp", "purchase_ts")
+        paid = F.col(LOAD_TS).alias("first_payment_ts")
         orders = self.bronze("raw_orders").select("order_id", LOAD_TS, purchased)
-        paid = F.col(LOAD_TS).alias("paid")
         payments = self.bronze("raw_payments").select("order_id", LOAD_TS, paid)
-        # The rollup's grand total is updated by every batch, and carries the clock.
-        return (
-            stack([orders, payments])
-            .rollup("order_id")
-            .agg(
-                F.min("purchase_ts").alias("purchase_ts"),
-                F.min("paid").alias("first_payment_ts"),
-                F.when(F.grouping_id() == 1, F.max(LOAD_TS)).alias("clock"),
-            )
-        )
+        return stack([orders, payments])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        watchlist = self.table.companion("watchlist", self.schema)
-        deadline = F.col("purchase_ts") + F.lit(self.grace)
-        not_in_time = F.isnull("first_payment_ts") | (F.col("first_payment_ts") > deadline)
-        with materialized(batch) as updates:
-            clock = updates.agg(F.max("clock")).first()[0]
-            if clock is None:
-                return
-            changed = updates.dropna(subset=["order_id", "purchase_ts"]).drop("clock")
-            unchanged = watchlist.read(before=batch_id).join(changed, "order_id", "anti")
-            watchlist.replace(unchanged.union(changed.where(not_in_time)), batch_id)
-        self.table.replace(watchlist.read().where(deadline <= time_literal(clock)), batch_id)
+        earlier, fresh = self.record(batch, batch_id)
+        named = fresh.dropna(subset="order_id")
+        events = named.union(rows_with_keys(earlier, named, ["order_id"]))
+
+        # The watchlist has one more row, without an order, that carries the clock.
+        watchlist = self.table.companion("watchlist", batch.schema)
+        before = watchlist.read(before=batch_id)
+        clock = before.union(fresh).agg(F.max(LOAD_TS).alias(LOAD_TS))
+        touched = named.select("order_id").distinct()
+        untouched = before.dropna(subset="order_id").join(touched, "order_id", "anti")
+        watchlist.replace(stack([untouched, self._not_paid_in_time(events), clock]), batch_id)
+
+        watched = watchlist.read()
+        overdue = self._deadline() <= watched.agg(F.max(LOAD_TS)).scalar()
+        self.table.replace(watched.where(overdue), batch_id)
+
+    def _not_paid_in_time(self, events: DataFrame) -> DataFrame:
+        earliest = [F.min(name).alias(name) for name in ("purchase_ts", "first_payment_ts")]
+        orders = events.groupBy("order_id").agg(*earliest).dropna(subset="purchase_ts")
+        paid = orders.first_payment_ts
+        return orders.where(paid.isNull() | (paid > self._deadline()))
+
+    def _deadline(self) -> Column:
+        return F.col("purchase_ts") + F.lit(self.grace)

@@ -1,31 +1,21 @@
 """What every continuously maintained table has in common.
 
-None of them uses a watermark: rows arrive months late here, and all of them must count.
+None of them uses a watermark: rows arrive months late here, and all of them must count. State
+that can never be evicted is kept in Parquet tables rather than in Spark's state store, where it
+would be tied to one partition count for good and could not be split for a hot key.
 """
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.bronze import stream_table
+from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import finish, with_trigger
 
-# State that is never evicted has to live on disk rather than on the executors' heaps.
-_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    # Counting the state's rows would cost a read for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_settings_lock = threading.Lock()
-
 
 class LiveTable(ABC):
     """A stored table that a stream over bronze keeps up to date.
@@ -61,9 +51,8 @@ class LiveTable(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume the stream, polling at an interval such as ``"1 hour"`` if one is given."""
-        writer = self.source().writeStream.outputMode("update").foreachBatch(self._apply_once)
-        with _state_on_disk(self.warehouse.spark):
-            return with_trigger(writer, every).start(checkpointLocation=self.table.checkpoint)
+        writer = self.source().writeStream.foreachBatch(self._apply_once)
+        return with_trigger(writer, every).start(checkpointLocation=self.table.checkpoint)
 
     def catch_up(self) -> None:
         """Take everything that has arrived since the last run, then stop."""
@@ -78,23 +67,16 @@ class LiveTable(ABC):
         spark, bronze_dir = self.warehouse.spark, self.warehouse.bronze_dir
         return stream_table(spark, bronze_dir, table, self.files_per_batch)
 
-    def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.holds_batch(batch_id):
-            # Spark commits its own state only as the batch's rows are consumed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.apply(batch, batch_id)
+    def ledger(self, schema: StructType) -> Table:
+        """The append-only record of rows that later batches may have to be combined with."""
+        return self.table.companion("ledger", schema)
 
+    def record(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Add a batch's ``rows`` to the ledger. Returns its earlier rows, and these as stored."""
+        ledger = self.ledger(rows.schema)
+        ledger.append(rows, batch_id)
+        return ledger.read(before=batch_id), ledger.read_added([batch_id])
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts; the caller's own choices are kept."""
-    with _settings_lock:
-        unset = [name for name in _DISK_STATE if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, _DISK_STATE[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+    def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.table.holds_batch(batch_id):
+            self.apply(batch, batch_id)

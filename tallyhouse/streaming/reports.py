@@ -19,7 +19,6 @@ from tallyhouse.plans.marketplace import Marketplace
 from tallyhouse.plans.reports import FACT, Report, entries_of
 from tallyhouse.schemas import GOLD, LOAD_TS
 from tallyhouse.sources.scratch import materialized
-from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.live_table import LiveTable
 
@@ -69,29 +68,25 @@ class LiveReport(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         report, totals = self.report, self.table.companion("totals")
-        ledger = self._record(batch, batch_id)
-        fresh = ledger.read_added([batch_id])
+        earlier, fresh = self.record(batch, batch_id)
         if batch_id == 0:
             totals.replace(report.add_up(partial(_standing, fresh)), batch_id)
         else:
-            with materialized(report.affected(ledger.read(before=batch_id), fresh)) as affected:
+            with materialized(report.affected(earlier, fresh)) as affected:
                 revised = report.revise(totals.read(before=batch_id), affected, fresh, _standing)
                 totals.replace(revised, batch_id)
         dimension = Marketplace(self.warehouse.spark, self.warehouse.bronze_dir).table
         self.table.replace(report.from_totals(totals.read(), dimension, self.as_of), batch_id)
 
-    def _record(self, batch: DataFrame, batch_id: int) -> Table:
-        """Add a batch to the ledger, and return the ledger."""
-        entries = batch.withColumn("sign", F.lit(1))
-        ledger = self.table.companion("ledger", entries.schema)
+    def record(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Reviews replace each other, so they are recorded as changes rather than as sent."""
         if _REVIEWS not in self.report.facts:
-            ledger.append(entries, batch_id)
-            return ledger
-        recorded = entries_of(ledger.read(before=batch_id), _REVIEWS)
-        with materialized(entries) as arrived:
-            reviews = _review_changes(recorded, entries_of(arrived, _REVIEWS))
-            ledger.append(stack([arrived.where(F.col(FACT) != _REVIEWS), reviews]), batch_id)
-        return ledger
+            return super().record(rows, batch_id)
+        with materialized(rows.withColumn("sign", F.lit(1))) as arrived:
+            recorded = self.ledger(arrived.schema).read(before=batch_id)
+            reviews = _review_changes(entries_of(recorded, _REVIEWS), entries_of(arrived, _REVIEWS))
+            others = arrived.where(F.col(FACT) != _REVIEWS)
+            return super().record(stack([others, reviews]), batch_id)
 
 
 def _review_changes(recorded: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -1,18 +1,20 @@
 """Silver tables whose keys hold across batches, whatever order the rows arrive in."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import one_per_key
 from tallyhouse.operators.joins import rows_with_keys
 from tallyhouse.plans import silver
-from tallyhouse.schemas import BRONZE, CURRENT_REVIEWS, LOAD_TS, SILVER
+from tallyhouse.schemas import CURRENT_REVIEWS, LOAD_TS, SILVER
+from tallyhouse.sources.scratch import materialized
 from tallyhouse.streaming.live_table import LiveTable
 
 
 class CurrentReviews(LiveTable):
     """One row per review, the one loaded last, with how often the review was sent.
 
-    Spark's state store holds one winner per review, so a batch costs only its own rows.
+    The stored row competes with the incoming ones, so an older row that is read later loses.
     """
 
     name = "current_reviews"
@@ -21,11 +23,13 @@ class CurrentReviews(LiveTable):
 
     def source(self) -> DataFrame:
         reviews = silver.clean_reviews(self.bronze("raw_reviews"))
-        winners = one_per_key(reviews, self.key, newest=LOAD_TS, count_as="times_sent")
-        return winners.withColumnRenamed(LOAD_TS, "load_ts")
+        return reviews.withColumnRenamed(LOAD_TS, "load_ts").withColumn("times_sent", F.lit(1))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, batch_id)
+        with materialized(batch) as arrived:
+            rivals = arrived.unionByName(self.table.read_matching(arrived, self.key))
+            winners = one_per_key(rivals, self.key, newest="load_ts", summed=["times_sent"])
+            self.table.upsert(winners, batch_id)
 
 
 class CustomerHistory(LiveTable):
@@ -44,9 +48,7 @@ class CustomerHistory(LiveTable):
         return self.bronze("raw_customers")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        ledger = self.table.companion("ledger", BRONZE["raw_customers"])
-        ledger.append(batch, batch_id)
-        fresh = ledger.read_added([batch_id])
-        affected = fresh.union(rows_with_keys(ledger.read(before=batch_id), fresh, self.key))
+        earlier, fresh = self.record(batch, batch_id)
+        affected = fresh.union(rows_with_keys(earlier, fresh, self.key))
         versions = silver.CUSTOMER_HISTORY.build(silver.customer_sightings(affected))
         self.table.upsert(versions, batch_id)

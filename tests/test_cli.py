@@ -22,7 +22,7 @@ def test_the_layers_can_be_run_and_inspected_one_by_one(spark, tmp_path, run):
     landing, root = land_corner_shop(tmp_path / "landing"), tmp_path / "warehouse"
     assert "o7,c1" in run("check", landing)
     run("ingest", landing, root)
-    run("silver", root)
+    assert "dim_customers" in run("silver", root)
     assert "1209.0" in run("gold", root)
     assert "t_fact_orders" in run("status", root)
     assert "560.0" in run("live", root, "rpt_payment_analysis", "current_reviews")

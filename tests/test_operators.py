@@ -31,7 +31,8 @@ def test_the_newest_row_wins_and_ties_go_to_the_smallest(spark, partitions):
         (None, "b", old),
     ]
     sent = spark.createDataFrame(rows, "key string, value string, at timestamp_ntz")
-    winners = one_per_key(sent.repartition(partitions), ["key"], newest="at", count_as="copies")
+    counted = sent.withColumn("copies", F.lit(1)).repartition(partitions)
+    winners = one_per_key(counted, ["key"], newest="at", summed=["copies"])
     assert rows_of(winners) == [
         ("newer", None, new, 2),
         ("tied", "～", new, 3),

@@ -62,8 +62,17 @@ def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, tmp_path,
     assert rows_of(table.read()) == [("c", 3)]
 
 
+def test_many_appends_are_folded_together(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), SCHEMA, max_parts=2)
+    for value in range(3):
+        table.append(rows(("a", value)))
+    assert (len(table.live_versions()), len(table.superseded()), table.next_version()) == (1, 3, 3)
+    assert rows_of(table.read()) == [("a", 0), ("a", 1), ("a", 2)]
+    assert rows_of(table.read_added([2])) == [("a", 2)]
+
+
 def test_upserts_replace_rows_by_key_before_and_after_compaction(spark, tmp_path, rows):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_upserts=2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, key=["key"], max_parts=2)
     expected = {}
     for batch in [{"a": 1, "b": 1, None: 1}, {"a": 2}, {None: 3, "c": 3}, {}, {"a": 5}, {"b": 6}]:
         table.upsert(rows(*batch.items()))
