@@ -8,7 +8,7 @@ millionth, and rounded once, with halves going away from zero.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_AMOUNT = "decimal(28,6)"
+_AMOUNT = "decimal(38,6)"
 # The widest type of which Spark multiplies three values without dropping digits.
 _FACTOR = "decimal(12,4)"
 
@@ -30,7 +30,7 @@ def rounded_ratio(total: Column, count: Column, places: int = 2) -> Column:
     is cut, not rounded, one digit past the last published place.
     """
     shift = 10 ** (places + 1)
-    scaled = total.cast("decimal(38,6)") * shift
+    scaled = total.cast(_AMOUNT) * shift
     divisor = F.nullif(count, F.lit(0))
     cut = (scaled - scaled % divisor) / divisor
     return rounded(cut / shift, places)

@@ -55,7 +55,10 @@ def stream_feed(
 
 
 def list_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Path, size and UTC modification time of every landed file. No file is opened."""
+    """Path, size and UTC modification time of every landed file. No file is opened.
+
+    Like the loads, this passes over empty files and names that start with ``_`` or ``.``.
+    """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_dir)
     return listing.select(
         _relative_path(spark, landing_dir).alias("file_path"),

@@ -23,14 +23,13 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": 3,
-        "spark.default.parallelism": 3,
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs finish sooner without the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": False,
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[3]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -1,11 +1,10 @@
 """Every query that has a SQL definition returns exactly that definition's rows."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tallyhouse.catalog import named_queries
 from tallyhouse.definitions import defined_names, definition
+from tallyhouse.session import side_by_side
 from tests.compare import assert_matches_sql, plan_of
 
 QUERIES = named_queries()
@@ -19,5 +18,4 @@ def test_query_matches_its_definition(spark, samples, awkward_dir, empty_dir, na
         assert [step for step in UNSCALABLE_STEPS if step in plan_of(result)] == []
         assert_matches_sql(result, definition(name), folder)
 
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(check, [samples["small"], awkward_dir, empty_dir]))
+    side_by_side(spark, check, [samples["small"], awkward_dir, empty_dir])

@@ -22,6 +22,7 @@ from tallyhouse.models.freight import Tariff, freight_cost_model
 from tallyhouse.models.recommendations import product_recommendations, recommend
 from tallyhouse.models.repeat_purchase import repeat_purchase_model
 from tallyhouse.models.reviews import review_text_model
+from tallyhouse.session import side_by_side
 from tests.compare import rows_of, run_sql
 from tests.shops import customer, line, order, read_bronze, review, write_bronze
 
@@ -237,7 +238,8 @@ def test_predictions_ignore_the_future(spark, samples, tmp_path, model, cutoff,
     future, tables = set(exact(sql, samples["small"])), read_bronze(samples["small"])
     for row in tables[table]:
         row.update(changes if (row["order_id"],) in future else {})
-    original, altered = predictions(samples["small"]), predictions(write_bronze(tmp_path, **tables))
+    folders = [samples["small"], write_bronze(tmp_path, **tables)]
+    original, altered = side_by_side(spark, predictions, folders)
     assert original and {key: altered[key] for key in original} == pytest.approx(original, rel=1e-6)
 
 
@@ -258,7 +260,11 @@ def test_models_cope_with_awkward_sparse_and_empty_tables(
         raw_order_items=[line(str(day)) for day in days],
         raw_reviews=[review("r1", None, 1, "ruim", day=200)],
     )
-    for folder in (awkward_dir, sparse_dir):
-        for *_, answer in MODELS[name](spark, folder).collect():
-            assert isinstance(answer, str) or 0 <= answer < math.inf
-    assert MODELS[name](spark, empty_dir).count() == 0
+    awkward, sparse, empty = side_by_side(
+        spark,
+        lambda folder: MODELS[name](spark, folder).collect(),
+        [awkward_dir, sparse_dir, empty_dir],
+    )
+    assert empty == []
+    for *_, answer in awkward + sparse:
+        assert isinstance(answer, str) or 0 <= answer < math.inf
