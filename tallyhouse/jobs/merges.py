@@ -1,4 +1,4 @@
-"""Merge a batch of re-sent rows into a stored table."""
+"""Merge a batch of re-sent rows into a stored table that no silver load feeds."""
 
 from datetime import date, datetime
 

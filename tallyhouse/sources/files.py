@@ -32,10 +32,10 @@ def make_folder(spark: SparkSession, uri: str) -> None:
     system.mkdirs(path)
 
 
-def absolute_path(spark: SparkSession, uri: str) -> str:
-    """The absolute path that ``uri`` names, without scheme or host."""
+def full_uri(spark: SparkSession, uri: str) -> str:
+    """``uri`` the way a scan reports it: absolute, with its scheme, and percent-encoded."""
     system, path = resolve(spark, uri)
-    return system.makeQualified(path).toUri().getPath()
+    return resolve(spark, system.makeQualified(path).toString())[1].toUri().toString()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

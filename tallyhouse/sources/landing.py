@@ -141,7 +141,7 @@ def _well_formed(records: DataFrame) -> DataFrame:
 
 def _relative_path(spark: SparkSession, landing_dir: str) -> Column:
     """The scanned file's path below the landing folder, from its percent-encoded URI."""
-    path = F.regexp_replace("_metadata.file_path", r"^[^:]+:(//[^/]*)?", "")
+    folder = files.child(files.full_uri(spark, landing_dir), "")
+    path = F.substr("_metadata.file_path", F.lit(len(folder) + 1))
     decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    prefix = F.lit(files.child(files.absolute_path(spark, landing_dir), ""))
-    return F.substr(decoded, F.length(prefix) + 1)
+    return F.when(path.contains("%"), decoded).otherwise(path)

@@ -128,6 +128,8 @@ class Table:
     ) -> None:
         self.schema = self.schema or rows.schema
         if number is None:
+            if files.exists(self.spark, self.checkpoint):
+                raise RuntimeError(f"{self.path} is fed by a stream, which numbers its writes.")
             number = self.next_version()
         elif any(version[:2] == (number, replaces_all) for version in self.versions()):
             return

@@ -144,3 +144,11 @@ def test_merging_the_same_customers_again_changes_nothing(spark, warehouse):
     stored = rows_of(table.read())
     assert merge("recife", day(3)) == [("unchanged", 2)]
     assert rows_of(table.read()) == stored and len(stored) == 2
+
+
+def test_a_merge_cannot_take_the_place_of_the_next_daily_batch(warehouse):
+    write_bronze(warehouse.bronze_dir, raw_customers=[customer("c1", "santos")])
+    silver_loads.CUSTOMERS.run(warehouse)
+    table, sent = warehouse.silver("dim_customers"), warehouse.read("raw_customers")
+    with pytest.raises(RuntimeError, match="fed by a stream"):
+        merges.merge_customers(table, sent, day(2))
