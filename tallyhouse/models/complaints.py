@@ -28,9 +28,10 @@ def discover_themes(reviews: DataFrame, min_share: float) -> DataFrame:
     """
     negative = F.col("is_negative")
     all_unhappy, all_other = reviews.agg(F.count_if(negative), F.count_if(~negative)).first()
-    filler = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese"))), " ")
+    filler = StopWordsRemover.loadDefaultStopWords("portuguese")
+    sieve = StopWordsRemover(inputCol="all", outputCol="words", stopWords=filler, locale="pt_BR")
     uses = materialize(
-        reviews.select(negative, F.array_except("words", filler).alias("words"))
+        sieve.transform(reviews.select(negative, F.array_distinct("words").alias("all")))
         .select("*", F.posexplode("words").alias("place", "word"))
         .groupBy("word", F.get("words", F.col("place") + 1).alias("next_word"))
         .agg(
