@@ -3,7 +3,8 @@ WITH bought AS (
     SELECT
         customer_unique_id AS person,
         date_trunc('month', purchase_ts)::DATE AS month,
-        date_trunc('month', min(purchase_ts) OVER (PARTITION BY customer_unique_id))::DATE AS cohort_month
+        date_trunc('month', min(purchase_ts) OVER (PARTITION BY customer_unique_id))::DATE
+            AS cohort_month
     FROM orders_upsert
     JOIN dim_customers USING (customer_id)
     WHERE is_current AND purchase_ts IS NOT NULL AND customer_unique_id IS NOT NULL

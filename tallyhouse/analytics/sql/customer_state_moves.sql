@@ -4,7 +4,8 @@ WITH moves AS (
         customer_id,
         lag(state) OVER versions AS from_state,
         state AS to_state,
-        row_number() OVER (PARTITION BY customer_id, city, state ORDER BY dw_start_ts) > 1 AS is_return,
+        row_number() OVER (PARTITION BY customer_id, city, state ORDER BY dw_start_ts) > 1
+            AS is_return,
         date_diff('microsecond', lag(dw_start_ts) OVER versions, dw_start_ts) / 86400e6 AS stay_days
     FROM dim_customers
     WHERE customer_id IS NOT NULL

@@ -7,6 +7,8 @@ SELECT
     median(value) AS median_order_value,
     100 * count(*) FILTER (is_late) / count(*) AS late_order_pct
 FROM (
-    SELECT order_id, purchase_ts, is_late, sum(total_value) AS value FROM delivered_lines GROUP BY ALL
+    SELECT order_id, purchase_ts, is_late, sum(total_value) AS value
+    FROM delivered_lines
+    GROUP BY ALL
 )
 GROUP BY ALL

@@ -1,6 +1,9 @@
 -- Each day checked against every order placed by then.
 WITH expected AS (
-    SELECT purchase_ts::DATE AS placed, delivered_ts::DATE AS arrived, estimated_delivery_ts::DATE AS due
+    SELECT
+        purchase_ts::DATE AS placed,
+        delivered_ts::DATE AS arrived,
+        estimated_delivery_ts::DATE AS due
     FROM orders_upsert
     WHERE purchase_ts IS NOT NULL AND coalesce(order_status, '') NOT IN ('canceled', 'unavailable')
 ), days AS (

@@ -16,6 +16,7 @@ SELECT
         SELECT count(DISTINCT customer_id)
         FROM fact_orders
         SEMI JOIN fact_order_items USING (order_id)
-        WHERE order_status = 'delivered' AND purchase_ts::DATE BETWEEN order_date - 27 AND order_date
+        WHERE order_status = 'delivered'
+            AND purchase_ts::DATE BETWEEN order_date - 27 AND order_date
     ) AS customers_28d
 FROM series

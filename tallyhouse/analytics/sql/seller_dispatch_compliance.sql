@@ -4,7 +4,9 @@ WITH parcels AS (
         seller_id,
         order_id,
         date_diff(
-            'second', max(read_time(shipping_limit_date)), min(read_time(order_delivered_carrier_date))
+            'second',
+            max(read_time(shipping_limit_date)),
+            min(read_time(order_delivered_carrier_date))
         ) / 3600 AS hours
     FROM raw_order_items
     LEFT JOIN raw_orders USING (order_id)

@@ -10,7 +10,8 @@ SELECT
     record_no,
     record_text,
     expected_fields::BIGINT AS expected_fields,
-    len(string_split(array_to_string(string_split(record_text, '"')[1:-1:2], ''), ',')) AS found_fields
+    len(string_split(array_to_string(string_split(record_text, '"')[1:-1:2], ''), ','))
+        AS found_fields
 FROM landing_records
 JOIN widths ON starts_with(file_path, folder)
 WHERE record_no <> 1 AND record_text <> '' AND found_fields <> expected_fields

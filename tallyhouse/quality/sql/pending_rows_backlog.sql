@@ -24,7 +24,8 @@ SELECT
     (
         SELECT count(*)
         FROM task_runs
-        WHERE name = task_name AND state = 'FAILED' AND coalesce(scheduled_time > last_success, true)
+        WHERE name = task_name AND state = 'FAILED'
+            AND coalesce(scheduled_time > last_success, true)
     ) AS failed_runs
 FROM positions
 LEFT JOIN loads ON source = table_name AND coalesce(loaded > last_success, true)

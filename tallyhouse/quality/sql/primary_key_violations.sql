@@ -10,7 +10,8 @@ WITH keyed (table_name, key_id, key_no, content, loaded) AS (
     UNION ALL
     SELECT 'raw_reviews', review_id, NULL, [*COLUMNS(* EXCLUDE _load_ts)], _load_ts FROM raw_reviews
     UNION ALL
-    SELECT 'raw_products', product_id, NULL, [*COLUMNS(* EXCLUDE _load_ts)], _load_ts FROM raw_products
+    SELECT 'raw_products', product_id, NULL, [*COLUMNS(* EXCLUDE _load_ts)], _load_ts
+    FROM raw_products
     UNION ALL
     SELECT 'raw_sellers', seller_id, NULL, [*COLUMNS(* EXCLUDE _load_ts)], _load_ts FROM raw_sellers
 )

@@ -153,9 +153,11 @@ _WHOLE_NUMBERS = ["1", "1", "2", "3", "4", "5", "01", " 2", "0", "-1", "10", Non
 _CITIES = ["são paulo", " São Paulo ", "sao paulo", "recife", "", None]
 _STATES = ["sp", "sp", " SP", "pe", None]
 _CATEGORIES = ["beleza", "Beleza", "casa", "livros", "jardim", "", None]
+# A column draws from the first entry whose key ends its name.
 _VALUES_BY_ENDING = {
     "order_id": _ids("o", 120),
     "customer_id": _ids("c", 40),
+    # Few links, so that accounts form several groups. Person ids reuse the text of account ids.
     "customer_unique_id": [None] * 400 + _ids("c", 400)[90:],
     "product_id": _ids("p", 24),
     "seller_id": _ids("s", 8),

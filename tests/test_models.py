@@ -23,7 +23,7 @@ from tallyhouse.models.recommendations import product_recommendations, recommend
 from tallyhouse.models.repeat_purchase import repeat_purchase_model
 from tallyhouse.models.reviews import review_text_model
 from tallyhouse.session import side_by_side
-from tests.compare import rows_of, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.shops import customer, line, order, read_bronze, review, write_bronze
 
 MODELS = {name: query for name, query in named_queries().items() if ".models." in query.__module__}
@@ -75,14 +75,15 @@ def test_classifiers_rank_well_and_are_calibrated(spark, samples, model, least_a
 
 
 def test_freight_quotes_beat_the_mean(spark, samples):
-    sql = """SELECT avg(freight) FROM (
-        SELECT avg(freight_value) AS freight
+    sql = """SELECT order_id, product_id, seller_id, avg(freight_value)
         FROM fact_order_items JOIN orders_upsert USING (order_id)
-        WHERE purchase_ts < '2024-07-01' AND product_id IS NOT NULL AND seller_id IS NOT NULL
-        GROUP BY order_id, product_id, seller_id)"""
-    ((mean,),) = exact(sql, samples["large"])
-    quotes = freight_cost_model(spark, samples["large"]).dropna()
-    actual, quoted = np.array(quotes.select("actual_freight", "predicted_freight").collect()).T
+        WHERE purchase_ts {} '2024-07-01' AND product_id IS NOT NULL AND seller_id IS NOT NULL
+        GROUP BY ALL"""
+    earlier, later = (exact(sql.format(side), samples["large"]) for side in ("<", ">="))
+    quotes = freight_cost_model(spark, samples["large"]).collect()
+    assert_same_rows([row[:-1] for row in quotes], later)
+    mean = np.mean([row[-1] for row in earlier if row[-1] is not None])
+    actual, quoted = np.array([row[-2:] for row in quotes if row.actual_freight is not None]).T
     assert np.abs(actual - quoted).mean() <= 0.7 * np.abs(actual - mean).mean()
 
 
