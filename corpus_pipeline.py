@@ -53,14 +53,11 @@ STAGES = [
 def run(spark: SparkSession, corpus_dir: str, token_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents and return the last one's result.
 
-    The token files go to ``token_dir``, by default in the shared checkpoint folder. Each stage's
-    result is written there too, and removed once the next stage has written its own.
+    The token files go to ``token_dir``, by default in the shared checkpoint folder. The documents
+    that each stage keeps are written there as Parquet, and removed when the run ends.
     """
-    docs, earlier = queries.read_corpus(spark, corpus_dir), ExitStack()
-    for _, stage in STAGES:
-        options = {"path": token_dir} if stage is write_token_ids else {}
-        latest = ExitStack()
-        with earlier:
-            docs = latest.enter_context(materialized(stage(spark, docs, corpus_dir, **options)))
-        earlier = latest
-    return docs
+    docs = queries.read_corpus(spark, corpus_dir)
+    with ExitStack() as stored:
+        for _, stage in STAGES[:-1]:
+            docs = stored.enter_context(materialized(stage(spark, docs, corpus_dir)))
+        return write_token_ids(spark, docs, corpus_dir, token_dir)
