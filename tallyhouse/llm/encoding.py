@@ -52,7 +52,7 @@ class Encoder:
 
 
 class _WordCache:
-    """A tokenizer with the ids of words seen so far. When full, it keeps only the latest batch's."""
+    """A tokenizer with the ids of words seen so far. When full, it keeps the latest batch's."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
@@ -62,7 +62,8 @@ class _WordCache:
         known = self._seen.filter(pc.is_in(self._seen["word"], vocabulary))
         new = self._encode(vocabulary.filter(pc.invert(pc.is_in(vocabulary, known["word"]))))
         both = pa.concat_tables([known, new])
-        self._seen = pa.concat_tables([self._seen, new]) if self._seen.nbytes < _CACHE_BYTES else both
+        has_room = self._seen.nbytes < _CACHE_BYTES
+        self._seen = pa.concat_tables([self._seen, new]) if has_room else both
         return both["ids"].combine_chunks().take(pc.index_in(vocabulary, both["word"]))
 
     def _encode(self, words: pa.Array) -> pa.Table:

@@ -328,8 +328,10 @@ def _score_texts(texts: pa.Array, lexicon: _Lexicon, weights: np.ndarray) -> dic
 
     counts = np.append(lexicon.counts, 0)[lexicon.places(tokens.words)]
     known = (counts > 0)[tokens.codes]
-    uses, times = np.unique((owners(tokens.counts) << 32 | tokens.codes)[~known], return_counts=True)
-    rare = pa.StructArray.from_arrays([tokens.words.take(uses & 0xFFFFFFFF), times], ["word", "times"])
+    text_and_word = owners(tokens.counts) << 32 | tokens.codes
+    uses, times = np.unique(text_and_word[~known], return_counts=True)
+    words = tokens.words.take(uses & 0xFFFFFFFF)
+    rare = pa.StructArray.from_arrays([words, times], ["word", "times"])
     rare_offsets = np.searchsorted(uses >> 32, np.arange(len(texts) + 1))
     return {
         "n_tokens": tokens.counts,

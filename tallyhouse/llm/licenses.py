@@ -72,7 +72,8 @@ NOTICES = tuple(
         "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of "
         'this software and associated documentation files (the "Software"), to deal in the '
         "Software without restriction",
-        "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, "
+        "v. 2.0.",
         "unlicense": "This is free and unencumbered software released into the public domain.",
     }.items()
 )
@@ -127,7 +128,8 @@ class LicenseScanner:
         )
         rows = hits.where("position = 0").select("row", "doc_id", "text_words").distinct()
         summary = rows.withColumnRenamed("text_words", "n_words").join(found, "row", "left")
-        return summary.drop("row").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0})
+        nothing_found = {"n_base": 0, "base_labels": "", "labels": "", "score": 0}
+        return summary.drop("row").fillna(nothing_found)
 
     def _templates(self, spark: SparkSession) -> DataFrame:
         schema = "template int, label string, text string, min_similarity double, base boolean"
@@ -140,7 +142,7 @@ class LicenseScanner:
         return table.withColumn("width", F.least(F.size("words"), F.lit(self.gram_words)))
 
     def _hits(self, docs: DataFrame, templates: DataFrame) -> DataFrame:
-        """Each run whose hash a template has, and position 0 of every row whether it hits or not."""
+        """Each run whose hash a template has, and position 0 of every row, hit or not."""
         starts = F.explode(F.sequence(F.lit(0), F.size("words") - F.col("width")))
         run = F.slice("words", F.col("offset") + 1, "width")
         index = templates.withColumn("offset", starts)
@@ -175,7 +177,7 @@ class LicenseScanner:
         kinds = F.broadcast(templates.select("template", "width", "min_similarity"))
         placed = F.transform(
             F.slice("run", 1, "width"),
-            lambda word, shift: F.struct((F.col("position") + shift).alias("at"), word.alias("word")),
+            lambda word, shift: F.struct((shift + hits.position).alias("at"), word.alias("word")),
         )
         diagonal = (F.col("position") - F.col("offset")).alias("diagonal")
         votes = hits.join(kinds, "template")
@@ -217,7 +219,7 @@ def _words(text: str) -> Column:
 
 
 def _one_letter_per_word(words: Column) -> Column:
-    """Spell each word by its first place in the template, so that character edits are word edits."""
+    """Spell each word by its first place in the template, so that a word edit is one edit."""
 
     def code_unit(word: Column) -> Column:
         place = F.coalesce(F.array_position("words", word), F.lit(0))

@@ -76,7 +76,8 @@ class Mixture:
         """
         measured = materialize(self._measured(docs).drop("doc"))
         rows = self._with_copies(measured, self._rules(measured))
-        return rows.select("doc_id", "source", "size", "source_size", "target", "inclusion", "copies")
+        of_source = ["source_size", "target"]
+        return rows.select("doc_id", "source", "size", *of_source, "inclusion", "copies")
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mix itself: each row with all its columns, as often as it is taken.
@@ -117,7 +118,8 @@ class Mixture:
         rules = materialize(rules)
 
         sampled = rules.where("remainder > 0")
-        entrants = _with_pareto_rank(join_null_safe(measured.where("size > 0"), sampled, ["source"]))
+        entrants = join_null_safe(measured.where("size > 0"), sampled, ["source"])
+        entrants = _with_pareto_rank(entrants)
         # Repeated rows have one rank, so they enter as one.
         entrants = entrants.groupBy("source", "remainder", "rank").agg(F.sum("size").alias("size"))
         queue = with_running_totals(entrants, ["source"], ["rank"], ["size"])

@@ -37,7 +37,7 @@ class QuotientFilter:
     def of(
         cls, fingerprints: np.ndarray, bits: int, counts: np.ndarray | int = 1
     ) -> "QuotientFilter":
-        """The filter of unsigned fingerprints of so many ``bits``, with a quotient for each slot."""
+        """The filter of unsigned fingerprints of so many ``bits``, with a quotient per slot."""
         # Merged filters arrive as sorted runs, which a stable sort only has to interleave.
         order = np.argsort(fingerprints, kind="stable")
         ordered, counts = fingerprints[order], np.broadcast_to(counts, len(order))[order]

@@ -48,7 +48,7 @@ class SimHash:
         """Each row's ``doc_id``, 64-bit ``fingerprint`` and ``component_id``.
 
         The last is the smallest id that a chain of links reaches; null ids come last. Texts
-        without words have the fingerprint zero and link like any other. Repeated rows stay repeated.
+        without words have the fingerprint zero and link like any other. Repeated rows all stay.
         """
         component_id = F.col("leader.doc_id").alias("component_id")
         return self._with_leaders(docs).select("key.doc_id", "fingerprint", component_id)

@@ -93,7 +93,8 @@ class TokenStore:
             written = 0
             for batch in text_chunks(batches, 4 * CHUNK_BYTES):
                 ids, offsets = encoder.encode(batch["text"])
-                ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+                ids = np.insert(ids, offsets[1:], end_id)
+                offsets = offsets + np.arange(len(offsets))
                 lists = pa.ListArray.from_arrays(offsets, ids)
                 rest = batch.drop_columns("text")
                 yield pa.record_batch(
