@@ -1,7 +1,7 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and tokenize.
 
 Every stage takes the documents that the one before it kept. ``corpus_dir`` holds ``documents``,
-``labels`` and ``benchmark``, as ``tallyhouse.llm.queries`` describes. All stages but the last return
+``labels`` and ``benchmark``; see ``tallyhouse.llm.queries``. All stages but the last return
 their input's columns, whatever they are. A null text counts as empty, and no rows give no rows.
 """
 
