@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import days_between, month_number, month_start
+from tallyhouse.functions.times import days_between, month_number, month_start, reporting_date
 from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.history import END, START
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rows import stack
-from tallyhouse.periods import PREVIOUS_REPORTING_DATE, REPORTING_DATE
+from tallyhouse.periods import PREVIOUS_REPORTING_DATE
 from tallyhouse.plans import gold, silver
 from tallyhouse.plans.marketplace import Marketplace
 from tallyhouse.plans.reports import CUSTOMER_SEGMENTS
@@ -26,32 +26,30 @@ _PERSON_TOTALS = replace(
 _DATED_TOTALS = replace(gold.CUSTOMER_TOTALS, keys=("customer_id", "as_of"))
 
 
-def customer_rfm(spark: SparkSession, bronze_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def customer_rfm(spark: SparkSession, bronze_dir: str, as_of: date | None = None) -> DataFrame:
     """The recency, frequency and spend behind the gold segment report."""
     return CUSTOMER_SEGMENTS.build(Marketplace(spark, bronze_dir).table, as_of).drop("segment")
 
 
-def person_segments(
-    spark: SparkSession, bronze_dir: str, as_of: date = REPORTING_DATE
-) -> DataFrame:
+def person_segments(spark: SparkSession, bronze_dir: str, as_of: date | None = None) -> DataFrame:
     """The gold segments for people, so that someone with several accounts is one repeat buyer."""
     marketplace = Marketplace(spark, bronze_dir)
     purchases = gold.purchases(marketplace.order_rows, marketplace.items)
     totals = _PERSON_TOTALS.of(lookup(purchases, marketplace.people, "customer_id"))
-    return gold.with_segment(totals, F.lit(as_of))
+    return gold.with_segment(totals, F.lit(reporting_date(as_of)))
 
 
 def segment_migration(
     spark: SparkSession,
     bronze_dir: str,
     earlier: date = PREVIOUS_REPORTING_DATE,
-    later: date = REPORTING_DATE,
+    later: date | None = None,
 ) -> DataFrame:
     """How many customers went from each gold segment to each other between two reporting dates.
 
     Each date sees only the purchases before it. Those without any at the earlier one are ``New``.
     """
-    marketplace = Marketplace(spark, bronze_dir)
+    marketplace, later = Marketplace(spark, bronze_dir), reporting_date(later)
     as_of = F.col("as_of")
     purchases = (
         gold.purchases(marketplace.order_rows, marketplace.items)

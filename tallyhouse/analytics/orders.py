@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import exact_sum
+from tallyhouse.functions.money import exact_sum, sum_of_amounts, unrounded
 from tallyhouse.functions.times import SECONDS_PER_DAY, days_between, month_start, seconds_between
 from tallyhouse.operators.calendar import daily_series, days_so_far
 from tallyhouse.operators.history import START, History
@@ -118,12 +118,12 @@ def payment_mix_monthly(spark: SparkSession, bronze_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("order_count"),
             F.count_if(F.col("methods") > 1).alias("mixed_order_count"),
-            F.sum("value").alias("total_value"),
+            sum_of_amounts(F.col("value")).alias("total_value"),
             F.try_divide(F.sum("installments"), F.sum("plans")).alias("avg_installments"),
         )
     )
-    value = F.col("total_value").cast("double")
-    month_value = F.sum("total_value").over(Window.partitionBy("order_month")).cast("double")
+    value = unrounded(mix.total_value)
+    month_value = unrounded(sum_of_amounts(mix.total_value, Window.partitionBy("order_month")))
     return mix.withColumns({"total_value": value, "value_share": F.try_divide(value, month_value)})
 
 

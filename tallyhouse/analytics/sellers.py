@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import exact_sum
+from tallyhouse.functions.money import exact_sum, unrounded
 from tallyhouse.functions.parsing import parse_time
 from tallyhouse.functions.times import SECONDS_PER_HOUR, seconds_between
 from tallyhouse.operators.history import History
@@ -45,17 +45,14 @@ def seller_revenue_concentration(spark: SparkSession, bronze_dir: str) -> DataFr
     marketplace = Marketplace(spark, bronze_dir)
     lines = marketplace.items.where(F.isnotnull("seller_id"))
     sales = lookup(lines, gold.delivered(marketplace.placed_orders), "order_id")
-    sellers = sales.groupBy("seller_id").agg(exact_sum("price").alias("revenue"))
+    sellers = sales.groupBy("seller_id").agg(unrounded(exact_sum("price")).alias("revenue"))
     ranked = rank_with_running_total(sellers, [F.desc("revenue"), F.asc("seller_id")], "revenue")
-    revenue, running, total = (
-        F.col(name).cast("double") for name in ("revenue", "running_total", "grand_total")
-    )
     return ranked.select(
         "seller_id",
-        revenue.alias("revenue"),
+        "revenue",
         F.col("rank").alias("seller_rank"),
-        F.try_divide(revenue, total).alias("revenue_share"),
-        F.try_divide(running, total).alias("cumulative_share"),
+        F.try_divide("revenue", "grand_total").alias("revenue_share"),
+        F.try_divide("running_total", "grand_total").alias("cumulative_share"),
     )
 
 

@@ -15,14 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import catalog
 from tallyhouse.jobs.full_run import run_warehouse, table_summary
 from tallyhouse.jobs.gold_refresh import refresh_gold
-from tallyhouse.jobs.ingest import ingest, start_feed
-from tallyhouse.jobs.run_log import TasksFailed, recent_runs, require_success
+from tallyhouse.jobs.ingest import FeedLoader, ingest
+from tallyhouse.jobs.nightly import nightly_history, run_night
+from tallyhouse.jobs.rollback import withdraw_loads
+from tallyhouse.jobs.run_log import TasksFailed, require_success
 from tallyhouse.jobs.silver_loads import load_summary, refresh_silver
 from tallyhouse.plans.reports import REPORTS
 from tallyhouse.quality.reconciliation import pending_rows_backlog
 from tallyhouse.schemas import FEED_COLUMNS
 from tallyhouse.session import build_session
 from tallyhouse.sources import landing
+from tallyhouse.sources.published import publish
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.alerts import UnpaidOrders
 from tallyhouse.streaming.batches import finish
@@ -45,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         for result in options.command(build_session(), options):
             result.show(options.rows, truncate=False)
-    except (TasksFailed, FileNotFoundError, AnalysisException, argparse.ArgumentError) as error:
+    except (TasksFailed, OSError, AnalysisException, argparse.ArgumentError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
@@ -65,6 +68,14 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     return [summary]
 
 
+def _nightly(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    """Like run, but go on past failed loads and record every table's size and control total."""
+    warehouse = Warehouse.open(spark, options.warehouse)
+    settings = {"strict": options.strict, "as_of": options.as_of, "dialect": _dialect(options)}
+    require_success(run_night(warehouse, options.landing, **settings))
+    return [nightly_history(warehouse)]
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     """List the landed files, and the records that a load would skip. Nothing is loaded."""
     counts = landing.check_files(spark, options.landing, _dialect(options))
@@ -78,9 +89,9 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]
     warehouse, dialect = Warehouse.open(spark, options.warehouse), _dialect(options)
     require_success(ingest(warehouse, options.landing, dialect=dialect))
     if options.every:
-        watch = partial(start_feed, warehouse, options.landing, dialect=dialect)
-        feeds = landing.landed_feeds(spark, options.landing)
-        finish(*(watch(feed, every=options.every) for feed in feeds))
+        feeds = landing.landed_feeds(spark, options.landing, dialect)
+        loaders = (FeedLoader(warehouse, options.landing, feed, dialect) for feed in feeds)
+        finish(*(loader.watch(options.every) for loader in loaders))
     return []
 
 
@@ -106,12 +117,23 @@ def _live(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     return [table.read() for table in tables]
 
 
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    """Take a period's loads out of bronze, repair silver and gold, and say what changed."""
+    warehouse = Warehouse.existing(spark, options.warehouse)
+    return [withdraw_loads(warehouse, options.start, options.end, options.as_of)]
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    """Give all tables lasting names in the session's catalog, which later runs keep current."""
+    publish(_warehouse(spark, options), options.prefix)
+    return []
+
+
 def _status(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     """Show the size of every table, the last day's task runs, and what waits for silver."""
     warehouse = _warehouse(spark, options)
-    runs = warehouse.run_log.read()
-    backlog = pending_rows_backlog(spark, warehouse.bronze_dir, runs)
-    return [table_summary(warehouse), recent_runs(runs), backlog]
+    backlog = pending_rows_backlog(spark, warehouse.bronze_dir, warehouse.run_log.read())
+    return [table_summary(warehouse), nightly_history(warehouse), backlog]
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
@@ -127,6 +149,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     if not settings.keys() <= set(accepted):
         raise argparse.ArgumentError(None, f"The parameters of {options.name} are {accepted}.")
     bronze_dir = Warehouse.bronze_folder(spark, options.folder)
+    if "warehouse_dir" in accepted and bronze_dir != options.folder:
+        settings.setdefault("warehouse_dir", options.folder)
     return _deliver(query(spark, bronze_dir, **settings), options.output)
 
 
@@ -144,7 +168,14 @@ def _deliver(rows: DataFrame, output: str | None) -> list[DataFrame]:
 
 
 def _dialect(options: argparse.Namespace) -> landing.CsvDialect:
-    return landing.CsvDialect(single_line_feeds=tuple(options.single_line))
+    return landing.CsvDialect(file_names=dict(options.file_names))
+
+
+def _feed_file(text: str) -> tuple[str, str]:
+    feed, _, name = text.partition("=")
+    if feed not in FEED_COLUMNS or not name:
+        raise argparse.ArgumentTypeError(f"Give FEED=NAME, with one of {list(FEED_COLUMNS)}.")
+    return feed, name
 
 
 def _setting(text: str) -> tuple[str, object]:
@@ -161,6 +192,9 @@ _ARGUMENTS = {
     "landing": {"help": "folder with one subfolder of CSV files per feed"},
     "warehouse": {"help": "folder of the warehouse"},
     "folder": {"help": "a warehouse, or a folder of bronze tables"},
+    "start": {"type": datetime.fromisoformat, "help": "the first load time to withdraw"},
+    "end": {"type": datetime.fromisoformat, "help": "the first later load time to keep"},
+    "prefix": {"help": "tables are named <prefix>_<layer>.<table>"},
     "statement": {"help": "tables go by their own names, such as fact_orders"},
     "tables": {"nargs": "+", "choices": _LIVE_TABLES, "metavar": "table", "help": "%(choices)s"},
     "--bronze": {"metavar": "FOLDER", "help": "read bronze tables that something else loads"},
@@ -171,12 +205,13 @@ _ARGUMENTS = {
     "--every": {"metavar": "INTERVAL", "help": "keep running and poll, e.g. '10 minutes'"},
     "--output": {"help": "write all rows to this new Parquet folder instead of printing some"},
     "--rows": {"type": int, "default": 50, "help": "the most rows to print"},
-    "--single-line": {
+    "--file": {
         "action": "append",
         "default": [],
-        "choices": FEED_COLUMNS,
-        "metavar": "FEED",
-        "help": "a feed with no line breaks inside fields, whose large files can be split",
+        "type": _feed_file,
+        "dest": "file_names",
+        "metavar": "FEED=NAME",
+        "help": "the file name or pattern of a feed that has no subfolder",
     },
     "--set": {
         "action": "append",
@@ -200,13 +235,16 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(argument, **_ARGUMENTS[argument])
         return own
 
-    loading, stored = ("landing", "warehouse", "--single-line"), ("warehouse", "--bronze")
+    loading, stored = ("landing", "warehouse", "--file"), ("warehouse", "--bronze")
     add("run", _run, *loading, "--strict", "--reset", "--as-of", "--rows")
-    add("check", _check, "landing", "--single-line", "--output", "--rows")
+    add("nightly", _nightly, *loading, "--strict", "--as-of", "--rows")
+    add("check", _check, "landing", "--file", "--output", "--rows")
     add("ingest", _ingest, *loading, "--every")
     add("silver", _silver, *stored, "--strict", "--rows")
     add("gold", _gold, *stored, "--as-of", "--rebuild", "--rows")
     add("live", _live, *stored, "tables", "--every", "--rows")
+    add("withdraw", _withdraw, "warehouse", "start", "end", "--as-of", "--rows")
+    add("publish", _publish, *stored, "prefix")
     add("status", _status, *stored, "--rows")
     add("sql", _sql, *stored, "statement", "--output", "--rows")
 

@@ -85,9 +85,10 @@ def product_categories(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def untranslated_categories(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The categories that fall back to their Portuguese name, with their number of products."""
-    products = Marketplace(spark, bronze_dir).product_categories
-    fallen_back = products.where(products.category_name_en == products.category_name_pt)
-    return _tally(fallen_back, category=products.category_name_en)
+    marketplace = Marketplace(spark, bronze_dir)
+    used = _tally(marketplace.product_categories, category=F.col("category_name_pt")).dropna()
+    translated = marketplace.raw("raw_category_translation").dropna()
+    return used.join(translated, used.category == translated.product_category_name, "anti")
 
 
 def product_volumes(spark: SparkSession, bronze_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import batch_time, days_between, time_literal
+from tallyhouse.functions.times import batch_time, days_between, time_literal, utc_now
 from tallyhouse.operators.history import CURRENT
-from tallyhouse.periods import LAST_DAILY_RUN, PREVIOUS_REPORTING_DATE
+from tallyhouse.periods import PREVIOUS_REPORTING_DATE
 from tallyhouse.plans import silver
 from tallyhouse.schemas import SILVER
 from tallyhouse.sources.bronze import load_times, read_table, split_by_load
@@ -20,19 +20,19 @@ def rows_per_load(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def last_day_arrivals(
-    spark: SparkSession, bronze_dir: str, now: datetime = LAST_DAILY_RUN
+    spark: SparkSession, bronze_dir: str, now: datetime | None = None
 ) -> DataFrame:
     """The rows that each bronze table received in the 24 hours up to ``now``."""
-    end = time_literal(now)
+    end = time_literal(now or utc_now())
     recent = F.col("load_ts").between(end - F.lit(timedelta(hours=24)), end)
     tables = load_times(spark, bronze_dir).groupBy("table_name")
     return tables.agg(F.count_if(recent).alias("row_count"))
 
 
 def bronze_freshness(
-    spark: SparkSession, bronze_dir: str, now: datetime | None = LAST_DAILY_RUN
+    spark: SparkSession, bronze_dir: str, now: datetime | None = None
 ) -> DataFrame:
-    """Each bronze table's last load and its age in days. ``now=None`` goes by the clock."""
+    """Each bronze table's last load and its age in days."""
     clock = time_literal(now) if now else batch_time()
     tables = load_times(spark, bronze_dir).groupBy("table_name")
     latest = tables.agg(F.max("load_ts").alias("last_load_ts"))
@@ -52,10 +52,11 @@ def versions_to_end(
     spark: SparkSession,
     bronze_dir: str,
     since: date = PREVIOUS_REPORTING_DATE,
-    run_time: datetime = LAST_DAILY_RUN,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """The versions that merging the customers loaded from ``since`` on would end, once ended."""
-    changes = silver.CUSTOMER_HISTORY.merge(*_history_and_batch(spark, bronze_dir, since), run_time)
+    history, batch = _history_and_batch(spark, bronze_dir, since)
+    changes = silver.CUSTOMER_HISTORY.merge(history, batch, run_time or utc_now())
     return changes.where(~F.col(CURRENT)).select(*SILVER["dim_customers"].names)
 
 
@@ -63,10 +64,11 @@ def versions_to_add(
     spark: SparkSession,
     bronze_dir: str,
     since: date = PREVIOUS_REPORTING_DATE,
-    run_time: datetime = LAST_DAILY_RUN,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """The versions that the same merge would add: current, open-ended, and from ``run_time`` on."""
-    changes = silver.CUSTOMER_HISTORY.merge(*_history_and_batch(spark, bronze_dir, since), run_time)
+    history, batch = _history_and_batch(spark, bronze_dir, since)
+    changes = silver.CUSTOMER_HISTORY.merge(history, batch, run_time or utc_now())
     return changes.where(CURRENT).select(*SILVER["dim_customers"].names)
 
 

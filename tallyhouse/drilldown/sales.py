@@ -5,11 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import exact_sum, rounded, rounded_ratio
-from tallyhouse.functions.times import days_between, midnight, month_start
+from tallyhouse.functions.money import amount, exact_sum, rounded, rounded_ratio
+from tallyhouse.functions.times import days_between, midnight, month_start, reporting_date
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rows import stack
-from tallyhouse.periods import REPORTING_DATE
 from tallyhouse.plans import gold
 from tallyhouse.plans.marketplace import Marketplace
 from tallyhouse.plans.reports import CUSTOMER_SEGMENTS
@@ -45,11 +44,11 @@ def status_conflicts(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def undelivered_order_ages(
-    spark: SparkSession, bronze_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession, bronze_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """The orders without a delivery time, and the calendar days since each was bought."""
     waiting = Marketplace(spark, bronze_dir).orders.where(F.isnull("delivered_ts"))
-    age = F.datediff(F.lit(as_of), "purchase_ts").cast("bigint")
+    age = F.datediff(F.lit(reporting_date(as_of)), "purchase_ts").cast("bigint")
     return waiting.select("order_id", "order_status", age.alias("age_days"))
 
 
@@ -92,12 +91,14 @@ def lifecycle_completeness(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def last_purchases(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """The purchase that each customer's recency is measured from."""
-    customers = Marketplace(spark, bronze_dir).order_rows.groupBy("customer_id")
+    """The purchase that each customer's recency is measured from: their last with any lines."""
+    marketplace = Marketplace(spark, bronze_dir)
+    purchases = gold.purchases(marketplace.order_rows, marketplace.items)
+    customers = purchases.dropna(subset="customer_id").groupBy("customer_id")
     return customers.agg(F.max("purchase_ts").alias("last_purchase_ts"))
 
 
-def segment_sizes(spark: SparkSession, bronze_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def segment_sizes(spark: SparkSession, bronze_dir: str, as_of: date | None = None) -> DataFrame:
     """The customers and the spend in each segment."""
     customers = CUSTOMER_SEGMENTS.build(Marketplace(spark, bronze_dir).table, as_of)
     return customers.groupBy("segment").agg(
@@ -155,8 +156,8 @@ def order_ledger(spark: SparkSession, bronze_dir: str) -> DataFrame:
         "payment": (marketplace.payments, "payment_value"),
     }
     return stack(
-        rows.select("order_id", F.lit(entry).alias("entry"), F.col(amount).alias("amount"))
-        for entry, (rows, amount) in sides.items()
+        rows.select("order_id", F.lit(entry).alias("entry"), F.col(money).alias("amount"))
+        for entry, (rows, money) in sides.items()
     )
 
 
@@ -170,8 +171,8 @@ def payments_by_value(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def installment_amounts(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """What one installment of each payment comes to; null where the plan has no installments."""
     payments = Marketplace(spark, bronze_dir).payments
-    amount = rounded_ratio(payments.payment_value, payments.payment_installments)
-    return payments.select("order_id", "payment_sequential", amount.alias("installment_value"))
+    each = rounded_ratio(amount("payment_value"), payments.payment_installments)
+    return payments.select("order_id", "payment_sequential", each.alias("installment_value"))
 
 
 def order_scores(spark: SparkSession, bronze_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
--- The categories whose English name is their Portuguese one.
-SELECT category_name_en AS category, count(*) AS row_count
+-- The categories for which no English name was ever sent.
+SELECT category_name_pt AS category, count(*) AS row_count
 FROM dim_products
-WHERE category_name_en = category_name_pt
+ANTI JOIN raw_category_translation
+    ON product_category_name = category_name_pt AND product_category_name_english IS NOT NULL
+WHERE category_name_pt IS NOT NULL
 GROUP BY ALL

@@ -1,46 +1,138 @@
 """Exact decimal arithmetic on amounts that are stored as doubles.
 
 A floating-point sum depends on the order of its terms, so a rounded report figure could change by
-a cent from one run to the next. Published figures are therefore added up as decimals, exact to a
-millionth, and rounded once, with halves going away from zero.
+a cent from one run to the next. Published figures are therefore added up as decimals and rounded
+once, with halves going away from zero.
+
+No decimal type spans all doubles, so an exact amount is a struct whose fields are summed apart:
+whole ``millionths``, the ``dust`` below them in units of 1e-21, and as a double whatever lies
+``beyond`` both, which is any value from 1e16 up. ``beyond`` is null only if the amount is.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_AMOUNT = "decimal(38,6)"
-# The widest type of which Spark multiplies three values without dropping digits.
-_FACTOR = "decimal(12,4)"
+_WHOLE = "decimal(38,0)"
+_FIELDS = ("millionths", "dust", "beyond")
+_DUST_PER_MILLIONTH = 10**15
+
+
+def amount(number: str) -> Column:
+    """A numeric column or SQL expression as an exact amount."""
+    return F.struct(*(F.expr(sql).alias(name) for name, sql in _fields_of(number).items()))
+
+
+def exact_sum(number: str) -> Column:
+    """Aggregate: the exact amount that a numeric column adds up to; null if it has no values."""
+    fields = _fields_of(number).items()
+    return F.struct(*(F.expr(f"sum({sql})").alias(name) for name, sql in fields))
+
+
+def sum_of_amounts(amounts: Column, over: WindowSpec | None = None) -> Column:
+    """The sum of exact amounts, as an aggregate or ``over`` a window."""
+    sums = {name: F.sum(amounts[name]) for name in _FIELDS}
+    return F.struct(*((sums[name].over(over) if over else sums[name]).alias(name) for name in sums))
+
+
+def whole_sum(column: str) -> Column:
+    """Aggregate: the sum of 64-bit whole numbers, which may itself be larger."""
+    return F.sum(F.col(column).cast(_WHOLE))
+
+
+def times(total: Column, factor: Column) -> Column:
+    """An exact amount times a whole number."""
+    return F.struct(*((total[name] * factor).alias(name) for name in _FIELDS))
+
+
+def decimal_sum(one: str, other: str) -> Column:
+    """The double nearest to the decimal sum of two doubles: 0.1 and 0.2 give 0.3."""
+    return F.expr(
+        f"""CASE WHEN {_in_millionths(one)} AND {_in_millionths(other)}
+            THEN (rint({one} * 1e6) + rint({other} * 1e6)) / 1e6
+            ELSE coalesce(double({_decimal(one)} + {_decimal(other)}), {one} + {other}) END"""
+    )
 
 
-def exact_sum(column: str) -> Column:
-    """Aggregate: the decimal sum of a numeric column, or null if it has no values."""
-    return F.sum(F.col(column).cast(_AMOUNT))
+def unrounded(total: Column) -> Column:
+    """An exact amount as a double."""
+    millionths, dust = _carried(total)
+    return (millionths / 1_000_000).cast("double") + dust / 1e21 + total["beyond"]
 
 
 def rounded(total: Column, places: int = 2) -> Column:
-    """A decimal total as a published figure."""
-    return F.round(total, places).cast("double")
+    """An exact amount as a published figure."""
+    return F.round(_cut(total) / 1_000_000, places).cast("double") + _huge(total)
 
 
 def rounded_ratio(total: Column, count: Column, places: int = 2) -> Column:
-    """``total / count`` as a published figure, or null if the count is 0.
+    """An exact amount over a whole ``count`` as a published figure, or null if the count is 0.
 
     Decimal division rounds its own result, and rounding twice can be a cent off. So the quotient
-    is cut, not rounded, one digit past the last published place.
+    is cut, not rounded, to whole millionths first.
     """
-    shift = 10 ** (places + 1)
-    scaled = total.cast(_AMOUNT) * shift
-    divisor = F.nullif(count, F.lit(0))
-    cut = (scaled - scaled % divisor) / divisor
-    return rounded(cut / shift, places)
+    millionths, divisor = _cut(total), F.nullif(count, F.lit(0))
+    quotient = (millionths - millionths % divisor) / divisor
+    return F.round(quotient / 1_000_000, places).cast("double") + _huge(total) / divisor
 
 
 def rounded_volume(length: str, height: str, width: str) -> Column:
-    """The product of three measures, to 2 places.
+    """The exact decimal product of three measures, rounded to 2 places.
 
-    It is exact for measures of up to 8 whole digits and 4 decimals, and floating-point beyond.
+    Spark multiplies three short decimals without loss. Of longer measures, the 17 significant
+    digits are multiplied as whole numbers, in two parts. The product is cut to its first 32 or
+    more digits, which is all that rounding it to a double's worth of cents can depend on.
     """
-    sides = [F.col(name) for name in (length, height, width)]
-    a, b, c = (F.when(side.try_cast(_FACTOR) == side, side.try_cast(_FACTOR)) for side in sides)
-    return F.coalesce(rounded(a * b * c), rounded(sides[0] * sides[1] * sides[2]))
+    sides = (length, height, width)
+    narrow = {side: f"try_cast({side} AS decimal(12,4))" for side in sides}
+    short = " * ".join(f"if({cast} = {side}, {cast}, NULL)" for side, cast in narrow.items())
+
+    spelled = [f"if({side} IS NULL, NULL, format_string('%.16e', {side}))" for side in sides]
+    a, b, c = (f"cast(replace(split_part({text}, 'e', 1), '.') AS {_WHOLE})" for text in spelled)
+    power = " + ".join(f"int(split_part({text}, 'e', 2)) - 16" for text in spelled)
+    base = 10**17
+    digits = f"({a} * {b} div {base}) * {c} + ({a} * {b} % {base}) * {c} div {base}"
+    product = f"concat({digits}, 'E', {power} + 17)"
+    return F.expr(
+        f"""coalesce(double(round({short}, 2)), double(try_cast({product} AS decimal(38,2))),
+            double({product}))"""
+    )
+
+
+def _in_millionths(number: str) -> str:
+    """Whether a double is a modest whole number of millionths, as nearly all amounts are."""
+    return f"abs({number}) < 1e9 AND rint({number} * 1e6) / 1e6 = {number}"
+
+
+def _decimal(number: str) -> str:
+    return f"try_cast({number} AS decimal(37,21))"
+
+
+def _fields_of(number: str) -> dict[str, str]:
+    number = f"double({number})"
+    usual, coarse = _in_millionths(number), f"try_cast({number} AS decimal(22,6))"
+    dust = f"cast({_decimal(number)} - {coarse} AS decimal(21,21)) * {10**21}"
+    millionths = f"if({usual}, bigint(rint({number} * 1e6)), cast({coarse} * 1000000 AS {_WHOLE}))"
+    return {
+        "millionths": millionths,
+        "dust": f"if({usual}, NULL, cast({dust} AS {_WHOLE}))",
+        "beyond": f"if({usual}, 0, {number} - coalesce(double({_decimal(number)}), 0))",
+    }
+
+
+def _carried(total: Column) -> tuple[Column, Column]:
+    """The millionths rounded down, and the dust that is left above them."""
+    dust = F.coalesce(total["dust"], F.lit(0))
+    left = F.pmod(dust, F.lit(_DUST_PER_MILLIONTH))
+    carry = F.call_function("div", dust - left, F.lit(_DUST_PER_MILLIONTH))
+    return F.coalesce(total["millionths"], F.lit(0)) + carry, left
+
+
+def _cut(total: Column) -> Column:
+    """Whole millionths, cut towards zero, which moves no amount across a half cent."""
+    millionths, dust = _carried(total)
+    return millionths + ((dust > 0) & (millionths < 0)).cast("int")
+
+
+def _huge(total: Column) -> Column:
+    """What lies beyond the decimals, without any digits too small for them."""
+    return F.rint(total["beyond"])

@@ -19,6 +19,11 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def reporting_date(as_of: date | None) -> date:
+    """The date that a report is made for: the one given, or else today."""
+    return as_of or utc_now().date()
+
+
 def time_literal(moment: date | datetime | None) -> Column:
     """A ``timestamp_ntz`` constant. A date stands for its midnight."""
     return F.lit(moment.isoformat() if moment else None).cast("timestamp_ntz")

@@ -5,18 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse import schemas
-from tallyhouse.functions.money import exact_sum
+from tallyhouse.functions.money import exact_sum, unrounded
 from tallyhouse.jobs.gold_refresh import refresh_gold
 from tallyhouse.jobs.ingest import ingest
 from tallyhouse.jobs.run_log import require_success
 from tallyhouse.jobs.silver_loads import refresh_silver
 from tallyhouse.operators.rows import stack
-from tallyhouse.plans.reports import REPORTS
+from tallyhouse.plans.reports import REPORTS, TableReader
+from tallyhouse.schemas import LAYERS
 from tallyhouse.sources.landing import DEFAULT_DIALECT, CsvDialect
 from tallyhouse.sources.warehouse import Warehouse
 
-_LAYERS = {"bronze": schemas.BRONZE, "silver": schemas.SILVER, "gold": schemas.GOLD}
 _CONTROL_COLUMNS = {
     "fact_order_items": "total_value",
     "fact_payments": "payment_value",
@@ -49,14 +48,20 @@ def run_warehouse(
 
 def table_summary(warehouse: Warehouse) -> DataFrame:
     """Each stored table's layer and size, and the sum of its main money column if it has one."""
+    return summarize_tables(warehouse.read)
+
+
+def summarize_tables(table: TableReader) -> DataFrame:
+    """The ``table_summary`` of the tables that ``table`` returns by name."""
 
     def summarize(layer: str, name: str) -> DataFrame:
-        total = exact_sum(_CONTROL_COLUMNS[name]) if name in _CONTROL_COLUMNS else F.lit(None)
-        return warehouse.read(name).agg(
+        money = _CONTROL_COLUMNS.get(name)
+        total = unrounded(exact_sum(money)) if money else F.lit(None)
+        return table(name).agg(
             F.lit(name).alias("table_name"),
             F.lit(layer).alias("layer"),
             F.count("*").alias("row_count"),
             total.cast("double").alias("control_total"),
         )
 
-    return stack(summarize(layer, name) for layer, tables in _LAYERS.items() for name in tables)
+    return stack(summarize(layer, name) for layer, tables in LAYERS.items() for name in tables)

@@ -1,28 +1,39 @@
 """Keep the five stored reports in step with silver.
 
 Beside each report lie its unrounded totals, with a note of how far into each fact table they reach.
-A refresh corrects them for the orders that later fact rows name, and publishes the report anew.
+A refresh scans each fact table once, for the orders that later rows name. It corrects the totals
+that those orders touch and rewrites only the report rows that follow from them.
 """
 
-import hashlib
-from datetime import date
+import threading
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import exact_sum
+from tallyhouse.functions.money import exact_sum, unrounded
 from tallyhouse.functions.times import utc_now
-from tallyhouse.jobs.run_log import require_success, run_tasks
+from tallyhouse.jobs.run_log import TaskRun, require_success, run_tasks
+from tallyhouse.jobs.stored_report import StoredReport
 from tallyhouse.operators.history import CURRENT
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_null_safe, rows_with_keys, stored_keys
 from tallyhouse.operators.rows import stack
-from tallyhouse.plans.reports import REPORTS, Report
+from tallyhouse.plans.reports import FACT, REPORTS, Report
 from tallyhouse.schemas import SILVER
 from tallyhouse.sources.scratch import materialized
+from tallyhouse.sources.tables import KeyedTable, Table
 from tallyhouse.sources.warehouse import Warehouse
 
 _POSITION_SEPARATOR = "x"
+# Each fact table with the columns that any report needs.
+_FACTS = {
+    name: sorted({column for report in REPORTS for column in report.facts.get(name, ())})
+    for name in SILVER
+    if any(name in report.facts for report in REPORTS)
+}
 
 
 def refresh_gold(
@@ -40,15 +51,28 @@ def refresh_gold(
     Returns:
         A lazy comparison of each report before and after, which costs nothing unless it is read.
     """
-    started = utc_now()
-    refresh = partial(_refresh, warehouse, as_of=as_of or started.date(), rebuild=rebuild)
-    tasks = {f"t_{report.name}": partial(refresh, report) for report in REPORTS}
     before = [warehouse.read(report.name) for report in REPORTS]
-    require_success(run_tasks(warehouse, tasks, started))
+    require_success(run_gold_tasks(warehouse, as_of, rebuild=rebuild))
     after = [warehouse.read(report.name) for report in REPORTS]
     return stack(map(compare_states, REPORTS, before, after))
 
 
+def run_gold_tasks(
+    warehouse: Warehouse,
+    as_of: date | None = None,
+    *,
+    rebuild: bool = False,
+    run_time: datetime | None = None,
+) -> list[TaskRun]:
+    """Refresh the reports side by side, log that, and return how each refresh ended."""
+    run_time = run_time or utc_now()
+    with ExitStack() as scratch:
+        facts = _Facts(warehouse, scratch)
+        refresh = partial(_refresh, warehouse, facts, as_of or run_time.date(), rebuild)
+        tasks = {report.name: partial(refresh, report) for report in REPORTS}
+        return run_tasks(warehouse, tasks, run_time)
+
+
 def compare_states(report: Report, before: DataFrame, after: DataFrame) -> DataFrame:
     """One row that says how a report changed, matching its rows by key."""
     old = before.select(*report.key, F.struct("*").alias("old"))
@@ -59,47 +83,102 @@ def compare_states(report: Report, before: DataFrame, after: DataFrame) -> DataF
         F.count("new").alias("rows_after"),
         F.count_if(F.isnull("old")).alias("rows_inserted"),
         F.count_if(F.col("old") != F.col("new")).alias("rows_updated"),
-        exact_sum(f"new.{report.amount}").cast("double").alias("control_total"),
+        unrounded(exact_sum(f"new.{report.amount}")).alias("control_total"),
     )
 
 
-def _refresh(warehouse: Warehouse, report: Report, as_of: date, rebuild: bool) -> int:
-    def dimension(name: str) -> DataFrame:
-        rows = warehouse.read(name)
-        return rows.where(CURRENT) if CURRENT in rows.columns else rows
-
-    target, fingerprint = warehouse.gold(report.name), _fingerprint(warehouse, report, as_of)
-    if target.label() == fingerprint and not rebuild:
+class _Facts:
+    """The fact tables as they stand at the start of a refresh, shared by its tasks."""
+
+    def __init__(self, warehouse: Warehouse, scratch: ExitStack):
+        self._tables = {name: warehouse.silver(name) for name in _FACTS}
+        self.positions = {name: table.next_version() for name, table in self._tables.items()}
+        self._scratch, self._fetched, self._lock = scratch, {}, threading.Lock()
+
+    def whole(self, name: str) -> DataFrame:
+        return self._tables[name].read(before=self.positions[name])
+
+    def since(self, start: dict[str, int]) -> tuple[DataFrame, DataFrame]:
+        """The earlier entries of the orders that later ones name, and those later ones.
+
+        The first are fetched once for all reports that start at the same place.
+        """
+        fresh = self._entries(
+            lambda name, table: table.read_added(range(start[name], self.positions[name]))
+        )
+        label = _label(start.values())
+        with self._lock:
+            if label not in self._fetched:
+                earlier = self._entries(lambda name, table: table.read(before=start[name]))
+                with stored_keys(fresh.dropna(subset="order_id"), ["order_id"]) as orders:
+                    affected = materialized(rows_with_keys(earlier, orders, ["order_id"]))
+                    self._fetched[label] = self._scratch.enter_context(affected)
+        return self._fetched[label], fresh
+
+    def _entries(self, read: Callable[[str, Table], DataFrame]) -> DataFrame:
+        return stack(
+            read(name, table).select(F.lit(name).alias(FACT), *_FACTS[name])
+            for name, table in self._tables.items()
+        )
+
+
+def _refresh(
+    warehouse: Warehouse, facts: _Facts, as_of: date, rebuild: bool, report: Report
+) -> int:
+    """Bring one report up to date, and return the number of its rows that were written."""
+    stored = StoredReport(report, warehouse.gold(report.name))
+    _update_totals(stored, facts, rebuild)
+
+    dimensions = (warehouse.silver(name) for name in report.dimensions if name in SILVER)
+    versioned = [stored.totals, *dimensions]
+    # A change in one of these may concern every row. Bronze only grows, so its size tells.
+    conditions = [warehouse.read(name).count() for name in report.dimensions if name not in SILVER]
+    conditions += [as_of.toordinal()] if report.dated else []
+    state = [*(table.next_version() for table in versioned), *conditions]
+    last_state = _positions(stored.table.label())
+    if state == last_state:
         return 0
-    totals = _update_totals(warehouse, report, rebuild)
-    target.replace(report.from_totals(totals, dimension, as_of), label=fingerprint)
-    return target.read().count()
-
-
-def _update_totals(warehouse: Warehouse, report: Report, rebuild: bool) -> DataFrame:
-    """Store and return the report's totals over the fact tables as they stand."""
-    stored = warehouse.gold(report.name).companion("totals")
-    facts = {name: warehouse.silver(name) for name in report.facts}
-    end = {name: table.next_version() for name, table in facts.items()}
-    label, last_label = _POSITION_SEPARATOR.join(map(str, end.values())), stored.label()
-
-    if rebuild or not last_label:
-        stored.replace(report.add_up(lambda name: facts[name].read(before=end[name])), label=label)
-    elif label != last_label:
-        start = dict(zip(facts, map(int, last_label.split(_POSITION_SEPARATOR)), strict=True))
-        earlier = report.entries(lambda name: facts[name].read(before=start[name]))
-        fresh = report.entries(lambda name: facts[name].read_added(range(start[name], end[name])))
-        with materialized(report.affected(earlier, fresh)) as affected:
-            stored.replace(report.revise(stored.read(), affected, fresh), label=label)
-    return stored.read()
-
-
-def _fingerprint(warehouse: Warehouse, report: Report, as_of: date) -> str:
-    """Names the state of everything that a report depends on, without reading any rows."""
-    parts = [as_of.isoformat()] if report.dated else []
-    for name in [*report.facts, *report.dimensions]:
-        if name in SILVER:
-            parts.append(str(warehouse.silver(name).next_version()))
+
+    def dimension(name: str, keys: DataFrame | None) -> DataFrame:
+        if keys is None:
+            rows = warehouse.read(name)
+        elif name in SILVER and isinstance(table := warehouse.silver(name), KeyedTable):
+            rows = table.read_matching(keys, [report.grain])
         else:
-            parts += sorted(warehouse.read(name).inputFiles())
-    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
+            rows = rows_with_keys(warehouse.read(name), keys, [report.grain])
+        return rows.where(CURRENT) if CURRENT in rows.columns else rows
+
+    touched = None
+    if last_state and last_state[len(versioned) :] == conditions:
+        touched = _written_since(versioned, last_state, report.grain)
+    version = stored.table.next_version()
+    stored.publish(touched, dimension, as_of, label=_label(state))
+    return (stored.table.read() if touched is None else stored.table.read_added([version])).count()
+
+
+def _update_totals(stored: StoredReport, facts: _Facts, rebuild: bool) -> None:
+    report, label = stored.report, _label(facts.positions.values())
+    start = dict(zip(facts.positions, _positions(stored.totals.label())))
+    if rebuild or not start:
+        stored.totals.replace(report.add_up(facts.whole), label=label)
+    elif any(start[name] != facts.positions[name] for name in report.facts):
+        stored.revise_totals(report.changes(*facts.since(start)), label=label)
+
+
+def _written_since(tables: list[Table], positions: list[int], column: str) -> DataFrame | None:
+    """A column of the rows that tables gained from these versions on; None if one was replaced."""
+    added = []
+    for table, position in zip(tables, positions):
+        numbers = range(position, table.next_version())
+        if not set(numbers) <= {each.number for each in table.versions() if not each.replaces_all}:
+            return None
+        added.append(table.read_added(numbers).select(column))
+    return stack(added)
+
+
+def _label(positions: Iterable[int]) -> str:
+    return _POSITION_SEPARATOR.join(map(str, positions))
+
+
+def _positions(label: str) -> list[int]:
+    return [int(position) for position in label.split(_POSITION_SEPARATOR) if position]

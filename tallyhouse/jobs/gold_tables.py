@@ -10,11 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.rows import row_counts
-from tallyhouse.periods import REPORTING_DATE
 from tallyhouse.plans import reports
 from tallyhouse.plans.marketplace import Marketplace
 from tallyhouse.plans.reports import REPORTS, Report
 from tallyhouse.session import side_by_side
+from tallyhouse.sources.published import republish
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -22,6 +22,7 @@ def publish_from_bronze(warehouse: Warehouse, report: Report, as_of: date | None
     """Replace a stored report with one over all of bronze. ``as_of`` defaults to today."""
     marketplace = Marketplace(warehouse.spark, warehouse.bronze_dir)
     warehouse.gold(report.name).replace(report.build(marketplace.table, as_of))
+    republish(warehouse, [report.name])
 
 
 def rpt_daily_revenue(
@@ -56,9 +57,9 @@ def rpt_customer_segments(
     spark: SparkSession,
     bronze_dir: str,
     warehouse_dir: str | None = None,
-    as_of: date | None = REPORTING_DATE,
+    as_of: date | None = None,
 ) -> DataFrame:
-    """Each customer's recency, frequency, spend and segment. ``as_of=None`` means today."""
+    """Each customer's recency, frequency, spend and segment on ``as_of``, today by default."""
     warehouse = Warehouse.open(spark, warehouse_dir, bronze_dir=bronze_dir)
     publish_from_bronze(warehouse, reports.CUSTOMER_SEGMENTS, as_of)
     return warehouse.read(reports.CUSTOMER_SEGMENTS.name)

@@ -1,49 +1,91 @@
 """Landed CSV files to bronze tables, each file exactly once."""
 
+import logging
+from collections import Counter
 from collections.abc import Iterable
+from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.times import batch_time, time_literal, utc_now
-from tallyhouse.jobs.run_log import TaskRun, run_tasks
+from tallyhouse.functions.times import time_literal, utc_now
+from tallyhouse.jobs.run_log import SKIPPED, NothingToDo, TaskRun, require_success, run_tasks
 from tallyhouse.operators.rows import stack
-from tallyhouse.schemas import FEED_COLUMNS, LOAD_TS, SOURCE_FILE, TEXT, bronze_name, table_schema
-from tallyhouse.sources import files
-from tallyhouse.sources.bronze import table_path
-from tallyhouse.sources.landing import DEFAULT_DIALECT, CsvDialect, landed_feeds, stream_feed
+from tallyhouse.schemas import FEED_COLUMNS, LOAD_TS, SOURCE_FILE, bronze_name
+from tallyhouse.sources import bronze, files, landing
+from tallyhouse.sources.landing import DEFAULT_DIALECT, MALFORMED, CsvDialect
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.batches import finish, with_trigger
+from tallyhouse.streaming.batches import drain, new_files, with_trigger
 
+FILES_PER_BATCH = 10_000
 
-def start_feed(
-    warehouse: Warehouse,
-    landing_dir: str,
-    feed: str,
-    *,
-    dialect: CsvDialect = DEFAULT_DIALECT,
-    load_time: datetime | None = None,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Start appending a feed's new files to its bronze table, skipping malformed records.
-
-    A file is known by its path. Spark's file sink commits rows together with the files they came
-    from, so a restart neither loses nor repeats any. With ``every`` the query keeps watching the
-    folder; without it, it stops once it has caught up. Rows are stamped with ``load_time``, or
-    else with the start of their batch.
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class FeedLoader:
+    """Appends a feed's new files to its bronze table, skipping malformed records.
+
+    A stream reports the files as they land. A file is known by its path, and rows are committed
+    together with the paths they came from, so a restart neither loses nor repeats any.
+
+    Attributes:
+        load_time: What rows are stamped with; by default the start of their batch.
+        tally: The ``files``, ``rows`` and ``skipped`` records that this loader has taken so far.
     """
-    table = bronze_name(feed)
-    stamp = time_literal(load_time) if load_time else batch_time()
-    rows = stream_feed(warehouse.spark, landing_dir, feed, dialect).withColumn(LOAD_TS, stamp)
-    counted = rows.observe("loaded", F.count("*").alias("rows"))
-    return with_trigger(counted.writeStream, every).start(
-        table_path(warehouse.bronze_dir, table),
-        format="parquet",
-        checkpointLocation=files.child(warehouse.bronze_dir, "_checkpoints", table),
-    )
+
+    warehouse: Warehouse
+    landing_dir: str
+    feed: str
+    dialect: CsvDialect = DEFAULT_DIALECT
+    load_time: datetime | None = None
+    tally: Counter = field(default_factory=Counter)
+
+    def catch_up(self) -> int:
+        """Load what has landed since the last run, and return the number of rows."""
+        spark = self.warehouse.spark
+        if files.matching(spark, self.dialect.location(self.landing_dir, self.feed)):
+            drain(self._arrivals(), self._checkpoint(), self._load)
+            landing.require_visible(spark, self.landing_dir, self.feed, self.dialect)
+        elif self.feed in (self.dialect.file_names or {}):
+            raise NothingToDo(f"{self.dialect.file_names[self.feed]} has not landed.")
+        return self.tally["rows"]
+
+    def watch(self, every: str) -> StreamingQuery:
+        """Keep loading, at an interval such as ``"10 minutes"``."""
+        writer = self._arrivals().writeStream.foreachBatch(self._load)
+        return with_trigger(writer, every).start(checkpointLocation=self._checkpoint())
+
+    def _arrivals(self) -> DataFrame:
+        location = self.dialect.location(self.landing_dir, self.feed)
+        return new_files(self.warehouse.spark, location, FILES_PER_BATCH)
+
+    def _checkpoint(self) -> str:
+        return files.child(self.warehouse.bronze_dir, "_checkpoints", bronze_name(self.feed))
+
+    def _load(self, arrived: DataFrame, _batch_id: int) -> None:
+        spark, table = arrived.sparkSession, bronze_name(self.feed)
+        path = landing.relative_path(spark, self.landing_dir, "uri").alias(SOURCE_FILE)
+        known = bronze.loaded_paths(spark, self.warehouse.bronze_dir, table)
+        new = dict(arrived.select(path, "uri").join(known, SOURCE_FILE, "anti").collect())
+        if not new:
+            return
+        uris = list(new.values())
+        records = landing.read_files(spark, self.landing_dir, self.feed, uris, self.dialect)
+        counts = Observation()
+        counted = records.observe(
+            counts,
+            F.count_if(F.isnull(MALFORMED)).alias("rows"),
+            F.count(MALFORMED).alias("skipped"),
+        )
+        stamp = time_literal(self.load_time or utc_now())
+        rows = landing.well_formed(counted).withColumn(LOAD_TS, stamp)
+        bronze.append_load(self.warehouse.bronze_dir, table, rows, bronze.path_table(spark, new))
+        self.tally.update(files=len(new), **counts.get)
+        if counts.get["skipped"]:
+            logger.warning("%s skipped %d malformed records", table, counts.get["skipped"])
 
 
 def ingest(
@@ -54,34 +96,49 @@ def ingest(
     dialect: CsvDialect = DEFAULT_DIALECT,
     load_time: datetime | None = None,
 ) -> list[TaskRun]:
-    """Load every file that has landed since the last run, all feeds side by side, and log it."""
-    landed = landed_feeds(warehouse.spark, landing_dir)
-    load_time = load_time or utc_now()
+    """Load every file that has landed since the last run, all feeds side by side, and log it.
 
-    def load(feed: str) -> int:
-        if feed not in landed:
-            return 0
-        query = start_feed(warehouse, landing_dir, feed, dialect=dialect, load_time=load_time)
-        finish(query)
-        batches = [progress.observedMetrics for progress in query.recentProgress]
-        return sum(metrics["loaded"].rows for metrics in batches if "loaded" in metrics)
+    A folder without any feed is an error. A feed whose named file is missing is logged as skipped.
+    """
+    landing.landed_feeds(warehouse.spark, landing_dir, dialect)
+    return [run for _, run in _run_loaders(warehouse, landing_dir, feeds, dialect, load_time)]
 
-    warehouse.create_tables()
-    tasks = {f"t_{bronze_name(feed)}": partial(load, feed) for feed in feeds}
-    return run_tasks(warehouse, tasks, load_time)
+
+def load_named_files(
+    warehouse: Warehouse, landing_dir: str, dialect: CsvDialect, load_time: datetime | None = None
+) -> DataFrame:
+    """Load the file that ``dialect`` names for each feed, and report on each table.
+
+    Its ``status`` is ``missing``, ``already_loaded`` or ``loaded``. Beside this run's
+    ``rows_loaded`` and ``records_skipped`` stand the table's rows and the length of their text.
+    """
+    outcomes = _run_loaders(warehouse, landing_dir, dialect.file_names, dialect, load_time)
+    require_success(run for _, run in outcomes)
+
+    def report(loader: FeedLoader, run: TaskRun) -> DataFrame:
+        found = "loaded" if loader.tally["files"] else "already_loaded"
+        length = F.length(F.concat_ws("", *FEED_COLUMNS[loader.feed]))
+        return warehouse.read(run.name).agg(
+            F.lit(run.name).alias("table_name"),
+            F.lit("missing" if run.state == SKIPPED else found).alias("status"),
+            F.lit(loader.tally["rows"]).cast("bigint").alias("rows_loaded"),
+            F.lit(loader.tally["skipped"]).cast("bigint").alias("records_skipped"),
+            F.count("*").alias("table_rows"),
+            F.zeroifnull(F.sum(length)).alias("text_length"),
+        )
+
+    return stack(report(*outcome) for outcome in outcomes)
 
 
 def loaded_files(warehouse: Warehouse) -> DataFrame:
     """For each file that reached bronze: its table, its stored rows and their missing fields."""
 
     def rows_of(feed: str) -> DataFrame:
-        table, columns = bronze_name(feed), FEED_COLUMNS[feed]
-        schema = table_schema(**dict.fromkeys([*columns, SOURCE_FILE], TEXT))
-        reader = warehouse.spark.read.schema(schema)
-        return reader.parquet(table_path(warehouse.bronze_dir, table)).select(
+        table = bronze_name(feed)
+        return bronze.read_with_origin(warehouse.spark, warehouse.bronze_dir, table).select(
             F.col(SOURCE_FILE).alias("file_path"),
             F.lit(table).alias("table_name"),
-            sum(F.isnull(name).cast("int") for name in columns).alias("null_fields"),
+            sum(F.isnull(name).cast("int") for name in FEED_COLUMNS[feed]).alias("null_fields"),
         )
 
     return (
@@ -89,3 +146,17 @@ def loaded_files(warehouse: Warehouse) -> DataFrame:
         .groupBy("file_path", "table_name")
         .agg(F.count("*").alias("rows_loaded"), F.sum("null_fields").alias("null_fields"))
     )
+
+
+def _run_loaders(
+    warehouse: Warehouse,
+    landing_dir: str,
+    feeds: Iterable[str],
+    dialect: CsvDialect,
+    load_time: datetime | None,
+) -> list[tuple[FeedLoader, TaskRun]]:
+    warehouse.create_tables()
+    load_time = load_time or utc_now()
+    loaders = [FeedLoader(warehouse, landing_dir, feed, dialect, load_time) for feed in feeds]
+    tasks = {bronze_name(loader.feed): loader.catch_up for loader in loaders}
+    return list(zip(loaders, run_tasks(warehouse, tasks, load_time), strict=True))

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import utc_now
+from tallyhouse.operators.dedup import one_per_key
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.periods import PREVIOUS_REPORTING_DATE
 from tallyhouse.plans import silver
 from tallyhouse.schemas import CURRENT_ORDERS, LOAD_TS
 from tallyhouse.sources.bronze import split_by_load
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialized
 from tallyhouse.sources.tables import KeyedTable
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -27,10 +28,11 @@ def merge_orders(table: KeyedTable, raw_orders: DataFrame) -> None:
     The stored row competes with the incoming ones by load time, so batches may be merged in any
     order, and more than once.
     """
-    incoming = silver.clean_orders(raw_orders)
-    known = table.read_matching(incoming, table.key).withColumnRenamed("load_ts", LOAD_TS)
-    winners = silver.latest_orders(incoming.union(known.select(*incoming.columns)))
-    table.upsert(winners.withColumnRenamed(LOAD_TS, "load_ts"))
+    latest = one_per_key(silver.clean_orders(raw_orders), table.key, newest=LOAD_TS)
+    with materialized(latest) as incoming:
+        known = table.read_matching(incoming, table.key).withColumnRenamed("load_ts", LOAD_TS)
+        winners = silver.latest_orders(incoming.union(known.select(*incoming.columns)))
+        table.upsert(winners.withColumnRenamed(LOAD_TS, "load_ts"))
 
 
 def orders_upsert(
@@ -57,7 +59,7 @@ def merge_customers(table: KeyedTable, raw_customers: DataFrame, run_time: datet
     history = silver.CUSTOMER_HISTORY
     batch = materialize(silver.latest_customers(raw_customers))
     known = materialize(table.read_matching(batch, ["customer_id"]))
-    table.upsert(history.merge(known, batch, run_time))
+    table.upsert(history.merged_keys(known, batch, run_time))
 
     action = F.col("action")
     stored = known.groupBy("customer_id").agg(F.count("*").alias("stored"))

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import time_literal, utc_now
 from tallyhouse.operators.rows import literal_table
-from tallyhouse.periods import LAST_DAILY_RUN
 from tallyhouse.schemas import TASK_RUNS
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.bronze import read_table
+from tallyhouse.sources.published import republish
 from tallyhouse.sources.warehouse import Warehouse
 
 SUCCEEDED = "SUCCEEDED"
 FAILED = "FAILED"
+SKIPPED = "SKIPPED"
 
 logger = logging.getLogger(__name__)
 
@@ -40,14 +41,24 @@ class TasksFailed(RuntimeError):
     """Some tasks of a layer failed. The others have finished, and all are in the run log."""
 
 
+class NothingToDo(Exception):
+    """A task's input is missing. It is logged as skipped: neither a success nor a failure."""
+
+
 def run_tasks(
     warehouse: Warehouse, tasks: Mapping[str, Callable[[], int]], scheduled_time: datetime
 ) -> list[TaskRun]:
-    """Run independent tasks side by side and log them. A failure does not stop the others."""
+    """Run independent tasks side by side, log them, and bring any published names up to date.
+
+    A failure does not stop the others.
+    """
 
     def attempt(name: str) -> TaskRun:
         try:
             rows = tasks[name]()
+        except NothingToDo as reason:
+            logger.warning("%s was skipped: %s", name, reason)
+            return TaskRun(name, SKIPPED, scheduled_time, utc_now(), None, 0)
         except Exception as error:
             logger.error("%s failed: %s", name, error)
             message = f"{type(error).__name__}: {error}"
@@ -58,6 +69,7 @@ def run_tasks(
     runs = side_by_side(warehouse.spark, attempt, tasks)
     entries = [[getattr(run, column) for column in TASK_RUNS.names] for run in runs]
     warehouse.run_log.append(literal_table(warehouse.spark, entries, TASK_RUNS))
+    republish(warehouse)
     return runs
 
 
@@ -75,6 +87,16 @@ def recent_runs(task_runs: DataFrame, now: datetime | None = None, hours: int =
     return recent.orderBy(F.desc("scheduled_time"), "name")
 
 
-def run_history(spark: SparkSession, bronze_dir: str, now: datetime = LAST_DAILY_RUN) -> DataFrame:
-    """State, times and errors of the last 24 hours' runs in a scheduler's ``task_runs`` export."""
+def run_history(
+    spark: SparkSession,
+    bronze_dir: str,
+    warehouse_dir: str | None = None,
+    now: datetime | None = None,
+) -> DataFrame:
+    """State, times and errors of the last 24 hours' runs.
+
+    They come from the warehouse's own log; without one, from a scheduler's ``task_runs`` export.
+    """
+    if warehouse_dir:
+        return recent_runs(Warehouse.existing(spark, warehouse_dir).run_log.read(), now)
     return recent_runs(read_table(spark, bronze_dir, "task_runs"), now)

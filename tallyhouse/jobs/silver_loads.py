@@ -1,49 +1,73 @@
 """The six incremental loads from bronze to silver.
 
-Each load reads its bronze table as a stream with a checkpoint of its own, so it opens only files
-that it has not taken before. It stores a batch under the batch's id, so a replay adds nothing.
+A stream notes the files that reach a load's bronze table. A run takes all noted files that it has
+not taken yet as one batch, also after a failure, and stores it under the number of the last note.
+That number is the load's position, so it moves together with the rows or not at all.
 """
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
-from urllib.parse import unquote
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import time_literal, utc_now
 from tallyhouse.jobs.run_log import TaskRun, run_tasks
-from tallyhouse.operators.history import CURRENT
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.history import CURRENT, START
+from tallyhouse.operators.joins import join_null_safe, rows_with_keys, stored_keys
 from tallyhouse.operators.rows import stack
 from tallyhouse.plans import silver
-from tallyhouse.sources.bronze import stream_table
-from tallyhouse.sources.tables import KeyedTable, Table
+from tallyhouse.schemas import TEXT, WHOLE, table_schema
+from tallyhouse.sources.bronze import stream_location
+from tallyhouse.sources.scratch import materialized
+from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.batches import drain, files_taken
+from tallyhouse.streaming.batches import drain, new_files
+
+_ARRIVALS = table_schema(uri=TEXT, modified=WHOLE)
 
 
 class UnreadableValue(ValueError):
     """A strict load met a value that it cannot read as its type."""
 
 
-def _append(target: Table, rows: DataFrame, batch_id: int, run_time: datetime) -> int:
-    target.append(rows.withColumn("dw_load_ts", time_literal(run_time)), batch_id)
-    return target.read_added([batch_id]).count()
+class Write(NamedTuple):
+    """Where, under which number and when a run stores its batch."""
+
+    warehouse: Warehouse
+    target: Table
+    version: int
+    run_time: datetime
+
 
+def _append(rows: DataFrame, write: Write) -> int:
+    write.target.append(rows.withColumn("dw_load_ts", time_literal(write.run_time)), write.version)
+    return write.target.read_added([write.version]).count()
 
-def _merge_customers(target: KeyedTable, rows: DataFrame, batch_id: int, run_time: datetime) -> int:
-    known = target.read_matching(rows, ["customer_id"])
-    target.upsert(silver.CUSTOMER_HISTORY.merge(known, rows, run_time), batch_id)
-    return target.read_added([batch_id]).where(CURRENT).count()
 
+def _merge_customers(rows: DataFrame, write: Write) -> int:
+    _, target, version, run_time = write
+    with materialized(rows) as batch:
+        known = target.read_matching(batch, target.key)
+        target.upsert(silver.CUSTOMER_HISTORY.merged_keys(known, batch, run_time), version)
+    return target.read_added([version]).where(CURRENT).count()
 
-def _replay_customers(target: KeyedTable, rows: DataFrame, batch_id: int, _: datetime) -> int:
-    known = target.read_matching(rows, ["customer_id"])
-    target.upsert(silver.CUSTOMER_HISTORY.extend(known, rows), batch_id)
-    return join_null_safe(target.read_added([batch_id]), known, target.key, "anti").count()
+
+def _replay_customers(rows: DataFrame, write: Write) -> int:
+    """Rebuild the customers that a batch names from all their bronze rows, early or late."""
+    warehouse, target, version, _ = write
+    if not target.versions():
+        target.upsert(silver.CUSTOMER_HISTORY.build(rows), version)
+        return target.read().count()
+    with stored_keys(rows, target.key) as named:
+        known = target.read_matching(named, target.key)
+        sent = rows_with_keys(warehouse.read("raw_customers"), named, target.key)
+        target.upsert(silver.CUSTOMER_HISTORY.build(silver.customer_sightings(sent)), version)
+        rebuilt = target.read_added([version])
+        return join_null_safe(rebuilt, known, [*target.key, START], "anti").count()
 
 
 @dataclass(frozen=True)
@@ -54,7 +78,7 @@ class Load:
         source: The bronze table that it follows.
         task: Its name in the run log.
         transform: Cleans a batch of the source. It also gets each table of ``lookups``, whole.
-        store: Writes a cleaned batch under the batch's id, and returns how many rows that added.
+        store: Writes a cleaned batch, and returns how many rows that added.
     """
 
     table: str
@@ -62,7 +86,7 @@ class Load:
     task: str
     transform: Callable[..., DataFrame]
     lookups: tuple[str, ...] = ()
-    store: Callable[..., int] = _append
+    store: Callable[[DataFrame, Write], int] = _append
 
     def run(
         self, warehouse: Warehouse, *, strict: bool = False, run_time: datetime | None = None
@@ -73,32 +97,42 @@ class Load:
         batch then writes nothing and stays pending.
         """
         target = warehouse.silver(self.table)
-        added: list[int] = []
-
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            if target.holds_batch(batch_id):
-                return
-            if strict and self.source in silver.TYPED_TABLES:
-                self._require_readable(batch)
-            rows = self.transform(batch, *map(warehouse.read, self.lookups))
-            added.append(self.store(target, rows, batch_id, run_time or utc_now()))
-
-        pending = stream_table(warehouse.spark, warehouse.bronze_dir, self.source)
-        drain(pending, target.checkpoint, apply)
-        return sum(added)
+        notes = self._note_arrivals(warehouse, target)
+        if not notes:
+            return 0
+        batch = self._rows_of(warehouse, target, notes)
+        if strict and self.source in silver.TYPED_TABLES:
+            self._require_readable(batch)
+        rows = self.transform(batch, *map(warehouse.read, self.lookups))
+        return self.store(rows, Write(warehouse, target, notes[-1], run_time or utc_now()))
 
     def pending_rows(self, warehouse: Warehouse) -> DataFrame:
         """The bronze rows that the next run will take. Looking at them consumes nothing."""
-        raw, target = warehouse.read(self.source), warehouse.silver(self.table)
-        next_batch = target.next_version()
-        if not next_batch:
-            return raw
-        spark = warehouse.spark
-        taken = files_taken(spark, target.checkpoint, before_batch=next_batch)
-        waiting = sorted(set(raw.inputFiles()) - taken)
-        if not waiting:
+        target = warehouse.silver(self.table)
+        return self._rows_of(warehouse, target, self._note_arrivals(warehouse, target))
+
+    def _note_arrivals(self, warehouse: Warehouse, target: Table) -> range:
+        """Note any new bronze files, and return the numbers of all notes that are pending."""
+        arrivals = target.companion("arrivals", _ARRIVALS)
+
+        def note(listing: DataFrame, batch_id: int) -> None:
+            if not arrivals.holds_batch(batch_id):
+                arrivals.append(listing, batch_id)
+
+        location = stream_location(warehouse.spark, warehouse.bronze_dir, self.source)
+        drain(new_files(warehouse.spark, location), target.checkpoint, note)
+        return range(target.next_version(), arrivals.next_version())
+
+    def _rows_of(self, warehouse: Warehouse, target: Table, notes: range) -> DataFrame:
+        """The rows of the noted files. Files older than all of those are not even opened."""
+        raw = warehouse.read(self.source)
+        if not notes:
             return raw.limit(0)
-        return spark.read.schema(raw.schema).parquet(*map(unquote, waiting))
+        noted = target.companion("arrivals", _ARRIVALS).read_added(notes)
+        oldest = F.timestamp_millis(F.lit(noted.agg(F.min("modified")).first()[0]))
+        recent = raw.where(F.col("_metadata.file_modification_time") >= oldest)
+        located = recent.withColumn("uri", F.col("_metadata.file_path"))
+        return located.join(noted, "uri", "semi").drop("uri")
 
     def _require_readable(self, batch: DataFrame) -> None:
         bad = silver.unreadable_values(batch).first()
@@ -127,11 +161,12 @@ CUSTOMERS = Load(
     silver.latest_customers,
     store=_merge_customers,
 )
-# A backfill replays every pending bronze load at that load's time, so moves between two runs are
-# kept. It expects later runs to bring later loads; ``streaming.upserts`` takes them in any order.
+# A backfill replays every bronze load at that load's time, so moves between two runs are kept and
+# the result does not depend on how the loads were split over runs.
 CUSTOMER_BACKFILL = replace(CUSTOMERS, transform=silver.customer_sightings, store=_replay_customers)
 
 DAILY_LOADS = (ORDERS, ITEMS, PAYMENTS, REVIEWS, CUSTOMERS, PRODUCTS)
+BACKFILL_LOADS = (ORDERS, ITEMS, PAYMENTS, REVIEWS, CUSTOMER_BACKFILL, PRODUCTS)
 
 
 def refresh_silver(

@@ -10,6 +10,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import silver_loads
+from tallyhouse.sources.published import republish
 from tallyhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -66,5 +67,6 @@ def _load(
 ) -> DataFrame:
     warehouse = Warehouse.open(spark, warehouse_dir, bronze_dir=bronze_dir)
     added = load.run(warehouse, strict=strict)
+    republish(warehouse)
     logger.info("%s loaded %d rows", load.task, added)
     return warehouse.read(load.table).drop("dw_load_ts")

@@ -1,5 +1,6 @@
 """Customer groups learned from recency, frequency and spend."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -8,27 +9,33 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.periods import REPORTING_DATE
 from tallyhouse.plans.marketplace import Marketplace
 from tallyhouse.plans.reports import CUSTOMER_SEGMENTS
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
 
-def best_clustering(points: DataFrame, clusters: int, starts: int = 3) -> KMeansModel:
+
+def best_clustering(
+    points: DataFrame, clusters: int, starts: int = 3, max_steps: int = 50
+) -> KMeansModel:
     """K-means from several starts, since one can stall. The fullest, then tightest, result wins."""
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01).fit(points)
+        return KMeans(k=clusters, seed=seed, maxIter=max_steps, tol=0.01).fit(points)
 
     def flaws(model: KMeansModel) -> tuple[int, float]:
         return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
 
-    return min(side_by_side(points.sparkSession, fit, range(starts)), key=flaws)
+    best = min(side_by_side(points.sparkSession, fit, range(starts)), key=flaws)
+    if best.summary.numIter >= max_steps:
+        logger.warning("K-means was stopped after %d steps and may not have settled.", max_steps)
+    return best
 
 
 def customer_rfm_clusters(
-    spark: SparkSession, bronze_dir: str, as_of: date = REPORTING_DATE, clusters: int = 5
+    spark: SparkSession, bronze_dir: str, as_of: date | None = None, clusters: int = 5
 ) -> DataFrame:
     """Each customer's learned cluster beside their fixed gold segment.
 

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.revenue import category_sales
+from tallyhouse.functions.regression import WeightedLine
 from tallyhouse.operators.calendar import daily_series
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.periods import FORECAST_START
 from tallyhouse.plans.marketplace import Marketplace
 from tallyhouse.sources.scratch import materialize
 
-_TREND_WEEKS = 52
+_TREND_HALF_LIFE_DAYS = 182
 # A trend seen over this many weeks is believed by half; a shorter one mostly gives way to the mean.
 _TRUSTED_WEEKS = 8
 _SHARE_HALF_LIFE_DAYS = 120
@@ -26,19 +27,19 @@ _SHARE_HALF_LIFE_DAYS = 120
 def forecast_revenue(daily: DataFrame, start: date, days: int) -> DataFrame:
     """``forecast_revenue`` per ``category`` and ``forecast_date``, from ``revenue`` per ``day``.
 
-    Only days before ``start`` are looked at.
+    All days before ``start`` count, the older ones less and less; no later day does.
     """
     offset = F.datediff("day", F.lit(start))
     past = daily.where(offset < 0)
-    recent = past.where(offset >= -7 * _TREND_WEEKS).select("day", "revenue")
+    trend = WeightedLine(offset, F.col("revenue"), 2 ** (offset / _TREND_HALF_LIFE_DAYS))
     trust = F.count("*") ** 2 / (F.count("*") ** 2 + _TRUSTED_WEEKS**2)
     weekdays = (
-        daily_series(recent, "day", span="revenue")
+        daily_series(past.select("day", "revenue"), "day", span="revenue")
         .groupBy(F.weekday("day").alias("weekday"))
         .agg(
-            F.avg("revenue").alias("level"),
-            F.avg(offset).alias("centre"),
-            F.coalesce(trust * F.regr_slope("revenue", offset), F.lit(0.0)).alias("slope"),
+            trend.mean(trend.y).alias("level"),
+            trend.mean(offset).alias("centre"),
+            F.coalesce(trust * trend.slope, F.lit(0.0)).alias("slope"),
         )
     )
 

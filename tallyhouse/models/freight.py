@@ -1,11 +1,13 @@
 """What should a shipment's freight be?"""
 
+import sys
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.regression import WeightedLine
 from tallyhouse.functions.times import time_literal
 from tallyhouse.operators.joins import lookup
 from tallyhouse.periods import TRAINING_CUTOFF
@@ -14,8 +16,8 @@ from tallyhouse.sources.scratch import materialize
 
 # Carriers bill a bulky parcel by its volume, at this customary rate.
 _CM3_PER_KG = 6000
-# No parcel weighs more than this; a larger measure is a typing error and counts as missing.
-_HEAVIEST_KG = 1000
+# A parcel of this weight counts half in the fit, and heavier ones ever less: most are mistyped.
+_DOUBTFUL_KG = 300
 
 
 @dataclass(frozen=True)
@@ -34,19 +36,22 @@ class Tariff:
 
     @classmethod
     def fit(cls, shipments: DataFrame) -> "Tariff":
-        """Least squares with one intercept per lane, solved from a single pass of per-lane sums.
+        """Weighted least squares with one intercept per lane, from a single pass of per-lane sums.
 
         Each lane also counts one shipment at the usual price, which steadies the rarely used ones.
         """
         charged = shipments.dropna(subset="actual_freight")
+        kg, freight = F.col("billable_kg"), F.col("actual_freight")
+        trust = 1 / (1 + (kg / _DOUBTFUL_KG) ** 4)
+        weight, line = F.coalesce(trust, F.lit(1.0)), WeightedLine(kg, freight, trust)
         sums = materialize(
             charged.groupBy("lane").agg(
-                F.count("*").alias("shipments"),
-                F.sum("actual_freight").alias("freight"),
-                F.count("billable_kg").alias("weighed"),
-                F.zeroifnull(F.sum("billable_kg")).alias("kg"),
-                F.regr_sxy("actual_freight", "billable_kg").alias("covariation"),
-                F.regr_sxx("actual_freight", "billable_kg").alias("variation"),
+                F.sum(weight).alias("shipments"),
+                F.sum(weight * freight).alias("freight"),
+                F.zeroifnull(F.sum(trust)).alias("weighed"),
+                F.zeroifnull(F.sum(trust * kg)).alias("kg"),
+                line.covariation.alias("covariation"),
+                line.variation.alias("variation"),
             )
         )
         ratios = [("freight", "shipments"), ("kg", "weighed"), ("covariation", "variation")]
@@ -60,7 +65,7 @@ class Tariff:
         """Add ``predicted_freight``. A parcel without measures is taken to be of usual weight."""
         price = F.coalesce("lane_price", F.lit(self.usual_price))
         surcharge = self.rate_per_kg * F.zeroifnull(F.col("billable_kg") - self.usual_kg)
-        freight = F.greatest(price + surcharge, F.lit(0.0)).alias("predicted_freight")
+        freight = F.greatest(_finite(price + surcharge), F.lit(0.0)).alias("predicted_freight")
         return lookup(shipments, self.lanes, "lane", "left").select(*shipments.columns, freight)
 
 
@@ -74,7 +79,7 @@ def shipments_of(marketplace: Marketplace) -> DataFrame:
     rows = lookup(rows, marketplace.products, "product_id", "left")
     rows = lookup(rows, marketplace.sellers, "seller_id", "left")
 
-    billable = F.greatest(*map(_plausible, (rows.weight_g / 1000, rows.volume_cm3 / _CM3_PER_KG)))
+    billable = F.greatest(*map(_measured, (rows.weight_g / 1000, rows.volume_cm3 / _CM3_PER_KG)))
     either_way = F.sort_array(F.array("seller_state", "state"))
     return rows.select(
         *key,
@@ -95,5 +100,9 @@ def freight_cost_model(
     return quoted.drop("purchase_ts", "billable_kg", "lane")
 
 
-def _plausible(kilograms: Column) -> Column:
-    return F.when((kilograms > 0) & (kilograms <= _HEAVIEST_KG), kilograms)
+def _measured(kilograms: Column) -> Column:
+    return F.when(kilograms > 0, _finite(kilograms))
+
+
+def _finite(number: Column) -> Column:
+    return F.least(number, F.lit(sys.float_info.max))

@@ -40,19 +40,6 @@ class History:
         versions = self._join_up_days(self._changes_within_days(sightings))
         return versions.select(*sightings.columns, END, F.isnull(END).alias(CURRENT))
 
-    def extend(self, stored: DataFrame, sightings: DataFrame) -> DataFrame:
-        """The rows to upsert when ``sightings`` continue the ``stored`` versions in time order.
-
-        These are the new versions and the current versions that they end. Sightings no later than
-        a key's current version are ignored.
-        """
-        current = stored.where(CURRENT).select(*sightings.columns, F.lit(True).alias("_stored"))
-        starts = current.select(self.key, F.col(START).alias("_current_start"))
-        too_old = F.col(START) <= F.col("_current_start")
-        later = join_null_safe(sightings, starts, [self.key], "anti", too_old)
-        versions = self.build(current.union(later.withColumn("_stored", F.lit(False))))
-        return versions.where(~(F.col("_stored") & F.col(CURRENT))).drop("_stored")
-
     def compare(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         """Add to ``batch``, which has one row per key, what a merge would do with each row.
 
@@ -66,7 +53,7 @@ class History:
         return join_null_safe(batch, current, [self.key], "left").withColumn("action", action)
 
     def merge(self, stored: DataFrame, batch: DataFrame, at: datetime) -> DataFrame:
-        """The rows to upsert when ``batch``, with one row per key, takes effect ``at`` a time.
+        """The rows that change when ``batch``, with one row per key, takes effect ``at`` a time.
 
         These are the new, current versions and the versions that they end. If the clock has not
         moved past a current version's start, the change follows it at once.
@@ -82,6 +69,12 @@ class History:
             .withColumn(CURRENT, F.isnull(END))
         )
 
+    def merged_keys(self, stored: DataFrame, batch: DataFrame, at: datetime) -> DataFrame:
+        """All versions of the keys that ``merge`` changes, as they stand after it."""
+        changed = self.compare(stored, batch).where(F.col("action") == "changed").select(self.key)
+        earlier = join_null_safe(stored.where(~F.col(CURRENT)), changed, [self.key], "semi")
+        return self.merge(stored, batch, at).unionByName(earlier)
+
     def changes(self, versions: DataFrame) -> DataFrame:
         """Per key and time ``changed_at``, the versions it went ``from`` and ``to``, as structs."""
         ended, begun = (

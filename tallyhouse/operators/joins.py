@@ -1,12 +1,12 @@
 """Equi-joins for hot keys, for keys in which null is a value, and for probing a large table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most 64-bit words that a key filter can have. This bounds its broadcast whatever the data.
-_FILTER_WORDS = 1 << 21
+from tallyhouse.sources.scratch import materialized
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -41,37 +41,21 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
-def rows_with_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large ``stored`` table whose ``keys`` occur in ``batch``. Null equals null.
+def rows_with_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large ``stored`` table whose ``keys`` occur in ``wanted``. Null equals null.
 
-    Spark broadcasts a small batch's keys. For a larger batch a plain semi join would shuffle the
-    whole table, so a Bloom filter of the keys, whose size is capped, first drops most stored rows
-    during the scan. The exact join that follows shuffles only those that pass.
+    ``wanted`` should have few rows per key, as ``stored_keys`` gives.
     """
-    wanted = batch.select(*keys)
-    if not _will_be_broadcast(wanted):
-        wanted = wanted.distinct()
-        stored = _likely_matches(stored, wanted, keys)
-    return join_null_safe(stored, wanted, keys, "semi")
+    return join_null_safe(stored, wanted.select(*keys), keys, "semi")
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+@contextmanager
+def stored_keys(batch: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """A batch's distinct ``keys``, stored for the length of a block to probe large tables with.
 
-
-def _likely_matches(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``stored`` rows that pass a Bloom filter of the ``wanted`` keys."""
-    digest = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(digest, 12), F.lit(_FILTER_WORDS))
-    bits = _bit(digest).bitwiseOR(_bit(F.shiftright(digest, 6)))
-    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return stored.join(F.broadcast(bloom), passes, "semi")
-
-
-def _bit(position: Column) -> Column:
-    """A 64-bit word with one bit set, chosen by the low six bits of ``position``."""
-    shift = position.bitwiseAND(63).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), shift)
+    Knowing their size, Spark broadcasts a small set. From a larger one it builds a Bloom filter
+    that drops most probed rows during the scan.
+    """
+    with materialized(batch.groupBy(*keys).count()) as counted:
+        # Spark builds that filter only from a side that has a predicate.
+        yield counted.where(F.col("count") > 0).select(*keys)

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.rows import stack
+from tallyhouse.functions.money import sum_of_amounts, times
 
 
 @dataclass(frozen=True)
@@ -15,13 +15,15 @@ class Totals:
 
     Attributes:
         keys: The grouping columns.
-        sums: Columns that are added up under their own name.
+        sums: Numeric columns that are added up under their own name.
+        amounts: Columns of exact amounts that are added up under their own name.
         distinct: Output names, each with the column whose distinct non-null values it counts.
         maxima: Columns whose highest value is kept under their own name.
     """
 
     keys: tuple[str, ...]
-    sums: tuple[str, ...]
+    sums: tuple[str, ...] = ()
+    amounts: tuple[str, ...] = ()
     distinct: Mapping[str, str] = field(default_factory=dict)
     maxima: tuple[str, ...] = ()
 
@@ -30,15 +32,21 @@ class Totals:
         return rows.groupBy(*self.keys).agg(
             *(F.sum(name).alias(name) for name in self.sums),
             *(F.count_distinct(column).alias(name) for name, column in self.distinct.items()),
+            *(sum_of_amounts(F.col(name)).alias(name) for name in self.amounts),
             *(F.max(name).alias(name) for name in self.maxima),
         )
 
-    def revise(self, totals: DataFrame, rows: DataFrame, sign: Column) -> DataFrame:
-        """Take the ``rows`` whose ``sign`` is -1 out of ``totals``, and put those with +1 in.
+    def changes(self, rows: DataFrame, sign: Column) -> DataFrame:
+        """What to ``combine`` totals with to take out the rows of ``sign`` -1 and put in the rest.
 
         The exchange may bring only distinct values that all other rows lack, and lower no maximum.
         """
-        additive = (*self.sums, *self.distinct)
         sides = replace(self, keys=(*self.keys, "_sign")).of(rows.withColumn("_sign", sign))
-        changes = sides.withColumns({name: F.expr(f"{name} * _sign") for name in additive})
-        return Totals(self.keys, additive, maxima=self.maxima).of(stack([totals, changes]))
+        signed = {name: F.expr(f"{name} * _sign") for name in (*self.sums, *self.distinct)}
+        signed |= {name: times(F.col(name), F.col("_sign")) for name in self.amounts}
+        return sides.withColumns(signed).drop("_sign")
+
+    def combine(self, totals: DataFrame, keys: tuple[str, ...] | None = None) -> DataFrame:
+        """Add up partial totals, by the same keys or by fewer."""
+        additive = (*self.sums, *self.distinct)
+        return replace(self, keys=keys or self.keys, sums=additive, distinct={}).of(totals)

@@ -1,13 +1,11 @@
-"""The reporting calendar: the dates that named reports use unless they are given others.
+"""The past dates at which named queries split the history, unless they are given others.
 
-Pinning them keeps a report reproducible. The daily warehouse jobs go by the clock instead.
+The present is never pinned: every reporting date and run time defaults to the clock.
 """
 
-from datetime import date, datetime
+from datetime import date
 
-REPORTING_DATE = date(2025, 1, 1)
 PREVIOUS_REPORTING_DATE = date(2024, 7, 1)
-LAST_DAILY_RUN = datetime(2025, 1, 1, 2)
 
 # Models learn from what happened before these dates and are checked on what came after.
 TRAINING_CUTOFF = date(2024, 7, 1)

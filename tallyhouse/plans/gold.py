@@ -9,13 +9,14 @@ Every report is made in three steps: what each order *contributes*, the *totals*
 rounded *figures* that follow. ``plans.reports`` puts the steps together.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import exact_sum, rounded, rounded_ratio
-from tallyhouse.functions.times import midnight, utc_now
+from tallyhouse.functions.money import amount, exact_sum, rounded, rounded_ratio, times, whole_sum
+from tallyhouse.functions.times import midnight, reporting_date
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.totals import Totals
 
@@ -26,24 +27,27 @@ CHURN_DAYS = 365
 CHAMPION_SPEND = 500
 LOYAL_ORDERS = 2
 
+# Kept per customer, so that an order can be counted again without the day's other orders.
 DAILY_TOTALS = Totals(
-    keys=("order_date",),
-    sums=("lines", "late_lines", "valued_lines", "value"),
-    distinct={"total_orders": "order_id", "unique_customers": "customer_id"},
+    keys=("order_date", "customer_id"),
+    sums=("lines", "late_lines", "valued_lines"),
+    amounts=("value",),
+    distinct={"total_orders": "order_id"},
 )
 PAYMENT_TOTALS = Totals(
     keys=("payment_type",),
-    sums=("orders", "value", "valued_payments", "installments", "payments_with_installments"),
+    sums=("orders", "valued_payments", "installments", "payments_with_installments"),
+    amounts=("value",),
 )
 CUSTOMER_TOTALS = Totals(
     keys=("customer_id",),
-    sums=("value",),
+    amounts=("value",),
     distinct={"frequency": "order_id"},
     maxima=("purchase_ts",),
 )
-_SALES_SUMS = ("orders", "lines", "late_lines", "reviewed_lines", "scored_lines", "score", "value")
-PRODUCT_TOTALS = Totals(keys=("product_id",), sums=_SALES_SUMS)
-SELLER_TOTALS = Totals(keys=("seller_id",), sums=_SALES_SUMS)
+_SALES_SUMS = ("orders", "lines", "late_lines", "reviewed_lines", "scored_lines", "score")
+PRODUCT_TOTALS = Totals(keys=("product_id",), sums=_SALES_SUMS, amounts=("value",))
+SELLER_TOTALS = Totals(keys=("seller_id",), sums=_SALES_SUMS, amounts=("value",))
 
 
 def delivered(orders: DataFrame) -> DataFrame:
@@ -64,18 +68,21 @@ def daily_contributions(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def daily_figures(totals: DataFrame) -> DataFrame:
+def daily_figures(per_customer: DataFrame) -> DataFrame:
     """Orders, customers and revenue per purchase day.
 
     ``aov`` and ``late_delivery_pct`` are taken over order lines, not over orders.
     """
+    days = replace(DAILY_TOTALS, sums=(*DAILY_TOTALS.sums, "unique_customers"))
+    named = per_customer.withColumn("unique_customers", F.isnotnull("customer_id").cast("int"))
+    totals = days.combine(named, keys=("order_date",))
     return totals.select(
         "order_date",
         "total_orders",
         "unique_customers",
         rounded(totals.value).alias("gross_revenue"),
         rounded_ratio(totals.value, totals.valued_lines).alias("aov"),
-        rounded_ratio(totals.late_lines * 100, totals.lines).alias("late_delivery_pct"),
+        rounded_ratio(amount("late_lines * 100"), totals.lines).alias("late_delivery_pct"),
     )
 
 
@@ -85,14 +92,14 @@ def payment_contributions(payments: DataFrame) -> DataFrame:
         F.lit(1).alias("orders"),
         exact_sum("payment_value").alias("value"),
         F.count("payment_value").alias("valued_payments"),
-        exact_sum("payment_installments").alias("installments"),
+        whole_sum("payment_installments").alias("installments"),
         F.count("payment_installments").alias("payments_with_installments"),
     )
 
 
 def payment_figures(totals: DataFrame) -> DataFrame:
     """Orders, value and averages per payment method. An order paid two ways counts under both."""
-    installments = rounded_ratio(totals.installments, totals.payments_with_installments, places=1)
+    installments = rounded_ratio(amount("installments"), totals.payments_with_installments, 1)
     return totals.select(
         "payment_type",
         totals.orders.alias("order_count"),
@@ -126,13 +133,13 @@ def customer_figures(
 
     ``customers`` has one row per id.
     """
-    segments = with_segment(totals, F.lit(as_of or utc_now().date()))
+    segments = with_segment(totals, F.lit(reporting_date(as_of)))
     return customers.select("customer_id", "city", "state").join(segments, "customer_id")
 
 
 def product_contributions(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
     """What each delivered order adds to ``PRODUCT_TOTALS``, without freight."""
-    return _sales(_line_totals(items, "product_id", amount="price"), delivered(orders), reviews)
+    return _sales(_line_totals(items, "product_id", money="price"), delivered(orders), reviews)
 
 
 def product_figures(totals: DataFrame, products: DataFrame) -> DataFrame:
@@ -141,14 +148,14 @@ def product_figures(totals: DataFrame, products: DataFrame) -> DataFrame:
     ``review_count`` counts reviewed lines, not distinct reviews.
     """
     listings = products.groupBy("product_id", "category_name_en").agg(F.count("*").alias("listed"))
-    sold = lookup(listings, totals, "product_id")
+    sold = listings.join(totals, "product_id")
     return sold.select(
         "product_id",
         "category_name_en",
         sold.orders.alias("total_orders"),
-        rounded(sold.value * sold.listed).alias("total_revenue"),
+        rounded(times(sold.value, sold.listed)).alias("total_revenue"),
         rounded_ratio(sold.value, sold.lines).alias("avg_price"),
-        rounded_ratio(sold.score, sold.scored_lines).alias("avg_review_score"),
+        rounded_ratio(amount("score"), sold.scored_lines).alias("avg_review_score"),
         (sold.reviewed_lines * sold.listed).alias("review_count"),
     )
 
@@ -166,22 +173,22 @@ def seller_figures(totals: DataFrame, raw_sellers: DataFrame) -> DataFrame:
     """
     spelling = ["seller_id", "seller_city", "seller_state"]
     listings = raw_sellers.groupBy(*spelling).agg(F.count("*").alias("listed"))
-    sold = lookup(listings, totals, "seller_id")
+    sold = listings.join(totals, "seller_id")
     return sold.select(
         *spelling,
         sold.orders.alias("orders_fulfilled"),
-        rounded(sold.value * sold.listed).alias("total_revenue"),
-        rounded_ratio(sold.score, sold.scored_lines).alias("avg_review"),
+        rounded(times(sold.value, sold.listed)).alias("total_revenue"),
+        rounded_ratio(amount("score"), sold.scored_lines).alias("avg_review"),
         (sold.late_lines * sold.listed).alias("late_deliveries"),
     )
 
 
-def _line_totals(items: DataFrame, *keys: str, amount: str = "total_value") -> DataFrame:
+def _line_totals(items: DataFrame, *keys: str, money: str = "total_value") -> DataFrame:
     """Per order and ``keys``: its ``lines``, those with an amount, and their exact ``value``."""
     return items.groupBy("order_id", *keys).agg(
         F.count("*").alias("lines"),
-        F.count(amount).alias("valued_lines"),
-        exact_sum(amount).alias("value"),
+        F.count(money).alias("valued_lines"),
+        exact_sum(money).alias("value"),
     )
 
 
@@ -193,7 +200,7 @@ def _sales(lines: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame
     rated = reviews.groupBy("order_id").agg(
         F.count("*").alias("reviews"),
         F.count("review_score").alias("scores"),
-        exact_sum("review_score").alias("score"),
+        whole_sum("review_score").alias("score"),
     )
     weighted = lookup(lines, sent.join(rated, "order_id", "left"), "order_id")
     review_factor = F.coalesce("reviews", F.lit(1))
@@ -206,6 +213,6 @@ def _sales(lines: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame
             "reviewed_lines": line_copies * F.coalesce("reviews", F.lit(0)),
             "scored_lines": line_copies * F.coalesce("scores", F.lit(0)),
             "score": line_copies * weighted.score,
-            "value": weighted.value * (weighted.copies * review_factor),
+            "value": times(weighted.value, weighted.copies * review_factor),
         }
     )

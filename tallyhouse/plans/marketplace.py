@@ -1,6 +1,7 @@
 """The whole marketplace as cleaned, lazy views over one bronze folder."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +35,19 @@ class Marketplace:
     Choosing among a key's rows compares every column, whichever are used afterwards. The narrow
     views ``placed_orders`` and ``product_categories`` compare only the leading ones, which picks
     the same values for a fraction of the parsing and shuffling.
+
+    Attributes:
+        narrowed: Rows to use in place of the whole bronze tables of their names.
     """
 
     spark: SparkSession
     bronze_dir: str
+    narrowed: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def raw(self, table: str) -> DataFrame:
         """A table of the bronze folder as it is."""
+        if table in self.narrowed:
+            return self.narrowed[table]
         return read_table(self.spark, self.bronze_dir, table)
 
     def table(self, name: str) -> DataFrame:

@@ -12,7 +12,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import rows_with_keys
 from tallyhouse.operators.rows import stack
 from tallyhouse.operators.totals import Totals
 from tallyhouse.plans import gold
@@ -23,7 +22,7 @@ TableReader = Callable[[str], DataFrame]
 
 
 def entries_of(entries: DataFrame, fact: str) -> DataFrame:
-    """The rows of ``Report.entries`` that came from one fact table."""
+    """One fact table's rows among entries: stacked facts in which ``FACT`` names the origin."""
     return entries.where(F.col(FACT) == fact)
 
 
@@ -38,8 +37,6 @@ class Report:
         dimensions: The tables that ``figures`` takes after the totals.
         dated: Whether ``figures`` also takes the reporting date.
         largest_first: Whether readers get rows by falling ``amount`` rather than by key.
-        linked_orders: From earlier and fresh entries, the other orders that share a distinct count
-            with those that the fresh entries name.
     """
 
     name: str
@@ -52,7 +49,11 @@ class Report:
     dimensions: tuple[str, ...] = ()
     dated: bool = False
     largest_first: bool = True
-    linked_orders: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+
+    @property
+    def grain(self) -> str:
+        """The leading key, which the report shares with its totals."""
+        return self.key[0]
 
     def build(self, table: TableReader, as_of: date | None = None) -> DataFrame:
         """The whole report over the tables that ``table`` returns by name."""
@@ -66,39 +67,25 @@ class Report:
         """The report that follows from its totals and the dimensions that ``table`` returns."""
         return self.figures(totals, *map(table, self.dimensions), *([as_of] if self.dated else []))
 
-    def entries(self, table: TableReader) -> DataFrame:
-        """The facts as one narrow table, in which ``FACT`` names each row's origin."""
-        return stack(
-            table(name).select(F.lit(name).alias(FACT), *columns)
-            for name, columns in self.facts.items()
-        )
-
-    def affected(self, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
-        """The ``earlier`` entries that have to be counted again together with ``fresh`` ones."""
-        orders = fresh.select("order_id").dropna()
-        if self.linked_orders:
-            orders = orders.union(self.linked_orders(earlier, fresh))
-        return rows_with_keys(earlier, orders, ["order_id"])
-
-    def revise(
+    def changes(
         self,
-        totals: DataFrame,
         affected: DataFrame,
         fresh: DataFrame,
         rows_of: Callable[[DataFrame, str], DataFrame] = entries_of,
     ) -> DataFrame:
-        """Replace what ``affected`` entries gave to ``totals`` by what they give with ``fresh``.
+        """How ``fresh`` entries change the totals, given the ``affected`` earlier ones.
 
-        Both are worked out in one pass, in which an order's old state poses as another order.
-        ``rows_of`` picks from entries the rows of a fact table that count.
+        Those are the earlier entries of every order that a fresh one names. What they gave and
+        what they give now is worked out in one pass, in which an order's old state poses as
+        another order. ``rows_of`` picks from entries the rows of a fact table that count.
         """
-        states = {"-": affected, "+": affected.union(fresh)}
+        states = {"-": affected, "+": affected.unionByName(fresh)}
         entries = stack(
             rows.withColumn("order_id", F.concat(F.lit(state), "order_id"))
             for state, rows in states.items()
         )
         sign = F.when(F.col("order_id").startswith("-"), -1).otherwise(1)
-        return self.totals.revise(totals, self._contributed(partial(rows_of, entries)), sign)
+        return self.totals.changes(self._contributed(partial(rows_of, entries)), sign)
 
     def in_order(self, rows: DataFrame) -> DataFrame:
         """The report's rows in presentation order."""
@@ -110,18 +97,6 @@ class Report:
         return self.contributions(*facts)
 
 
-def _same_day_orders(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
-    """A customer counts once a day, so their orders of one day are always counted together."""
-
-    def visits(entries: DataFrame) -> DataFrame:
-        orders = gold.delivered(entries).dropna(subset="customer_id")
-        return orders.select("order_id", "customer_id", F.to_date("purchase_ts").alias("day"))
-
-    known = visits(earlier)
-    touched = visits(fresh).union(rows_with_keys(known, fresh, ["order_id"]))
-    return rows_with_keys(known, touched, ["customer_id", "day"]).select("order_id")
-
-
 DAILY_REVENUE = Report(
     name="rpt_daily_revenue",
     key=("order_date",),
@@ -134,7 +109,6 @@ DAILY_REVENUE = Report(
     totals=gold.DAILY_TOTALS,
     figures=gold.daily_figures,
     largest_first=False,
-    linked_orders=_same_day_orders,
 )
 PRODUCT_PERFORMANCE = Report(
     name="rpt_product_performance",

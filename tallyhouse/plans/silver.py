@@ -7,7 +7,7 @@ cannot be read becomes null; ``unreadable_values`` finds those for strict loads
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import rounded_volume
+from tallyhouse.functions.money import decimal_sum, rounded_volume
 from tallyhouse.functions.parsing import parse_number, parse_time, parse_whole_number
 from tallyhouse.functions.times import SECONDS_PER_DAY, seconds_between
 from tallyhouse.operators.dedup import one_per_key
@@ -117,7 +117,7 @@ def item_facts(raw_items: DataFrame) -> DataFrame:
         F.col("price").try_cast("double").alias("price"),
         typed("freight_value"),
     )
-    return lines.withColumn("total_value", lines.price + lines.freight_value)
+    return lines.withColumn("total_value", decimal_sum("price", "freight_value"))
 
 
 def payment_facts(raw_payments: DataFrame) -> DataFrame:

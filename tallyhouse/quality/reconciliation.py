@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import exact_sum, rounded
+from tallyhouse.functions.money import decimal_sum, exact_sum, rounded, sum_of_amounts, times
 from tallyhouse.functions.times import time_literal
 from tallyhouse.jobs.run_log import FAILED, SUCCEEDED
 from tallyhouse.jobs.silver_loads import DAILY_LOADS, Load
@@ -100,26 +100,27 @@ def order_payment_reconciliation(spark: SparkSession, bronze_dir: str) -> DataFr
     )
 
     def to_the_cent(column: str) -> Column:
-        return F.round(F.coalesce(exact_sum(column), F.lit(0)), 2)
+        return F.zeroifnull(rounded(exact_sum(column)))
 
-    billed, paid = to_the_cent("total_value"), to_the_cent("payment_value")
-    status = (
-        F.when(~F.bool_or("is_line"), "no_items")
-        .when(F.bool_and("is_line"), "no_payment")
-        .when(paid == billed, "matched")
-        .when(paid > billed, "overpaid")
-        .otherwise("underpaid")
-    )
-    return (
+    orders = (
         entries.where(F.isnotnull("order_id"))
         .groupBy("order_id")
         .agg(
-            billed.cast("double").alias("billed"),
-            paid.cast("double").alias("paid"),
-            (paid - billed).cast("double").alias("difference"),
-            status.alias("status"),
+            to_the_cent("total_value").alias("billed"),
+            to_the_cent("payment_value").alias("paid"),
+            F.bool_or("is_line").alias("has_lines"),
+            F.bool_and("is_line").alias("only_lines"),
         )
     )
+    status = (
+        F.when(~orders.has_lines, "no_items")
+        .when(orders.only_lines, "no_payment")
+        .when(orders.paid == orders.billed, "matched")
+        .when(orders.paid > orders.billed, "overpaid")
+        .otherwise("underpaid")
+    )
+    difference = decimal_sum("paid", "(-billed)").alias("difference")
+    return orders.select("order_id", "billed", "paid", difference, status.alias("status"))
 
 
 def revenue_double_counting(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -136,22 +137,19 @@ def revenue_double_counting(spark: SparkSession, bronze_dir: str) -> DataFrame:
     lines = marketplace.items.groupBy("order_id", "seller_id")
     copies = rows_per("order_id", marketplace.order_rows, "copies")
     factors = copies.join(rows_per("order_id", marketplace.reviews, "reviews"), "order_id", "left")
-    value, resent = F.col("value"), F.col("value") * F.col("copies")
+    resent, reviewed = F.col("copies"), F.col("copies") * F.coalesce("reviews", F.lit(1))
+    counted = {"once": F.lit(1), "all": reviewed, "resent": resent - 1, "extra": reviewed - resent}
     sales = (
         lookup(lines.agg(exact_sum("total_value").alias("value")), factors, "order_id")
         .groupBy("seller_id")
-        .agg(
-            F.sum(value).alias("once"),
-            F.sum(resent).alias("resent"),
-            F.sum(resent * F.coalesce("reviews", F.lit(1))).alias("reviewed"),
-        )
+        .agg(*(sum_of_amounts(times(F.col("value"), n)).alias(name) for name, n in counted.items()))
         .join(rows_per("seller_id", marketplace.raw("raw_sellers"), "listed"), "seller_id")
     )
     return sales.select(
         "seller_id",
-        rounded(sales.reviewed * sales.listed).alias("reported_revenue"),
+        rounded(times(sales.all, sales.listed)).alias("reported_revenue"),
         rounded(sales.once).alias("counted_once"),
-        rounded(sales.resent - sales.once).alias("from_resent_orders"),
-        rounded(sales.reviewed - sales.resent).alias("from_extra_reviews"),
-        rounded(sales.reviewed * (sales.listed - 1)).alias("from_repeated_sellers"),
+        rounded(sales.resent).alias("from_resent_orders"),
+        rounded(sales.extra).alias("from_extra_reviews"),
+        rounded(times(sales.all, sales.listed - 1)).alias("from_repeated_sellers"),
     )

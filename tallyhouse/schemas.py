@@ -203,6 +203,8 @@ GOLD = {
     ),
 }
 
+LAYERS = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
+
 
 def _unstamped(table: str) -> dict[str, DataType]:
     return {field.name: field.dataType for field in SILVER[table] if field.name != "dw_load_ts"}
@@ -216,5 +218,6 @@ UNPAID_ORDERS = table_schema(order_id=TEXT, purchase_ts=TIME, first_payment_ts=T
 TASK_RUNS = table_schema(
     name=TEXT, state=TEXT, scheduled_time=TIME, completed_time=TIME, error_message=TEXT
 )
+TABLE_AUDITS = table_schema(name=TEXT, completed_time=TIME, row_count=WHOLE, control_total=NUMBER)
 
 LANDING_RECORDS = table_schema(file_path=TEXT, record_no=WHOLE, record_text=TEXT, landed_at=TIME)

@@ -17,6 +17,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where measured partitions are this small, joins hash them instead of sorting both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A batch's keys filter the scan of the history even when they are too many to broadcast.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": "67108864",
 }
 STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,28 +1,33 @@
-"""Bronze tables as batch and streaming sources.
+"""Bronze tables as batch and streaming sources, and as the target of loads.
 
-A bronze folder holds each table as ``<table>.parquet``: one file, a folder of files, or the output
-of the ingest job. Tables are only ever appended to.
+A bronze folder holds each table as ``<table>.parquet``: one file, a folder of files, or a folder
+with one subfolder per load. Tables are only ever appended to.
 """
 
+import uuid
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
 from tallyhouse.functions.times import time_literal
-from tallyhouse.operators.rows import stack
+from tallyhouse.operators.rows import empty_table, literal_table, stack
+from tallyhouse.session import side_by_side
 from tallyhouse.sources import files
-
-# Spark's file source skips files a week older than the newest it has seen. Backfills and copies
-# keep old modification times, so every stream turns that rule off.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+from tallyhouse.streaming.batches import file_stream_options
 
 _SCHEMAS = {
     **schemas.BRONZE,
     "task_runs": schemas.TASK_RUNS,
     "landing_records": schemas.LANDING_RECORDS,
+    "inbox_records": schemas.LANDING_RECORDS,
 }
+_PATHS = schemas.table_schema(**{schemas.SOURCE_FILE: schemas.TEXT})
+# Where a load's folder lists the files that it came from. The underscore hides it from scans.
+_PATHS_FOLDER = "_origin/paths"
 
 
 def table_path(bronze_dir: str, table: str) -> str:
@@ -32,21 +37,54 @@ def table_path(bronze_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, bronze_dir: str, table: str) -> DataFrame:
     """All rows of a table."""
-    return spark.read.schema(_SCHEMAS[table]).parquet(table_path(bronze_dir, table))
+    return _scan(spark, table_path(bronze_dir, table), _SCHEMAS[table])
+
+
+def read_with_origin(spark: SparkSession, bronze_dir: str, table: str) -> DataFrame:
+    """All rows of a table with the file that each came from, where that is known."""
+    return _scan(spark, table_path(bronze_dir, table), StructType([*_SCHEMAS[table], *_PATHS]))
+
+
+def stream_location(spark: SparkSession, bronze_dir: str, table: str) -> str:
+    """A table's folder, or for a single file a pattern, since a stream wants one of the two."""
+    path = table_path(bronze_dir, table)
+    return files.child(bronze_dir, f"{{{table}.parquet}}") if files.is_file(spark, path) else path
 
 
 def stream_table(
     spark: SparkSession, bronze_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of a table that the consuming query's checkpoint has not covered yet."""
-    path = table_path(bronze_dir, table)
-    if files.is_file(spark, path):
-        # A stream wants a folder or a pattern, so name the single file by a pattern.
-        path = files.child(bronze_dir, f"{{{table}.parquet}}")
-    reader = spark.readStream.schema(_SCHEMAS[table]).options(**ANY_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    options = file_stream_options(files_per_batch)
+    reader = spark.readStream.schema(_SCHEMAS[table]).options(**options)
+    return reader.parquet(stream_location(spark, bronze_dir, table))
+
+
+def append_load(bronze_dir: str, table: str, rows: DataFrame, paths: DataFrame) -> DataFrame:
+    """Add ``rows`` and the ``paths`` of their files, and return the rows as stored.
+
+    Both are written aside and then moved into the table in one step.
+    """
+    spark, name = rows.sparkSession, f"load-{uuid.uuid4().hex}"
+    draft = files.child(bronze_dir, "_drafts", name)
+    outputs = {"rows": rows, _PATHS_FOLDER: paths}
+    side_by_side(spark, lambda part: outputs[part].write.parquet(files.child(draft, part)), outputs)
+    folder = files.child(table_path(bronze_dir, table), name)
+    files.rename(spark, draft, folder)
+    return _scan(spark, folder, rows.schema)
+
+
+def loaded_paths(spark: SparkSession, bronze_dir: str, table: str) -> DataFrame:
+    """The path of every landed file that a table has taken, also of those without rows."""
+    lists = files.child(table_path(bronze_dir, table), "load-*", _PATHS_FOLDER)
+    if not files.matching(spark, lists):
+        return empty_table(spark, _PATHS)
+    return _scan(spark, lists, _PATHS)
+
+
+def path_table(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """The paths of one load's files as a table."""
+    return literal_table(spark, [[path] for path in paths], _PATHS)
 
 
 def split_by_load(rows: DataFrame, since: date) -> tuple[DataFrame, DataFrame]:
@@ -62,3 +100,7 @@ def load_times(spark: SparkSession, bronze_dir: str) -> DataFrame:
         read_table(spark, bronze_dir, name).select(F.lit(name).alias("table_name"), load_ts)
         for name in schemas.BRONZE
     )
+
+
+def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)

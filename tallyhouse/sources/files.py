@@ -1,5 +1,9 @@
 """Folder operations on any file system that Spark can reach. No file content passes through."""
 
+import re
+from collections.abc import Iterator
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -32,13 +36,63 @@ def make_folder(spark: SparkSession, uri: str) -> None:
     system.mkdirs(path)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that is not taken, creating the parents."""
+    system, path = resolve(spark, target)
+    system.mkdirs(path.getParent())
+    if system.exists(path) or not system.rename(resolve(spark, source)[1], path):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+def qualified(spark: SparkSession, uri: str) -> str:
+    """``uri`` as an absolute path with its scheme."""
+    system, path = resolve(spark, uri)
+    return system.makeQualified(path).toString()
+
+
 def full_uri(spark: SparkSession, uri: str) -> str:
     """``uri`` the way a scan reports it: absolute, with its scheme, and percent-encoded."""
-    system, path = resolve(spark, uri)
-    return resolve(spark, system.makeQualified(path).toString())[1].toUri().toString()
+    return resolve(spark, qualified(spark, uri))[1].toUri().toString()
+
+
+def escaped(path: str) -> str:
+    """The glob pattern that matches just this path. Spark's readers take paths as patterns."""
+    return re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", path)
+
+
+def exact_pattern(scanned_uri: str) -> str:
+    """What to give a reader so that it opens just the file that a scan has reported."""
+    return escaped(unquote(scanned_uri))
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
     system, path = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
+
+
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """Every file's path below ``folder``, its size, and its modification time in milliseconds."""
+    system, path = resolve(spark, folder)
+    entries = system.listStatusIterator(path)
+    while entries.hasNext():
+        status = entries.next()
+        name = status.getPath().getName()
+        if status.isDirectory():
+            below = walk(spark, child(folder, name))
+            yield from ((child(name, inner), *rest) for inner, *rest in below)
+        else:
+            yield name, status.getLen(), status.getModificationTime()
+
+
+def hidden_files(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The files at or below a pattern's matches that Spark's readers pass over for their name."""
+    yield from (path for path in matching(spark, pattern) if path.rpartition("/")[2][0] in "_.")
+    system, _ = resolve(spark, pattern)
+    while system.globStatus(resolve(spark, child(pattern, "*"))[1]):
+        for path in matching(spark, child(pattern, "[_.]*")):
+            if is_file(spark, path):
+                yield path
+            else:
+                yield from (child(path, inner) for inner, _, _ in walk(spark, path))
+        pattern = child(pattern, "*")

@@ -1,70 +1,141 @@
-"""The landing folder: one subfolder of headered CSV files per feed."""
+"""The landing folder of headered CSV files: one subfolder per feed, or one named file per feed."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import timedelta
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from tallyhouse.functions.times import in_utc
-from tallyhouse.operators.rows import stack
-from tallyhouse.schemas import FEED_COLUMNS, SOURCE_FILE, TEXT, table_schema
-from tallyhouse.sources import files
-from tallyhouse.sources.bronze import ANY_FILE_AGE
+from tallyhouse.functions.times import EPOCH
+from tallyhouse.operators.rows import empty_table, literal_table, stack
+from tallyhouse.schemas import FEED_COLUMNS, SOURCE_FILE, TEXT, TIME, WHOLE, table_schema
+from tallyhouse.session import side_by_side
+from tallyhouse.sources import files, records
+from tallyhouse.sources.scratch import materialize
 
 MALFORMED = "_malformed_record"
+QUOTING = {"quote": '"', "escape": '"'}
+
+_LISTING = table_schema(file_path=TEXT, size_bytes=WHOLE, last_modified=TIME)
+_LISTED_AT_ONCE = 10_000
+# Spark's CSV parser fails on a record with more fields, rather than rejecting it.
+_PARSER_FIELDS = 20_480
 
 
 @dataclass(frozen=True)
 class CsvDialect:
-    """How landed files are written. Fields may be quoted, and a quote inside is doubled.
+    """How landed files are named and written. Fields may be quoted, and a quote inside is doubled.
 
     Attributes:
         null_tokens: Field values that mean "missing", besides the empty field.
-        single_line_feeds: Feeds that never hold a line break inside a field. Spark splits their
-            large files over many tasks; any other file is read by one task.
+        file_names: For feeds without a subfolder of their own name, the name of their file in the
+            landing folder, or a glob pattern of names.
     """
 
     null_tokens: tuple[str, ...] = ("NULL", "null")
-    single_line_feeds: tuple[str, ...] = ()
+    file_names: Mapping[str, str] | None = None
+
+    def location(self, landing_dir: str, feed: str) -> str:
+        """A pattern that matches a feed's folder or files."""
+        name = (self.file_names or {}).get(feed)
+        return files.child(landing_dir, f"{{{name}}}" if name else feed)
 
 
 DEFAULT_DIALECT = CsvDialect()
 
 
-def landed_feeds(spark: SparkSession, landing_dir: str) -> list[str]:
-    """The feeds that have a folder in the landing folder."""
-    if not files.exists(spark, landing_dir):
-        raise FileNotFoundError(f"There is no landing folder at {landing_dir}.")
-    return [feed for feed in FEED_COLUMNS if files.exists(spark, files.child(landing_dir, feed))]
+class HiddenFiles(OSError):
+    """A feed has CSV files that Spark will not open, because of how they are named."""
+
+
+def landed_feeds(
+    spark: SparkSession, landing_dir: str, dialect: CsvDialect = DEFAULT_DIALECT
+) -> list[str]:
+    """The feeds whose folder or file is in the landing folder. To find none is an error."""
+    locations = {feed: dialect.location(landing_dir, feed) for feed in FEED_COLUMNS}
+    feeds = [feed for feed, location in locations.items() if files.matching(spark, location)]
+    if not feeds:
+        raise FileNotFoundError(f"There is no folder or named file of any feed in {landing_dir}.")
+    return feeds
+
+
+def require_visible(spark: SparkSession, landing_dir: str, feed: str, dialect: CsvDialect) -> None:
+    """Raise ``HiddenFiles`` for CSV files that a name starting with ``_`` or ``.`` hides.
+
+    Markers, and the temporary folder of a job that is still writing, are not such files.
+    """
+    hidden = files.hidden_files(spark, dialect.location(landing_dir, feed))
+    data = (path for path in hidden if path.lower().endswith(".csv") and "/_temporary/" not in path)
+    if some := list(islice(data, 5)):
+        raise HiddenFiles(f"Rename these files or their folders to have them loaded: {some}")
 
 
 def read_feed(
     spark: SparkSession, landing_dir: str, feed: str, dialect: CsvDialect = DEFAULT_DIALECT
 ) -> DataFrame:
     """The well-formed records of a feed as text columns, each with the file it came from."""
-    return _well_formed(_records(spark, spark.read, landing_dir, feed, dialect))
+    return well_formed(_whole_feed(spark, landing_dir, feed, dialect))
 
 
-def stream_feed(
-    spark: SparkSession, landing_dir: str, feed: str, dialect: CsvDialect = DEFAULT_DIALECT
+def read_files(
+    spark: SparkSession, landing_dir: str, feed: str, uris: list[str], dialect: CsvDialect
 ) -> DataFrame:
-    """Like ``read_feed``, but only the files that the consuming query has not seen yet."""
-    reader = spark.readStream.options(**ANY_FILE_AGE)
-    return _well_formed(_records(spark, reader, landing_dir, feed, dialect))
+    """Every record of some of a feed's files. ``MALFORMED`` has the text of those that can't load.
+
+    Large files are always split over many tasks. A first pass finds those with a line that is not
+    one ordinary record. They are put together by ``records``; all others need no shuffle.
+    """
+    columns = FEED_COLUMNS[feed]
+    schema = table_schema(**dict.fromkeys([*columns, MALFORMED], TEXT))
+    difficult = _difficult_files(spark, uris) if uris else set()
+    scans = [empty_table(spark, schema).withColumn(records.FILE, F.lit(""))] if not uris else []
+    if plain := [files.exact_pattern(uri) for uri in uris if uri not in difficult]:
+        # The field count can only be checked if the parser sees every field.
+        options = {"columnNameOfCorruptRecord": MALFORMED, "columnPruning": False, **QUOTING}
+        parsed = spark.read.options(**options).csv(plain, schema, header=True)
+        # Spark refuses a scan that needs no field, as a count would. So this names one.
+        malformed = F.when(F.isnotnull(MALFORMED), F.coalesce(MALFORMED, columns[0]))
+        uri = F.col("_metadata.file_path").alias(records.FILE)
+        scans.append(parsed.select(*columns, malformed.alias(MALFORMED), uri))
+    if difficult:
+        whole = records.read_records(spark, sorted(map(files.exact_pattern, difficult)))
+        fits = records.field_count("text") == len(columns)
+        fields = F.when(fits, F.from_csv("text", schema[:-1].toDDL(), QUOTING)).alias("fields")
+        malformed = F.when(~fits, F.col("text")).alias(MALFORMED)
+        parsed = whole.where(~F.col("is_header")).select(fields, malformed, records.FILE)
+        scans.append(parsed.select("fields.*", MALFORMED, records.FILE))
+    return stack(scans).select(
+        *(null_if_missing(F.col(name), dialect).alias(name) for name in columns),
+        relative_path(spark, landing_dir, records.FILE).alias(SOURCE_FILE),
+        MALFORMED,
+    )
+
+
+def well_formed(read: DataFrame) -> DataFrame:
+    """The records of ``read_files`` that load."""
+    return read.where(F.col(MALFORMED).isNull()).drop(MALFORMED)
+
+
+def null_if_missing(field: Column, dialect: CsvDialect) -> Column:
+    """An unquoted field, or null for any spelling of a missing value."""
+    return F.when(~field.isin("", *dialect.null_tokens), field)
 
 
 def list_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Path, size and UTC modification time of every landed file. No file is opened.
+    """Path, size and UTC modification time of every file, also empty and hidden ones.
 
-    Like the loads, this passes over empty files and names that start with ``_`` or ``.``.
+    No file is opened. A long listing is stored piece by piece as the file system gives it.
     """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_dir)
-    return listing.select(
-        _relative_path(spark, landing_dir).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        in_utc("modificationTime").alias("last_modified"),
+    entries = (
+        (path, size, EPOCH + timedelta(milliseconds=modified))
+        for path, size, modified in files.walk(spark, landing_dir)
     )
+    stored = []
+    while len(piece := list(islice(entries, _LISTED_AT_ONCE))) == _LISTED_AT_ONCE:
+        stored.append(materialize(literal_table(spark, piece, _LISTING)))
+    return stack([*stored, literal_table(spark, piece, _LISTING)])
 
 
 def check_files(
@@ -82,8 +153,8 @@ def malformed_records(
     spark: SparkSession, landing_dir: str, dialect: CsvDialect = DEFAULT_DIALECT
 ) -> DataFrame:
     """The ``file_path`` and ``record_text`` of every record that the loads skip."""
-    records = _all_records(spark, landing_dir, dialect)
-    return records.dropna(subset=MALFORMED).withColumnRenamed(MALFORMED, "record_text")
+    skipped = _all_records(spark, landing_dir, dialect).dropna(subset=MALFORMED)
+    return skipped.withColumnRenamed(MALFORMED, "record_text")
 
 
 def expected_columns(file_path: str) -> Column:
@@ -93,55 +164,34 @@ def expected_columns(file_path: str) -> Column:
     return F.try_element_at(by_feed, F.regexp_extract(file_path, "^([^/]*)/", 1))
 
 
-def _records(
-    spark: SparkSession,
-    reader: DataFrameReader | DataStreamReader,
-    landing_dir: str,
-    feed: str,
-    dialect: CsvDialect,
-) -> DataFrame:
-    """Every record of a feed with its file. ``MALFORMED`` has the text of those that can't load."""
-    columns = FEED_COLUMNS[feed]
-    records = (
-        reader.schema(table_schema(**dict.fromkeys([*columns, MALFORMED], TEXT)))
-        .options(
-            header=True,
-            quote='"',
-            escape='"',
-            multiLine=feed not in dialect.single_line_feeds,
-            mode="PERMISSIVE",
-            columnNameOfCorruptRecord=MALFORMED,
-            # The field count can only be checked if the parser sees every field.
-            columnPruning=False,
-            recursiveFileLookup=True,
-        )
-        .csv(files.child(landing_dir, feed))
-    )
-    missing = ["", *dialect.null_tokens]
-    # Spark refuses a scan that needs no field, as a count would. So this names one, to no effect.
-    malformed = F.when(F.isnotnull(MALFORMED), F.coalesce(MALFORMED, columns[0]))
-    return records.select(
-        *(F.when(~F.col(name).isin(missing), F.col(name)).alias(name) for name in columns),
-        _relative_path(spark, landing_dir).alias(SOURCE_FILE),
-        malformed.alias(MALFORMED),
-    )
+def relative_path(spark: SparkSession, landing_dir: str, uri: str) -> Column:
+    """A file's path below the landing folder, from the column with its percent-encoded URI."""
+    folder = files.child(files.full_uri(spark, landing_dir), "")
+    path = F.substr(uri, F.lit(len(folder) + 1))
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.when(path.contains("%"), decoded).otherwise(path)
 
 
-def _all_records(spark: SparkSession, landing_dir: str, dialect: CsvDialect) -> DataFrame:
-    feeds = landed_feeds(spark, landing_dir)
-    if not feeds:
-        raise FileNotFoundError(f"There is no feed folder in {landing_dir}.")
-    scans = (_records(spark, spark.read, landing_dir, feed, dialect) for feed in feeds)
-    return stack(scan.select(F.col(SOURCE_FILE).alias("file_path"), MALFORMED) for scan in scans)
+def _difficult_files(spark: SparkSession, uris: list[str]) -> set[str]:
+    """Those with a line that Spark's line-wise CSV reader would misread, drop or fail on."""
+    line = F.col("text")
+    long = F.octet_length(line) >= _PARSER_FIELDS
+    crowded = long & (records.field_count("text") > _PARSER_FIELDS)
+    blank = (line < "!") & line.rlike(r"\A[\x00-\x20]+\z") & (line != "\r")
+    inner_return = line.contains("\r") & line.rlike(r"\r(?!\z)")
+    lines = records.read_lines(spark, [files.exact_pattern(uri) for uri in uris])
+    found = lines.where(records.opens_quotes("text") | crowded | blank | inner_return)
+    return {uri for (uri,) in found.select(records.FILE).distinct().collect()}
 
 
-def _well_formed(records: DataFrame) -> DataFrame:
-    return records.where(F.col(MALFORMED).isNull()).drop(MALFORMED)
+def _whole_feed(spark: SparkSession, landing_dir: str, feed: str, dialect: CsvDialect) -> DataFrame:
+    require_visible(spark, landing_dir, feed, dialect)
+    found = spark.read.text(dialect.location(landing_dir, feed), recursiveFileLookup=True)
+    uris = [uri.replace(":///", ":/", 1) for uri in found.inputFiles()]
+    return read_files(spark, landing_dir, feed, uris, dialect)
 
 
-def _relative_path(spark: SparkSession, landing_dir: str) -> Column:
-    """The scanned file's path below the landing folder, from its percent-encoded URI."""
-    folder = files.child(files.full_uri(spark, landing_dir), "")
-    path = F.substr("_metadata.file_path", F.lit(len(folder) + 1))
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.when(path.contains("%"), decoded).otherwise(path)
+def _all_records(spark: SparkSession, landing_dir: str, dialect: CsvDialect) -> DataFrame:
+    feeds = landed_feeds(spark, landing_dir, dialect)
+    scans = side_by_side(spark, lambda feed: _whole_feed(spark, landing_dir, feed, dialect), feeds)
+    return stack(scan.select(F.col(SOURCE_FILE).alias("file_path"), MALFORMED) for scan in scans)

@@ -96,7 +96,7 @@ class Table:
         return batch_id == last
 
     def label(self) -> str:
-        """The note that was kept with the last finished write."""
+        """The short alphanumeric note that was kept with the last finished write."""
         return "".join(version.label for version in self.versions()[-1:])
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -108,24 +108,19 @@ class Table:
         additions = [version for version in self.versions() if not version.replaces_all]
         return self._scan([version for version in additions if version.number in numbers])
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
+    def append(self, rows: DataFrame, version: int | None = None, label: str = "") -> None:
         """Add rows, unless ``version`` has been written already."""
-        self._write(rows, version, replaces_all=False)
+        self._write(rows, version, replaces_all=False, label=label)
         if self.max_parts and len(live := self.live_versions()) > self.max_parts:
-            self.replace(self.read(), live[-1].number)
+            self.replace(self.read(), live[-1].number, label)
 
     def replace(self, rows: DataFrame, version: int | None = None, label: str = "") -> None:
-        """Swap in new content, unless ``version`` has been written already.
+        """Swap in new content, unless ``version`` has been written already."""
+        self._write(rows, version, replaces_all=True, label=label)
 
-        ``label`` is a short alphanumeric note that is kept with the version.
-        """
+    def _write(self, rows: DataFrame, number: int | None, replaces_all: bool, label: str) -> None:
         if label and not label.isalnum():
             raise ValueError(f"A version label holds only letters and digits, not {label!r}.")
-        self._write(rows, version, replaces_all=True, label=label)
-
-    def _write(
-        self, rows: DataFrame, number: int | None, *, replaces_all: bool, label: str = ""
-    ) -> None:
         self.schema = self.schema or rows.schema
         if number is None:
             if files.exists(self.spark, self.checkpoint):
@@ -161,14 +156,14 @@ class KeyedTable(Table):
         layers = self._layers(before)
         return self._unreplaced(stack(layers), layers[1:])
 
-    def read_matching(self, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The rows whose ``columns`` occur in ``batch``. The others are dropped during the scan."""
+    def read_matching(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The rows whose ``columns`` occur in ``wanted``, which has few rows for each."""
         layers = self._layers()
-        return self._unreplaced(rows_with_keys(stack(layers), batch, columns), layers[1:])
+        return self._unreplaced(rows_with_keys(stack(layers), wanted, columns), layers[1:])
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, version: int | None = None, label: str = "") -> None:
         """Insert new keys and replace known ones, unless ``version`` has been written already."""
-        self.append(rows, version)
+        self.append(rows, version, label)
 
     def _layers(self, before: int | None = None) -> list[DataFrame]:
         scans = [self._scan([version]) for version in self.live_versions(before)]

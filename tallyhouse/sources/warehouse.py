@@ -1,6 +1,8 @@
 """The layout of a warehouse: where each layer and table is kept."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +44,10 @@ class Warehouse:
         """
         root = root or scratch_folder(spark, "warehouse")
         newest = _newest_generation(spark, root)
-        number = newest + 1 if reset or not newest else newest
-        folder = files.child(root, f"{_GENERATION}{number}")
-        files.make_folder(spark, folder)
+        if reset or not newest:
+            newest += 1
+            files.make_folder(spark, files.child(root, f"{_GENERATION}{newest}"))
+        folder = _generations(spark, root)[newest]
         return cls(spark, folder, bronze_dir or files.child(folder, "bronze"))
 
     @classmethod
@@ -59,6 +62,25 @@ class Warehouse:
         """The bronze folder of the warehouse at ``folder``; without one, ``folder`` itself."""
         return cls.open(spark, folder).bronze_dir if _newest_generation(spark, folder) else folder
 
+    @property
+    def root(self) -> str:
+        """The folder that holds all generations."""
+        return self.folder.rpartition("/")[0]
+
+    def is_newest(self) -> bool:
+        """Whether this is the generation that ``open`` gives."""
+        return self.folder == Warehouse.open(self.spark, self.root).folder
+
+    @contextmanager
+    def next_generation(self) -> Iterator["Warehouse"]:
+        """An empty warehouse to fill, which becomes the newest generation if the block succeeds."""
+        folder = files.child(self.root, f"draft-{uuid.uuid4().hex}")
+        draft = Warehouse(self.spark, folder, files.child(folder, "bronze"))
+        draft.create_tables()
+        yield draft
+        number = _newest_generation(self.spark, self.root) + 1
+        files.make_folder(self.spark, files.child(folder, f"{_GENERATION}{number}"))
+
     def create_tables(self) -> None:
         """Create the layers with their empty bronze and silver tables. Existing ones are kept."""
         paths = [bronze.table_path(self.bronze_dir, name) for name in schemas.BRONZE]
@@ -79,15 +101,19 @@ class Warehouse:
         return KeyedTable(self.spark, files.child(self.folder, layer, name), schema, key=key)
 
     def silver(self, name: str) -> Table:
-        """A silver table. The customer dimension is merged into; the others are appended to."""
+        """A silver table: appended to, but for customers, whose versions are written together."""
         schema = schemas.SILVER[name]
         if name == "dim_customers":
-            return self.keyed_table("silver", name, schema, ["customer_id", "dw_start_ts"])
+            return self.keyed_table("silver", name, schema, ["customer_id"])
         return self.table("silver", name, schema)
 
-    def gold(self, name: str) -> Table:
-        """A stored report."""
-        return self.table("gold", name, schemas.GOLD[name])
+    def gold(self, name: str) -> KeyedTable:
+        """A stored report, whose rows are replaced by their first column."""
+        return self.keyed_table("gold", name, schemas.GOLD[name], schemas.GOLD[name].names[:1])
+
+    def stored(self, name: str) -> Table:
+        """A silver or gold table."""
+        return self.silver(name) if name in schemas.SILVER else self.gold(name)
 
     @property
     def run_log(self) -> Table:
@@ -95,11 +121,17 @@ class Warehouse:
         path = files.child(self.folder, "orchestration", "task_runs")
         return Table(self.spark, path, schemas.TASK_RUNS, MANY_PARTS)
 
+    @property
+    def audit_log(self) -> Table:
+        """For the tasks of each nightly run, the size and control total of their table."""
+        path = files.child(self.folder, "orchestration", "table_audits")
+        return Table(self.spark, path, schemas.TABLE_AUDITS, MANY_PARTS)
+
     def read(self, name: str) -> DataFrame:
         """The rows of a bronze, silver or gold table."""
         if name in schemas.BRONZE:
             return bronze.read_table(self.spark, self.bronze_dir, name)
-        return (self.silver(name) if name in schemas.SILVER else self.gold(name)).read()
+        return self.stored(name).read()
 
     def register_views(self) -> None:
         """Make every table, as it stands now, available to ``spark.sql`` under its own name."""
@@ -108,7 +140,17 @@ class Warehouse:
         self.run_log.read().createOrReplaceTempView("task_runs")
 
 
+def _generations(spark: SparkSession, root: str) -> dict[int, str]:
+    """Each generation's folder: one that is named so, or a finished draft with such a marker."""
+    named = files.matching(spark, files.child(root, f"{_GENERATION}[0-9]*"))
+    marked = files.matching(spark, files.child(root, "draft-*", f"{_GENERATION}[0-9]*"))
+    return {
+        int(path.rpartition(_GENERATION)[2]): files.child(root, path.split("/")[depth])
+        for paths, depth in ((named, -1), (marked, -2))
+        for path in paths
+    }
+
+
 def _newest_generation(spark: SparkSession, root: str) -> int:
     """The highest generation number at ``root``, or 0 if no warehouse is there."""
-    folders = files.matching(spark, files.child(root, f"{_GENERATION}[0-9]*"))
-    return max((int(folder.rpartition(_GENERATION)[2]) for folder in folders), default=0)
+    return max(_generations(spark, root), default=0)

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import rows_with_keys
+from tallyhouse.operators.joins import rows_with_keys, stored_keys
 from tallyhouse.operators.rows import stack
 from tallyhouse.plans import silver
 from tallyhouse.schemas import LOAD_TS, UNPAID_ORDERS
@@ -33,15 +33,15 @@ class UnpaidOrders(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         earlier, fresh = self.record(batch, batch_id)
         named = fresh.dropna(subset="order_id")
-        events = named.union(rows_with_keys(earlier, named, ["order_id"]))
 
         # The watchlist has one more row, without an order, that carries the clock.
         watchlist = self.table.companion("watchlist", batch.schema)
         before = watchlist.read(before=batch_id)
         clock = before.union(fresh).agg(F.max(LOAD_TS).alias(LOAD_TS))
-        touched = named.select("order_id").distinct()
-        untouched = before.dropna(subset="order_id").join(touched, "order_id", "anti")
-        watchlist.replace(stack([untouched, self._not_paid_in_time(events), clock]), batch_id)
+        with stored_keys(named, ["order_id"]) as touched:
+            events = named.union(rows_with_keys(earlier, touched, ["order_id"]))
+            untouched = before.dropna(subset="order_id").join(touched, "order_id", "anti")
+            watchlist.replace(stack([untouched, self._not_paid_in_time(events), clock]), batch_id)
 
         watched = watchlist.read()
         overdue = self._deadline() <= watched.agg(F.max(LOAD_TS)).scalar()

@@ -4,9 +4,10 @@ from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.sources import files
+_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
 def with_trigger(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
@@ -49,8 +50,21 @@ def drain(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int],
         raise
 
 
-def files_taken(spark: SparkSession, checkpoint: str, before_batch: int) -> set[str]:
-    """The URIs of the files that a file stream put into its batches before ``before_batch``."""
-    listing = files.child(checkpoint, "sources", "0")
-    entries = spark.read.schema("path string, batchId bigint").json(listing)
-    return {entry.path for entry in entries.where(entries.batchId < before_batch).collect()}
+def file_stream_options(files_per_batch: int | None = None) -> dict:
+    """The options of every stream of files.
+
+    Spark would skip files a week older than the newest it has seen. Backfills and copies keep old
+    modification times, so that rule is turned off.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return {"maxFileAge": "36500d", "recursiveFileLookup": True, **limit}
+
+
+def new_files(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the ``uri`` and ``modified`` time of files as they appear. None is opened."""
+    reader = spark.readStream.options(**file_stream_options(files_per_batch))
+    listing = reader.load(location, format="binaryFile", schema=_BINARY_FILES)
+    return listing.select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.unix_millis("modificationTime").alias("modified"),
+    )

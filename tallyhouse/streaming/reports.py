@@ -10,16 +10,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.times import reporting_date
+from tallyhouse.jobs.stored_report import StoredReport
 from tallyhouse.operators.dedup import one_per_key
-from tallyhouse.operators.joins import rows_with_keys
+from tallyhouse.operators.joins import rows_with_keys, stored_keys
 from tallyhouse.operators.rows import stack
 from tallyhouse.plans import silver
 from tallyhouse.plans.marketplace import Marketplace
 from tallyhouse.plans.reports import FACT, Report, entries_of
 from tallyhouse.schemas import GOLD, LOAD_TS
+from tallyhouse.sources import files
 from tallyhouse.sources.scratch import materialized
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.batches import new_files
 from tallyhouse.streaming.live_table import LiveTable
 
 _REVIEWS = "fact_reviews"
@@ -37,13 +42,22 @@ _SOURCES = {
     "fact_payments": ("raw_payments", silver.payment_facts),
     _REVIEWS: ("raw_reviews", silver.clean_reviews),
 }
+# The bronze table whose rows name the keys of each dimension.
+_DIMENSION_SOURCES = {
+    "dim_customers": "raw_customers",
+    "dim_products": "raw_products",
+    "raw_sellers": "raw_sellers",
+}
+# The origin of an entry after which every row of the report is written anew.
+_EVERYTHING = "everything"
 
 
 class LiveReport(LiveTable):
     """Any of the gold reports, kept current while an order's rows arrive weeks apart.
 
-    Its dimensions are read whole with each batch. ``as_of`` pins the reporting date, which
-    otherwise is the day of the batch.
+    A batch rewrites the rows that its facts, or its customers, products or sellers, concern. A new
+    translation or reporting date rewrites all. ``as_of`` pins that date, which otherwise is the day
+    of the batch; a run that starts on a new day has a batch even if no row has arrived.
     """
 
     def __init__(
@@ -54,9 +68,17 @@ class LiveReport(LiveTable):
         as_of: date | None = None,
         files_per_batch: int | None = None,
     ):
-        self.name, self.schema = report.name, GOLD[report.name]
+        self.name, self.schema, self.key = report.name, GOLD[report.name], (report.grain,)
         self.report, self.as_of = report, as_of
         super().__init__(warehouse, files_per_batch=files_per_batch)
+        self._new_dates = files.child(self.table.path, "_new_dates", "files")
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        spark = self.warehouse.spark
+        files.make_folder(spark, self._new_dates)
+        if self.table.versions() and self.table.label() != self._label(reporting_date(self.as_of)):
+            spark.range(1, numPartitions=1).write.mode("append").parquet(self._new_dates)
+        return super().start(every)
 
     def source(self) -> DataFrame:
         def entries(fact: str) -> DataFrame:
@@ -64,38 +86,65 @@ class LiveReport(LiveTable):
             columns = _REVIEW_COLUMNS if fact == _REVIEWS else self.report.facts[fact]
             return clean(self.bronze(table)).select(F.lit(fact).alias(FACT), *columns)
 
-        return stack(map(entries, self.report.facts))
+        report, upheavals = self.report, []
+        if "dim_products" in report.dimensions:
+            upheavals.append(self.bronze("raw_category_translation"))
+        if report.dated:
+            upheavals.append(new_files(self.warehouse.spark, self._new_dates))
+        mentions = (
+            self.bronze(_DIMENSION_SOURCES[name]).select(F.lit(name).alias(FACT), report.grain)
+            for name in report.dimensions
+        )
+        notices = (rows.select(F.lit(_EVERYTHING).alias(FACT)) for rows in upheavals)
+        return stack([*map(entries, report.facts), *mentions, *notices])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        report, totals = self.report, self.table.companion("totals")
+        report, as_of = self.report, reporting_date(self.as_of)
+        stored, label, touched = StoredReport(report, self.table), self._label(as_of), None
         earlier, fresh = self.record(batch, batch_id)
         if batch_id == 0:
-            totals.replace(report.add_up(partial(_standing, fresh)), batch_id)
+            stored.totals.replace(report.add_up(partial(_standing, fresh)), batch_id)
         else:
-            with materialized(report.affected(earlier, fresh)) as affected:
-                revised = report.revise(totals.read(before=batch_id), affected, fresh, _standing)
-                totals.replace(revised, batch_id)
-        dimension = Marketplace(self.warehouse.spark, self.warehouse.bronze_dir).table
-        self.table.replace(report.from_totals(totals.read(), dimension, self.as_of), batch_id)
+            with (
+                stored_keys(fresh.dropna(subset="order_id"), ["order_id"]) as orders,
+                materialized(rows_with_keys(earlier, orders, ["order_id"])) as affected,
+            ):
+                stored.revise_totals(report.changes(affected, fresh, _standing), version=batch_id)
+            upheaval = report.dimensions and not entries_of(fresh, _EVERYTHING).isEmpty()
+            if label == self.table.label() and not upheaval:
+                mentioned = (entries_of(fresh, name) for name in report.dimensions)
+                changed = [stored.totals.read_added([batch_id]), *mentioned]
+                touched = stack(rows.select(report.grain) for rows in changed)
+        stored.publish(touched, self._dimension, as_of, version=batch_id, label=label)
 
     def record(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Reviews replace each other, so they are recorded as changes rather than as sent."""
         if _REVIEWS not in self.report.facts:
             return super().record(rows, batch_id)
         with materialized(rows.withColumn("sign", F.lit(1))) as arrived:
-            recorded = self.ledger(arrived.schema).read(before=batch_id)
-            reviews = _review_changes(entries_of(recorded, _REVIEWS), entries_of(arrived, _REVIEWS))
-            others = arrived.where(F.col(FACT) != _REVIEWS)
-            return super().record(stack([others, reviews]), batch_id)
+            recorded = entries_of(self.ledger(arrived.schema).read(before=batch_id), _REVIEWS)
+            reviews, others = entries_of(arrived, _REVIEWS), arrived.where(F.col(FACT) != _REVIEWS)
+            with stored_keys(reviews, ["review_id"]) as ids:
+                changes = _review_changes(rows_with_keys(recorded, ids, ["review_id"]), reviews)
+                return super().record(stack([others, changes]), batch_id)
+
+    def _dimension(self, name: str, keys: DataFrame | None) -> DataFrame:
+        """A dimension as it follows from bronze; given ``keys``, from their rows only."""
+        source, narrowed = _DIMENSION_SOURCES[name], {}
+        if keys is not None:
+            narrowed[source] = rows_with_keys(self.warehouse.read(source), keys, self.key)
+        return Marketplace(self.warehouse.spark, self.warehouse.bronze_dir, narrowed).table(name)
+
+    def _label(self, as_of: date) -> str:
+        return f"{as_of:%Y%m%d}" if self.report.dated else ""
 
 
-def _review_changes(recorded: DataFrame, arrived: DataFrame) -> DataFrame:
+def _review_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """Entries that withdraw each review sent again, with sign -1, and enter its winning row.
 
     The winner may name another order, which is why a withdrawal needs an entry of its own.
     """
-    recorded, arrived = (rows.select(FACT, *_REVIEW_COLUMNS) for rows in (recorded, arrived))
-    known = rows_with_keys(recorded, arrived, ["review_id"])
+    known, arrived = (rows.select(FACT, *_REVIEW_COLUMNS) for rows in (known, arrived))
     holders = one_per_key(known, ["review_id"], newest=LOAD_TS)
     winners = one_per_key(holders.union(arrived), ["review_id"], newest=LOAD_TS)
     return winners.withColumn("sign", F.lit(1)).union(holders.withColumn("sign", F.lit(-1)))

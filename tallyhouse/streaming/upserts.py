@@ -1,10 +1,12 @@
 """Silver tables whose keys hold across batches, whatever order the rows arrive in."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import one_per_key
-from tallyhouse.operators.joins import rows_with_keys
+from tallyhouse.operators.joins import rows_with_keys, stored_keys
 from tallyhouse.plans import silver
 from tallyhouse.schemas import CURRENT_REVIEWS, LOAD_TS, SILVER
 from tallyhouse.sources.scratch import materialized
@@ -26,10 +28,10 @@ class CurrentReviews(LiveTable):
         return reviews.withColumnRenamed(LOAD_TS, "load_ts").withColumn("times_sent", F.lit(1))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with materialized(batch) as arrived:
+        winners = partial(one_per_key, keys=self.key, newest="load_ts", summed=["times_sent"])
+        with materialized(winners(batch)) as arrived:
             rivals = arrived.unionByName(self.table.read_matching(arrived, self.key))
-            winners = one_per_key(rivals, self.key, newest="load_ts", summed=["times_sent"])
-            self.table.upsert(winners, batch_id)
+            self.table.upsert(winners(rivals), batch_id)
 
 
 class CustomerHistory(LiveTable):
@@ -49,6 +51,7 @@ class CustomerHistory(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         earlier, fresh = self.record(batch, batch_id)
-        affected = fresh.union(rows_with_keys(earlier, fresh, self.key))
-        versions = silver.CUSTOMER_HISTORY.build(silver.customer_sightings(affected))
-        self.table.upsert(versions, batch_id)
+        with stored_keys(fresh, self.key) as named:
+            affected = fresh.union(rows_with_keys(earlier, named, self.key))
+            versions = silver.CUSTOMER_HISTORY.build(silver.customer_sightings(affected))
+            self.table.upsert(versions, batch_id)

@@ -53,6 +53,8 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def samples():
     """The generated marketplace in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     root = Path(os.environ["TEST_DATA_DIR"])
     sizes = {"small": "sf0.001", "medium": "sf0.01", "large": "sf0.1"}
     return {size: str(root / folder) for size, folder in sizes.items()}

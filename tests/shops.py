@@ -17,6 +17,12 @@ TABLES = {
     "landing_records": schemas.LANDING_RECORDS,
 }
 FIRST_LOAD = datetime(2024, 1, 1, 1)
+# The present that the SQL definitions assume, by the names under which queries take it.
+LAST_RUN = datetime(2025, 1, 1, 2)
+PRESENT = {
+    **dict.fromkeys(["as_of", "later"], LAST_RUN.date()),
+    **dict.fromkeys(["now", "run_time"], LAST_RUN),
+}
 
 
 def row(day: float = 0, **fields) -> dict:

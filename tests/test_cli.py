@@ -32,6 +32,9 @@ def test_the_layers_can_be_run_and_inspected_one_by_one(spark, tmp_path, run):
     run("query", root, "person_segments", "--set", "as_of=2018-07-01", "--output", output)
     champions = spark.read.parquet(str(output)).where("segment = 'Champions'")
     assert rows_of(champions, "customer_unique_id") == [("u1",)]
+    assert "t_fact_orders" in run("query", root, "run_history")
+    run("query", root, "silver_cast_rejects")
+    assert list(root.glob("*/quarantine/silver_cast_rejects"))
 
 
 def test_failures_end_with_a_message_and_an_exit_status(spark, tmp_path, capsys):

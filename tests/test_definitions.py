@@ -2,10 +2,11 @@
 
 import pytest
 
-from tallyhouse.catalog import named_queries
+from tallyhouse.catalog import named_queries, parameters
 from tallyhouse.definitions import defined_names, definition
 from tallyhouse.session import side_by_side
 from tests.compare import assert_matches_sql, plan_of
+from tests.shops import PRESENT
 
 QUERIES = named_queries()
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "CollectLimit")
@@ -13,8 +14,10 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython",
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & defined_names()))
 def test_query_matches_its_definition(spark, samples, awkward_dir, empty_dir, name):
+    present = {key: value for key, value in PRESENT.items() if key in parameters(QUERIES[name])}
+
     def check(folder):
-        result = QUERIES[name](spark, folder)
+        result = QUERIES[name](spark, folder, **present)
         assert [step for step in UNSCALABLE_STEPS if step in plan_of(result)] == []
         assert_matches_sql(result, definition(name), folder)
 

@@ -1,6 +1,9 @@
 """Parsing, money and time expressions."""
 
+import random
 from datetime import date, datetime, timedelta
+from fractions import Fraction
+from math import floor, prod
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,7 +63,7 @@ def test_sums_are_exact_where_doubles_are_not(spark):
 def test_ratios_round_halves_away_from_zero_and_only_once(spark):
     just_under_half = (49_999_999_999.99, 10**13)
     cases = {(2.01, 2): 1.01, (-2.01, 2): -1.01, just_under_half: 0.0, (5.0, 0): None}
-    ratio = money.rounded_ratio(F.col("total"), F.col("n"))
+    ratio = money.rounded_ratio(money.amount("total"), F.col("n"))
     assert evaluate(spark, ratio, "total double, n bigint", list(cases)) == list(cases.values())
 
 
@@ -68,6 +71,7 @@ def test_volumes_are_exact_decimal_products(spark):
     cases = {
         (1.5, 2.5, 3.5): 13.13,
         (0.7, 0.5, 0.1): 0.04,
+        (1.03125, 5.6, 1.0): 5.78,
         (1e10, 2.0, 1.0): 2e10,
         (1.0, None, 1.0): None,
     }
@@ -75,6 +79,36 @@ def test_volumes_are_exact_decimal_products(spark):
     assert evaluate(spark, volume, "a double, b double, c double", [*cases]) == [*cases.values()]
 
 
+def to_the_cent(exact):
+    return float(Fraction(floor(abs(exact) * 100 + Fraction(1, 2)), 100)) * (-1 if exact < 0 else 1)
+
+
+def test_amounts_of_any_size_agree_with_fractions(spark):
+    draw = random.Random(5)
+    groups = [[1.0049996], [1.0049996, 3e-7, 1e-7], [-1.005, 1e-21], [1e40, 0.5], [1e-300], [None]]
+    groups += [[0.0049999999999999], [-0.005], [9999999999999998.0, -9999999999999996.0, 0.005]]
+    groups += [
+        [round(draw.uniform(-1, 1) * 10 ** draw.randint(0, 12), draw.randint(0, 12)) for _ in "abc"]
+        for _ in range(300)
+    ]
+    rows = [(number, value) for number, values in enumerate(groups) for value in values]
+    total = money.exact_sum("x")
+    figures = [money.rounded(total), money.rounded_ratio(money.times(total, F.lit(8)), F.lit(32))]
+    found = spark.createDataFrame(rows, "id int, x double").groupBy("id").agg(*figures)
+    for (_, *figures), values in zip(sorted(found.collect()), groups, strict=True):
+        exact = sum(Fraction(str(value or 0)) for value in values)
+        assert figures == [to_the_cent(exact / n) if any(values) else None for n in (1, 4)]
+
+
+def test_volumes_of_long_measures_agree_with_fractions(spark):
+    draw = random.Random(6)
+    cases = [(1e-200, 1.005e200, -1.0), (1e100, 1e100, 2.5), (0.0, 0.123456, 1.0), (1e-300,) * 3]
+    cases += [(0.1, 0.04999999999999999, 1.0000000000000002)]
+    cases += [tuple(draw.random() * 10 ** draw.randint(-3, 9) for _ in "abc") for _ in range(200)]
+    volumes = evaluate(spark, money.rounded_volume(*"abc"), "a double, b double, c double", cases)
+    assert volumes == [to_the_cent(prod(Fraction(str(side)) for side in case)) for case in cases]
+
+
 def test_time_arithmetic_ignores_daylight_saving(spark):
     start, end = datetime(2024, 3, 9, 2, 30), datetime(2024, 3, 10, 14, 30)
     rows = spark.range(1).select(

@@ -3,13 +3,15 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tallyhouse.jobs import gold_refresh
 from tallyhouse.jobs.gold_refresh import refresh_gold
 from tallyhouse.jobs.run_log import TasksFailed, require_success
 from tallyhouse.jobs.silver_loads import refresh_silver
 from tallyhouse.plans.reports import REPORTS, Report
-from tests.compare import rows_of
-from tests.shops import awkward_shop, customer, line, order, write_bronze
+from tests.compare import plan_of, rows_of
+from tests.shops import awkward_shop, customer, line, order, row, write_bronze
 
 TODAY = date(2024, 2, 1)
 
@@ -57,6 +59,41 @@ def test_only_reports_whose_inputs_have_changed_are_written(warehouse):
     assert rows_of(warehouse.read("rpt_customer_segments"), "segment") == [("Churned",)]
 
 
+def test_an_increment_scans_each_fact_once_and_writes_only_touched_keys(
+    warehouse, configure, monkeypatch
+):
+    def sale(name):
+        return {
+            "raw_orders": order(name, name, bought=f"2024-01-{name}"),
+            "raw_order_items": line(name, product_id=name, seller_id=name),
+            "raw_payments": row(order_id=name, payment_type=name),
+            "raw_reviews": row(order_id=name, review_id=name),
+            "raw_customers": customer(name, "santos"),
+            "raw_products": row(product_id=name),
+            "raw_sellers": row(seller_id=name),
+        }
+
+    def write_and_note(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    sales = [sale(str(number)) for number in range(10, 30)]
+    deliver(warehouse, **{table: [each[table] for each in sales] for table in sales[0]})
+    write_bronze(warehouse.bronze_dir, **{table: [sales[0][table]] for table in [*sales[0]][:4]})
+    require_success(refresh_silver(warehouse).values())
+
+    plans, write = [], DataFrameWriter.parquet
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({"spark.sql.maxMetadataStringLength": 9999})
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    runs = gold_refresh.run_gold_tasks(warehouse, TODAY)
+    assert [(run.state, run.rows_loaded) for run in runs] == [("SUCCEEDED", 1)] * 5
+    for fact in ("fact_orders", "fact_order_items", "fact_payments", "fact_reviews"):
+        assert "".join(plans).count(f"/{fact}/v00000000") == 1
+    for report in REPORTS:
+        assert warehouse.gold(report.name).companion("totals").read_added([1]).count() == 1
+
+
 def test_a_stopped_refresh_leaves_the_old_report_and_counts_nothing_twice(warehouse, monkeypatch):
     def stop(*arguments):
         raise InterruptedError

@@ -47,11 +47,12 @@ def test_versions_are_the_unbroken_stretches(spark, restless):
     assert rows_of(HOMES.build(sightings(spark, restless)), *COLUMNS) == replay(restless)
 
 
-def test_extending_writes_only_what_differs_from_the_stored_versions(spark, restless):
-    earlier = [row for row in restless if row[-1] < hour(100)]
-    stored = HOMES.build(sightings(spark, earlier))
-    changes = HOMES.extend(stored, sightings(spark, restless))
-    assert rows_of(changes, *COLUMNS) == in_order(set(replay(restless)) - set(replay(earlier)))
+def test_a_merge_rewrites_the_whole_history_of_changed_keys_only(spark):
+    earlier = [(key, city, 0, hour(n)) for key in ("stays", None) for n, city in enumerate("ab")]
+    sent = [("stays", "b", 1), (None, "c", 1)]
+    batch = spark.createDataFrame(sent, "id string, city string, note int")
+    written = HOMES.merged_keys(HOMES.build(sightings(spark, earlier)), batch, at=hour(5))
+    assert rows_of(written, *COLUMNS) == replay([*earlier[2:], (None, "c", 1, hour(5))])
 
 
 def test_a_merge_ends_and_opens_versions_at_the_same_time(spark):

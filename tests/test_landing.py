@@ -3,19 +3,19 @@
 import csv
 import io
 import os
+import random
 from datetime import datetime
 
 import pytest
 
-from tallyhouse.jobs.ingest import ingest, loaded_files, start_feed
+from tallyhouse.jobs.ingest import FeedLoader, ingest, load_named_files, loaded_files
 from tallyhouse.schemas import FEED_COLUMNS, LOAD_TS
 from tallyhouse.sources import landing
 from tallyhouse.sources.warehouse import Warehouse
-from tests.compare import in_order, rows_of
+from tests.compare import in_order, plan_of, rows_of
 from tests.shops import land
 
 SELLER_COLUMNS = FEED_COLUMNS["sellers"]
-SPLITTABLE = landing.CsvDialect(single_line_feeds=("sellers",))
 
 
 @pytest.fixture
@@ -35,21 +35,21 @@ def test_text_survives_the_round_trip(spark, tmp_path, quoting):
     assert rows_of(landing.read_feed(spark, folder, "sellers"), *SELLER_COLUMNS) == in_order(rows)
 
 
-@pytest.mark.parametrize("dialect", [landing.DEFAULT_DIALECT, SPLITTABLE])
-def test_malformed_records_are_skipped_and_missing_values_are_null(spark, tmp_path, dialect):
+@pytest.mark.parametrize("state", ["c", "two\nlines"])
+def test_malformed_records_are_skipped_and_missing_values_are_null(spark, tmp_path, state):
     # The short and the long record are corrupted on purpose.
-    records = ['s1,,"",x', "", 's2,NULL,"null",x', "s3,short", "s4,a,b,c,long", ",,,", "s5,a,b,c"]
-    folder = land(tmp_path, "sellers/a.csv", *records)
-    rows = landing.read_feed(spark, folder, "sellers", dialect)
+    records = ['s1,,"",x', "", 's2,NULL,"null",x', "s3,short", "s4,a,b,c,long", ",,,"]
+    folder = land(tmp_path, "sellers/a.csv", *records, f's5,a,b,"{state}"')
+    rows = landing.read_feed(spark, folder, "sellers")
     assert rows_of(rows, *SELLER_COLUMNS) == [
         ("s1", None, None, "x"),
         ("s2", None, None, "x"),
-        ("s5", "a", "b", "c"),
+        ("s5", "a", "b", state),
         (None, None, None, None),
     ]
     assert rows.count() == len(rows.select("seller_id").collect()) == 4
-    assert rows_of(landing.check_files(spark, folder, dialect)) == [("sellers/a.csv", 4, 2)]
-    skipped = landing.malformed_records(spark, folder, dialect)
+    assert rows_of(landing.check_files(spark, folder)) == [("sellers/a.csv", 4, 2)]
+    skipped = landing.malformed_records(spark, folder)
     assert [text.strip() for _, text in rows_of(skipped)] == ["s3,short", "s4,a,b,c,long"]
 
 
@@ -59,19 +59,69 @@ def test_null_tokens_can_be_turned_off(spark, tmp_path):
     assert rows_of(rows, *SELLER_COLUMNS) == [("s1", "NULL", "null", None)]
 
 
-def test_a_large_single_line_file_is_split_over_tasks(spark, configure, tmp_path):
+def test_a_large_plain_file_is_split_over_tasks_without_a_shuffle(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": 10_000})
-    folder = land(tmp_path, "sellers/a.csv", *(f"s{number},1,a,b" for number in range(5000)))
-    rows = landing.read_feed(spark, folder, "sellers", SPLITTABLE)
-    assert rows.rdd.getNumPartitions() > 4
+    folder = land(tmp_path, "sellers/a.csv", *(f's{number},1,"a,",5"' for number in range(5000)))
+    rows = landing.read_feed(spark, folder, "sellers")
+    assert rows.rdd.getNumPartitions() > 4 and "Exchange" not in plan_of(rows)
     assert rows.distinct().count() == rows.count() == 5000
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_survive_any_split(spark, configure, tmp_path, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": 150, "spark.sql.files.openCostInBytes": 0})
+    # Made-up fields full of markup, one of which spans several splits.
+    draw, marks = random.Random(2), ['"', ",", "\n", "\n", '",', ',"', "é", "ab"]
+    rows = [tuple("".join(draw.choices(marks, k=3)) for _ in range(4)) for _ in range(150)]
+    rows[70] = ("s", "line\n" * 120, "x" * 400, "\n")
+    content = io.StringIO()
+    csv.writer(content, lineterminator=line_end).writerows(rows)
+    folder = land(tmp_path, "sellers/a.csv", 'stray,5" disk,a,b', content.getvalue())
+    read = rows_of(landing.read_feed(spark, folder, "sellers"), *SELLER_COLUMNS)
+    assert read == in_order([*rows, ("stray", '5" disk', "a", "b")])
+
+
+def test_a_record_of_very_many_fields_is_skipped_and_counted(new_warehouse, tmp_path):
+    # Corrupted on purpose.
+    folder = land(tmp_path / "landing", "sellers/a.csv", "s1,1,a,b", "x," * 21_000, " ", "s2,1,a,b")
+    loader = FeedLoader(new_warehouse, folder, "sellers")
+    assert loader.catch_up() == 2
+    assert loader.tally == {"files": 1, "rows": 2, "skipped": 2}
+
+
+@pytest.mark.parametrize("hidden", ["sellers/_b.csv", "sellers/2024/.old/b.csv"])
+def test_a_feed_file_that_spark_would_pass_over_fails_its_load(new_warehouse, tmp_path, hidden):
+    for path in ("sellers/a.csv", "sellers/_SUCCESS", hidden):
+        folder = land(tmp_path / "landing", path, "s1,1,a,b")
+    (run,) = ingest(new_warehouse, folder, ["sellers"])
+    assert run.state == "FAILED" and hidden in run.error_message
+    assert "_SUCCESS" not in run.error_message and new_warehouse.read("raw_sellers").count() == 1
+
+
+def test_a_flat_folder_is_loaded_by_file_names(new_warehouse, tmp_path):
+    def run():
+        return rows_of(load_named_files(new_warehouse, folder, dialect))
+
+    dialect = landing.CsvDialect(file_names={"sellers": "shops.csv", "payments": "paid_*.csv"})
+    for name in ("shops.csv", "shops_old.csv"):
+        folder = land(tmp_path / "flat", name, "s1,1,são,", "broken")
+    with pytest.raises(FileNotFoundError, match="any feed"):
+        ingest(new_warehouse, folder)
+    assert run() == [("raw_payments", "missing", 0, 0, 0, 0), ("raw_sellers", "loaded", 1, 1, 1, 6)]
+    assert rows_of(new_warehouse.run_log.read(), "state") == [("SKIPPED",), ("SUCCEEDED",)]
+    land(tmp_path / "flat", "paid_1.csv")
+    assert run() == [
+        ("raw_payments", "loaded", 0, 0, 0, 0),
+        ("raw_sellers", "already_loaded", 0, 0, 1, 6),
+    ]
+
+
 def test_files_are_listed_by_their_path_below_the_landing_folder(spark, tmp_path):
     folder = tmp_path / "landing zone"
-    paths = ["misc/100% a+b.csv", "sellers/2024/março.csv"]
+    paths = [".empty", "_archive/c.csv", "misc/100% a+b.csv", "sellers/2024/março.csv"]
     for path in paths:
         land(folder, path)
+        os.truncate(folder / path, 0 if path == ".empty" else 5)
         os.utime(folder / path, (86400, 86400))
     expected = [(path, (folder / path).stat().st_size, datetime(1970, 1, 2)) for path in paths]
     assert rows_of(landing.list_files(spark, str(folder))) == expected
@@ -88,15 +138,15 @@ def test_each_file_is_loaded_once(new_warehouse, tmp_path):
     land(folder, "misc/ignored.csv", "s9,1,a,b")
     assert [run(1), run(2)] == [1, 0]
 
-    land(folder, "sellers/old copy.csv", "s1,1,a,")
-    os.utime(folder / "sellers/old copy.csv", (86400, 86400))
+    land(folder, "sellers/old [copy] 100%.csv", "s1,1,a,")
+    os.utime(folder / "sellers/old [copy] 100%.csv", (86400, 86400))
     land(folder, "payments/a.csv", "o1,1,voucher,1,5.00")
     land(folder, "orders/only_a_header.csv")
     assert run(3) == 2
     assert rows_of(loaded_files(new_warehouse)) == [
         ("payments/a.csv", "raw_payments", 1, 0),
         ("sellers/a.csv", "raw_sellers", 1, 1),
-        ("sellers/old copy.csv", "raw_sellers", 1, 1),
+        ("sellers/old [copy] 100%.csv", "raw_sellers", 1, 1),
     ]
     stamps = rows_of(new_warehouse.read("raw_sellers"), LOAD_TS)
     assert stamps == [(datetime(2024, 1, 1),), (datetime(2024, 1, 3),)]
@@ -105,7 +155,7 @@ def test_each_file_is_loaded_once(new_warehouse, tmp_path):
 def test_a_running_feed_picks_up_files_as_they_land(new_warehouse, tmp_path):
     folder = land(tmp_path / "landing", "sellers/a.csv", "s1,1,a,b")
     land(tmp_path / "upload", "sellers/b.csv", "s2,1,a,b")
-    query = start_feed(new_warehouse, folder, "sellers", every="100 milliseconds")
+    query = FeedLoader(new_warehouse, folder, "sellers").watch("100 milliseconds")
     try:
         query.processAllAvailable()
         os.link(tmp_path / "upload/sellers/b.csv", f"{folder}/sellers/b.csv")

@@ -17,14 +17,15 @@ from tallyhouse.definitions import self_contained
 from tallyhouse.models.clusters import customer_rfm_clusters
 from tallyhouse.models.complaints import review_complaint_topics
 from tallyhouse.models.delivery import late_delivery_model
-from tallyhouse.models.forecast import category_revenue_forecast
-from tallyhouse.models.freight import Tariff, freight_cost_model
+from tallyhouse.models.forecast import category_revenue_forecast, forecast_revenue
+from tallyhouse.models.freight import Tariff, freight_cost_model, shipments_of
 from tallyhouse.models.recommendations import product_recommendations, recommend
 from tallyhouse.models.repeat_purchase import repeat_purchase_model
 from tallyhouse.models.reviews import review_text_model
+from tallyhouse.plans.marketplace import Marketplace
 from tallyhouse.session import side_by_side
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.shops import customer, line, order, read_bronze, review, write_bronze
+from tests.shops import FIRST_LOAD, customer, line, order, read_bronze, review, write_bronze
 
 MODELS = {name: query for name, query in named_queries().items() if ".models." in query.__module__}
 
@@ -97,6 +98,37 @@ def test_a_tariff_is_recovered_from_the_freight_it_charged(spark):
     assert [row[-1] for row in quotes] == pytest.approx([40, 9, 14.5], abs=0.01)
 
 
+def test_heavy_parcels_are_quoted_in_full_and_mistyped_ones_do_not_bend_the_fit(spark, tmp_path):
+    kilograms = {"a": 1, "b": 3, "c": 1000, "d": 1001, "e": 1e300}
+    bronze_dir = write_bronze(
+        tmp_path,
+        raw_orders=[order("o1")],
+        raw_order_items=[
+            line("o1", product_id=name, freight=freight)
+            for name, freight in zip(kilograms, ["7", "11", None, None, "9"])
+        ],
+        raw_products=[
+            {"product_id": name, "product_weight_g": str(kg * 1000), "_load_ts": FIRST_LOAD}
+            for name, kg in kilograms.items()
+        ],
+    )
+    shipments = shipments_of(Marketplace(spark, bronze_dir))
+    quotes = rows_of(Tariff.fit(shipments).quote(shipments), "predicted_freight")
+    assert [quote for (quote,) in quotes] == pytest.approx([7, 11, 2005, 2007, 2e300])
+
+
+def test_all_history_enters_the_forecast(spark):
+    def first_day(oldest_revenue):
+        start = date(2024, 9, 1)
+        days = [("a", start - timedelta(weeks=week), 100.0) for week in range(1, 100)]
+        days.append(("a", start - timedelta(weeks=100), oldest_revenue))
+        daily = spark.createDataFrame(days, "category string, day date, revenue double")
+        return forecast_revenue(daily, start, 1).first().forecast_revenue
+
+    assert first_day(100.0) == pytest.approx(100)
+    assert first_day(0.0) > 100.1
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, samples):
     sql = """SELECT category_name_en, purchase_ts::DATE, sum(price)
         FROM fact_order_items JOIN orders_upsert USING (order_id)

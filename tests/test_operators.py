@@ -15,7 +15,8 @@ from tallyhouse.operators.dedup import one_per_key
 from tallyhouse.operators.quantiles import nearest_rank, order_statistics
 from tallyhouse.operators.ranking import rank_with_running_total
 from tallyhouse.operators.totals import Totals
-from tests.compare import in_order, rows_of
+from tallyhouse.sources.scratch import materialize
+from tests.compare import in_order, plan_of, rows_of
 
 
 @pytest.mark.parametrize("partitions", [1, 5])
@@ -48,18 +49,21 @@ def test_null_keys_match_only_in_the_null_safe_join(spark):
     assert rows_of(joins.join_null_safe(rows, table, ["key"])) == [("a", 1, 10), (None, 3, 30)]
 
 
-@pytest.mark.parametrize("filter_words", [1, 1 << 21])
-def test_probing_is_exact_even_with_a_full_key_filter(spark, configure, monkeypatch, filter_words):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    monkeypatch.setattr(joins, "_FILTER_WORDS", filter_words)
+def test_probing_is_exact_and_filters_the_scan_by_the_stored_keys(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": 0,
+        }
+    )
     stored = [(key, copy) for key in [None, *range(3000)] for copy in range(2)]
     wanted = [None, -1, *range(0, 3000, 7)]
-    found = joins.rows_with_keys(
-        spark.createDataFrame(stored, "key int, copy int"),
-        spark.createDataFrame([(key,) for key in wanted * 2], "key int"),
-        ["key"],
-    )
-    assert rows_of(found) == in_order(row for row in stored if row[0] in wanted)
+    history = materialize(spark.createDataFrame(stored, "key int, copy int"))
+    batch = spark.createDataFrame([(key,) for key in wanted * 2], "key int")
+    with joins.stored_keys(batch, ["key"]) as keys:
+        found = joins.rows_with_keys(history, keys, ["key"])
+        assert rows_of(found) == in_order(row for row in stored if row[0] in wanted)
+        assert "might_contain" in plan_of(found)
 
 
 def test_order_statistics_equal_those_of_sorted_lists(spark):
@@ -121,5 +125,6 @@ def test_revised_totals_equal_those_computed_afresh(spark):
     before = [("a", "o2", 5, 2)]
     after = [("a", "o2", 10, 2), ("a", "o2", 1, 3), (None, "o3", 2, 4)]
     exchange = table(before, sign=-1).union(table(after))
-    revised = totals.revise(totals.of(table(untouched + before)), exchange, F.col("sign"))
+    changes = totals.changes(exchange, F.col("sign"))
+    revised = totals.combine(totals.of(table(untouched + before)).union(changes))
     assert rows_of(revised) == rows_of(totals.of(table(untouched + after)))

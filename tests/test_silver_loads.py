@@ -1,17 +1,21 @@
 """The incremental loads from bronze to silver."""
 
+import os
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
+from tallyhouse.definitions import definition
 from tallyhouse.jobs import merges, silver_loads
+from tallyhouse.jobs.gold_refresh import refresh_gold
 from tallyhouse.jobs.recovery import silver_failed_batch_recovery
 from tallyhouse.jobs.run_log import recent_runs
 from tallyhouse.jobs.silver_loads import ITEMS, UnreadableValue, refresh_silver
 from tallyhouse.schemas import BRONZE
-from tests.compare import rows_of
-from tests.shops import customer, line, order, review, write_bronze
+from tests.compare import assert_matches_sql, rows_of
+from tests.shops import awkward_shop, customer, line, order, review, row, write_bronze
 
 
 def day(number, hour=2):
@@ -80,6 +84,55 @@ def test_recovery_takes_failed_batches_exactly_once(spark, tmp_path):
     ]
 
 
+def test_failed_and_newer_rows_are_one_batch(warehouse):
+    def send(score, weight, day):
+        products = [row(day, product_id="p1", product_weight_g=weight)]
+        reviews = [review("r1", "o1", score, day=day)]
+        write_bronze(warehouse.bronze_dir, raw_reviews=reviews, raw_products=products)
+
+    write_bronze(warehouse.bronze_dir, raw_orders=[order("o1")], raw_order_items=[line("o1")])
+    send("five", "heavy", day=0)
+    runs = refresh_silver(warehouse, strict=True)
+    failed = {name for name, run in runs.items() if run.error_message}
+    assert failed == {"fact_reviews", "dim_products"}
+    send(5, "900", day=1)
+    refresh_silver(warehouse)
+    refresh_gold(warehouse)
+    assert rows_of(warehouse.read("fact_reviews"), "review_score") == [(5,)]
+    assert rows_of(warehouse.read("dim_products"), "weight_g") == [(900.0,)]
+    assert rows_of(warehouse.read("rpt_product_performance"), "total_revenue") == [(10.0,)]
+
+
+def test_a_run_opens_no_old_file_and_misses_no_backdated_one(warehouse):
+    def add_dated(order_id, seconds):
+        folder = Path(warehouse.bronze_dir, "raw_order_items.parquet")
+        known = set(folder.iterdir())
+        write_bronze(warehouse.bronze_dir, raw_order_items=[line(order_id)])
+        (added,) = set(folder.iterdir()) - known
+        os.utime(added, (seconds, seconds))
+        assert ITEMS.run(warehouse) == 1
+        return added
+
+    add_dated("o1", 2000)
+    backdated = add_dated("o2", 1000)
+    # Corrupted on purpose: opening it again would fail.
+    backdated.write_bytes(b"not Parquet")
+    os.utime(backdated, (1000, 1000))
+    add_dated("o3", 3000)
+
+
+def test_a_backfill_is_the_same_however_bronze_is_split_over_runs(warehouse):
+    sent = [customer("late", "santos", day=5), customer("late", "recife", day=1)]
+    sent += awkward_shop()["raw_customers"]
+    for part in range(3):
+        write_bronze(warehouse.bronze_dir, raw_customers=sent[part::3])
+        silver_loads.CUSTOMER_BACKFILL.run(warehouse)
+    versions = warehouse.read("dim_customers")
+    assert_matches_sql(versions, definition("dim_customers"), warehouse.bronze_dir)
+    late = rows_of(versions.where("customer_id = 'late'"), "city", "is_current")
+    assert late == [("RECIFE", False), ("SANTOS", True)]
+
+
 def test_a_review_is_unique_within_a_run_but_not_across_runs(warehouse):
     for batch in [[review("r1", "o1", 1), review("r1", "o1", 2, day=1)], [review("r1", "o1", 3)]]:
         write_bronze(warehouse.bronze_dir, raw_reviews=batch)

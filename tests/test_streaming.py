@@ -1,22 +1,23 @@
 """Live tables end up the same however their rows arrive and wherever they are stopped."""
 
 import random
+from datetime import date
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.definitions import definition
-from tallyhouse.periods import REPORTING_DATE
-from tallyhouse.plans.reports import REPORTS, SELLER_PERFORMANCE
+from tallyhouse.plans.reports import CUSTOMER_SEGMENTS, REPORTS, SELLER_PERFORMANCE
 from tallyhouse.streaming.alerts import UnpaidOrders
 from tallyhouse.streaming.reports import LiveReport
 from tallyhouse.streaming.upserts import CurrentReviews, CustomerHistory
 from tests.compare import assert_matches_sql, rows_of
-from tests.shops import awkward_shop, customer, line, order, review, row, write_bronze
+from tests.shops import LAST_RUN, awkward_shop, customer, line, order, review, row, write_bronze
 
+TODAY = LAST_RUN.date()
 LIVE_TABLES = {
-    **{report.name: partial(LiveReport, report=report, as_of=REPORTING_DATE) for report in REPORTS},
+    **{report.name: partial(LiveReport, report=report, as_of=TODAY) for report in REPORTS},
     **{table.name: table for table in (CustomerHistory, CurrentReviews, UnpaidOrders)},
 }
 
@@ -67,6 +68,43 @@ def test_reviews_revise_what_their_order_has_counted(warehouse):
     assert after(raw_reviews=[review("r1", "another", 5, day=1)]) == [(10.0, 1.0)]
 
 
+@pytest.mark.parametrize("name", [report.name for report in REPORTS if report.dimensions])
+def test_a_delivery_of_dimensions_alone_updates_a_report(warehouse, name):
+    def product(category, day):
+        return row(day, product_id="p1", product_category_name=category)
+
+    def parties(city, category, day):
+        return {
+            "raw_customers": [customer("c1", city, day=day)],
+            "raw_products": [product(category, day)],
+            "raw_sellers": [row(day, seller_id="s1", seller_city=city)],
+        }
+
+    translation = row(product_category_name="casa", product_category_name_english="home")
+    for tables in (
+        {"raw_orders": [order("o1")], "raw_order_items": [line("o1")]},
+        parties("santos", "livros", day=1),
+        parties("recife", "casa", day=2),
+        {"raw_category_translation": [translation]},
+    ):
+        write_bronze(warehouse.bronze_dir, **tables)
+        live = LIVE_TABLES[name](warehouse)
+        live.catch_up()
+        assert_matches_sql(live.read(), definition(name), warehouse.bronze_dir)
+    assert live.read().count() > 0
+
+
+def test_a_new_reporting_date_alone_updates_the_segments(warehouse):
+    def recency(day):
+        live = LiveReport(warehouse, CUSTOMER_SEGMENTS, as_of=date(2024, 1, day))
+        live.catch_up()
+        return live.read().first().recency_days, live.table.next_version()
+
+    sales = {"raw_orders": [order("o1")], "raw_order_items": [line("o1")]}
+    write_bronze(warehouse.bronze_dir, raw_customers=[customer("c1", "santos")], **sales)
+    assert [recency(2), recency(2), recency(9)] == [(1, 1), (1, 1), (8, 2)]
+
+
 def test_a_late_row_turns_an_ignored_resend_into_a_move(warehouse):
     for city, day in [("santos", 0), ("santos", 2), ("recife", 1)]:
         write_bronze(warehouse.bronze_dir, raw_customers=[customer("c1", city, day=day)])
