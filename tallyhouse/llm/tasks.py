@@ -22,13 +22,14 @@ Batches = Iterable[pa.RecordBatch]
 CHUNK_BYTES = 1 << 20
 _ROW_BYTES = 256
 _BLOCK_BYTES = 4096
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "tallyhouse-llm.zip"
 _shipping = threading.Lock()
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Apply ``work`` to the Arrow batches of each partition."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
@@ -36,7 +37,7 @@ def column_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str
 ) -> Callable[[Column | str], Column]:
     """``compute``, which maps an Arrow array to one of equal length, as a function of a column."""
-    _ship_library(spark)
+    _prepare(spark)
 
     def apply(values: pa.Array) -> pa.Array:
         return compute(values)
@@ -56,7 +57,7 @@ def text_function(
 
 
 def text_chunks(batches: Batches, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose ``text`` exceeds ``size`` bytes by one row at most."""
+    """The same rows in batches with about ``size`` bytes of ``text``, or one longer text."""
     for batch in batches:
         yield from (batch[part] for part in _cuts(batch["text"], size))
 
@@ -104,11 +105,20 @@ def sum_over_partitions(
 
 def _cuts(texts: pa.Array, size: int) -> list[slice]:
     lengths = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
-    chunk = (np.cumsum(lengths) - lengths) // size
+    even_size = max(lengths.sum(), 1) / max(round(lengths.sum() / size), 1)
+    chunk = (np.cumsum(lengths) - lengths) // even_size
     edges = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(texts)]
     return [slice(start, end) for start, end in pairwise(edges)]
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Make a session fit to run these tasks. A batch size that the user has set is kept."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        # Both sides hold several copies of a batch, and Spark's own bound is 64 MB.
+        spark.conf.set(_BATCH_BYTES, 4 * CHUNK_BYTES)
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so they need not install it."""
     context = spark.sparkContext
