@@ -1,8 +1,9 @@
 """Revenue over time, by category and by place."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import money
 from tallyhouse.functions.times import month_start
 from tallyhouse.operators.calendar import daily_series, days_so_far
 from tallyhouse.operators.joins import lookup
@@ -24,7 +25,7 @@ def revenue_rolling_trend(spark: SparkSession, bronze_dir: str) -> DataFrame:
     visits = (
         gold.purchases(dated, marketplace.items)
         .groupBy("customer_id", F.to_date("purchase_ts").alias("order_date"))
-        .agg(F.sum("value").alias("value"))
+        .agg(money.sum_of_amounts(F.col("value")).alias("value"))
     )
     own_visits = Window.partitionBy("customer_id").orderBy("order_date")
     lapses = F.least(F.lead("order_date").over(own_visits), F.date_add("order_date", _ACTIVE_DAYS))
@@ -33,17 +34,18 @@ def revenue_rolling_trend(spark: SparkSession, bronze_dir: str) -> DataFrame:
     nothing = [F.lit(None).alias(name) for name in ("value", "visits")]
     ends = F.struct(F.col("lapses").alias("order_date"), (-known).alias("active"), *nothing)
     changes = visits.withColumn("lapses", lapses).select(F.inline(F.array(begins, ends)))
-    series = daily_series(changes, "order_date", span="visits")
+    series = daily_series(changes.select("*", "value.*").drop("value"), "order_date", span="visits")
+    series = series.withColumn("revenue", money.rounded(F.struct(*money.FIELDS)))
+
+    def rolling(length: int | None) -> Column:
+        days = days_so_far("order_date", length)
+        return money.unrounded(money.sum_of_amounts(money.amount("revenue"), days))
 
-    revenue = F.round("value", 2)
     periods = {"revenue_7d": 7, "revenue_28d": 28, "revenue_to_date": None}
     return series.select(
         "order_date",
-        revenue.cast("double").alias("revenue"),
-        *(
-            F.sum(revenue).over(days_so_far("order_date", length)).cast("double").alias(name)
-            for name, length in periods.items()
-        ),
+        "revenue",
+        *(rolling(length).alias(name) for name, length in periods.items()),
         F.sum("active").over(days_so_far("order_date")).alias("customers_28d"),
     )
 

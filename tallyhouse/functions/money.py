@@ -13,7 +13,7 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 _WHOLE = "decimal(38,0)"
-_FIELDS = ("millionths", "dust", "beyond")
+FIELDS = ("millionths", "dust", "beyond")
 _DUST_PER_MILLIONTH = 10**15
 
 
@@ -30,7 +30,7 @@ def exact_sum(number: str) -> Column:
 
 def sum_of_amounts(amounts: Column, over: WindowSpec | None = None) -> Column:
     """The sum of exact amounts, as an aggregate or ``over`` a window."""
-    sums = {name: F.sum(amounts[name]) for name in _FIELDS}
+    sums = {name: F.sum(amounts[name]) for name in FIELDS}
     return F.struct(*((sums[name].over(over) if over else sums[name]).alias(name) for name in sums))
 
 
@@ -41,7 +41,7 @@ def whole_sum(column: str) -> Column:
 
 def times(total: Column, factor: Column) -> Column:
     """An exact amount times a whole number."""
-    return F.struct(*((total[name] * factor).alias(name) for name in _FIELDS))
+    return F.struct(*((total[name] * factor).alias(name) for name in FIELDS))
 
 
 def decimal_sum(one: str, other: str) -> Column:

@@ -27,12 +27,13 @@ CHURN_DAYS = 365
 CHAMPION_SPEND = 500
 LOYAL_ORDERS = 2
 
-# Kept per customer, so that an order can be counted again without the day's other orders.
+# Each of a day's customers has an empty row, so that they count once however many batches bring
+# their orders. The day's figures stand in the row without a customer.
 DAILY_TOTALS = Totals(
     keys=("order_date", "customer_id"),
     sums=("lines", "late_lines", "valued_lines"),
     amounts=("value",),
-    distinct={"total_orders": "order_id"},
+    distinct={"total_orders": "counted_order"},
 )
 PAYMENT_TOTALS = Totals(
     keys=("payment_type",),
@@ -63,8 +64,17 @@ def purchases(orders: DataFrame, items: DataFrame) -> DataFrame:
 def daily_contributions(orders: DataFrame, items: DataFrame) -> DataFrame:
     """What each delivered order row adds to ``DAILY_TOTALS``."""
     late_lines = F.when(F.col("is_late"), F.col("lines")).otherwise(0)
-    return purchases(delivered(orders), items).withColumns(
-        {"order_date": midnight("purchase_ts"), "late_lines": late_lines}
+    sales = purchases(delivered(orders), items).select(
+        "*",
+        midnight("purchase_ts").alias("order_date"),
+        late_lines.alias("late_lines"),
+        F.col("order_id").alias("counted_order"),
+        F.explode(F.lit([True, False])).alias("for_the_day"),
+    )
+    figures = (*DAILY_TOTALS.sums, "value", "counted_order")
+    return sales.withColumns(
+        {name: F.when(sales.for_the_day, sales[name]) for name in figures}
+        | {"customer_id": F.when(~sales.for_the_day, sales.customer_id)}
     )
 
 
