@@ -1,6 +1,7 @@
 """Turning batches of texts into token ids with a trained tokenizer."""
 
 import os
+import string
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -9,11 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.words import AS_WRITTEN, Words, offsets_of
+from tallyhouse.llm.words import AS_WRITTEN, SPACE, Words, flat_bytes, offsets_of
 
 _IDS = pa.large_list(pa.int32())
-_CACHE_BYTES = 64 << 20
+_CACHE_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
+_IS_PUNCTUATION = bytes(chr(byte) in string.punctuation for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -23,7 +25,8 @@ class Encoder:
     Attributes:
         definition: The content of the tokenizer's JSON file, which executors thus need not have.
         by_word: Encode each different word once and reuse its ids, which is several times faster.
-            It gives the same ids if the tokenizer splits at white space and drops it.
+            It gives the same ids if the tokenizer ignores case, drops white space, and ends a
+            word there and at punctuation.
     """
 
     definition: str
@@ -35,15 +38,15 @@ class Encoder:
         tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if by_word and not _drops_white_space(tokenizer):
-            raise ValueError(f"{name} encodes white space, so it cannot be applied word by word.")
+        if by_word and not _ignores_case_and_spacing(tokenizer):
+            raise ValueError(f"{name} encodes case or spacing and cannot be applied word by word.")
         return cls(tokenizer.to_str(), by_word)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which each text's begin and end."""
         cache = _word_cache(self.definition)
         if self.by_word:
-            words = Words.of(texts, AS_WRITTEN)
+            words = _words(texts, cache.tokenizer)
             vocabulary, codes = words.distinct()
             lists = cache.ids_of(vocabulary).take(codes)
             return lists.values.to_numpy(), lists.offsets.to_numpy()[words.bounds]
@@ -88,7 +91,25 @@ def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    probe = " It's one,  two\tand\r\n3 4\v. .\fend "
-    by_word = [token for word in probe.split() for token in _ids(tokenizer, word)]
-    return by_word == _ids(tokenizer, probe)
+def _words(texts: pa.Array, tokenizer: Tokenizer) -> Words:
+    """The words in lower case and apart from their punctuation, so that far fewer are different.
+
+    That could make or break one of the tokenizer's added tokens, so texts with any stay as written.
+    """
+    data, offsets = flat_bytes(pc.ascii_lower(texts.fill_null("")))
+    lowered = data.tobytes()
+    added = tokenizer.get_added_tokens_decoder().values()
+    if any(token.content.encode().lower() in lowered for token in added):
+        return Words.of(texts, AS_WRITTEN)
+    is_letter = (data >= ord("a")) & (data <= ord("z"))
+    is_mark = np.frombuffer(lowered.translate(_IS_PUNCTUATION), bool)
+    marks = np.flatnonzero(is_letter[:-1] & is_mark[1:]) + 1
+    buffers = [offsets + np.searchsorted(marks, offsets), np.insert(data, marks, SPACE)]
+    spaced = pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
+    return Words.of(spaced, AS_WRITTEN)
+
+
+def _ignores_case_and_spacing(tokenizer: Tokenizer) -> bool:
+    probe = " It's ONE,  Two\tand\r\n3 4\v. .\fend" + "a".join(string.punctuation)
+    words = _words(pa.array([probe]), tokenizer).data.decode().split()
+    return [token for word in words for token in _ids(tokenizer, word)] == _ids(tokenizer, probe)
