@@ -1,6 +1,5 @@
 """Running NumPy and Arrow code inside Spark tasks, a bounded amount of text at a time."""
 
-import io
 import threading
 import zipfile
 from collections import defaultdict
@@ -11,12 +10,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources import files
-from tallyhouse.sources.scratch import scratch_folder
-
 Batches = Iterable[pa.RecordBatch]
 
 CHUNK_BYTES = 1 << 20
@@ -125,16 +122,14 @@ def _ship_library(spark: SparkSession) -> None:
     with _shipping:
         if any(name.endswith(_ARCHIVE) for name in context.listFiles):
             return
-        library, content = Path(__file__).parents[1], io.BytesIO()
+        library = Path(__file__).parents[1]
         if not library.is_dir():
             # It was imported from an archive, as with --py-files, which Spark already sends.
             return
-        with zipfile.ZipFile(content, "w") as archive:
+        # Spark serves the archive from its own folder, which lasts as long as the application.
+        outbox = Path(SparkFiles.getRootDirectory(), "outbox")
+        outbox.mkdir(exist_ok=True)
+        with zipfile.ZipFile(outbox / _ARCHIVE, "w") as archive:
             for module in library.rglob("*.py"):
                 archive.writestr(module.relative_to(library.parent).as_posix(), module.read_bytes())
-        uri = files.child(scratch_folder(spark, "library"), _ARCHIVE)
-        system, path = files.resolve(spark, uri)
-        stream = system.create(path)
-        stream.write(content.getvalue())
-        stream.close()
-        context.addPyFile(files.full_uri(spark, uri))
+        context.addPyFile(str(outbox / _ARCHIVE))
