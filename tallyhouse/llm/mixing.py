@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import uniform, word_count
-from tallyhouse.llm.spread import with_running_totals
+from tallyhouse.llm.spread import group_joiner, with_running_totals
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.sources.scratch import materialize
 
@@ -108,7 +108,7 @@ class Mixture:
         targets = materialize(self._targets(kinds))
 
         # Priorities times the level are the inclusion probabilities; those above one are certain.
-        vessels = join_null_safe(kinds, targets, ["source"]).select(
+        vessels = group_joiner(targets, "source")(kinds, "priority").select(
             "source",
             F.col("size").alias("room"),
             (F.col("size") * F.col("priority")).alias("pull"),
@@ -117,9 +117,7 @@ class Mixture:
         rules = join_null_safe(targets, _water_level(vessels, "source"), ["source"], "left")
         rules = materialize(rules)
 
-        sampled = rules.where("remainder > 0")
-        entrants = join_null_safe(measured.where("size > 0"), sampled, ["source"])
-        entrants = _with_pareto_rank(entrants)
+        entrants = _with_pareto_rank(measured, rules).where("size > 0 AND remainder > 0")
         # Repeated rows have one rank, so they enter as one.
         entrants = entrants.groupBy("source", "remainder", "rank").agg(F.sum("size").alias("size"))
         queue = with_running_totals(entrants, ["source"], ["rank"], ["size"])
@@ -148,7 +146,7 @@ class Mixture:
 
     @staticmethod
     def _with_copies(measured: DataFrame, rules: DataFrame) -> DataFrame:
-        rows = _with_pareto_rank(join_null_safe(measured, rules, ["source"]))
+        rows = _with_pareto_rank(measured, rules)
         sampled = (F.col("size") > 0) & (F.col("rank") <= F.col("cutoff"))
         return rows.withColumn("copies", F.col("whole") + F.when(sampled, 1).otherwise(0))
 
@@ -169,8 +167,9 @@ def _water_level(vessels: DataFrame, *group: str) -> DataFrame:
     return ordered.groupBy(*group).agg(F.max(level).alias("level"))
 
 
-def _with_pareto_rank(rows: DataFrame) -> DataFrame:
-    """Add the ``inclusion`` probability and the ``rank``, whose ties the random draw breaks."""
+def _with_pareto_rank(measured: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add each row's rules, ``inclusion`` probability and ``rank``, whose ties its draw breaks."""
+    rows = group_joiner(rules, "source")(measured, "draw")
     chance = F.least(F.coalesce(F.col("level") * F.col("priority"), F.lit(0.0)), F.lit(1.0))
     draw = F.col("draw")
     ratio = F.coalesce(F.try_divide(draw * (1 - chance), (1 - draw) * chance), F.lit(float("inf")))

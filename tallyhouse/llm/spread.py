@@ -1,6 +1,6 @@
 """Joins and running totals that stay spread over the cluster when one key holds most rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.sources.scratch import materialize
 
-# The most rows, of a few numbers each, that are ever broadcast: some 30 MB.
+# The most that is ever broadcast: in rows of a few numbers each, and in bytes of any other rows.
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 << 20
 
 
 def row_key(*columns: Column | str) -> Column:
@@ -45,6 +46,25 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str) ->
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
+def group_joiner(table: DataFrame, key: str) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that joins rows to a stored table with one row for each of their ``key`` values.
+
+    Null is a key like any other. A table of up to ``BROADCAST_BYTES`` is broadcast. For a larger
+    one the rows are salted by the column that is named with them.
+    """
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    boxed = F.struct(key)
+    table = table.withColumn("_group", boxed).drop(key)
+
+    def join(rows: DataFrame, spread_by: str) -> DataFrame:
+        rows = rows.withColumn("_group", boxed)
+        if size <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(table), "_group", "left").drop("_group")
+        return salted_join(rows, table, "_group", spread_by).drop("_group")
+
+    return join
+
+
 def with_running_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import cycle
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import queries, spread
 from tallyhouse.llm.columns import uniform
 from tallyhouse.llm.mixing import Mixture, named_weights
 from tests.compare import in_order, rows_of
@@ -46,12 +46,13 @@ def test_the_sample_corpus_meets_its_targets(spark, samples):
     assert_meets_targets(result, sample_rows(samples["medium"]))
 
 
-def test_odd_rows_are_mixed_alike_by_plan_and_by_copy(spark, configure, tmp_path):
+def test_odd_rows_are_mixed_alike_by_plan_and_by_copy(spark, configure, monkeypatch, tmp_path):
     rows = odd_rows() + [(100 + n, "word " * (n % 40), f"site{n % 3}") for n in range(600)]
     result = queries.source_mixture(spark, write_corpus(tmp_path, rows)).collect()
     assert_meets_targets(result, rows)
 
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    monkeypatch.setattr(spread, "BROADCAST_BYTES", 0)
     docs = corpus(spark, rows[::-1], partitions=5)
     mixed = queries.MIXTURE.apply(docs)
     assert mixed.columns == docs.columns
