@@ -5,11 +5,13 @@ Every stage takes the documents that the one before it kept. ``corpus_dir`` hold
 their input's columns, whatever they are. A null text counts as empty, and no rows give no rows.
 """
 
+import argparse
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import queries
+from tallyhouse.session import build_session
 from tallyhouse.sources.scratch import materialized
 
 
@@ -61,3 +63,10 @@ def run(spark: SparkSession, corpus_dir: str, token_dir: str | None = None) -> D
         for _, stage in STAGES[:-1]:
             docs = stored.enter_context(materialized(stage(spark, docs, corpus_dir)))
         return write_token_ids(spark, docs, corpus_dir, token_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("token_dir", help="a new folder for the token files")
+    run(build_session(), **vars(parser.parse_args())).show()
