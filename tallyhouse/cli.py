@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import catalog
 from tallyhouse.jobs.full_run import run_warehouse, table_summary
 from tallyhouse.jobs.gold_refresh import refresh_gold
+from tallyhouse.jobs.inbox import ingest_inbox, quarantined_files
 from tallyhouse.jobs.ingest import FeedLoader, ingest
 from tallyhouse.jobs.nightly import nightly_history, run_night
 from tallyhouse.jobs.rollback import withdraw_loads
@@ -95,6 +96,13 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]
     return []
 
 
+def _inbox(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    """Load files by their header names, and list those refused as repeats or for their header."""
+    warehouse = Warehouse.open(spark, options.warehouse)
+    ingest_inbox(warehouse, options.landing)
+    return [quarantined_files(warehouse).orderBy("file_path")]
+
+
 def _silver(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     """Run the six silver loads over the pending bronze rows, and say what each loaded."""
     warehouse = _warehouse(spark, options)
@@ -240,6 +248,7 @@ def _parser() -> argparse.ArgumentParser:
     add("nightly", _nightly, *loading, "--strict", "--as-of", "--rows")
     add("check", _check, "landing", "--file", "--output", "--rows")
     add("ingest", _ingest, *loading, "--every")
+    add("inbox", _inbox, "landing", "warehouse", "--rows")
     add("silver", _silver, *stored, "--strict", "--rows")
     add("gold", _gold, *stored, "--as-of", "--rebuild", "--rows")
     add("live", _live, *stored, "tables", "--every", "--rows")

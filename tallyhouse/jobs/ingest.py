@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import time_literal, utc_now
 from tallyhouse.jobs.run_log import SKIPPED, NothingToDo, TaskRun, require_success, run_tasks
-from tallyhouse.operators.rows import stack
+from tallyhouse.operators.rows import literal_table, stack
 from tallyhouse.schemas import FEED_COLUMNS, LOAD_TS, SOURCE_FILE, bronze_name
 from tallyhouse.sources import bronze, files, landing
 from tallyhouse.sources.landing import DEFAULT_DIALECT, MALFORMED, CsvDialect
@@ -127,7 +127,8 @@ def load_named_files(
             F.zeroifnull(F.sum(length)).alias("text_length"),
         )
 
-    return stack(report(*outcome) for outcome in outcomes)
+    reports = stack(report(*outcome) for outcome in outcomes)
+    return literal_table(warehouse.spark, reports.collect(), reports.schema)
 
 
 def loaded_files(warehouse: Warehouse) -> DataFrame:
