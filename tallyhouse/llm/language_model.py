@@ -45,6 +45,7 @@ _CHUNK_BYTES = 2 * CHUNK_BYTES
 _TOKENS_AT_ONCE = 2048
 _COUNTS_AT_ONCE = 1 << 20
 _MAX_WEIGHT = 8.0
+_BEFORE_THE_TEXT = -1
 
 
 @dataclass(frozen=True)
@@ -121,8 +122,8 @@ class _Lexicon:
         """For batches of choices: the token, the table rows, the branch taken and all chances."""
         features = np.stack(
             [
-                *_context_hashes(outcomes, counts, WORD_FEATURES, salt=1),
-                *_context_hashes(self.shapes[outcomes], counts, SHAPE_FEATURES, salt=2),
+                *_context_hashes(outcomes, counts, WORD_FEATURES, seed=1),
+                *_context_hashes(self.shapes[outcomes], counts, SHAPE_FEATURES, seed=2),
             ]
         )
         first, depths = self.tree.paths[outcomes], np.diff(self.tree.paths)[outcomes]
@@ -181,8 +182,9 @@ class LanguageModel:
         weights = docs.sparkSession.sparkContext.broadcast(self.weights)
 
         def score_chunks(batches: Batches) -> Batches:
+            table = _aligned(weights.value)
             for batch in text_chunks(batches, _CHUNK_BYTES):
-                columns = _score_texts(batch["text"], lexicon.value, weights.value)
+                columns = _score_texts(batch["text"], lexicon.value, table)
                 yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
 
         schema = (
@@ -286,35 +288,47 @@ def _updated(
 
 def _feature_counts(batches: Batches, lexicon: _Lexicon, weights: np.ndarray) -> np.ndarray:
     """How often each weight's branch was taken, and how often the model expected it."""
-    observed, expected = counts = np.zeros((2, weights.size))
-    pair_of_row = np.arange(BRANCHES // 2)
+    weights, counts = _aligned(weights), np.zeros((2, weights.size))
+    # A chunk is counted in single precision. Seen as complex numbers, two chances add at once.
+    observed, expected = of_chunk = _aligned(np.zeros(counts.shape, np.float32))
+    pairs = expected.view(np.complex64)
     for batch in text_chunks(batches, _CHUNK_BYTES):
         tokens = _Tokens.of(batch["text"])
-        # Seen as complex numbers, two chances are added at once, which halves the scattering.
-        pairs = np.zeros(weights.size // 2, np.complex64)
-        for _, rows, taken, chances in lexicon.choices(
-            weights, lexicon.outcomes(tokens), tokens.counts
-        ):
-            np.add.at(observed, (rows * BRANCHES + taken).ravel(), 1.0)
-            within = np.tile(pair_of_row, len(taken))
-            for starts in rows * len(pair_of_row):
-                slots = starts.repeat(len(pair_of_row)) + within
-                np.add.at(pairs, slots, chances.view(np.complex64).ravel())
-        expected += pairs.view(np.float32)
+        outcomes = lexicon.outcomes(tokens)
+        for _, rows, taken, chances in lexicon.choices(weights, outcomes, tokens.counts):
+            np.add.at(observed, (rows * BRANCHES + taken).ravel(), np.float32(1))
+            columns = chances.view(np.complex64).T.copy()
+            for starts in rows * len(columns):
+                for place, column in enumerate(columns):
+                    np.add.at(pairs[place:], starts, column)
+        counts += of_chunk
+        of_chunk.fill(0)
     return counts
 
 
+def _aligned(table: np.ndarray) -> np.ndarray:
+    """A copy in which each row of the hashed table is one cache line rather than half of two."""
+    room = np.empty(table.size + BRANCHES, np.float32)
+    start = -room.ctypes.data % (BRANCHES * room.itemsize) // room.itemsize
+    aligned = room[start : start + table.size].reshape(table.shape)
+    aligned[:] = table
+    return aligned
+
+
 def _context_hashes(
-    symbols: np.ndarray, counts: np.ndarray, features: tuple[tuple[int, ...], ...], salt: int
+    symbols: np.ndarray, counts: np.ndarray, features: tuple[tuple[int, ...], ...], seed: int
 ) -> Iterator[np.ndarray]:
-    """Per feature, each token's hash of the symbols before it; 0 stands before a text's start."""
-    position = ranges(np.zeros_like(counts), counts)
+    """Per feature, each token's multiply-shift hash of the symbols before it."""
+    position, earlier = ranges(np.zeros_like(counts), counts), {}
+    for distance in set().union(*features):
+        earlier[distance] = np.roll(symbols, distance)
+        earlier[distance][position < distance] = _BEFORE_THE_TEXT
     for number, distances in enumerate(features):
-        hashes = np.full(len(symbols), (salt << 8 | number) << 32, np.uint64)
-        for distance in distances:
-            earlier = np.where(position >= distance, np.roll(symbols, distance) + 1, 0)
-            hashes = mixed(hashes + earlier.view(np.uint64))
-        yield (hashes >> 2).view(np.int64)
+        labels = np.arange(len(distances) + 1, dtype=np.uint64) + (seed << 16 | number << 8)
+        hashes, *factors = mixed(labels).view(np.int64)
+        for distance, factor in zip(distances, factors):
+            hashes = hashes + earlier[distance] * factor
+        yield hashes >> 32
 
 
 def _score_texts(texts: pa.Array, lexicon: _Lexicon, weights: np.ndarray) -> dict:
