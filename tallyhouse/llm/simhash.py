@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.spread import join_decisions, row_key, salted_join
+from tallyhouse.llm.spread import compacted, join_decisions, row_key, salted_join
 from tallyhouse.llm.tasks import Batches, map_batches, text_function
 from tallyhouse.llm.words import LOWER_CASE, Words, owners
 from tallyhouse.operators.components import component_roots
@@ -85,10 +85,10 @@ class SimHash:
     def _with_leaders(self, docs: DataFrame) -> DataFrame:
         """Each row's ``key`` and ``fingerprint``, and the key of its cluster's ``leader``."""
         fingerprint = text_function(docs.sparkSession, self._fingerprints, "long")
-        rows = materialize(
-            docs.select(row_key("text").alias("key"), fingerprint("text").alias("fingerprint"))
-        )
-        roots = component_roots(materialize(self.links(rows))).toDF("fingerprint", "root")
+        rows = docs.select(row_key("text").alias("key"), fingerprint("text").alias("fingerprint"))
+        rows = materialize(compacted(rows))
+        roots = component_roots(materialize(compacted(self.links(rows))))
+        roots = roots.toDF("fingerprint", "root")
         first = F.min(F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")).alias("first")
         firsts = rows.groupBy("fingerprint").agg(first).join(roots, "fingerprint", "left")
         rooted = materialize(firsts.withColumn("root", F.coalesce("root", "fingerprint")))

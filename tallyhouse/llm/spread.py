@@ -21,6 +21,11 @@ def row_key(*columns: Column | str) -> Column:
     return F.struct("doc_id", F.xxhash64(*columns).alias("content"))
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """The few columns left of a scan of texts, in full partitions, not a tiny one per split."""
+    return rows.hint("rebalance")
+
+
 def join_decisions(docs: DataFrame, key: Column, decisions: DataFrame, how: str) -> DataFrame:
     """Join documents by ``key`` to the column ``key`` of a table of a few numbers per row.
 
