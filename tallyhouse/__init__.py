@@ -1,3 +1,3 @@
 """An order warehouse for online marketplaces: landed CSV to bronze, silver and gold on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

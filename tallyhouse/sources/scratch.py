@@ -38,14 +38,20 @@ class _Stored:
         rows.write.parquet(self._folder)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder)
 
+    def keep(self) -> DataFrame:
+        """The rows, which now stay until the application ends."""
+        system, path = files.resolve(self.rows.sparkSession, self._folder)
+        system.deleteOnExit(path)
+        return self.rows
+
     def discard(self) -> None:
         system, path = files.resolve(self.rows.sparkSession, self._folder)
         system.delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and return a scan of the stored result."""
-    return _Stored(rows).rows
+    """Compute ``rows`` now and return a scan of the result, stored until the application ends."""
+    return _Stored(rows).keep()
 
 
 @contextmanager
@@ -71,7 +77,7 @@ def iterate(
     latest = _Stored(step(state))
     for _ in range(max_steps):
         if settled(latest.rows):
-            return latest.rows
+            return latest.keep()
         spent, latest = latest, _Stored(step(latest.rows))
         spent.discard()
     raise RuntimeError(f"The iteration has not settled after {max_steps} steps.")
