@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import ascii_lower
 from tallyhouse.llm.quotient_filter import QuotientFilter
-from tallyhouse.llm.spread import join_decisions, row_key, salted_join
+from tallyhouse.llm.spread import compacted, join_decisions, row_key, salted_join
 from tallyhouse.llm.tasks import Batches, map_batches, text_function
 from tallyhouse.sources.scratch import materialize
 
@@ -41,7 +41,7 @@ def exact_duplicates(docs: DataFrame, fingerprint_bits: int = 48) -> DataFrame:
     digested = docs.select(row_key("text").alias("key"), digest("text").alias("text_sha256"))
     leading_bits = F.conv(F.substring("text_sha256", 1, 15), 16, 10).cast("long")
     fingerprint = F.shiftright(leading_bits, 60 - fingerprint_bits)
-    rows = materialize(digested.withColumn("fingerprint", fingerprint))
+    rows = materialize(compacted(digested).withColumn("fingerprint", fingerprint))
     repeated = repeated_fingerprints(rows, fingerprint_bits)
     routed = materialize(salted_join(rows, repeated, "fingerprint", "key"))
 
