@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.spread import compacted
 from tallyhouse.llm.tasks import Batches, sum_over_partitions, text_function
 from tallyhouse.llm.words import LOWER_CASE, Words, flat_bytes, mixed, owners
 from tallyhouse.sources.scratch import materialized
@@ -93,7 +94,7 @@ class QualityModel:
             F.col("label").cast("double"),
             F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(folds)).alias("fold"),
         )
-        with materialized(measured) as rows:
+        with materialized(compacted(measured)) as rows:
             center, spread = _moments(rows)
             random = np.random.default_rng(seed).standard_normal((len(center), n_frequencies))
             features = FourierFeatures(center, random / (bandwidth * spread[:, None]))

@@ -20,7 +20,7 @@ from tallyhouse.llm.mixing import Mixture, repeating_weights
 from tallyhouse.llm.quality import QualityModel
 from tallyhouse.llm.sharding import assign_shards
 from tallyhouse.llm.simhash import SimHash
-from tallyhouse.llm.spread import join_decisions
+from tallyhouse.llm.spread import compacted, join_decisions
 from tallyhouse.llm.tasks import column_function
 from tallyhouse.llm.token_store import TokenStore
 from tallyhouse.sources.bronze import table_path
@@ -72,7 +72,7 @@ def token_digests(store: TokenStore) -> DataFrame:
         return pa.array(crcs, pa.int64())
 
     ids_crc32 = column_function(store.spark, checksums, "long")("token_ids").alias("ids_crc32")
-    return store.documents().select("doc_id", "start", "n_tokens", ids_crc32)
+    return compacted(store.documents().select("doc_id", "start", "n_tokens", ids_crc32))
 
 
 def interleaved_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's probability of being good, and whether its label was kept from training."""
     docs = read_corpus(spark, corpus_dir)
     model = fit_quality(docs, read_corpus(spark, corpus_dir, "labels"))
-    scored = docs.select("doc_id", held_out(3), model.score(spark).alias("score"))
+    scored = compacted(docs.select("doc_id", held_out(3), model.score(spark).alias("score")))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

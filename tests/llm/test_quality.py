@@ -16,6 +16,7 @@ from tallyhouse.llm.quality import (
     isotonic_fit,
     text_statistics,
 )
+from tallyhouse.sources.scratch import materialize
 from tests.compare import plan_of, rows_of
 from tests.llm.corpora import corpus, odd_rows, prose, sample_rows, write_corpus
 
@@ -57,8 +58,9 @@ def test_summed_normal_equations_give_the_ridge_solution(spark):
     solution = np.linalg.solve(design.T @ design + 0.1 * np.eye(33), targets)
     assert model.weights == pytest.approx(solution)
 
-    docs = corpus(spark, [(1, prose("new", 50)), (2, "buy! " * 30)])
+    docs = materialize(corpus(spark, [(1, prose("new", 50)), (2, "buy! " * 30)]))
     accepted = model.accepted(docs)
+    assert "Exchange" not in plan_of(accepted)
     assert accepted.columns == docs.columns and rows_of(accepted, "doc_id") == [(1,)]
 
 
@@ -67,8 +69,8 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, samples, tmp_pat
     labels = pq.read_table(f"{folder}/labels.parquet").to_pydict()
     labels = dict(zip(labels["doc_id"], labels["quality"]))
     result = queries.quality_scores(spark, folder)
+    assert plan_of(result).count("ArrowEvalPython") == 1
     scores = rows_of(result)
-    assert plan_of(result).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(result)
     assert [row[:2] for row in scores] == [
         (doc_id, zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, _, _ in sample_rows(folder)
     ]
