@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.simhash import majority_bits
-from tallyhouse.llm.spread import join_decisions, row_key
+from tallyhouse.llm.spread import compacted, join_decisions, row_key
 from tallyhouse.llm.tasks import Batches, map_batches, text_chunks
 from tallyhouse.llm.words import ALPHANUMERIC, Words, offsets_of, ranges
 from tallyhouse.operators.rows import stack
@@ -91,7 +91,8 @@ class Decontaminator:
     def _one_pass(self, texts: DataFrame, items: list[tuple]) -> DataFrame:
         shared = texts.sparkSession.sparkContext.broadcast(_ItemSearch(self, items))
         schema = f"key {texts.schema['key'].dataType.simpleString()}, {_MATCH_COLUMNS}"
-        found = materialize(map_batches(texts, lambda rows: shared.value.search(rows), schema))
+        found = map_batches(texts, lambda rows: shared.value.search(rows), schema)
+        found = materialize(compacted(found))
         shared.destroy()
         return found
 
