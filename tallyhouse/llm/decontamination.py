@@ -34,7 +34,7 @@ _MATCH = {
 _MATCH_COLUMNS = "item_id long, first_word long, n_words long, similarity double"
 
 # Windows are fingerprinted so many at a time, which keeps their counters in the processor's cache.
-_STRIDE = 1 << 13
+_STRIDE = 12_288
 
 
 @dataclass(frozen=True)
@@ -159,22 +159,31 @@ class HammingIndex:
             keys.append(near.ravel() * self._BLOCKS + block)
             members.append(np.repeat(np.arange(len(values), dtype=np.int32), near.shape[1]))
         keys = np.concatenate(keys)
-        self._members = np.concatenate(members)[np.argsort(keys)]
-        offsets = offsets_of(np.bincount(keys, minlength=self._BLOCKS * self._VALUES))
-        self._offsets = offsets.astype(np.min_scalar_type(len(keys)))
-
-    def within_radius(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of queries and indexed fingerprints that are near; pairs may repeat."""
-        values = queries.view(np.uint16)
-        filled = self._filled.take(values, mode="wrap").view(np.uint32) & self._OWN_BITS
-        hits = np.flatnonzero(filled.view(np.uint8) != 0)
-        keys = values.take(hits).astype(np.intp) << 2 | hits & 3
-        starts = self._offsets.take(keys)
-        counts = self._offsets[1:].take(keys) - starts
-        query, member = np.repeat(hits >> 2, counts), self._members.take(ranges(starts, counts))
-        differing = np.bitwise_count(queries.take(query) ^ self._fingerprints.take(member))
-        near = np.flatnonzero(differing <= self._radius)
-        return query[near], member[near]
+        order = np.argsort(keys)
+        keys, self._members = keys[order], np.concatenate(members)[order]
+        # A key's members follow each other, from its first entry for as long as there are more.
+        self._has_more = np.append(keys[1:] == keys[:-1], False)
+        self._first = np.zeros(self._BLOCKS * self._VALUES, np.min_scalar_type(len(keys)))
+        distinct, firsts = np.unique(keys, return_index=True)
+        self._first[distinct] = firsts
+
+    def within_radius(self, queries: np.ndarray) -> np.ndarray:
+        """Two rows: the places of queries and indexed fingerprints that are near, with repeats."""
+        filled = self._filled.take(queries.view(np.uint16), mode="wrap").view(np.uint32)
+        filled &= self._OWN_BITS
+        (places,) = (filled != 0).nonzero()
+        queries, (hits,) = queries[places], (filled[places].view(np.uint8) != 0).nonzero()
+        keys = queries.view(np.uint16)[hits].astype(np.intp) << 2 | hits & 3
+        query, entry, found = hits >> 2, self._first[keys].astype(np.intp), np.empty((2, 0), int)
+        while len(query):
+            member = self._members[entry]
+            differing = np.bitwise_count(queries[query] ^ self._fingerprints.take(member))
+            (near,) = (differing <= self._radius).nonzero()
+            if len(near):
+                found = np.hstack([found, [places[query[near]], member[near]]])
+            (more,) = self._has_more[entry].nonzero()
+            query, entry = query[more], entry[more] + 1
+        return found
 
 
 def window_fingerprints(
