@@ -129,9 +129,10 @@ class Load:
         if not notes:
             return raw.limit(0)
         noted = target.companion("arrivals", _ARRIVALS).read_added(notes)
-        oldest = F.timestamp_millis(F.lit(noted.agg(F.min("modified")).first()[0]))
-        recent = raw.where(F.col("_metadata.file_modification_time") >= oldest)
-        located = recent.withColumn("uri", F.col("_metadata.file_path"))
+        if notes.start:
+            oldest = F.timestamp_millis(F.lit(noted.orderBy("modified").first().modified))
+            raw = raw.where(F.col("_metadata.file_modification_time") >= oldest)
+        located = raw.withColumn("uri", F.col("_metadata.file_path"))
         return located.join(noted, "uri", "semi").drop("uri")
 
     def _require_readable(self, batch: DataFrame) -> None:

@@ -26,7 +26,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs finish sooner without the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": False,
     }
     session = SparkSession.builder.master("local[3]").config(map=settings).getOrCreate()
