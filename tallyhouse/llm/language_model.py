@@ -21,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.spread import compacted
 from tallyhouse.llm.tasks import (
     CHUNK_BYTES,
     Batches,
@@ -46,6 +47,8 @@ _TOKENS_AT_ONCE = 2048
 _COUNTS_AT_ONCE = 1 << 20
 _MAX_WEIGHT = 8.0
 _BEFORE_THE_TEXT = -1
+# Multiplying by ones is the fastest way to add up short rows.
+_ONES = np.ones((BRANCHES, BRANCHES), np.float32)
 
 
 @dataclass(frozen=True)
@@ -113,13 +116,16 @@ class _Lexicon:
         return places[:-1]
 
     def outcomes(self, tokens: _Tokens) -> np.ndarray:
-        places = self.places(tokens.words, len(self.masses) - POOLS)
-        return np.where(places >= 0, POOLS + places, pools_of(tokens.words))[tokens.codes]
+        """Each token's outcome: its word's own, or else its pool."""
+        outcomes = POOLS + self.places(tokens.words, len(self.masses) - POOLS)
+        pooled = outcomes < POOLS
+        outcomes[pooled] = pools_of(tokens.words.filter(pooled))
+        return outcomes[tokens.codes]
 
     def choices(
         self, weights: np.ndarray, outcomes: np.ndarray, counts: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For batches of choices: the token, the table rows, the branch taken and all chances."""
+        """For batches of choices: the token, the table rows, the branch taken and all odds."""
         features = np.stack(
             [
                 *_context_hashes(outcomes, counts, WORD_FEATURES, seed=1),
@@ -127,18 +133,17 @@ class _Lexicon:
             ]
         )
         first, depths = self.tree.paths[outcomes], np.diff(self.tree.paths)[outcomes]
-        ones = np.ones((BRANCHES, BRANCHES), np.float32)
         for start in range(0, len(outcomes), _TOKENS_AT_ONCE):
             part = slice(start, start + _TOKENS_AT_ONCE)
             token, choice = start + owners(depths[part]), ranges(first[part], depths[part])
             nodes = self.tree.nodes.take(choice)
-            rows = features.take(token, axis=1) + nodes & len(weights) - 1
-            odds = self.tree.priors.take(nodes, axis=0)
+            rows = features.take(token, axis=1)
+            rows += nodes
+            rows &= len(weights) - 1
+            logits = self.tree.priors.take(nodes, axis=0)
             for of_feature in rows:
-                odds += weights.take(of_feature, axis=0)
-            np.exp(odds, out=odds)
-            odds /= odds @ ones
-            yield token, rows, self.tree.branches.take(choice), odds
+                logits += weights.take(of_feature, axis=0)
+            yield token, rows, self.tree.branches.take(choice), np.exp(logits, out=logits)
 
 
 @dataclass(frozen=True)
@@ -192,7 +197,7 @@ class LanguageModel:
             "log_counts double, log_rest double, rare array<struct<word: string, times: long>>"
         )
         scored = map_batches(docs.select("doc_id", "text"), score_chunks, schema)
-        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+        scored = materialize(compacted(scored).withColumn("row", F.monotonically_increasing_id()))
         weights.destroy()
 
         # Words outside the head were taken for unseen; this corrects those that were not.
@@ -295,7 +300,8 @@ def _feature_counts(batches: Batches, lexicon: _Lexicon, weights: np.ndarray) ->
     for batch in text_chunks(batches, _CHUNK_BYTES):
         tokens = _Tokens.of(batch["text"])
         outcomes = lexicon.outcomes(tokens)
-        for _, rows, taken, chances in lexicon.choices(weights, outcomes, tokens.counts):
+        for _, rows, taken, odds in lexicon.choices(weights, outcomes, tokens.counts):
+            chances = np.divide(odds, odds @ _ONES, out=odds)
             np.add.at(observed, (rows * BRANCHES + taken).ravel(), np.float32(1))
             columns = chances.view(np.complex64).T.copy()
             for starts in rows * len(columns):
@@ -336,8 +342,8 @@ def _score_texts(texts: pa.Array, lexicon: _Lexicon, weights: np.ndarray) -> dic
     tokens = _Tokens.of(texts)
     outcomes, firsts = lexicon.outcomes(tokens), offsets_of(tokens.counts)[:-1]
     log_rest = -np.log10(lexicon.masses)[outcomes]
-    for token, _, taken, chances in lexicon.choices(weights, outcomes, tokens.counts):
-        chosen = chances.ravel().take(np.arange(len(taken)) * BRANCHES + taken)
+    for token, _, taken, odds in lexicon.choices(weights, outcomes, tokens.counts):
+        chosen = odds.ravel().take(np.arange(len(taken)) * BRANCHES + taken) / (odds @ _ONES[0])
         np.add.at(log_rest, token, np.log10(chosen, dtype=np.float64))
 
     counts = np.append(lexicon.counts, 0)[lexicon.places(tokens.words)]

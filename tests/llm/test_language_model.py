@@ -67,8 +67,8 @@ def test_the_chances_of_all_outcomes_add_up_to_one(model):
     outcomes = np.column_stack([context, np.arange(n_outcomes)]).ravel()
     chance = np.ones(len(outcomes))
     lengths = np.full(n_outcomes, 3)
-    for token, _, taken, chances in lexicon.choices(model.weights, outcomes, lengths):
-        np.multiply.at(chance, token, chances[np.arange(len(taken)), taken])
+    for token, _, taken, odds in lexicon.choices(model.weights, outcomes, lengths):
+        np.multiply.at(chance, token, odds[np.arange(len(taken)), taken] / odds.sum(axis=1))
     assert chance[2::3].sum() == pytest.approx(1, abs=1e-5)
 
 
