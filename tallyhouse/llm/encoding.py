@@ -15,6 +15,7 @@ from tallyhouse.llm.words import AS_WRITTEN, SPACE, Words, flat_bytes, offsets_o
 _IDS = pa.large_list(pa.int32())
 _CACHE_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
+_FIRST_ACCENT_BYTE = "\N{COMBINING GRAVE ACCENT}".encode()[0]
 _IS_PUNCTUATION = bytes(chr(byte) in string.punctuation for byte in range(256))
 
 
@@ -96,11 +97,15 @@ def _words(texts: pa.Array, tokenizer: Tokenizer) -> Words:
 
     That could make or break one of the tokenizer's added tokens, so texts with any stay as written.
     """
-    data, offsets = flat_bytes(pc.ascii_lower(texts.fill_null("")))
-    lowered = data.tobytes()
+    written, offsets = flat_bytes(texts.fill_null(""))
+    lowered = bytearray(written).lower()
     added = tokenizer.get_added_tokens_decoder().values()
     if any(token.content.encode().lower() in lowered for token in added):
         return Words.of(texts, AS_WRITTEN)
+    data = np.frombuffer(lowered, np.uint8)
+    # Some accents compose with a small letter only, so a letter before one keeps its case.
+    accented = np.flatnonzero(written[1:] >= _FIRST_ACCENT_BYTE)
+    data[accented] = written[accented]
     is_letter = (data >= ord("a")) & (data <= ord("z"))
     is_mark = np.frombuffer(lowered.translate(_IS_PUNCTUATION), bool)
     marks = np.flatnonzero(is_letter[:-1] & is_mark[1:]) + 1
