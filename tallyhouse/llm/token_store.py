@@ -33,6 +33,8 @@ class Layout:
     Attributes:
         encoding: ``dictionary`` packs each id into as many bits as a row group's vocabulary needs;
             ``delta`` packs the differences of neighbours and needs no dictionary page for a read.
+        part_docs: About the number of documents in a file. Files grow beyond that rather than
+            outnumber the session's shuffle partitions.
         row_group_bytes: The size at which a row group ends.
         page_bytes: The size at which a page, the unit of a selective read, ends.
         page_rows: The number of documents at which a page ends, in every column.
@@ -40,6 +42,7 @@ class Layout:
     """
 
     encoding: Literal["dictionary", "delta"] = "dictionary"
+    part_docs: int = 16_000
     row_group_bytes: int = 32 << 20
     page_bytes: int = 512 << 10
     page_rows: int = 128
@@ -87,7 +90,10 @@ class TokenStore:
         store = cls(docs.sparkSession, path)
         kept = ["doc_id", *([F.struct(*metadata).alias("metadata")] if metadata else [])]
         order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-        ordered = docs.select(*kept, "text").repartitionByRange(*order).sortWithinPartitions(*order)
+        most_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_parts = min(max(round(docs.count() / layout.part_docs), 1), most_parts)
+        ordered = docs.select(*kept, "text").repartitionByRange(n_parts, *order)
+        ordered = ordered.sortWithinPartitions(*order)
 
         def encode(batches: Batches) -> Batches:
             written = 0

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
@@ -21,7 +21,7 @@ from tallyhouse.llm.token_store import Layout, TokenStore
 from tests.compare import in_order, plan_of, rows_of
 from tests.llm.corpora import corpus, odd_rows, prose, sample_rows
 
-MANY_PARTS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+MANY_PARTS = Layout(part_docs=6)
 PIECES = [" ", "\n", "\u00a0", "\u0301", "'s", "Σ", "ß", "7", ".", "<|endoftext|>", "word"]
 TEXTS = st.lists(st.sampled_from(PIECES) | st.characters(codec="utf-8")).map("".join)
 
@@ -38,6 +38,8 @@ def ids_of():
 
 
 @given(st.lists(st.none() | TEXTS))
+@example(["J\u030c W\u030a I\u0307 x=\u0338", "DON'T"])
+@example(["<|ENDOFTEXT|> a<|endoftext|>b"])
 @settings(deadline=None, database=None)
 def test_encoding_word_by_word_changes_no_id(encoder, ids_of, texts):
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
@@ -59,8 +61,7 @@ def test_a_tokenizer_that_keeps_white_space_is_applied_to_whole_texts():
     assert offsets.tolist() == [0, len(ids), len(ids)]
 
 
-def test_the_sample_corpus_is_read_back_as_encoded(spark, configure, samples, ids_of):
-    configure(MANY_PARTS)
+def test_the_sample_corpus_is_read_back_as_encoded(spark, samples, ids_of):
     encoded = {doc_id: ids_of(text) for doc_id, text, _ in sorted(sample_rows(samples["small"]))}
     starts = accumulate(map(len, encoded.values()), initial=0)
     assert rows_of(queries.token_files(spark, samples["small"])) == [
@@ -69,10 +70,9 @@ def test_the_sample_corpus_is_read_back_as_encoded(spark, configure, samples, id
     ]
 
 
-def test_odd_rows_are_all_written_in_order(spark, configure, tmp_path, encoder, ids_of):
-    configure(MANY_PARTS)
+def test_odd_rows_are_all_written_in_order(spark, tmp_path, encoder, ids_of):
     docs = corpus(spark, odd_rows())
-    store = TokenStore.write(docs, str(tmp_path), encoder, 2, metadata=["source", "offset"])
+    store = TokenStore.write(docs, str(tmp_path), encoder, 2, ["source", "offset"], MANY_PARTS)
     read = store.documents().orderBy("start").collect()
     assert in_order((row.doc_id, row.token_ids, *row.metadata) for row in read) == in_order(
         (doc_id, ids_of(text), source, "offset") for doc_id, text, source in odd_rows()
@@ -103,9 +103,11 @@ def test_files_have_the_layout_asked_for(spark, tmp_path, encoder, kind, expecte
 
 
 def test_reads_fetch_only_what_they_ask_for(spark, configure, tmp_path, encoder, ids_of):
-    configure(MANY_PARTS | {"spark.sql.maxMetadataStringLength": 1000})
+    configure({"spark.sql.maxMetadataStringLength": 1000})
     texts = [prose(number, 10) for number in range(30)]
-    store = TokenStore.write(corpus(spark, list(enumerate(texts))), str(tmp_path), encoder, 2)
+    docs = corpus(spark, list(enumerate(texts)))
+    store = TokenStore.write(docs, str(tmp_path), encoder, 2, layout=MANY_PARTS)
+    assert len(list(tmp_path.glob("tokens/*.parquet"))) == 3
     assert "token_ids" not in plan_of(store.documents().select("doc_id", "start", "n_tokens"))
     assert "EqualTo(doc_id,7)" in plan_of(store.documents().where("doc_id = 7"))
 
