@@ -15,6 +15,7 @@ from tallyhouse.llm.words import AS_WRITTEN, SPACE, Words, flat_bytes, offsets_o
 _IDS = pa.large_list(pa.int32())
 _CACHE_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
+_PROBE = " It's ONE,  Two\tunheardofs\r\n3 4\v. .\fend" + "a".join(string.punctuation)
 _FIRST_ACCENT_BYTE = "\N{COMBINING GRAVE ACCENT}".encode()[0]
 _IS_PUNCTUATION = bytes(chr(byte) in string.punctuation for byte in range(256))
 
@@ -39,9 +40,12 @@ class Encoder:
         tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if by_word and not _ignores_case_and_spacing(tokenizer):
-            raise ValueError(f"{name} encodes case or spacing and cannot be applied word by word.")
-        return cls(tokenizer.to_str(), by_word)
+        encoder = cls(tokenizer.to_str(), by_word)
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        for probe in (_PROBE, " a".join(added)) if by_word else ():
+            if encoder.encode(pa.array([probe]))[0].tolist() != _ids(tokenizer, probe):
+                raise ValueError(f"{name} gives other ids when it is applied word by word.")
+        return encoder
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which each text's begin and end."""
@@ -71,6 +75,17 @@ class _WordCache:
         return both["ids"].combine_chunks().take(pc.index_in(vocabulary, both["word"]))
 
     def _encode(self, words: pa.Array) -> pa.Table:
+        plain = pc.match_substring_regex(words, "^[a-z]+$")
+        groups = (words.filter(plain), words.filter(pc.invert(plain)))
+        ids = [self._by_model(groups[0]), self._by_all_steps(groups[1])]
+        return pa.table({"word": pa.concat_arrays(groups), "ids": pa.concat_arrays(ids)})
+
+    def _by_model(self, words: pa.Array) -> pa.Array:
+        """Words of small ASCII letters need no normalizing or splitting, the costliest steps."""
+        tokens = map(self.tokenizer.model.tokenize, words.to_numpy(zero_copy_only=False))
+        return pa.array(([token.id for token in own] for own in tokens), _IDS, size=len(words))
+
+    def _by_all_steps(self, words: pa.Array) -> pa.Array:
         ids, counts = [], np.zeros(len(words), np.int64)
         spelled = words.to_numpy(zero_copy_only=False).tolist()
         for start in range(0, len(words), _WORDS_PER_CALL):
@@ -78,8 +93,7 @@ class _WordCache:
             encoded = self.tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
             ids += encoded.ids
             np.add.at(counts[start:], np.array(encoded.word_ids, np.intp), 1)
-        lists = pa.LargeListArray.from_arrays(offsets_of(counts), pa.array(ids, pa.int32()))
-        return pa.table({"word": words, "ids": lists})
+        return pa.LargeListArray.from_arrays(offsets_of(counts), pa.array(ids, pa.int32()))
 
 
 @lru_cache(maxsize=1)
@@ -112,9 +126,3 @@ def _words(texts: pa.Array, tokenizer: Tokenizer) -> Words:
     buffers = [offsets + np.searchsorted(marks, offsets), np.insert(data, marks, SPACE)]
     spaced = pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
     return Words.of(spaced, AS_WRITTEN)
-
-
-def _ignores_case_and_spacing(tokenizer: Tokenizer) -> bool:
-    probe = " It's ONE,  Two\tand\r\n3 4\v. .\fend" + "a".join(string.punctuation)
-    words = _words(pa.array([probe]), tokenizer).data.decode().split()
-    return [token for word in words for token in _ids(tokenizer, word)] == _ids(tokenizer, probe)
