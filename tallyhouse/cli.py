@@ -19,7 +19,7 @@ from tallyhouse.jobs.inbox import ingest_inbox, quarantined_files
 from tallyhouse.jobs.ingest import FeedLoader, ingest
 from tallyhouse.jobs.nightly import nightly_history, run_night
 from tallyhouse.jobs.rollback import withdraw_loads
-from tallyhouse.jobs.run_log import TasksFailed, require_success
+from tallyhouse.jobs.run_log import require_success
 from tallyhouse.jobs.silver_loads import load_summary, refresh_silver
 from tallyhouse.plans.reports import REPORTS
 from tallyhouse.quality.reconciliation import pending_rows_backlog
@@ -49,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         for result in options.command(build_session(), options):
             result.show(options.rows, truncate=False)
-    except (TasksFailed, OSError, AnalysisException, argparse.ArgumentError) as error:
+    except (RuntimeError, OSError, AnalysisException, argparse.ArgumentError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

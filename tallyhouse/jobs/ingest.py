@@ -15,9 +15,10 @@ from tallyhouse.jobs.run_log import SKIPPED, NothingToDo, TaskRun, require_succe
 from tallyhouse.operators.rows import literal_table, stack
 from tallyhouse.schemas import FEED_COLUMNS, LOAD_TS, SOURCE_FILE, bronze_name
 from tallyhouse.sources import bronze, files, landing
+from tallyhouse.sources.arrivals import new_files
 from tallyhouse.sources.landing import DEFAULT_DIALECT, MALFORMED, CsvDialect
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.batches import drain, new_files, with_trigger
+from tallyhouse.streaming.batches import drain, with_trigger
 
 FILES_PER_BATCH = 10_000
 

@@ -21,11 +21,12 @@ from tallyhouse.operators.joins import join_null_safe, rows_with_keys, stored_ke
 from tallyhouse.operators.rows import stack
 from tallyhouse.plans import silver
 from tallyhouse.schemas import TEXT, WHOLE, table_schema
+from tallyhouse.sources.arrivals import new_files
 from tallyhouse.sources.bronze import stream_location
 from tallyhouse.sources.scratch import materialized
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.batches import drain, new_files
+from tallyhouse.streaming.batches import drain
 
 _ARRIVALS = table_schema(uri=TEXT, modified=WHOLE)
 

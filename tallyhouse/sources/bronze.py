@@ -17,7 +17,7 @@ from tallyhouse.functions.times import time_literal
 from tallyhouse.operators.rows import empty_table, literal_table, stack
 from tallyhouse.session import side_by_side
 from tallyhouse.sources import files
-from tallyhouse.streaming.batches import file_stream_options
+from tallyhouse.sources.arrivals import file_stream_options
 
 _SCHEMAS = {
     **schemas.BRONZE,

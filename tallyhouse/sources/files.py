@@ -62,7 +62,7 @@ def escaped(path: str) -> str:
 
 def exact_pattern(scanned_uri: str) -> str:
     """What to give a reader so that it opens just the file that a scan has reported."""
-    return escaped(unquote(scanned_uri))
+    return escaped(unquote(scanned_uri).replace(":///", ":/", 1))
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

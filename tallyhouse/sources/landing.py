@@ -89,9 +89,10 @@ def read_files(
     """
     columns = FEED_COLUMNS[feed]
     schema = table_schema(**dict.fromkeys([*columns, MALFORMED], TEXT))
-    difficult = _difficult_files(spark, uris) if uris else set()
+    paths = set(map(files.exact_pattern, uris))
+    difficult = _difficult_files(spark, sorted(paths)) if uris else set()
     scans = [empty_table(spark, schema).withColumn(records.FILE, F.lit(""))] if not uris else []
-    if plain := [files.exact_pattern(uri) for uri in uris if uri not in difficult]:
+    if plain := sorted(paths - difficult):
         # The field count can only be checked if the parser sees every field.
         options = {"columnNameOfCorruptRecord": MALFORMED, "columnPruning": False, **QUOTING}
         parsed = spark.read.options(**options).csv(plain, schema, header=True)
@@ -100,7 +101,7 @@ def read_files(
         uri = F.col("_metadata.file_path").alias(records.FILE)
         scans.append(parsed.select(*columns, malformed.alias(MALFORMED), uri))
     if difficult:
-        whole = records.read_records(spark, sorted(map(files.exact_pattern, difficult)))
+        whole = records.read_records(spark, sorted(difficult))
         fits = records.field_count("text") == len(columns)
         fields = F.when(fits, F.from_csv("text", schema[:-1].toDDL(), QUOTING)).alias("fields")
         malformed = F.when(~fits, F.col("text")).alias(MALFORMED)
@@ -128,6 +129,8 @@ def list_files(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     No file is opened. A long listing is stored piece by piece as the file system gives it.
     """
+    if not files.exists(spark, landing_dir):
+        raise FileNotFoundError(f"There is no folder at {landing_dir}.")
     entries = (
         (path, size, EPOCH + timedelta(milliseconds=modified))
         for path, size, modified in files.walk(spark, landing_dir)
@@ -172,23 +175,22 @@ def relative_path(spark: SparkSession, landing_dir: str, uri: str) -> Column:
     return F.when(path.contains("%"), decoded).otherwise(path)
 
 
-def _difficult_files(spark: SparkSession, uris: list[str]) -> set[str]:
+def _difficult_files(spark: SparkSession, paths: list[str]) -> set[str]:
     """Those with a line that Spark's line-wise CSV reader would misread, drop or fail on."""
     line = F.col("text")
     long = F.octet_length(line) >= _PARSER_FIELDS
     crowded = long & (records.field_count("text") > _PARSER_FIELDS)
     blank = (line < "!") & line.rlike(r"\A[\x00-\x20]+\z") & (line != "\r")
     inner_return = line.contains("\r") & line.rlike(r"\r(?!\z)")
-    lines = records.read_lines(spark, [files.exact_pattern(uri) for uri in uris])
+    lines = records.read_lines(spark, paths)
     found = lines.where(records.opens_quotes("text") | crowded | blank | inner_return)
-    return {uri for (uri,) in found.select(records.FILE).distinct().collect()}
+    return {files.exact_pattern(uri) for (uri,) in found.select(records.FILE).distinct().collect()}
 
 
 def _whole_feed(spark: SparkSession, landing_dir: str, feed: str, dialect: CsvDialect) -> DataFrame:
     require_visible(spark, landing_dir, feed, dialect)
     found = spark.read.text(dialect.location(landing_dir, feed), recursiveFileLookup=True)
-    uris = [uri.replace(":///", ":/", 1) for uri in found.inputFiles()]
-    return read_files(spark, landing_dir, feed, uris, dialect)
+    return read_files(spark, landing_dir, feed, found.inputFiles(), dialect)
 
 
 def _all_records(spark: SparkSession, landing_dir: str, dialect: CsvDialect) -> DataFrame:

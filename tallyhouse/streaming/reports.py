@@ -22,9 +22,9 @@ from tallyhouse.plans.marketplace import Marketplace
 from tallyhouse.plans.reports import FACT, Report, entries_of
 from tallyhouse.schemas import GOLD, LOAD_TS
 from tallyhouse.sources import files
+from tallyhouse.sources.arrivals import new_files
 from tallyhouse.sources.scratch import materialized
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.batches import new_files
 from tallyhouse.streaming.live_table import LiveTable
 
 _REVIEWS = "fact_reviews"

@@ -90,8 +90,9 @@ def test_an_increment_scans_each_fact_once_and_writes_only_touched_keys(
     assert [(run.state, run.rows_loaded) for run in runs] == [("SUCCEEDED", 1)] * 5
     for fact in ("fact_orders", "fact_order_items", "fact_payments", "fact_reviews"):
         assert "".join(plans).count(f"/{fact}/v00000000") == 1
-    for report in REPORTS:
-        assert warehouse.gold(report.name).companion("totals").read_added([1]).count() == 1
+    totals = [warehouse.gold(report.name).companion("totals") for report in REPORTS]
+    # The daily totals have one row for the day and one for its customer.
+    assert [table.read_added([1]).count() for table in totals] == [2, 1, 1, 1, 1]
 
 
 def test_a_stopped_refresh_leaves_the_old_report_and_counts_nothing_twice(warehouse, monkeypatch):

@@ -76,7 +76,7 @@ def test_quoted_line_breaks_survive_any_split(spark, configure, tmp_path, line_e
     rows[70] = ("s", "line\n" * 120, "x" * 400, "\n")
     content = io.StringIO()
     csv.writer(content, lineterminator=line_end).writerows(rows)
-    folder = land(tmp_path, "sellers/a.csv", 'stray,5" disk,a,b', content.getvalue())
+    folder = land(tmp_path, "sellers/ä [1].csv", 'stray,5" disk,a,b', content.getvalue())
     read = rows_of(landing.read_feed(spark, folder, "sellers"), *SELLER_COLUMNS)
     assert read == in_order([*rows, ("stray", '5" disk', "a", "b")])
 
