@@ -27,7 +27,13 @@ _shipping = threading.Lock()
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Apply ``work`` to the Arrow batches of each partition."""
     _prepare(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+
+    def work_and_release(batches: Batches) -> Batches:
+        yield from work(batches)
+        # Workers outlive their tasks, and Arrow would keep what it has freed.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(work_and_release, schema)
 
 
 def column_function(
