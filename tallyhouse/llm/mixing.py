@@ -71,8 +71,10 @@ class Mixture:
     seed: int = 0
 
     def plan(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``source``, ``size``, its source's ``source_size`` and ``target``,
-        its ``inclusion`` probability in the sample, and the ``copies`` that the mix takes.
+        """How many ``copies`` of each row the mix takes.
+
+        Beside them stand its ``doc_id``, ``source`` and ``size``, that source's ``source_size`` and
+        ``target``, and the row's ``inclusion`` probability in the sample.
         """
         measured = materialize(self._measured(docs).drop("doc"))
         rows = self._with_copies(measured, self._rules(measured))

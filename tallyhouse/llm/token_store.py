@@ -85,7 +85,7 @@ class TokenStore:
         """Encode every row, followed by ``end_id``, into a new store. An existing one is an error.
 
         A null or empty text is just the end id. Rows that repeat an id are all written, ordered by
-        their text, and null ids come last. The ``metadata`` columns are kept in a struct.
+        their text's hash, and null ids come last. The ``metadata`` columns are kept in a struct.
         """
         store = cls(docs.sparkSession, path)
         kept = ["doc_id", *([F.struct(*metadata).alias("metadata")] if metadata else [])]

@@ -118,5 +118,15 @@ def test_reads_fetch_only_what_they_ask_for(spark, configure, tmp_path, encoder,
     assert "GreaterThanOrEqual(offset," in plan_of(store.token_range(100, 110))
 
 
+def test_a_lookup_by_id_decodes_only_its_page(spark, configure, tmp_path, encoder, ids_of):
+    configure({"spark.sql.adaptive.enabled": False})
+    docs = corpus(spark, [(number, prose(number, 20)) for number in range(400)])
+    store = TokenStore.write(docs, str(tmp_path), encoder, 2, layout=Layout(page_rows=10))
+    found = store.documents().where("doc_id = 234")
+    assert [row.token_ids for row in found.collect()] == [ids_of(prose(234, 20))]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 10
+
+
 def test_no_documents_give_an_empty_store(spark):
     assert queries.token_digests(queries.write_tokens(corpus(spark, []))).count() == 0
