@@ -24,8 +24,6 @@ RECOMMENDED_SETTINGS = {
 }
 STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Otherwise every stream has a class loader of its own and compiles all its code again.
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
