@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import time_literal
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, spread_lookup
 from tallyhouse.operators.ranking import rank_with_running_total
 from tallyhouse.operators.rows import stack
 from tallyhouse.periods import TRAINING_CUTOFF
@@ -21,6 +21,8 @@ from tallyhouse.sources.scratch import materialize
 
 # Bestseller charts are cut into pages of this many products, so that no row grows with a chart.
 _PAGE_SIZE = 16
+# Lists of offers repeat a few bestsellers, so their shuffled size says little about their memory.
+_LISTS_PER_TASK = 100_000
 
 
 def recommend(purchases: DataFrame, top: int = 10, prior_products: float = 12.0) -> DataFrame:
@@ -40,12 +42,14 @@ def recommend(purchases: DataFrame, top: int = 10, prior_products: float = 12.0)
     listings = _listings(charted)
     entries = F.sort_array(F.collect_list(F.struct("slot", "buyers", "product_id")))
     pages = listings.groupBy("page", "chart", "chart_buyers").agg(entries.alias("entries"))
-    wanted = _pages_to_read(charted, lookup(owned, listings, "product_id"), top)
+    wanted = materialize(_pages_to_read(charted, lookup(owned, listings, "product_id"), top))
+    cores = purchases.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, wanted.count() // _LISTS_PER_TASK + 1)
 
     taste = F.when(F.col("chart") == "overall", 0).otherwise(F.col("owned") / F.col("chart_buyers"))
     affinity = taste + prior_products / max(owned.count(), 1)
-    read = lookup(wanted, pages, "page").withColumn("affinity", affinity)
-    return _best(read.select("customer_id", _offers(top)), top)
+    read = spread_lookup(wanted, pages, "page", by="customer_id").withColumn("affinity", affinity)
+    return _best(read.select("customer_id", _offers(top)).repartition(tasks, "customer_id"), top)
 
 
 def product_recommendations(

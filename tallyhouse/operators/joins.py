@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialized
 
+_ROWS_PER_COPY = 5_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one ``key`` may be very common, to a table with few rows per key.
@@ -26,6 +28,22 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return rows.join(table, ours == theirs, how).drop("_lookup_key")
 
 
+def spread_lookup(rows: DataFrame, table: DataFrame, key: str, by: str) -> DataFrame:
+    """An inner ``lookup`` that deals the rows of a common key out over tasks, ``by`` a column.
+
+    This is for narrow rows that fetch wide ones: adaptive execution sees only what goes into a
+    join, and would leave them together. A key's entry is copied once for every few thousand of
+    its ``rows``, which are read twice and so should be stored.
+    """
+    needed = rows.groupBy(key).agg(F.ceil(F.count("*") / _ROWS_PER_COPY).alias("_copies"))
+    common = F.broadcast(needed.where(F.col("_copies") > 1))
+    copies = F.coalesce("_copies", F.lit(1))
+    every_copy = F.explode(F.sequence(F.lit(0), copies - 1))
+    dealt = rows.join(common, key, "left").withColumn("_copy", F.pmod(F.xxhash64(by), copies))
+    copied = table.join(common, key, "left").withColumn("_copy", every_copy)
+    return dealt.join(copied.hint("merge"), [key, "_copy"]).drop("_copies", "_copy")
+
+
 def join_null_safe(
     left: DataFrame,
     right: DataFrame,

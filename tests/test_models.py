@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import named_queries
 from tallyhouse.definitions import self_contained
+from tallyhouse.models import recommendations
 from tallyhouse.models.clusters import customer_rfm_clusters
 from tallyhouse.models.complaints import review_complaint_topics
 from tallyhouse.models.delivery import late_delivery_model
@@ -194,6 +195,26 @@ def test_recommendations_hit_more_often_than_bestsellers(spark, samples):
     assert hits > bestseller_hits
 
 
+def test_no_task_makes_the_offers_of_all_who_read_one_chart(spark, configure, monkeypatch):
+    def offers_noting_their_task(top):
+        def noted(offer):
+            task = F.concat_ws("@", offer.product_id, F.spark_partition_id())
+            return offer.withField("product_id", task)
+
+        return F.transform(offers(top), noted).alias("offers")
+
+    offers = recommendations._offers
+    monkeypatch.setattr(recommendations, "_offers", offers_noting_their_task)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 16})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    purchases = spark.range(40_000).selectExpr(
+        "string(id) AS customer_id", "string(id % 12) AS product_id", "'toys' AS category"
+    )
+    best = recommend(purchases, top=1)
+    made = [task[1] for task in rows_of(best.groupBy(F.split("product_id", "@")[1]).count())]
+    assert sum(made) == 40_000 and max(made) < 20_000
+
+
 def test_recommendations_equal_scoring_the_whole_catalogue(spark):
     draw = random.Random(4)
     categories = {f"p{number:02d}": draw.choice(["a", "b", "", None]) for number in range(40)}
