@@ -1,22 +1,27 @@
 """Withdrawing a period's bad loads, as if they had never arrived."""
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import time_literal
 from tallyhouse.jobs.full_run import table_summary
 from tallyhouse.jobs.gold_refresh import run_gold_tasks
 from tallyhouse.jobs.run_log import require_success
-from tallyhouse.jobs.silver_loads import BACKFILL_LOADS, refresh_silver
-from tallyhouse.operators.rows import stack
+from tallyhouse.jobs.silver_loads import BACKFILL_LOADS, ITEMS, ORDERS, PAYMENTS, refresh_silver
+from tallyhouse.operators.rows import row_counts, stack
 from tallyhouse.schemas import BRONZE, GOLD, LOAD_TS, SILVER
 from tallyhouse.session import side_by_side
 from tallyhouse.sources import bronze
 from tallyhouse.sources.published import republish
 from tallyhouse.sources.warehouse import Warehouse
 
+# The loads that clean each bronze row on its own.
+_ROW_BY_ROW = (ORDERS, ITEMS, PAYMENTS)
+_DIGEST = ("high", "low")
+
 
 def withdraw_loads(
     warehouse: Warehouse, start: date, end: date, as_of: date | None = None
@@ -29,14 +34,14 @@ def withdraw_loads(
     tables start over. If the period holds no rows, nothing is written.
 
     Returns:
-        A lazy comparison of each table before and after, as multisets of rows.
+        A comparison of each table before and after, as multisets of rows.
     """
     spark = warehouse.spark
     if not warehouse.bronze_dir.startswith(warehouse.folder):
         raise ValueError("Loads can only be withdrawn from a warehouse's own bronze tables.")
     bad = (F.col(LOAD_TS) >= time_literal(start)) & (F.col(LOAD_TS) < time_literal(end))
     if stack(warehouse.read(name).select(LOAD_TS) for name in BRONZE).where(bad).isEmpty():
-        return _compare(warehouse, warehouse)
+        return _compare(warehouse, warehouse, bad)
 
     with warehouse.next_generation() as repaired:
 
@@ -51,27 +56,49 @@ def withdraw_loads(
         require_success(refresh_silver(repaired, BACKFILL_LOADS).values())
         require_success(run_gold_tasks(repaired, as_of))
     republish(repaired)
-    return _compare(warehouse, repaired)
-
+    return _compare(warehouse, repaired, bad)
 
-def _compare(before: Warehouse, after: Warehouse) -> DataFrame:
-    def digests(name: str, warehouse: Warehouse, side: str) -> DataFrame:
-        rows = warehouse.read(name).drop("dw_load_ts")
-        content = F.to_json(F.array(*(F.col(column).cast("string") for column in rows.columns)))
-        digest = F.unhex(F.sha2(content, 256)).alias("digest")
-        return rows.select(F.lit(name).alias("table_name"), digest, F.lit(True).alias(side))
 
-    sides = {"old": before, "new": after}
+def _compare(before: Warehouse, after: Warehouse, bad: Column) -> DataFrame:
+    """Rows are matched one by one, except where checksums show that none can have been added."""
     tables = BRONZE | SILVER | GOLD
-    rows = stack(digests(name, sides[side], side) for side in sides for name in tables)
-    equal_rows = rows.groupBy("table_name", "digest")
-    copies = equal_rows.agg(*(F.count(side).alias(side) for side in sides))
-    changes = copies.groupBy("table_name").agg(
-        F.sum("old").alias("rows_before"),
-        F.sum(F.greatest(copies.old - copies.new, F.lit(0))).alias("rows_removed"),
-        F.sum(F.greatest(copies.new - copies.old, F.lit(0))).alias("rows_added"),
+    gains = {
+        name: _digests(name, after.read(name), 1).union(_digests(name, before.read(name), -1))
+        for name in tables
+    }
+    withdrawn = {name: before.read(name).where(bad) for name in BRONZE}
+    withdrawn |= {load.table: load.transform(withdrawn[load.source]) for load in _ROW_BY_ROW}
+    shrunk = _lost_exactly(gains, withdrawn)
+
+    unsettled = stack(gains[name] for name in tables if name not in shrunk)
+    copies = unsettled.groupBy("table_name", *_DIGEST).agg(F.sum("sign").alias("gained"))
+    gained = copies.where(copies.gained > 0)
+    added = gained.groupBy("table_name").agg(F.sum("gained").alias("rows_added"))
+    sizes = row_counts({name: before.read(name) for name in tables})
+    summary = (
+        table_summary(after)
+        .withColumnRenamed("row_count", "rows_after")
+        .join(sizes.withColumnRenamed("row_count", "rows_before"), "table_name")
+        .join(added, "table_name", "left")
+        .fillna(0, "rows_added")
+        .withColumn("rows_removed", F.expr("rows_before + rows_added - rows_after"))
     )
-    summary = table_summary(after).withColumnRenamed("row_count", "rows_after")
     counts = ["rows_before", "rows_after", "rows_removed", "rows_added"]
-    joined = summary.join(changes, "table_name", "left").fillna(0, counts)
-    return joined.select("table_name", *counts, "control_total")
+    return summary.select("table_name", *counts, "control_total")
+
+
+def _lost_exactly(gains: Mapping[str, DataFrame], lost: Mapping[str, DataFrame]) -> set[str]:
+    """The tables whose only change is that the ``lost`` rows are gone. No row is shuffled."""
+    rows = stack(gains[name].union(_digests(name, lost[name], 1)) for name in lost)
+    terms = [F.col("sign"), *(F.col(half).cast("decimal(20,0)") * rows.sign for half in _DIGEST)]
+    balances = rows.groupBy("table_name").agg(*map(F.sum, terms)).collect()
+    return lost.keys() - {name for name, *sums in balances if any(sums)}
+
+
+def _digests(table: str, rows: DataFrame, sign: int) -> DataFrame:
+    """A 128-bit digest of each row, in two halves."""
+    # The hash skips nulls, so their places are hashed as well.
+    columns = rows.drop("dw_load_ts").columns
+    content = [*map(F.isnull, columns), *columns]
+    halves = (F.xxhash64(F.lit(half), *content).alias(half) for half in _DIGEST)
+    return rows.select(F.lit(table).alias("table_name"), *halves, F.lit(sign).alias("sign"))

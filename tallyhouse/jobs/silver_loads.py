@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import time_literal, utc_now
 from tallyhouse.jobs.run_log import TaskRun, run_tasks
+from tallyhouse.operators.gathering import gather
 from tallyhouse.operators.history import CURRENT, START
 from tallyhouse.operators.joins import join_null_safe, rows_with_keys, stored_keys
 from tallyhouse.operators.rows import stack
 from tallyhouse.plans import silver
-from tallyhouse.schemas import TEXT, WHOLE, table_schema
+from tallyhouse.schemas import LOAD_TS, TEXT, WHOLE, table_schema
 from tallyhouse.sources.arrivals import new_files
 from tallyhouse.sources.bronze import stream_location
 from tallyhouse.sources.scratch import materialized
@@ -61,7 +62,7 @@ def _replay_customers(rows: DataFrame, write: Write) -> int:
     """Rebuild the customers that a batch names from all their bronze rows, early or late."""
     warehouse, target, version, _ = write
     if not target.versions():
-        target.upsert(silver.CUSTOMER_HISTORY.build(rows), version)
+        target.upsert(_customer_versions(rows), version)
         return target.read().count()
     with stored_keys(rows, target.key) as named:
         known = target.read_matching(named, target.key)
@@ -71,6 +72,12 @@ def _replay_customers(rows: DataFrame, write: Write) -> int:
         return join_null_safe(rebuilt, known, [*target.key, START], "anti").count()
 
 
+def _customer_versions(customers: DataFrame) -> DataFrame:
+    history = silver.CUSTOMER_HISTORY
+    shares = gather([customers], history.key)
+    return stack(history.build(history.sightings(*share.tables, LOAD_TS)) for share in shares)
+
+
 @dataclass(frozen=True)
 class Load:
     """One silver table and how it is fed.
@@ -165,7 +172,7 @@ CUSTOMERS = Load(
 )
 # A backfill replays every bronze load at that load's time, so moves between two runs are kept and
 # the result does not depend on how the loads were split over runs.
-CUSTOMER_BACKFILL = replace(CUSTOMERS, transform=silver.customer_sightings, store=_replay_customers)
+CUSTOMER_BACKFILL = replace(CUSTOMERS, transform=silver.clean_customers, store=_replay_customers)
 
 DAILY_LOADS = (ORDERS, ITEMS, PAYMENTS, REVIEWS, CUSTOMERS, PRODUCTS)
 BACKFILL_LOADS = (ORDERS, ITEMS, PAYMENTS, REVIEWS, CUSTOMER_BACKFILL, PRODUCTS)

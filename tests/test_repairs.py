@@ -7,11 +7,12 @@ import pytest
 from tallyhouse.jobs import rollback
 from tallyhouse.jobs.nightly import nightly_history, run_night
 from tallyhouse.jobs.run_log import require_success, run_history
+from tallyhouse.jobs.silver_loads import ITEMS, ORDERS
 from tallyhouse.schemas import BRONZE, GOLD, SILVER
 from tallyhouse.sources.published import publish, published_name, republish
 from tallyhouse.sources.warehouse import Warehouse
-from tests.compare import rows_of
-from tests.shops import land, land_corner_shop
+from tests.compare import plan_of, rows_of
+from tests.shops import land, land_corner_shop, line, order, write_bronze
 
 FIRST, SECOND, THIRD = (datetime(2024, 1, day, 2) for day in (1, 2, 3))
 
@@ -82,3 +83,21 @@ def test_withdrawn_loads_leave_no_trace_and_do_not_return(spark, folders, monkey
 
     runs = run_night(Warehouse.existing(spark, root), landing_dir, as_of=FIRST.date())
     assert {(run.state, run.rows_loaded) for run in runs} == {("SUCCEEDED", 0)}
+
+
+def test_only_tables_that_may_have_gained_rows_are_matched_row_by_row(spark, tmp_path):
+    warehouse = Warehouse.open(spark, str(tmp_path / "warehouse"))
+    bronze_dir = warehouse.bronze_dir
+    orders = [order("o1"), order("o1"), order("o1", day=1)]
+    write_bronze(bronze_dir, raw_orders=orders, raw_order_items=[line("o1", "1", "x", None, day=1)])
+    ORDERS.run(warehouse)
+    ITEMS.run(warehouse)
+    # Still pending, and equal to the withdrawn line but for the place of its null.
+    write_bronze(bronze_dir, raw_order_items=[line("o1", "1", None, "x", day=2)])
+
+    changes = rollback.withdraw_loads(warehouse, SECOND.date(), THIRD.date(), FIRST.date())
+    figures = {name: tuple(counts) for name, *counts, _ in changes.collect()}
+    assert figures["raw_orders"] == figures["fact_orders"] == (3, 2, 1, 0)
+    assert figures["fact_order_items"] == (1, 1, 1, 1)
+    plan = plan_of(changes)
+    assert "order_approved_at" not in plan and "approved_ts" not in plan
