@@ -53,10 +53,11 @@ def products_bought_together(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def product_copurchase_rank(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """How central each product is among those bought together: its PageRank, within 1 percent."""
-    baskets = Baskets(Marketplace(spark, bronze_dir).items, "order_id", "product_id")
-    ranked = page_rank(baskets).join(baskets.neighbour_counts(), "item")
+    lines = Marketplace(spark, bronze_dir).items
+    baskets, names = Baskets(lines, "order_id", "product_id").numbered()
+    ranked = page_rank(baskets).join(baskets.neighbour_counts(), "item").join(names, "item")
     return ranked.select(
-        F.col("item").alias("product_id"),
+        F.col("name").alias("product_id"),
         F.col("neighbours").alias("neighbour_count"),
         F.col("weight").alias("total_weight"),
         "score",

@@ -5,6 +5,8 @@ No basket is capped or skipped here. Instead, an item is never paired up within
 basket; what that basket adds is found from its size or by a membership lookup.
 """
 
+from copy import copy
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,25 @@ class Baskets:
         per_size = self.members.groupBy("size").agg((F.count("*") / F.col("size")).alias("baskets"))
         return per_size.agg(F.sum("baskets")).scalar()
 
+    def numbered(self) -> tuple["Baskets", DataFrame]:
+        """The shared baskets with numbers in place of all ids, and the ``name`` of each ``item``.
+
+        Work that passes over the members many times then shuffles a fraction of the bytes.
+        """
+
+        def numbers(column: str) -> DataFrame:
+            # Stored, since the numbers would not come out the same twice.
+            ids = self.shared.select(column).distinct()
+            return materialize(ids.withColumn(f"{column}_no", F.monotonically_increasing_id()))
+
+        items = numbers("item")
+        members = lookup(lookup(self.shared, numbers("basket"), "basket"), items, "item")
+        numbered = copy(self)
+        numbered.members = numbered.shared = materialize(
+            members.selectExpr("basket_no AS basket", "item_no AS item", "size")
+        )
+        return numbered, items.selectExpr("item_no AS item", "item AS name")
+
     def repeated_pairs(self) -> DataFrame:
         """The pairs ``item_a < item_b`` that share two baskets or more.
 

@@ -20,9 +20,10 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.01)
     Chebyshev acceleration needs about a third of the steps of power iteration. It stops once the
     residual proves every score to be within the relative ``tolerance`` of the exact one.
     """
-    members = baskets.shared
+    # Stored numbers take so little room that Spark would broadcast millions of rows in each step.
+    members = baskets.shared.hint("merge")
     links = F.sum(F.col("size") - 1).alias("weight")
-    nodes = materialize(members.groupBy("item").agg(links, F.count("*").alias("baskets")))
+    nodes = materialize(baskets.shared.groupBy("item").agg(links, F.count("*").alias("baskets")))
     node_count, total_weight = nodes.agg(F.count("*"), F.sum(nodes.weight.cast("double"))).first()
     if not node_count:
         return nodes.select("item", "weight", F.lit(0.0).alias("score"))

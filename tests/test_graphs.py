@@ -6,12 +6,13 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.products import product_copurchase_rank
 from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.components import component_roots
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.shops import line, write_bronze
 
 
@@ -68,6 +69,21 @@ def test_copurchase_scores_are_within_a_percent_of_the_exact_solution(spark, tmp
     ]
 
 
+def test_ranking_steps_move_no_text_ids_and_broadcast_no_members(spark, tmp_path, monkeypatch):
+    def write_and_note(writer, path):
+        if "residual" in writer._df.columns:
+            steps.append(plan_of(writer._df))
+        write(writer, path)
+
+    lines = [line("o1", product_id="a"), line("o1", product_id="b")]
+    steps, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    found = product_copurchase_rank(spark, write_bronze(tmp_path, raw_order_items=lines))
+    assert rows_of(found) == [(name, 1, 1, pytest.approx(0.5)) for name in "ab"]
+    assert steps and not any(":string" in plan for plan in steps)
+    assert all(plan.count("SortMergeJoin") >= 2 for plan in steps)
+
+
 def test_no_product_is_ranked_without_shared_orders(spark, tmp_path):
     bronze_dir = write_bronze(tmp_path, raw_order_items=[line("o1"), line("o1"), line("o2")])
     assert product_copurchase_rank(spark, bronze_dir).count() == 0
