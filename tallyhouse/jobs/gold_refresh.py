@@ -21,19 +21,15 @@ from tallyhouse.jobs.stored_report import StoredReport
 from tallyhouse.operators.history import CURRENT
 from tallyhouse.operators.joins import join_null_safe, rows_with_keys, stored_keys
 from tallyhouse.operators.rows import stack
-from tallyhouse.plans.reports import FACT, REPORTS, Report
+from tallyhouse.plans.reports import FACT, REPORTS, Report, add_up_together, fact_columns
 from tallyhouse.schemas import SILVER
 from tallyhouse.sources.scratch import materialized
 from tallyhouse.sources.tables import KeyedTable, Table
 from tallyhouse.sources.warehouse import Warehouse
 
 _POSITION_SEPARATOR = "x"
-# Each fact table with the columns that any report needs.
-_FACTS = {
-    name: sorted({column for report in REPORTS for column in report.facts.get(name, ())})
-    for name in SILVER
-    if any(name in report.facts for report in REPORTS)
-}
+_FACTS = fact_columns(REPORTS)
+_JOINED_REPORTS = [report for report in REPORTS if len(report.facts) > 1]
 
 
 def refresh_gold(
@@ -91,13 +87,24 @@ class _Facts:
     """The fact tables as they stand at the start of a refresh, shared by its tasks."""
 
     def __init__(self, warehouse: Warehouse, scratch: ExitStack):
-        self._tables = {name: warehouse.silver(name) for name in _FACTS}
+        self._tables = {name: warehouse.silver(name) for name in SILVER if name in _FACTS}
         self.positions = {name: table.next_version() for name, table in self._tables.items()}
         self._scratch, self._fetched, self._lock = scratch, {}, threading.Lock()
+        self._joined_totals = None
 
     def whole(self, name: str) -> DataFrame:
         return self._tables[name].read(before=self.positions[name])
 
+    def add_up(self, report: Report) -> DataFrame:
+        """A report's totals over all rows. Those that join facts are worked out together, once."""
+        if report not in _JOINED_REPORTS:
+            return report.add_up(self.whole)
+        with self._lock:
+            if self._joined_totals is None:
+                totals = materialized(add_up_together(_JOINED_REPORTS, self.whole))
+                self._joined_totals = self._scratch.enter_context(totals)
+        return self._joined_totals.where(F.isnotnull(report.name)).select(f"{report.name}.*")
+
     def since(self, start: dict[str, int]) -> tuple[DataFrame, DataFrame]:
         """The earlier entries of the orders that later ones name, and those later ones.
 
@@ -160,7 +167,7 @@ def _update_totals(stored: StoredReport, facts: _Facts, rebuild: bool) -> None:
     report, label = stored.report, _label(facts.positions.values())
     start = dict(zip(facts.positions, _positions(stored.totals.label())))
     if rebuild or not start:
-        stored.totals.replace(report.add_up(facts.whole), label=label)
+        stored.totals.replace(facts.add_up(report), label=label)
     elif any(start[name] != facts.positions[name] for name in report.facts):
         stored.revise_totals(report.changes(*facts.since(start)), label=label)
 

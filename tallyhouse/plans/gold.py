@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import amount, exact_sum, rounded, rounded_ratio, times, whole_sum
 from tallyhouse.functions.times import midnight, reporting_date
+from tallyhouse.operators.gathering import Join
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.totals import Totals
 
@@ -27,13 +28,13 @@ CHURN_DAYS = 365
 CHAMPION_SPEND = 500
 LOYAL_ORDERS = 2
 
-# Each of a day's customers has an empty row, so that they count once however many batches bring
-# their orders. The day's figures stand in the row without a customer.
+# Each of a day's customers has a row with only their orders, so that they count once however many
+# batches bring those. The day's figures stand in the row without a customer.
 DAILY_TOTALS = Totals(
     keys=("order_date", "customer_id"),
     sums=("lines", "late_lines", "valued_lines"),
     amounts=("value",),
-    distinct={"total_orders": "counted_order"},
+    distinct={"total_orders": "order_id"},
 )
 PAYMENT_TOTALS = Totals(
     keys=("payment_type",),
@@ -56,22 +57,21 @@ def delivered(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("order_status") == "delivered")
 
 
-def purchases(orders: DataFrame, items: DataFrame) -> DataFrame:
+def purchases(orders: DataFrame, items: DataFrame, join: Join = lookup) -> DataFrame:
     """Every order row that has lines, with their number and exact ``value``, freight included."""
-    return lookup(orders, _line_totals(items), "order_id")
+    return join(orders, _line_totals(items), "order_id")
 
 
-def daily_contributions(orders: DataFrame, items: DataFrame) -> DataFrame:
+def daily_contributions(orders: DataFrame, items: DataFrame, join: Join = lookup) -> DataFrame:
     """What each delivered order row adds to ``DAILY_TOTALS``."""
     late_lines = F.when(F.col("is_late"), F.col("lines")).otherwise(0)
-    sales = purchases(delivered(orders), items).select(
+    sales = purchases(delivered(orders), items, join).select(
         "*",
         midnight("purchase_ts").alias("order_date"),
         late_lines.alias("late_lines"),
-        F.col("order_id").alias("counted_order"),
         F.explode(F.lit([True, False])).alias("for_the_day"),
     )
-    figures = (*DAILY_TOTALS.sums, "value", "counted_order")
+    figures = (*DAILY_TOTALS.sums, "value")
     return sales.withColumns(
         {name: F.when(sales.for_the_day, sales[name]) for name in figures}
         | {"customer_id": F.when(~sales.for_the_day, sales.customer_id)}
@@ -84,7 +84,12 @@ def daily_figures(per_customer: DataFrame) -> DataFrame:
     ``aov`` and ``late_delivery_pct`` are taken over order lines, not over orders.
     """
     days = replace(DAILY_TOTALS, sums=(*DAILY_TOTALS.sums, "unique_customers"))
-    named = per_customer.withColumn("unique_customers", F.isnotnull("customer_id").cast("int"))
+    named = per_customer.withColumns(
+        {
+            "unique_customers": F.isnotnull("customer_id").cast("int"),
+            "total_orders": F.when(F.isnull("customer_id"), F.col("total_orders")),
+        }
+    )
     totals = days.combine(named, keys=("order_date",))
     return totals.select(
         "order_date",
@@ -147,9 +152,11 @@ def customer_figures(
     return customers.select("customer_id", "city", "state").join(segments, "customer_id")
 
 
-def product_contributions(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+def product_contributions(
+    orders: DataFrame, items: DataFrame, reviews: DataFrame, join: Join = lookup
+) -> DataFrame:
     """What each delivered order adds to ``PRODUCT_TOTALS``, without freight."""
-    return _sales(_line_totals(items, "product_id", money="price"), delivered(orders), reviews)
+    return _sales(_line_totals(items, "product_id", money="price"), delivered(orders), reviews, join)
 
 
 def product_figures(totals: DataFrame, products: DataFrame) -> DataFrame:
@@ -170,9 +177,11 @@ def product_figures(totals: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def seller_contributions(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+def seller_contributions(
+    orders: DataFrame, items: DataFrame, reviews: DataFrame, join: Join = lookup
+) -> DataFrame:
     """What each order, of any status, adds to ``SELLER_TOTALS``, with freight."""
-    return _sales(_line_totals(items, "seller_id"), orders, reviews)
+    return _sales(_line_totals(items, "seller_id"), orders, reviews, join)
 
 
 def seller_figures(totals: DataFrame, raw_sellers: DataFrame) -> DataFrame:
@@ -202,7 +211,7 @@ def _line_totals(items: DataFrame, *keys: str, money: str = "total_value") -> Da
     )
 
 
-def _sales(lines: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
+def _sales(lines: DataFrame, orders: DataFrame, reviews: DataFrame, join: Join) -> DataFrame:
     """Count each of ``_line_totals`` once for every row of its order and every review of that."""
     sent = orders.groupBy("order_id").agg(
         F.count("*").alias("copies"), F.count_if("is_late").alias("late_copies")
@@ -212,7 +221,7 @@ def _sales(lines: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame
         F.count("review_score").alias("scores"),
         whole_sum("review_score").alias("score"),
     )
-    weighted = lookup(lines, sent.join(rated, "order_id", "left"), "order_id")
+    weighted = join(lines, sent.join(rated, "order_id", "left"), "order_id")
     review_factor = F.coalesce("reviews", F.lit(1))
     line_copies = weighted.lines * weighted.copies
     return weighted.withColumns(

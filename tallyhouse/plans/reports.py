@@ -4,14 +4,15 @@ A report's totals are a sum over orders. So when new rows arrive, however late,
 that they name have to be worked out again. The daily refresh and the streams both rely on that.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.gathering import Share, gather
 from tallyhouse.operators.rows import stack
 from tallyhouse.operators.totals import Totals
 from tallyhouse.plans import gold
@@ -97,6 +98,36 @@ class Report:
         return self.contributions(*facts)
 
 
+def fact_columns(reports: Sequence[Report]) -> dict[str, list[str]]:
+    """Each fact table of some reports with the columns that any of them needs."""
+    return {
+        name: sorted({column for other in reports for column in other.facts.get(name, ())})
+        for report in reports
+        for name in report.facts
+    }
+
+
+def add_up_together(reports: Sequence[Report], table: TableReader) -> DataFrame:
+    """The totals of reports that join facts by order, from one shuffle of each fact table.
+
+    Each row holds one total of one report, as a struct in the column of that report's name.
+    """
+    columns = fact_columns(reports)
+    facts = [table(name).select(*columns[name]).where(F.isnotnull("order_id")) for name in columns]
+    shares = gather(facts, "order_id")
+
+    def of_share(report: Report, share: Share) -> DataFrame:
+        joined = replace(report, contributions=partial(report.contributions, join=share.join))
+        return joined.add_up(dict(zip(columns, share.tables)).get)
+
+    def of_report(report: Report) -> DataFrame:
+        parts = stack(of_share(report, share) for share in shares)
+        totals = report.totals.combine(parts) if len(shares) > 1 else parts
+        return totals.select(F.struct("*").alias(report.name))
+
+    return stack(map(of_report, reports))
+
+
 DAILY_REVENUE = Report(
     name="rpt_daily_revenue",
     key=("order_date",),

@@ -9,6 +9,7 @@ from tallyhouse.jobs import gold_refresh
 from tallyhouse.jobs.gold_refresh import refresh_gold
 from tallyhouse.jobs.run_log import TasksFailed, require_success
 from tallyhouse.jobs.silver_loads import refresh_silver
+from tallyhouse.operators import gathering
 from tallyhouse.plans.reports import REPORTS, Report
 from tests.compare import plan_of, rows_of
 from tests.shops import awkward_shop, customer, line, order, row, write_bronze
@@ -106,3 +107,36 @@ def test_a_stopped_refresh_leaves_the_old_report_and_counts_nothing_twice(wareho
     assert rows_of(warehouse.read("rpt_daily_revenue"), "gross_revenue") == [(10.0,)]
     refresh_gold(warehouse, TODAY)
     assert rows_of(warehouse.read("rpt_daily_revenue"), "gross_revenue") == [(11.0,)]
+
+
+def test_a_first_build_shuffles_each_joined_fact_once(warehouse, monkeypatch):
+    def write_and_note(writer, path):
+        writer._df.collect()
+        plans.append(plan_of(writer._df).partition("== Initial Plan ==")[0])
+        write(writer, path)
+
+    write_bronze(warehouse.bronze_dir, **awkward_shop())
+    require_success(refresh_silver(warehouse).values())
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    refresh_gold(warehouse, TODAY)
+    assert "".join(plans).count("- Exchange hashpartitioning(order_id") == 3
+
+
+def test_bulk_orders_that_are_set_apart_count_like_any_other(warehouse, monkeypatch):
+    monkeypatch.setattr(gathering, "_FEW_ROWS", 500)
+    shop = awkward_shop()
+    shop["raw_orders"] += [each | {"order_id": "bulk"} for each in shop["raw_orders"][:9]]
+    shop["raw_order_items"] += [
+        each | {"order_id": "bulk"} for each in shop["raw_order_items"][:40] * 50
+    ]
+    deliver(warehouse, **shop)
+    assert len(gathering.gather([warehouse.read("fact_order_items")], "order_id")) == 2
+
+    def table(name):
+        rows = warehouse.read(name)
+        return rows.where("is_current") if name == "dim_customers" else rows
+
+    for report in REPORTS:
+        stored = warehouse.read(report.name)
+        assert rows_of(stored) == rows_of(report.build(table, TODAY), *stored.columns)
