@@ -101,7 +101,7 @@ class _Facts:
             return report.add_up(self.whole)
         with self._lock:
             if self._joined_totals is None:
-                totals = materialized(add_up_together(_JOINED_REPORTS, self.whole))
+                totals = materialized(add_up_together(_JOINED_REPORTS, self.whole), compact=True)
                 self._joined_totals = self._scratch.enter_context(totals)
         return self._joined_totals.where(F.isnotnull(report.name)).select(f"{report.name}.*")
 
@@ -118,7 +118,8 @@ class _Facts:
             if label not in self._fetched:
                 earlier = self._entries(lambda name, table: table.read(before=start[name]))
                 with stored_keys(fresh.dropna(subset="order_id"), ["order_id"]) as orders:
-                    affected = materialized(rows_with_keys(earlier, orders, ["order_id"]))
+                    named = rows_with_keys(earlier, orders, ["order_id"])
+                    affected = materialized(named, compact=True)
                     self._fetched[label] = self._scratch.enter_context(affected)
         return self._fetched[label], fresh
 

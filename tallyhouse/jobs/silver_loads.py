@@ -52,7 +52,7 @@ def _append(rows: DataFrame, write: Write) -> int:
 
 def _merge_customers(rows: DataFrame, write: Write) -> int:
     _, target, version, run_time = write
-    with materialized(rows) as batch:
+    with materialized(rows, compact=True) as batch:
         known = target.read_matching(batch, target.key)
         target.upsert(silver.CUSTOMER_HISTORY.merged_keys(known, batch, run_time), version)
     return target.read_added([version]).where(CURRENT).count()

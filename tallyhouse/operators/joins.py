@@ -74,6 +74,6 @@ def stored_keys(batch: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
     Knowing their size, Spark broadcasts a small set. From a larger one it builds a Bloom filter
     that drops most probed rows during the scan.
     """
-    with materialized(batch.groupBy(*keys).count()) as counted:
+    with materialized(batch.groupBy(*keys).count(), compact=True) as counted:
         # Spark builds that filter only from a side that has a predicate.
         yield counted.where(F.col("count") > 0).select(*keys)

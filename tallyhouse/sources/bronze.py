@@ -18,6 +18,7 @@ from tallyhouse.operators.rows import empty_table, literal_table, stack
 from tallyhouse.session import side_by_side
 from tallyhouse.sources import files
 from tallyhouse.sources.arrivals import file_stream_options
+from tallyhouse.sources.compression import compact_writer
 
 _SCHEMAS = {
     **schemas.BRONZE,
@@ -67,8 +68,8 @@ def append_load(bronze_dir: str, table: str, rows: DataFrame, paths: DataFrame)
     """
     spark, name = rows.sparkSession, f"load-{uuid.uuid4().hex}"
     draft = files.child(bronze_dir, "_drafts", name)
-    outputs = {"rows": rows, _PATHS_FOLDER: paths}
-    side_by_side(spark, lambda part: outputs[part].write.parquet(files.child(draft, part)), outputs)
+    outputs = {"rows": compact_writer(rows), _PATHS_FOLDER: compact_writer(paths)}
+    side_by_side(spark, lambda part: outputs[part].parquet(files.child(draft, part)), outputs)
     folder = files.child(table_path(bronze_dir, table), name)
     files.rename(spark, draft, folder)
     return _scan(spark, folder, rows.schema)

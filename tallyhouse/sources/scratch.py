@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources import files
+from tallyhouse.sources.compression import compact_writer
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -32,10 +33,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 class _Stored:
     """Rows written to a scratch folder that nothing else uses."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, compact: bool = False):
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, "result")
-        rows.write.parquet(self._folder)
+        (compact_writer(rows) if compact else rows.write).parquet(self._folder)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder)
 
     def keep(self) -> DataFrame:
@@ -55,9 +56,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but only for the length of a block, so that streams leave no litter."""
-    stored = _Stored(rows)
+def materialized(rows: DataFrame, *, compact: bool = False) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for the length of a block, so that streams leave no litter.
+
+    ``compact`` compresses the rows like a stored table, which pays where they are mostly ids.
+    """
+    stored = _Stored(rows, compact)
     try:
         yield stored.rows
     finally:

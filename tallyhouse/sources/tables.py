@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.joins import join_null_safe, rows_with_keys
 from tallyhouse.operators.rows import empty_table, stack
 from tallyhouse.sources import files
+from tallyhouse.sources.compression import compact_writer
 
 MANY_PARTS = 256
 
@@ -130,7 +131,7 @@ class Table:
             return
         kind = _WHOLE_TABLE if replaces_all else _ADDITION
         folder = files.child(self.path, f"v{number:08d}-{kind}-{label}-{uuid.uuid4().hex[:8]}")
-        writer = rows.to(self.schema.toNullable()).write
+        writer = compact_writer(rows.to(self.schema.toNullable()))
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
